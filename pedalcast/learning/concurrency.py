@@ -1,0 +1,23 @@
+"""Submit independent Spark work side by side.
+
+A fit is a long chain of short jobs that each wait for the one before, so one fit at a time leaves
+most of a cluster idle.
+"""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def concurrently[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+) -> list[Result]:
+    """``work(item)`` for every item, in order. The threads inherit the job group and pool."""
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
