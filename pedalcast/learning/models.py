@@ -1,11 +1,15 @@
 """Fit, store and apply severity models. The training algorithms are Spark ML's."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +22,7 @@ from pedalcast.learning.preparation import balanced
 from pedalcast.learning.recipes import BOOSTED, DEFAULT_SETTINGS, LOGISTIC, Recipe, Settings
 from pedalcast.operators.columns import present
 from pedalcast.operators.metrics import prediction
+from pedalcast.operators.sizing import materialize
 from pedalcast.sources.folders import is_finished, mark_finished
 
 # A fit passes over its rows hundreds of times. Below the first size a task costs more than its
@@ -64,15 +69,12 @@ def fit_candidates(
     fit = {LOGISTIC: _fit_logistic, BOOSTED: _fit_boosted}[recipe.modelo]
     categories = present(rows, recipe.category_inputs)
     encoder = fit_encoder(rows, recipe.weather_inputs, categories, scaled=recipe.modelo == LOGISTIC)
-    with training_vectors(rows, [*recipe.weather_inputs, *categories], encoder) as vectors:
-        return encoder, fit(vectors, [DEFAULT_SETTINGS | settings for settings in candidates])
+    vectors = training_vectors(rows, [*recipe.weather_inputs, *categories], encoder)
+    return encoder, fit(vectors, [DEFAULT_SETTINGS | settings for settings in candidates])
 
 
-@contextmanager
-def training_vectors(
-    rows: DataFrame, inputs: Sequence[str], encoder: PipelineModel
-) -> Iterator[DataFrame]:
-    """Cached ``features``, ``label`` and ``weight`` of the rows, for as long as the block lasts.
+def training_vectors(rows: DataFrame, inputs: Sequence[str], encoder: PipelineModel) -> DataFrame:
+    """The rows as ``features``, ``label`` and ``weight``, materialized for a fit's many passes.
 
     Rows with equal inputs and label become one row with their summed weight. The loss stays the
     same, while oversampled copies and tied readings cost nothing more. The rows are laid out by
@@ -90,22 +92,18 @@ def training_vectors(
         .sortWithinPartitions(*pattern)
     )
     label = F.col(LABEL).cast("double").alias("label")
-    vectors = encoder.transform(patterns).select("features", label, "weight").persist()
-    try:
-        vectors.count()
-        yield vectors
-    finally:
-        vectors.unpersist()
+    return materialize(encoder.transform(patterns).select("features", label, "weight"))
 
 
 def _fit_logistic(vectors: DataFrame, candidates: Sequence[Settings]) -> list[Model]:
     def fit(settings: Settings) -> Model:
-        return LogisticRegression(
+        estimator = LogisticRegression(
             weightCol="weight",
             family="binomial",
             regParam=settings["reg_param"],
             elasticNetParam=settings["elastic_net_param"],
-        ).fit(vectors)
+        )
+        return _without_summary(estimator.fit(vectors))
 
     return concurrently(vectors.sparkSession, fit, candidates)
 
@@ -126,9 +124,17 @@ def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationM
     """The ensemble as it was after ``count`` trees. Only the JVM class has a constructor for it."""
     if count >= model.getNumTrees:
         return model.copy()
-    jvm, whole = SparkSession.active().sparkContext._jvm, model._java_obj
-    trees, weights = (
-        jvm.java.util.Arrays.copyOf(part, count) for part in (whole.trees(), whole.treeWeights())
+    whole = model._java_obj
+    constructor = getattr(SparkSession.active().sparkContext._jvm, whole.getClass().getName())
+    return GBTClassificationModel(
+        constructor(model.uid, whole.trees()[:count], whole.treeWeights()[:count])
     )
-    shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, trees, weights)
-    return GBTClassificationModel(shorter)
+
+
+def _without_summary(model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """Drop the training summary, which would carry the whole session into every scoring task.
+
+    Spark 4.1 cannot serialize a session in which anyone has used an ``Observation``.
+    """
+    model._java_obj.setSummary(SparkSession.active().sparkContext._jvm.scala.Option.empty())
+    return model

@@ -43,9 +43,9 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = {}
     if count_classes(rows, LABEL).both_present:
         encoder = fit_encoder(rows, MEASURES, categories=(), scaled=False)
-        with training_vectors(with_class_weight(rows, LABEL), MEASURES, encoder) as vectors:
-            # The loss is flat near its optimum, so coefficients need a tighter stop than scores.
-            model = LogisticRegression(weightCol="weight", tol=1e-12, maxIter=500).fit(vectors)
+        vectors = training_vectors(with_class_weight(rows, LABEL), MEASURES, encoder)
+        # The loss is flat near its optimum, so coefficients need a tighter stop than scores.
+        model = LogisticRegression(weightCol="weight", tol=1e-12, maxIter=500).fit(vectors)
         terms = {"intercept": model.intercept, **dict(zip(MEASURES, model.coefficients.toArray()))}
     records = [{"term": term, "coefficient": value} for term, value in terms.items()]
     coefficients = small_frame(spark, records, {"term": "string", "coefficient": "double"})

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.domain import CASE, CATEGORIES, LABEL, OCCASIONAL_CATEGORIES, UNKNOWN
@@ -16,6 +16,7 @@ from pedalcast.functions.clock import (
 from pedalcast.functions.numeric import is_finite
 from pedalcast.operators import series
 from pedalcast.operators.columns import present
+from pedalcast.plans.accidents import load_accidents
 from pedalcast.plans.placement import chosen_accidents
 from pedalcast.plans.weather import STATION_DAY, weather_days, weather_features
 from pedalcast.sources.folders import output_folder
@@ -29,15 +30,12 @@ def build_feature_table(spark: SparkSession, data_dir: str, output: str | None =
     """Build the feature table from the raw sources, store it in ``output`` and return it.
 
     An accident stays only if its nearest station has a reading under the accident's own date and
-    hour label. The counts before and after that match are taken during the write and logged.
+    hour label. The number of accidents before and after that match is logged.
     """
-    counts = Observation()
-    rows = features_keep_unmatched(spark, data_dir).observe(
-        counts, F.count("*").alias("accidents"), F.count_if("has_weather").alias("matched")
-    )
-    features = rows.where("has_weather").drop("has_weather")
-    stored = replace_table(features, output_folder(spark, output, "features"))
-    accidents, matched = counts.get["accidents"], counts.get["matched"]
+    stored = replace_table(matched_features(spark, data_dir), output_folder(spark, output, "features"))
+    # Neither count repeats the joins: one reads a single column, the other only file footers.
+    accidents = load_accidents(spark, data_dir).select(CASE).distinct().count()
+    matched = stored.count()
     logger.info("%d accidents before the weather match, %d after it", accidents, matched)
     if matched != accidents:
         logger.warning("%d of %d accidents have no weather", accidents - matched, accidents)
