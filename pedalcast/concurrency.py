@@ -1,7 +1,7 @@
 """Submit independent Spark work side by side.
 
-A fit is a long chain of short jobs that each wait for the one before, so one fit at a time leaves
-most of a cluster idle.
+A model fit or a table update is a chain of short jobs that each wait for the one before, so one
+chain at a time leaves most of a cluster idle.
 """
 
 from collections.abc import Callable, Iterable

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pedalcast.domain import CASE, CATEGORIES, LABEL
 from pedalcast.incremental.arrivals import CUTOFF, split_by_arrival
 from pedalcast.incremental.weather import WeatherDays
-from pedalcast.operators.changes import CHANGE, changes_between
+from pedalcast.operators.changes import CHANGE
 from pedalcast.operators.sizing import materialize
 from pedalcast.plans.accidents import clean_accidents
 from pedalcast.plans.features import feature_rows, match_weather
@@ -71,8 +71,7 @@ class FeatureStore:
             return
         days = self._weather.table.lookup(affected.select(*STATION_DAY))
         fresh = feature_rows(match_weather(affected, days)).where("has_weather").drop("has_weather")
-        stored = self.table.lookup(affected.select(CASE))
-        self.table.merge(batch, changes_between(stored, fresh, [CASE]))
+        self.table.renew(batch, affected.select(CASE), fresh)
 
     def _choose_again(self, batch: int, accidents: DataFrame) -> None:
         if self._chosen.has(batch):

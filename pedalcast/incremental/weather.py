@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pedalcast.domain import MEASURES, WEATHER_FEATURES
 from pedalcast.incremental.arrivals import CUTOFF, split_by_arrival
 from pedalcast.operators import series
-from pedalcast.operators.changes import CHANGE, changes_between
+from pedalcast.operators.changes import CHANGE
 from pedalcast.operators.sizing import materialize
 from pedalcast.plans.weather import (
     SENSOR_DAY,
@@ -137,5 +137,4 @@ class HourlyWeatherStore:
             return
         self._days.apply(batch, sheets)
         renewed = self._days.table.changes(batch).drop(CHANGE)
-        stored = self.table.lookup(renewed.select(*STATION_DAY))
-        self.table.merge(batch, changes_between(stored, hourly_features(renewed), STATION_HOUR))
+        self.table.renew(batch, renewed.select(*STATION_DAY), hourly_features(renewed))

@@ -5,10 +5,10 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.concurrency import concurrently
 from pedalcast.domain import CASE, WEATHER_FEATURES
 from pedalcast.functions.numeric import all_finite, signal_to_noise
 from pedalcast.learning import recipes
-from pedalcast.learning.concurrency import concurrently
 from pedalcast.learning.preparation import training_rows
 from pedalcast.learning.recipes import Recipe
 from pedalcast.learning.validation import CrossValidation, best_trial

@@ -14,16 +14,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.concurrency import concurrently
 from pedalcast.domain import LABEL, SEED
 from pedalcast.functions.numeric import all_finite
-from pedalcast.learning.concurrency import concurrently
 from pedalcast.learning.encoding import fit_encoder
 from pedalcast.learning.preparation import balanced
 from pedalcast.learning.recipes import BOOSTED, DEFAULT_SETTINGS, LOGISTIC, Recipe, Settings
 from pedalcast.operators.columns import present
 from pedalcast.operators.metrics import prediction
 from pedalcast.operators.sizing import materialize
-from pedalcast.sources.folders import is_finished, mark_finished
+from pedalcast.sources.versions import current_version, new_version
 
 # A fit passes over its rows hundreds of times. Below the first size a task costs more than its
 # rows do; above the second a partition no longer fits comfortably in memory.
@@ -51,10 +51,10 @@ def severe_chance(probability: str = "probability") -> Column:
 
 def stored_model(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
     """Load the model at ``path``, fitting and storing it first if no complete one is there."""
-    if not is_finished(spark, path):
-        fit().write().overwrite().save(path)
-        mark_finished(spark, path)
-    return PipelineModel.load(path)
+    if current_version(spark, path) is None:
+        with new_version(spark, path) as folder:
+            fit().save(folder)
+    return PipelineModel.load(current_version(spark, path))
 
 
 def usable_rows(accidents: DataFrame, recipe: Recipe) -> DataFrame:

@@ -18,24 +18,22 @@ def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataF
 
     Deleted rows carry their old values. Doubles count as changed beyond ``TOLERANCE``.
     """
-    before = old.select(F.struct(*new.columns).alias("old"))
-    after = new.select(F.struct(*new.columns).alias("new"))
+    before = old.withColumn("_present", F.lit(True)).alias("old")
+    after = new.withColumn("_present", F.lit(True)).alias("new")
     same_key = F.expr(" AND ".join(f"old.`{name}` <=> new.`{name}`" for name in key))
-    differences = [
-        f"(NOT old.`{name}` <=> new.`{name}`"
-        f" AND (abs(old.`{name}` - new.`{name}`) <= {TOLERANCE}) IS NOT TRUE)"
-        if data_type == "double"
-        else f"(NOT old.`{name}` <=> new.`{name}`)"
-        for name, data_type in new.dtypes
-    ]
+    unchanged = F.expr(" AND ".join(_same_value(*column) for column in new.dtypes))
     change = (
-        F.when(F.isnull("old"), INSERTED)
-        .when(F.isnull("new"), DELETED)
-        .when(F.expr(" OR ".join(differences)), UPDATED)
-    )
-    return (
-        before.join(after, same_key, "full")
-        .select(F.coalesce("new", "old").alias("row"), change.alias(CHANGE))
-        .where(F.isnotnull(CHANGE))
-        .select("row.*", CHANGE)
+        F.when(F.isnull("old._present"), INSERTED)
+        .when(F.isnull("new._present"), DELETED)
+        .when(~unchanged, UPDATED)
     )
+    values = [f"IF(new._present, new.`{name}`, old.`{name}`) AS `{name}`" for name in new.columns]
+    compared = before.join(after, same_key, "full").withColumn(CHANGE, change)
+    return compared.where(F.isnotnull(CHANGE)).selectExpr(*values, CHANGE)
+
+
+def _same_value(name: str, data_type: str) -> str:
+    equal = f"old.`{name}` <=> new.`{name}`"
+    if data_type != "double":
+        return equal
+    return f"({equal} OR (abs(old.`{name}` - new.`{name}`) <= {TOLERANCE}) IS TRUE)"

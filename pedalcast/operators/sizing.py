@@ -1,6 +1,6 @@
 """Choices that depend on how large a frame is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.sources.folders import shared_folder
@@ -15,7 +15,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def sized_for_join(frame: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def sized_for_join(frame: DataFrame) -> DataFrame:
     """Materialize the smaller side of a join, measure it, and mark how it is to be joined.
 
     A side within the bound is broadcast, which spares the other side its shuffle. A larger one
@@ -23,8 +23,17 @@ def sized_for_join(frame: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) ->
     of its own, which adaptive execution needs in order to split a hot key.
     """
     frame = materialize(frame)
-    size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return frame.hint("broadcast" if size <= broadcast_bytes else "merge")
+    return frame.hint(join_hint(frame.agg(total_bytes()).first()[0]))
+
+
+def total_bytes() -> Column:
+    """An aggregate: the uncompressed size of all rows."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+
+
+def join_hint(size: int) -> str:
+    """The join strategy for a side of so many ``total_bytes``."""
+    return "broadcast" if size <= BROADCAST_BYTES else "merge"
 
 
 def spread(scan: DataFrame) -> DataFrame:

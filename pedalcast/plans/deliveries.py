@@ -15,8 +15,13 @@ from pedalcast.sources.tables import replace_table
 
 LINE = ("file_name", "line_no")
 
+# The stored table of rejected lines.
+QUARANTINE = "quarantine"
 
-def validate_source_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+def validate_source_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Judge every line against its file's header, and quarantine the rejected ones in ``output``."""
     rejected = ~F.col("verdict").isin(delimited.HEADER, delimited.OK)
     checked = materialize(
@@ -28,7 +33,7 @@ def validate_source_lines(spark: SparkSession, data_dir: str, output: str | None
         )
     )
     quarantine = checked.where(rejected).select(*LINE, "line", F.col("verdict").alias("reason"))
-    replace_table(quarantine, output_folder(spark, output, "quarantine"))
+    replace_table(quarantine, output_folder(spark, output, "validation"), QUARANTINE)
     return checked.drop("line")
 
 

@@ -21,6 +21,7 @@ from pedalcast.plans.placement import chosen_accidents
 from pedalcast.plans.weather import STATION_DAY, weather_days, weather_features
 from pedalcast.sources.folders import output_folder
 from pedalcast.sources.raw import read_sheets
+from pedalcast.sources.study import STUDY
 from pedalcast.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
@@ -30,9 +31,11 @@ def build_feature_table(spark: SparkSession, data_dir: str, output: str | None =
     """Build the feature table from the raw sources, store it in ``output`` and return it.
 
     An accident stays only if its nearest station has a reading under the accident's own date and
-    hour label. The number of accidents before and after that match is logged.
+    hour label. The number of accidents before and after that match is logged. ``output`` becomes
+    a data folder that the exploration and study jobs can read.
     """
-    stored = replace_table(matched_features(spark, data_dir), output_folder(spark, output, "features"))
+    folder = output_folder(spark, output, "features")
+    stored = replace_table(matched_features(spark, data_dir), folder, STUDY)
     # Neither count repeats the joins: one reads a single column, the other only file footers.
     accidents = load_accidents(spark, data_dir).select(CASE).distinct().count()
     matched = stored.count()

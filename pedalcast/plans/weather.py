@@ -17,7 +17,7 @@ from pedalcast.operators import series
 from pedalcast.sources.folders import output_folder
 from pedalcast.sources.raw import read_sheets
 from pedalcast.sources.schemas import FLAG_COLUMNS, VALUE_COLUMNS
-from pedalcast.sources.tables import replace_partitions
+from pedalcast.sources.tables import read_partitions, replace_partitions
 
 # The flag of a reading that passed the provider's checks.
 VALID_FLAG = "V"
@@ -26,6 +26,16 @@ STATION_DAY = ["station", "fecha"]
 SENSOR_DAY = ["station", "magnitud", "fecha"]
 STATION_HOUR = ["station", "fecha", "hora"]
 
+# The stored table of readings.
+READINGS = "readings"
+READING_LAYOUT = {
+    "station": "bigint",
+    "magnitud": "int",
+    "fecha": "date",
+    "hora": "string",
+    "value": "double",
+}
+
 
 def weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfold the sheets into one row per valid reading, for every magnitude."""
@@ -53,15 +63,19 @@ def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_measures(station_days(totals, measures), measures)
 
 
-def store_readings_by_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def store_readings_by_day(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the valid readings in one folder per day, and sum up what the stored table holds.
 
     Days that the sheets cover are replaced; other days in ``output`` stay.
     """
     # Rebalancing gives each day few files and still splits a very large day over several tasks.
     sheets = usable_sheets(read_sheets(spark, data_dir)).hint("rebalance", "fecha")
-    stored = replace_partitions(unfold(sheets), output_folder(spark, output, "readings"), "fecha")
-    return stored.groupBy("fecha", "magnitud").agg(
+    folder = output_folder(spark, output, "readings")
+    replace_partitions(unfold(sheets), folder, READINGS, "fecha")
+    days = stored_readings(spark, folder).groupBy("fecha", "magnitud")
+    return days.agg(
         F.count("*").alias("readings"),
         F.count_distinct("station").alias("stations"),
         F.min("value").alias("lowest"),
@@ -69,6 +83,11 @@ def store_readings_by_day(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
+def stored_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings that ``store_readings_by_day`` keeps. A filter on ``fecha`` skips other days."""
+    return read_partitions(spark, folder, READINGS, "fecha", READING_LAYOUT)
+
+
 def sheet_date() -> Column:
     """The date of a raw sheet, or null if it has no real one."""
     return date_from_parts(F.col("ano"), F.col("mes"), F.col("dia"))

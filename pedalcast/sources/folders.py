@@ -6,7 +6,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-FINISHED_MARKER = "_SUCCESS"
 
 
 def child(folder: str, *names: str) -> str:
@@ -14,6 +13,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def parent(path: str) -> str:
+    """The folder that holds the path."""
+    return path.rpartition("/")[0]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -26,15 +30,10 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to the folder ran to its end."""
-    return exists(spark, child(folder, FINISHED_MARKER))
-
-
-def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Leave the marker of a complete write, whether or not the file committer does so."""
-    file_system, marker = _locate(spark, child(folder, FINISHED_MARKER))
-    file_system.createNewFile(marker)
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one at the path."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,87 +1,101 @@
-"""A Parquet table that takes inserts, updates and deletes without being rewritten.
+"""Inserts, updates and deletes on plain Parquet, without rewriting the table.
 
-Each numbered batch adds one folder of changed rows, which counts once its ``_SUCCESS`` marker is
-there. Finished folders never change, so the state before any batch can always be read again. A job
-that computes batch N from that state may thus stop anywhere and simply run batch N once more.
+Each batch appends only its changed rows, and reading keeps the latest row of each key.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.operators.changes import CHANGE, DELETED
+from pedalcast.operators.changes import CHANGE, DELETED, INSERTED, changes_between
 from pedalcast.operators.joins import join_null_safe
-from pedalcast.operators.sizing import sized_for_join
-from pedalcast.sources.folders import FINISHED_MARKER, child, glob, mark_finished
-from pedalcast.sources.schemas import Layout, ddl
+from pedalcast.operators.sizing import join_hint, materialize, total_bytes
+from pedalcast.sources.batches import BatchTable
+from pedalcast.sources.folders import child
+from pedalcast.sources.schemas import Layout
 from pedalcast.sources.tables import empty_frame
 
-_CHANGES = "changes"
-_SNAPSHOTS = "snapshots"
+SNAPSHOT_EVERY = 50
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per ``key``.
 
     ``day`` names a date among the key columns. The files are then divided by its month, and a
     lookup reads only the months that it asks for. After every ``snapshot_every`` batches the whole
-    state is written once, so that reading never needs more folders than that.
+    state is written once, so that reading never needs more batches than that.
     """
 
-    spark: SparkSession
-    path: str
-    layout: Layout
-    key: Sequence[str]
-    day: str | None = None
-    snapshot_every: int = 50
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        key: Sequence[str],
+        day: str | None = None,
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ):
+        self._spark = spark
+        self._layout = layout
+        self._key = key
+        self._day = day
+        self._snapshot_every = snapshot_every
+        stored = {**layout, CHANGE: "string"} | ({"month": "date"} if day else {})
+        partition = "month" if day else None
+        self._changes = BatchTable(spark, child(path, "changes"), stored, partition)
+        self._snapshots = BatchTable(spark, child(path, "snapshots"), stored, partition)
 
     def has(self, batch: int) -> bool:
         """Whether the batch has been merged."""
-        return batch in self._finished(_CHANGES)
+        return batch in self._changes.batches()
 
     def is_new(self) -> bool:
         """Whether nothing has been merged yet."""
-        return not self._finished(_CHANGES)
+        return not self._changes.batches()
 
     def merge(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace rows by key, and remove those whose ``change`` is ``deleted``.
 
         Merging a batch again does nothing. New batches must come in rising order.
         """
-        merged = self._finished(_CHANGES)
+        merged = self._changes.batches()
         if batch in merged:
             return
         if merged and batch < merged[-1]:
-            raise ValueError(f"{self.path} is at batch {merged[-1]} and cannot take batch {batch}")
-        change = F.col(CHANGE) if CHANGE in rows.columns else F.lit(None).cast("string")
-        self._write(_CHANGES, batch, rows.select(*self.layout, change.alias(CHANGE)))
-        if (len(merged) + 1) % self.snapshot_every == 0:
-            self._write(_SNAPSHOTS, batch, self.read())
+            raise ValueError(f"batch {batch} cannot follow {merged[-1]} in {self._changes.path}")
+        self._changes.append(batch, self._as_stored(rows))
+        if (len(merged) + 1) % self._snapshot_every == 0:
+            self._snapshots.append(batch, self._as_stored(self.read()))
+
+    def renew(self, batch: int, scope: DataFrame, rows: DataFrame) -> None:
+        """Make ``lookup(scope)`` equal to ``rows``, merging only what differs."""
+        if self.is_new():
+            self.merge(batch, rows.withColumn(CHANGE, F.lit(INSERTED)))
+        else:
+            self.merge(batch, changes_between(self.lookup(scope), rows, self._key))
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that a batch merged, with the ``change`` they came with."""
-        return self._read(_CHANGES, [batch]).select(*self.layout, CHANGE)
+        return self._changes.read([batch]).select(*self._layout, CHANGE)
 
-    def read(self, before: int | None = None, months: Sequence[date] | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
-        batches = self._finished(_CHANGES, before)
+    def read(self, months: Sequence[date] | None = None) -> DataFrame:
+        """The current rows: all, or those of the months that start on the given days."""
+        batches, snapshots = self._changes.batches(), self._snapshots.batches()
         if not batches:
-            return empty_frame(self.spark, self.layout)
-        snapshots = self._finished(_SNAPSHOTS, before)
-        kind, start = (_SNAPSHOTS, snapshots[-1]) if snapshots else (_CHANGES, batches[0])
-        rows = self._read(kind, [start], months)
+            return empty_frame(self._spark, self._layout)
+        in_months = F.lit(True) if months is None else F.col("month").isin(list(months))
+        base, start = (self._snapshots, snapshots[-1]) if snapshots else (self._changes, batches[0])
+        rows = base.read([start]).where(in_months)
         if later := [batch for batch in batches if batch > start]:
-            changes = self._read(_CHANGES, later, months)
-            untouched = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
+            changes = self._changes.read(later).where(in_months)
+            untouched = join_null_safe(rows, changes.select(*self._key), self._key, "left_anti")
             if len(later) > 1:
                 newest = F.max_by(F.struct(*changes.columns), "batch").alias("row")
-                changes = changes.groupBy(*self.key).agg(newest).select("row.*")
+                changes = changes.groupBy(*self._key).agg(newest).select("row.*")
             rows = untouched.unionByName(changes)
-        return rows.where(~F.col(CHANGE).eqNullSafe(DELETED)).select(*self.layout)
+        return rows.where(~F.col(CHANGE).eqNullSafe(DELETED)).select(*self._layout)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that equal some row of ``wanted`` in all of its columns.
@@ -89,37 +103,23 @@ class KeyedTable:
         The wanted months prune folders, and the wanted ranges let Parquet skip row groups.
         """
         if self.is_new():
-            return empty_frame(self.spark, self.layout)
-        wanted = sized_for_join(wanted.distinct())
-        extent = [F.array(F.min(name), F.max(name)).alias(name) for name in wanted.columns]
-        if self.day in wanted.columns:
+            return empty_frame(self._spark, self._layout)
+        wanted = materialize(wanted.distinct())
+        figures = [F.array(F.min(name), F.max(name)).alias(name) for name in wanted.columns]
+        if self._day in wanted.columns:
             # The calendar bounds the number of months.
-            extent.append(F.collect_set(self._month()).alias("month"))
-        extent = wanted.agg(*extent).first().asDict()
-        rows = self.read(months=extent.pop("month", None))
-        for name, (low, high) in extent.items():
-            rows = rows.where(F.isnull(name) | F.col(name).between(low, high))
+            figures.append(F.collect_set(self._month()).alias("months"))
+        extent = wanted.agg(*figures, total_bytes().alias("bytes")).first().asDict()
+        rows = self.read(extent.get("months"))
+        for name in wanted.columns:
+            rows = rows.where(F.isnull(name) | F.col(name).between(*extent[name]))
+        wanted = wanted.hint(join_hint(extent["bytes"]))
         return join_null_safe(rows, wanted, wanted.columns, "left_semi")
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        if CHANGE not in rows.columns:
+            rows = rows.withColumn(CHANGE, F.lit(None).cast("string"))
+        return rows.withColumn("month", self._month()) if self._day else rows
+
     def _month(self) -> Column:
-        return F.trunc(self.day, "month").alias("month")
-
-    def _finished(self, kind: str, before: int | None = None) -> list[int]:
-        markers = glob(self.spark, child(self.path, kind, "batch=*", FINISHED_MARKER))
-        batches = sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
-        return [batch for batch in batches if before is None or batch < before]
-
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        folder = child(self.path, kind, f"batch={batch}")
-        if self.day:
-            rows = rows.select("*", self._month())
-        rows.write.parquet(folder, mode="overwrite", partitionBy="month" if self.day else None)
-        mark_finished(self.spark, folder)
-
-    def _read(
-        self, kind: str, batches: Sequence[int], months: Sequence[date] | None = None
-    ) -> DataFrame:
-        schema = ddl({**self.layout, CHANGE: "string", "batch": "bigint", "month": "date"})
-        reader = self.spark.read.schema(schema).option("basePath", child(self.path, kind))
-        rows = reader.parquet(*[child(self.path, kind, f"batch={batch}") for batch in batches])
-        return rows if months is None else rows.where(F.col("month").isin(list(months)))
+        return F.trunc(self._day, "month")

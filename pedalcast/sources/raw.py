@@ -14,7 +14,7 @@ from pedalcast.operators.sizing import spread
 from pedalcast.sources import schemas
 from pedalcast.sources.delimited import column_names, read_delimited, read_lines
 from pedalcast.sources.folders import child, exists
-from pedalcast.sources.tables import read_table, stream_table, table_path
+from pedalcast.sources.tables import has_table, read_table, stream_table
 
 # The names that each source's subfolder may have.
 SUBFOLDERS = {
@@ -29,7 +29,7 @@ def read_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = [
         read_table(spark, data_dir, f"accidents_{layout}").withColumn("layout", F.lit(layout))
         for layout in ("old", "new")
-        if _has_table(spark, data_dir, f"accidents_{layout}")
+        if has_table(spark, data_dir, f"accidents_{layout}")
     ]
     if tables:
         return _append(tables)
@@ -46,7 +46,7 @@ def read_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station register."""
-    if _has_table(spark, data_dir, "stations"):
+    if has_table(spark, data_dir, "stations"):
         return read_table(spark, data_dir, "stations")
     folder = _subfolder(spark, data_dir, "stations")
     return read_delimited(spark, folder, schemas.STATIONS).drop("header")
@@ -54,7 +54,7 @@ def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather sheets: one row per delivered station, magnitude and day."""
-    if _has_table(spark, data_dir, "weather_sheets"):
+    if has_table(spark, data_dir, "weather_sheets"):
         return spread(read_table(spark, data_dir, "weather_sheets"))
     folder = _subfolder(spark, data_dir, "weather")
     return read_delimited(spark, folder, schemas.SHEETS).drop("header")
@@ -62,7 +62,7 @@ def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_source_lines(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Unparsed lines of one source or of all, with ``file_name`` starting ``<source>/``."""
-    if _has_table(spark, data_dir, "source_lines"):
+    if has_table(spark, data_dir, "source_lines"):
         lines = read_table(spark, data_dir, "source_lines")
         return lines.where(F.col("file_name").startswith(f"{source}/")) if source else lines
     present = [name for name in SUBFOLDERS if _subfolders(spark, data_dir, name)]
@@ -96,10 +96,6 @@ def _append(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def _has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return exists(spark, table_path(data_dir, name))
-
-
 def _subfolders(spark: SparkSession, data_dir: str, source: str) -> list[str]:
     candidates = (child(data_dir, name) for name in SUBFOLDERS[source])
     return [folder for folder in candidates if exists(spark, folder)]

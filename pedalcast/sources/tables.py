@@ -1,4 +1,7 @@
-"""Parquet tables. A data folder holds each as ``<name>.parquet``, a file or a folder."""
+"""Parquet tables. A data folder holds each as ``<name>.parquet``.
+
+That is a file, a folder of files, or a folder of the versions that ``replace_table`` writes.
+"""
 
 from collections.abc import Iterable, Mapping
 
@@ -7,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pedalcast.sources.folders import child, exists, mark_finished
+from pedalcast.sources.folders import child, exists, glob
 from pedalcast.sources.schemas import Layout, ddl
+from pedalcast.sources.versions import current_version, finished_versions, new_version
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,16 +20,22 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder has the named table."""
+    return exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return spark.read.parquet(_stored_version(spark, path) or path)
 
 
-def read_stored(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a table that a job writes bit by bit. It is empty until the first write."""
-    if not exists(spark, path):
+def read_growing_table(spark: SparkSession, data_dir: str, name: str, layout: Layout) -> DataFrame:
+    """Read a table that a job appends to. It is empty until the first write."""
+    if not has_table(spark, data_dir, name):
         return empty_frame(spark, layout)
-    return spark.read.schema(ddl(layout)).parquet(path).select(*layout)
+    return spark.read.schema(ddl(layout)).parquet(table_path(data_dir, name))
 
 
 def stream_table(
@@ -40,29 +50,62 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only when it is named by a pattern.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    pattern = table_path(data_dir, f"{{{name}}}")
+    return reader.parquet(_stored_version(spark, table_path(data_dir, name)) or pattern)
+
+
+def replace_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Store the rows in place of whatever the table held, and return the stored table."""
+    with new_version(rows.sparkSession, table_path(data_dir, name)) as folder:
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows in place of whatever the table held, and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
-    mark_finished(rows.sparkSession, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def replace_partitions(rows: DataFrame, data_dir: str, name: str, column: str) -> None:
+    """Store one folder per value of ``column``, in place of that value's rows. The others stay."""
+    with new_version(rows.sparkSession, table_path(data_dir, name)) as folder:
+        rows.write.partitionBy(column).parquet(folder)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Write one folder per value of ``column``, leave the others, and return the whole table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def read_partitions(
+    spark: SparkSession, data_dir: str, name: str, column: str, layout: Layout
+) -> DataFrame:
+    """Read what ``replace_partitions`` stored. A filter on ``column`` skips the other folders."""
+    path = table_path(data_dir, name)
+    newest = {
+        folder.removeprefix(version): folder
+        for version in finished_versions(spark, path)
+        for folder in glob(spark, child(version, f"{column}=*"))
+    }
+    return read_folders(spark, path, newest.values(), layout)
+
+
+def read_folders(
+    spark: SparkSession, base: str, folders: Iterable[str], layout: Layout
+) -> DataFrame:
+    """Read some folders below ``base``, taking columns also from their ``name=value`` paths."""
+    if not (folders := list(folders)):
+        return empty_frame(spark, layout)
+    reader = spark.read.schema(ddl(layout)).option("basePath", base)
+    return reader.parquet(*folders).select(*layout)
 
 
 def small_frame(spark: SparkSession, records: Iterable[Mapping], layout: Layout) -> DataFrame:
     """A few result records as a DataFrame that needs no Python worker. Missing keys are null."""
     schema = StructType.fromDDL(ddl(layout))
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)))
+    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 def empty_frame(spark: SparkSession, layout: Layout) -> DataFrame:
     """No rows, in a form that lets Spark leave out the joins and unions built on them."""
-    return spark.createDataFrame([], ddl(layout)).limit(0)
+    nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in layout.items()]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def _stored_version(spark: SparkSession, path: str) -> str | None:
+    """The current version of a table, or nothing if the table is not kept in versions."""
+    version = current_version(spark, path)
+    if version is None and glob(spark, child(path, "version=*")):
+        raise FileNotFoundError(f"no write of {path} has run to its end")
+    return version

@@ -8,10 +8,10 @@ from pedalcast.incremental.features import FeatureStore
 from pedalcast.plans.accidents import clean_accidents
 from pedalcast.plans.placement import Placer
 from pedalcast.plans.stations import load_stations
+from pedalcast.sources.batches import BatchTable
 from pedalcast.sources.folders import child, output_folder
 from pedalcast.sources.keyed_table import KeyedTable
 from pedalcast.sources.raw import read_sheets, stream_accidents
-from pedalcast.sources.tables import read_stored, replace_table
 from pedalcast.streaming.runner import CATCH_UP, Pace, run_batches
 
 PLACED_LAYOUT = {
@@ -30,15 +30,14 @@ def stream_accident_stations(
 ) -> DataFrame:
     """Clean, label and place accident rows as they arrive, and append them to a stored table."""
     folder = output_folder(spark, output, "accident-stations")
-    table = child(folder, "placed")
+    table = BatchTable(spark, child(folder, "placed"), PLACED_LAYOUT)
     placer = Placer(load_stations(spark, data_dir))
 
     def append(batch: int, rows: DataFrame) -> None:
-        # A batch that comes again replaces its own folder.
-        replace_table(placer.place(rows).select(*PLACED_LAYOUT), child(table, f"batch={batch}"))
+        table.append(batch, placer.place(rows))
 
     run_batches(_clean_stream(spark, data_dir, pace), append, folder, pace)
-    return read_stored(spark, table, PLACED_LAYOUT)
+    return table.read().drop("batch")
 
 
 def stream_feature_table(

@@ -8,9 +8,11 @@ from pedalcast.learning.preparation import training_rows
 from pedalcast.learning.recipes import LOGISTIC, Recipe
 from pedalcast.sources.folders import child, output_folder
 from pedalcast.sources.study import read_study, stream_study
-from pedalcast.sources.tables import read_stored
+from pedalcast.sources.tables import read_growing_table, table_path
 from pedalcast.streaming.runner import CATCH_UP, Pace, run
 
+# The stored table of scores.
+SCORES = "severity_scores"
 SCORE_LAYOUT = {CASE: "string", LABEL: "int", "score": "double", "prediction": "int"}
 
 
@@ -22,12 +24,12 @@ def stream_severity_scores(
     The model is fitted on the first start only, so a restart scores with the same one.
     """
     folder = output_folder(spark, output, "severity-scores")
-    table = child(folder, "scores")
     model = stored_model(
         spark,
         child(folder, "model"),
         lambda: fit_model(training_rows(read_study(spark, data_dir)), Recipe(LOGISTIC)),
     )
     scores = score(model, stream_study(spark, data_dir, pace.files_per_batch)).select(*SCORE_LAYOUT)
-    run(scores.writeStream.format("parquet").option("path", table), folder, pace)
-    return read_stored(spark, table, SCORE_LAYOUT)
+    writer = scores.writeStream.format("parquet").option("path", table_path(folder, SCORES))
+    run(writer, folder, pace)
+    return read_growing_table(spark, folder, SCORES, SCORE_LAYOUT)
