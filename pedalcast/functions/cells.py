@@ -10,7 +10,6 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _QUOTED_CELL = r'\s*+"(?:[^"]++|"")*+"\s*+'
 _SOUND_CELL = rf'(?:{_QUOTED_CELL}|[^;"]*+)'
-_PADDED_SEPARATOR = r"(?:(?<!\s)\s++)?;\s*+"
 
 
 def without_byte_order_mark(line: Column) -> Column:
@@ -33,7 +32,7 @@ def split_cells(line: Column) -> Column:
     """The line's cells, trimmed and unquoted. A stray quote stays in its cell as text."""
     pattern = F.lit(rf"({_QUOTED_CELL}|[^;]*+);")
     quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(";")), pattern, 1), _unquote)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(trimmed(line), _PADDED_SEPARATOR))
+    return F.when(line.contains('"'), quoted).otherwise(F.transform(F.split(line, ";"), trimmed))
 
 
 def _unquote(cell: Column) -> Column:

@@ -22,10 +22,10 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A date written day/month/four-digit year, with or without leading zeros."""
-    parts = F.split(text, "/")
-    day, month, year = (F.get(parts, index).try_cast("int") for index in range(3))
-    well_formed = matches(text, "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}")
-    return F.when(well_formed, date_from_parts(year, month, day))
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    numbers = (part.try_cast("int") for part in (year, month, day))
+    return F.when(matches(text, "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"), date_from_parts(*numbers))
 
 
 def time_label(time: Column) -> Column:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 ASCII_WHITESPACE = " \t\n\x0b\x0c\r"
 
-_DECIMAL = r"[+-]?[0-9]+(?:[.,][0-9]+)?"
+_DECIMAL = r"[+-]?+[0-9]++(?:[.,][0-9]++)?+"
+_GROUPED = r"\.*+[+-]?+\.*+[0-9][0-9.]*+(?:,\.*+[0-9][0-9.]*+)?+"
 _SCIENTIFIC = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
@@ -21,7 +22,7 @@ def clean_cell(text: Column) -> Column:
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text, outer ASCII white space aside, matches the pattern."""
-    return text.rlike(rf"\A\s*(?:{pattern})\s*\z")
+    return text.rlike(rf"\A\s*+(?:{pattern})\s*+\z")
 
 
 def is_decimal(text: Column) -> Column:
@@ -31,13 +32,12 @@ def is_decimal(text: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """``3,5`` or ``3.5`` as a double. ``NaN``, ``1e3`` and other spellings are null."""
-    return F.when(is_decimal(text), F.replace(text, F.lit(","), F.lit(".")).try_cast("double"))
+    return F.when(is_decimal(text), _as_double(text))
 
 
 def grouped_number(text: Column) -> Column:
     """A number with thousands dots and a decimal comma, such as ``5.140.914,5``, as a double."""
-    digits = F.replace(trimmed(text), F.lit("."))
-    return F.when(~digits.rlike(r"\s"), decimal_number(digits))
+    return F.when(matches(text, _GROUPED), _as_double(F.replace(text, F.lit("."))))
 
 
 def scientific_number(text: Column) -> Column:
@@ -49,3 +49,7 @@ def whole_number(text: Column, data_type: str = "int", signed: bool = False) ->
     """Text made of digits as an integer type; null if it is anything else or does not fit."""
     pattern = "[+-]?[0-9]+" if signed else "[0-9]+"
     return F.when(matches(text, pattern), text.try_cast(data_type))
+
+
+def _as_double(text: Column) -> Column:
+    return F.replace(text, F.lit(","), F.lit(".")).try_cast("double")

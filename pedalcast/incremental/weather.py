@@ -26,7 +26,7 @@ from pedalcast.sources.folders import child, output_folder
 from pedalcast.sources.keyed_table import KeyedTable
 from pedalcast.sources.raw import read_sheets
 
-_ENTRIES = "array<struct<tick bigint, temperature double, wind double, rain double, readings bigint>>"
+_ENTRIES = "array<struct<tick bigint, temperature double, wind double, rain double>>"
 
 TOTALS_LAYOUT = {
     "station": "bigint",
@@ -93,7 +93,7 @@ class WeatherDays:
         if self.table.has(batch):
             return
         self._totals.apply(batch, sheets)
-        days = self._totals.touched_days(batch).withColumn("renew", F.lit(True))
+        days = self._totals.touched_days(batch).drop("readings").withColumn("renew", F.lit(True))
         if not self.table.is_new():
             days = materialize(days)
             days = days.unionByName(self._neighbours(days))

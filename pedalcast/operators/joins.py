@@ -1,15 +1,75 @@
-"""Joins on keys in which null is a value of its own."""
+"""Equi-joins that stand up to hot keys and to null keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.operators.sizing import fits_broadcast, materialize, total_bytes
+
+# A key with more rows than this is hot, and gets one salt for every so many rows.
+ROWS_PER_SALT = 10_000
+MOST_SALTS = 2**14
+
+# Only the heaviest keys are salted, which bounds the broadcast list of them. Any other key has
+# less than this fraction of the rows, and is joined like a cold one.
+MOST_HOT_KEYS = 10_000
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Join a lookup table of unknown size: broadcast if it measures small, else ``join_salted``."""
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup.agg(total_bytes()).first()[0]):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, spread_by, how)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """An inner or left shuffle join in which the rows of a hot key go to many tasks.
+
+    Such rows are dealt out by a hash of their ``spread_by`` columns, so a retried task deals them
+    the same way, and the lookup rows of that key alone are copied to meet them. Finding the hot
+    keys reads the key columns of ``rows`` a second time.
+    """
+    key = F.xxhash64(*keys)
+    needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MOST_SALTS))
+    hot_keys = (
+        rows.groupBy(key.alias("_key"))
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), "_key")
+        .limit(MOST_HOT_KEYS)
+        .select("_key", needed.alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    one_salt = F.pmod(F.xxhash64(*spread_by), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    rows, lookup = (
+        side.withColumn("_key", key)
+        .join(F.broadcast(hot_keys), "_key", "left")
+        .select(*side.columns, salt.alias("_salt"))
+        for side, salt in ((rows, one_salt), (lookup, every_salt))
+    )
+    # Spark would judge the lookup by its compressed source, and might broadcast far too much.
+    return rows.join(lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join that matches null with null and keeps each key once."""
+    """An inner, left, semi or anti join that matches null with null and keeps each key once."""
     twins = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions.numeric import all_finite, euclidean
 from pedalcast.operators import kdtree
+from pedalcast.operators.joins import join_lookup
 from pedalcast.operators.sizing import materialize, sized_for_join
 
 # The tree code travels with the tasks, so executors do not need this package installed.
@@ -67,7 +68,7 @@ class SiteIndex:
         """
         if self._tree is None:
             answers = self._search_tiles(points, other_spot).withColumnRenamed("nearest", name)
-            joined = points.join(sized_for_join(answers), self._position, "left")
+            joined = join_lookup(points, answers, self._position, spread_by=points.columns)
             return joined.select(*points.columns, name)
         tree = self._tree
 
@@ -83,15 +84,19 @@ class SiteIndex:
         Every tile is cut along its own outline, so one stray coordinate costs one more cut and
         dense towns are cut more often than the country between them.
         """
-        sites = sites.groupBy(*self._position).agg(F.min("site").alias("site"))
-        sites = materialize(sites.withColumns({"parent": F.lit(""), "tile": F.lit("")}))
-        outlines = self._outlines(sites)
+        sites = sites.withColumns({"parent": F.lit(""), "tile": F.lit("")})
+        if self._outlines(sites).where(F.col("sites") > limit).isEmpty():
+            return sites, []
+        # No cut can part the sites on one spot, and only the lowest of them can ever win.
+        spots = sites.groupBy(*self._position, "parent", "tile")
+        sites = materialize(spots.agg(F.min("site").alias("site")))
+        outlines = sized_for_join(self._outlines(sites))
         levels = []
         while not outlines.where(F.col("sites") > limit).isEmpty():
             cuts = F.least(F.ceil(F.sqrt(4 * F.col("sites") / limit)), F.lit(_MOST_CUTS))
             cuts = F.when(F.col("sites") > limit, cuts).otherwise(1)
             column, row = _strip("x", "left", "right", cuts), _strip("y", "bottom", "top", cuts)
-            cut = sites.join(outlines if levels else sized_for_join(outlines), self._tile).select(
+            cut = sites.join(outlines, self._tile).select(
                 *self._position,
                 "site",
                 F.col("tile").alias("parent"),
@@ -184,8 +189,10 @@ def sites_within(points: DataFrame, sites: DataFrame, radius: float) -> DataFram
         {"_column": cell("x"), "_row": cell("y")}
     )
     distance = euclidean(F.col("x") - F.col("_x"), F.col("y") - F.col("_y"))
-    pairs = placed.join(circles, ["_column", "_row"]).where(distance <= radius)
-    return pairs.select(*points.columns, "site", distance.alias("distance"))
+    pairs = join_lookup(placed, circles, ["_column", "_row"], points.columns, how="inner")
+    return pairs.select(*points.columns, "site", distance.alias("distance")).where(
+        F.col("distance") <= radius
+    )
 
 
 def _strip(coordinate: str, low: str, high: str, strips: Column) -> Column:

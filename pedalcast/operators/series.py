@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalcast.operators.columns import evaluated_once
+from pedalcast.operators.joins import join_salted
+
 # An entry and the two before it, as ``unpack`` and ``entry_at`` name them.
 STEPS = ("current", "previous", "second_previous")
 
@@ -31,7 +34,7 @@ def unpack(days: DataFrame) -> DataFrame:
 def entry_at(days: DataFrame, tick: Column) -> DataFrame:
     """Like ``unpack`` for the one entry at a tick. All steps are null if the day has none."""
     position = F.nullif(F.array_position("entries.tick", tick), F.lit(0))
-    return _steps(days.withColumn("_index", position.cast("int") - 1))
+    return _steps(evaluated_once(days, _index=position.cast("int") - 1))
 
 
 def entries_at(tick: Column) -> Column:
@@ -55,7 +58,7 @@ def join_as_of(
     """Add ``latest``: the series' last entry at or before each row's tick, however old.
 
     The days that the rows ask for are slotted into the series' calendar, which carries the last
-    entry forward. The rows then find their day by an equi-join. ``rows`` is read twice.
+    entry forward. The rows then find their day by an equi-join. ``rows`` is read more than once.
     """
     key = [*by, day]
     asked = rows.select(*key).distinct().withColumn("_asked", F.lit(True))
@@ -73,7 +76,7 @@ def join_as_of(
         .select(*key, "_reachable")
     )
     not_later = F.filter("_reachable", lambda entry: entry["tick"] <= tick)
-    joined = rows.join(answers.hint("merge"), key, "left")
+    joined = join_salted(rows, answers, key, spread_by=rows.columns)
     return joined.select(*rows.columns, F.try_element_at(not_later, F.lit(-1)).alias("latest"))
 
 

@@ -15,25 +15,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def sized_for_join(frame: DataFrame) -> DataFrame:
-    """Materialize the smaller side of a join, measure it, and mark how it is to be joined.
-
-    A side within the bound is broadcast, which spares the other side its shuffle. A larger one
-    is joined by sort and merge. Being materialized, it then enters the join through a shuffle
-    of its own, which adaptive execution needs in order to split a hot key.
-    """
-    frame = materialize(frame)
-    return frame.hint(join_hint(frame.agg(total_bytes()).first()[0]))
-
-
 def total_bytes() -> Column:
     """An aggregate: the uncompressed size of all rows."""
     return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
 
 
-def join_hint(size: int) -> str:
-    """The join strategy for a side of so many ``total_bytes``."""
-    return "broadcast" if size <= BROADCAST_BYTES else "merge"
+def fits_broadcast(size: int) -> bool:
+    """Whether a join side of so many ``total_bytes`` may be sent to every executor."""
+    return size <= BROADCAST_BYTES
+
+
+def sized_for_join(frame: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark a join side to be broadcast if it is within the bound, and else to be shuffled.
+
+    Unless its ``total_bytes`` are given, the frame is materialized and measured first.
+    """
+    if size is None:
+        frame = materialize(frame)
+        size = frame.agg(total_bytes()).first()[0]
+    return frame.hint("broadcast" if fits_broadcast(size) else "merge")
 
 
 def spread(scan: DataFrame) -> DataFrame:

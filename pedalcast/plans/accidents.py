@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pedalcast.domain import CATEGORIES, LABEL, OCCASIONAL_CATEGORIES, SEVERE_INJURY_CODES
 from pedalcast.functions.clock import parse_date, time_label
 from pedalcast.functions.text import clean_cell, grouped_number, matches
-from pedalcast.operators.columns import present
 from pedalcast.sources.raw import read_accidents
 from pedalcast.sources.schemas import ACCIDENT_COLUMNS, OLD_INJURY_COLUMN
 
@@ -29,19 +28,21 @@ def clean_accidents(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     feature categories stay absent, so that the feature table can leave them out. The columns in
     ``keep`` are passed through in front.
     """
-    wanted = (*ACCIDENT_COLUMNS, *OCCASIONAL_CATEGORIES, OLD_INJURY_COLUMN)
-    given = present(raw, wanted)
-    cells = {
-        name: clean_cell(raw[name]) if name in given else F.lit(None).cast("string")
-        for name in wanted
-        if name in given or name not in CATEGORIES + OCCASIONAL_CATEGORIES
-    }
+    given = set(raw.columns)
+
+    def cell(name: str) -> Column:
+        return (F.col(name) if name in given else F.lit(None)).cast("string")
+
     typed = {
-        "fecha": parse_date(F.col("fecha")),
-        "hora": time_label(F.col("hora")),
-        "lesividad": F.coalesce("lesividad", OLD_INJURY_COLUMN),
-        "coordenada_x_utm": grouped_number(F.col("coordenada_x_utm")),
-        "coordenada_y_utm": grouped_number(F.col("coordenada_y_utm")),
-        LABEL: severity_label(F.col("cod_lesividad")),
+        "fecha": parse_date(cell("fecha")),
+        "hora": time_label(clean_cell(cell("hora"))),
+        "lesividad": F.coalesce(clean_cell(cell("lesividad")), clean_cell(cell(OLD_INJURY_COLUMN))),
+        "coordenada_x_utm": grouped_number(cell("coordenada_x_utm")),
+        "coordenada_y_utm": grouped_number(cell("coordenada_y_utm")),
     }
-    return raw.withColumns(cells).select(*keep, *cells).withColumns(typed).drop(OLD_INJURY_COLUMN)
+    columns = [
+        (typed[name] if name in typed else clean_cell(cell(name))).alias(name)
+        for name in (*ACCIDENT_COLUMNS, *OCCASIONAL_CATEGORIES)
+        if name in given or name not in CATEGORIES + OCCASIONAL_CATEGORIES
+    ]
+    return raw.select(*keep, *columns, severity_label(cell("cod_lesividad")).alias(LABEL))

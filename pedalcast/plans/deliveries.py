@@ -11,6 +11,7 @@ from pedalcast.plans.weather import per_hour_cell
 from pedalcast.sources import delimited, schemas
 from pedalcast.sources.folders import output_folder
 from pedalcast.sources.raw import read_source_lines
+from pedalcast.sources.schemas import Layout
 from pedalcast.sources.tables import replace_table
 
 LINE = ("file_name", "line_no")
@@ -59,16 +60,16 @@ def parse_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the sound lines of station registers, whose quoted cells hold quotes and semicolons."""
-    texts = [F.col("estacion").alias("station_name"), "direccion", "longitud_etrs89", "latitud_etrs89"]
+    name = F.col("estacion").alias("station_name")
     register = _sound_rows(spark, data_dir, "stations", schemas.STATIONS)
-    stations = clean_stations(register, *LINE, *texts)
-    return stations.select(*LINE, *stations.drop(*LINE).columns)
+    rows = clean_stations(register, *LINE, name, "direccion", "longitud_etrs89", "latitud_etrs89")
+    return rows.select(*LINE, *rows.drop(*LINE).columns)
 
 
 def accident_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which accident files lack, add or reorder columns."""
     files = delimited.file_headers(read_source_lines(spark, data_dir, "accidents"))
-    written = delimited.column_names(F.col("header"))
+    written = F.col("names")
     layout = (
         F.when(F.array_contains(written, "lesividad"), "new")
         .when(F.array_contains(written, schemas.OLD_INJURY_COLUMN), "old")
@@ -81,16 +82,16 @@ def accident_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     expected = F.lit(list(schemas.ACCIDENT_COLUMNS))
+    reordered = F.array_intersect(names, expected) != F.array_intersect(expected, names)
     return files.select(
         "file_name",
         layout.alias("layout"),
         F.array_except(expected, names).alias("missing_columns"),
         F.array_except(names, expected).alias("extra_columns"),
-        (F.array_intersect(names, expected) != F.array_intersect(expected, names)).alias("reordered"),
+        reordered.alias("reordered"),
         (F.col("lines") - 1).alias("data_lines"),
     )
 
 
-def _sound_rows(spark: SparkSession, data_dir: str, source: str, layout: schemas.Layout) -> DataFrame:
-    checked = delimited.check_lines(read_source_lines(spark, data_dir, source))
-    return delimited.cells_by_name(checked.where(F.col("verdict") == delimited.OK), layout, LINE)
+def _sound_rows(spark: SparkSession, data_dir: str, source: str, layout: Layout) -> DataFrame:
+    return delimited.parse_lines(read_source_lines(spark, data_dir, source), layout)

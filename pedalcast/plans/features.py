@@ -16,9 +16,11 @@ from pedalcast.functions.clock import (
 from pedalcast.functions.numeric import is_finite
 from pedalcast.operators import series
 from pedalcast.operators.columns import present
+from pedalcast.operators.joins import join_salted
+from pedalcast.operators.sizing import materialize
 from pedalcast.plans.accidents import load_accidents
 from pedalcast.plans.placement import chosen_accidents
-from pedalcast.plans.weather import STATION_DAY, weather_days, weather_features
+from pedalcast.plans.weather import STATION_DAY, STATION_HOUR, weather_days, weather_features
 from pedalcast.sources.folders import output_folder
 from pedalcast.sources.raw import read_sheets
 from pedalcast.sources.study import STUDY
@@ -61,13 +63,13 @@ def features_clock_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
         "fecha": F.when(hour == 0, F.date_sub("fecha", 1)).otherwise(F.col("fecha")),
         "hora": hour_label(F.when(hour == 0, HOURS_PER_DAY).otherwise(hour)),
     }
-    accidents = chosen_accidents(spark, data_dir).where(is_finite("distance")).withColumns(aligned)
+    chosen = chosen_accidents(spark, data_dir).where(is_finite("distance")).withColumns(aligned)
+    accidents = materialize(chosen.select(CASE, "worst_label", *STATION_HOUR))
     matched = match_weather(accidents, weather_days(read_sheets(spark, data_dir)))
     return series.by_the_clock(matched.where("has_weather")).select(
         CASE,
         F.col("worst_label").alias(LABEL),
-        *STATION_DAY,
-        "hora",
+        *STATION_HOUR,
         *weather_features(missing=None),
     )
 
@@ -88,14 +90,22 @@ def accident_tick() -> Column:
     return tick_of(F.col("fecha"), labelled_hour(F.col("hora")))
 
 
+def join_days(accidents: DataFrame, days: DataFrame) -> DataFrame:
+    """Add to each placed accident the row of its station and day, if there is one.
+
+    The join is salted: a busy junction crowds one station, and so do all the accidents without a
+    position, which go to the lowest code.
+    """
+    return join_salted(accidents, days, STATION_DAY, spread_by=[CASE])
+
+
 def match_weather(accidents: DataFrame, days: DataFrame) -> DataFrame:
     """Add to each placed accident the weather entry of its hour and the two entries before.
 
     ``has_day`` and ``has_weather`` say whether its station reported on that day and in that hour.
     """
-    # The days grow with the data, though Spark underestimates them from their compressed source.
-    days = days.withColumn("has_day", F.lit(True)).hint("merge")
-    matched = series.entry_at(accidents.join(days, STATION_DAY, "left"), accident_tick())
+    with_days = join_days(accidents, days.withColumn("has_day", F.lit(True)))
+    matched = series.entry_at(with_days, accident_tick())
     return matched.withColumns(
         {"has_day": F.isnotnull("has_day"), "has_weather": F.isnotnull("current")}
     )

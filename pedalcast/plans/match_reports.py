@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from pedalcast.domain import CASE, LABEL, MAGNITUDES, MEASURES, UNKNOWN
 from pedalcast.functions.clock import labelled_hour
 from pedalcast.functions.numeric import TOLERANCE, is_finite
-from pedalcast.operators.sizing import materialize, sized_for_join
+from pedalcast.operators.joins import join_lookup
+from pedalcast.operators.sizing import materialize
 from pedalcast.operators.statistics import exact_quantiles, value_counts
-from pedalcast.plans.features import accident_tick, accidents_with_weather
+from pedalcast.plans.features import accident_tick, accidents_with_weather, join_days
 from pedalcast.plans.placement import chosen_accidents
 from pedalcast.plans.stations import load_stations
-from pedalcast.plans.weather import STATION_DAY, sensor_totals, station_days, usable_sheets
+from pedalcast.plans.weather import STATION_DAY, measured_days
 from pedalcast.plans.weather_reports import reported_hours
-from pedalcast.sources.raw import read_sheets
+from pedalcast.sources.raw import read_accidents, read_sheets
 
 
 def weather_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,18 +24,18 @@ def weather_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     accidents = (
         accidents_with_weather(spark, data_dir)
-        .groupBy(CASE, "person_rows", "distance")
+        .groupBy(CASE, "distance")
         .agg(F.count_if("has_weather").alias("feature_rows"))
     )
     counts = accidents.agg(
-        F.zeroifnull(F.sum("person_rows")).alias("person_rows"),
         F.count("*").alias("accidents"),
         F.count_if(~is_finite("distance")).alias("unplaced"),
         F.count_if(F.col("feature_rows") > 0).alias("matched"),
         F.count_if(F.col("feature_rows") == 0).alias("unmatched"),
         F.zeroifnull(F.sum("feature_rows")).alias("feature_rows"),
     )
-    return counts.selectExpr(
+    person_rows = read_accidents(spark, data_dir).agg(F.count("*")).scalar()
+    return counts.select(person_rows.alias("person_rows"), "*").selectExpr(
         "*", "feature_rows - matched AS duplicated", "feature_rows != accidents AS warning"
     )
 
@@ -50,11 +51,9 @@ def unmatched_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.isnull("hours"), "missing_day")
         .otherwise("missing_hour")
     )
-    return (
-        _with_coverage(chosen_accidents(spark, data_dir), days)
-        .where("NOT has_weather")
-        .join(sized_for_join(senders), "station", "left")
-        .select(CASE, *STATION_DAY, "hora", LABEL, reason.alias("reason"))
+    unmatched = _with_coverage(chosen_accidents(spark, data_dir), days).where("NOT has_weather")
+    return join_lookup(unmatched, senders, ["station"], spread_by=[CASE]).select(
+        CASE, *STATION_DAY, "hora", LABEL, reason.alias("reason")
     )
 
 
@@ -82,8 +81,7 @@ def station_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_rate_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare accidents per station hour in wet and dry hours, counting the quiet hours too."""
-    measures = list(MAGNITUDES)
-    days = station_days(sensor_totals(usable_sheets(read_sheets(spark, data_dir), measures)), measures)
+    days = measured_days(read_sheets(spark, data_dir), list(MAGNITUDES))
     # One row per station day with at most 25 ticks, so a busy junction cannot skew the join.
     accidents = (
         chosen_accidents(spark, data_dir)
@@ -138,5 +136,4 @@ def _reporting_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_coverage(accidents: DataFrame, days: DataFrame) -> DataFrame:
     """Add ``has_weather`` from the reported hours alone, which is cheaper than from their values."""
     hour_bit = F.bit_get("hours", labelled_hour(F.col("hora")))
-    joined = accidents.join(days, STATION_DAY, "left")
-    return joined.withColumn("has_weather", hour_bit.eqNullSafe(1))
+    return join_days(accidents, days).withColumn("has_weather", hour_bit.eqNullSafe(1))

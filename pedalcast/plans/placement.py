@@ -71,40 +71,38 @@ class Placer:
         self._lowest_station = stations.agg(F.min("station")).scalar()
 
     def place(self, accidents: DataFrame) -> DataFrame:
-        """Add each row's nearest ``station`` and its ``distance``; null where none can be found."""
-        placed = self._index.with_nearest(as_points(accidents))
-        return placed.selectExpr("* EXCEPT (nearest)", "nearest.site AS station", "nearest.distance")
+        """The rows' feature columns with the nearest ``station`` and its ``distance``, or nulls."""
+        points = as_points(accidents)
+        points = points.select(CASE, LABEL, *present(points, TIE_BREAKERS))
+        station = F.col("nearest.site").alias("station")
+        return self._index.with_nearest(points).select(*points.columns, station, "nearest.distance")
 
     def candidates(self, accidents: DataFrame) -> DataFrame:
         """Placed rows for ``choose_rows``.
 
         A row that cannot be placed is infinitely far from every station, so the lowest code wins.
         """
-        placed = self.place(accidents)
         reached = F.col("distance") < math.inf
-        placed = placed.withColumns(
+        return self.place(accidents).withColumns(
             {
                 "station": F.when(reached, F.col("station")).otherwise(self._lowest_station),
                 "distance": F.coalesce("distance", F.lit(math.inf)),
             }
         )
-        return placed.select(CASE, "distance", LABEL, *present(placed, TIE_BREAKERS))
 
 
 def choose_rows(candidates: DataFrame) -> DataFrame:
     """One row per accident: the nearest to its station, then the severe, then by TIE_BREAKERS.
 
-    Adds ``person_rows`` and ``worst_label`` over all rows of the accident. The choice is a minimum,
-    so it is taken in part before the shuffle and can be taken again when more rows arrive.
+    Adds the ``worst_label`` over all rows of the accident. The choice is a minimum, so it is taken
+    in part before the shuffle and can be taken again when more rows arrive.
     """
     tie_breakers = present(candidates, TIE_BREAKERS)
     chosen = candidates.groupBy(CASE).agg(
-        F.min(_preference(tie_breakers)).alias("row"),
-        F.count("*").alias("person_rows"),
-        F.max(LABEL).alias("worst_label"),
+        F.min(_preference(tie_breakers)).alias("row"), F.max(LABEL).alias("worst_label")
     )
     fields = [f"row.`{name}`" for name in ("distance", LABEL, *tie_breakers)]
-    return chosen.selectExpr(CASE, *fields, "person_rows", "worst_label")
+    return chosen.selectExpr(CASE, *fields, "worst_label")
 
 
 def _preference(tie_breakers: list[str]) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalcast.functions.text import decimal_number, matches
+from pedalcast.operators.joins import join_salted
 from pedalcast.operators.nearest import SiteIndex
 from pedalcast.sources.raw import read_stations
 from pedalcast.sources.schemas import SENSOR_COLUMNS
@@ -53,7 +54,7 @@ def station_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     spots = SiteIndex(as_sites(stations)).with_nearest(spots, other_spot=True)
     hidden = F.col("station") > F.col("lowest")
     twin = F.when(hidden, F.col("lowest")).otherwise(F.col("second"))
-    return stations.join(spots, ["x", "y"]).select(
+    return join_salted(stations, spots, ["x", "y"], spread_by=["station"]).select(
         "station",
         F.coalesce(twin, "nearest.site").alias("neighbour"),
         F.when(twin.isNotNull(), 0.0).otherwise(F.col("nearest.distance")).alias("distance"),

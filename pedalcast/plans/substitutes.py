@@ -8,10 +8,10 @@ from pedalcast.functions.numeric import is_finite
 from pedalcast.operators import series
 from pedalcast.operators.nearest import SiteIndex
 from pedalcast.operators.sizing import materialize, sized_for_join
-from pedalcast.plans.features import accident_tick
+from pedalcast.plans.features import accident_tick, join_days
 from pedalcast.plans.placement import chosen_accidents
 from pedalcast.plans.stations import as_sites, load_stations
-from pedalcast.plans.weather import STATION_DAY, measured_days
+from pedalcast.plans.weather import STATION_DAY, measured_days, station_calendars
 from pedalcast.sources.raw import read_sheets
 
 
@@ -21,7 +21,8 @@ def nearest_reporting_station(spark: SparkSession, data_dir: str) -> DataFrame:
     For most accidents that is their nearest station. Only the others are searched for again, and
     only among the stations that reported in their hours; ``fallback`` marks them.
     """
-    days = materialize(measured_days(read_sheets(spark, data_dir), ["temperature"]))
+    days = measured_days(read_sheets(spark, data_dir), ["temperature"])
+    days = materialize(days.select(*STATION_DAY, "entries"))
     accidents = _timed_accidents(spark, data_dir).where(is_finite("distance"))
     accidents = accidents.select(CASE, *STATION_DAY, "tick", "x", "y", "distance")
     accidents = materialize(_with_temperature(accidents, days))
@@ -50,9 +51,9 @@ def nearest_reporting_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_as_of_accident(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each accident its station's latest temperature up to its hour, and that reading's age."""
+    """Give each accident its station's latest temperature up to its hour, with its age."""
     accidents = materialize(_timed_accidents(spark, data_dir).select(CASE, *STATION_DAY, "tick"))
-    days = measured_days(read_sheets(spark, data_dir), ["temperature"])
+    days = station_calendars(read_sheets(spark, data_dir), ["temperature"])
     return series.join_as_of(accidents, days, ["station"], "fecha", F.col("tick")).selectExpr(
         CASE, "station", "latest.temperature", "tick - latest.tick AS age_hours"
     )
@@ -65,5 +66,5 @@ def _timed_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_temperature(accidents: DataFrame, days: DataFrame) -> DataFrame:
     entry = F.get(series.entries_at(F.col("tick")), 0)
-    joined = accidents.join(days.hint("merge"), STATION_DAY, "left")
-    return joined.withColumn("temperature", entry["temperature"]).drop("entries")
+    joined = join_days(accidents, days)
+    return joined.select(*accidents.columns, entry["temperature"].alias("temperature"))

@@ -59,8 +59,7 @@ def weather_clock_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the means of all seven magnitudes side by side per station hour, null where missing."""
     measures = list(MAGNITUDES)
-    totals = sensor_totals(usable_sheets(read_sheets(spark, data_dir), measures))
-    return hourly_measures(station_days(totals, measures), measures)
+    return hourly_measures(measured_days(read_sheets(spark, data_dir), measures), measures)
 
 
 def store_readings_by_day(
@@ -148,31 +147,36 @@ def sensor_totals(sheets: DataFrame) -> DataFrame:
 def station_days(totals: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Pivot sensor totals to one row per station and day that has a reading.
 
-    ``entries`` has one struct per hour with a reading: its ``tick``, each measure's mean or null,
-    and the number of ``readings``.
+    ``entries`` has one struct per hour with a reading: its ``tick`` and each measure's mean or
+    null. ``readings`` counts the readings behind each of the 24 hours.
     """
-    sensors = [
-        f"first(IF(magnitud = {MAGNITUDES[name]}, struct(sums, counts), NULL), true) AS {name}"
-        for name in measures
-    ]
-    days = totals.groupBy(*STATION_DAY).agg(*map(F.expr, sensors))
+    quotients = (f"try_divide(sums[{index}], counts[{index}])" for index in range(HOURS_PER_DAY))
+    sensors = totals.withColumn("means", F.expr(f"array({', '.join(quotients)})"))
+
+    def means_of(measure: str) -> Column:
+        own = F.when(F.col("magnitud") == MAGNITUDES[measure], F.col("means"))
+        return F.coalesce(F.first(own, ignorenulls=True), F.array()).alias(measure)
 
-    def entry(index: Column) -> Column:
-        counts = {name: F.col(f"{name}.counts")[index] for name in measures}
-        return F.struct(
-            tick_of(F.col("fecha"), index + 1).alias("tick"),
-            *[(F.col(f"{name}.sums")[index] / counts[name]).alias(name) for name in measures],
-            sum(map(F.zeroifnull, counts.values())).alias("readings"),
-        )
+    days = (
+        sensors.where(F.array_max("counts") > 0)
+        .groupBy(*STATION_DAY)
+        .agg(*map(means_of, measures), per_hour("sum", "counts").alias("readings"))
+    )
+    ticks = F.sequence(*(tick_of(F.col("fecha"), F.lit(hour)) for hour in (1, HOURS_PER_DAY)))
+    entries = F.filter(
+        F.arrays_zip(ticks.alias("tick"), *measures),
+        lambda hour: F.coalesce(*(hour[name] for name in measures)).isNotNull(),
+    )
+    return days.select(*STATION_DAY, entries.alias("entries"), "readings")
 
-    hours = F.transform(F.expr(f"sequence(0, {HOURS_PER_DAY - 1})"), entry)
-    has_reading = " OR ".join(f"array_max({name}.counts) > 0" for name in measures)
-    entries = F.filter(hours, lambda hour: hour["readings"] > 0)
-    return days.where(has_reading).select(*STATION_DAY, entries.alias("entries"))
 
+def measured_days(sheets: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """``station_days`` of raw sheets."""
+    return station_days(sensor_totals(usable_sheets(sheets, measures)), measures)
 
-def measured_days(sheets: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """``station_days`` of raw sheets, partitioned by station.
+
+def station_calendars(sheets: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """``measured_days``, partitioned by station once each sensor is down to one row per day.
 
     One shuffle then serves both the pivot and a window over each station's days.
     """
@@ -182,13 +186,14 @@ def measured_days(sheets: DataFrame, measures: Sequence[str] = MEASURES) -> Data
 
 def weather_days(sheets: DataFrame) -> DataFrame:
     """Temperature, wind and rain of raw sheets as station days with their history."""
-    return series.with_history(measured_days(sheets), ["station"], "fecha")
+    return series.with_history(station_calendars(sheets), ["station"], "fecha")
 
 
 def hourly_measures(days: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per hour of station days, with the measures and the number of readings."""
-    hours = days.select(*STATION_DAY, F.inline_outer("entries"))
-    return hours.select(*STATION_DAY, entry_hora("tick"), *measures, "readings")
+    hours = days.select(*STATION_DAY, "readings", F.inline_outer("entries"))
+    readings = F.element_at("readings", _entry_hour("tick")).alias("readings")
+    return hours.select(*STATION_DAY, entry_hora("tick"), *measures, readings)
 
 
 def hourly_features(days: DataFrame) -> DataFrame:
@@ -208,5 +213,8 @@ def weather_features(missing: float | None = 0.0) -> list[Column]:
 
 def entry_hora(tick: str) -> Column:
     """The label, ``H01`` to ``H24``, of an entry's tick on the row's ``fecha``."""
-    hour = F.col(tick) - tick_of(F.col("fecha"), F.lit(0))
-    return hour_label(hour.cast("int")).alias("hora")
+    return hour_label(_entry_hour(tick)).alias("hora")
+
+
+def _entry_hour(tick: str) -> Column:
+    return (F.col(tick) - tick_of(F.col("fecha"), F.lit(0))).cast("int")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pedalcast.functions.cells import has_bad_quotes, is_blank, split_cells, without_byte_order_mark
 from pedalcast.functions.text import whole_number
 from pedalcast.operators.columns import evaluated_once
+from pedalcast.operators.joins import join_lookup
 from pedalcast.operators.sizing import materialize, sized_for_join
 from pedalcast.sources.schemas import HEADER_SPELLINGS, Layout
 
@@ -39,25 +40,26 @@ def read_delimited(
     """Read a file or folder into a declared layout, finding each cell by its header.
 
     Every data line gives a row, however damaged: cells that it lacks are null. Columns named in
-    ``optional`` are left out when no file has them. ``header`` holds the row's own header.
+    ``optional`` are left out when no file has them. ``names`` lists the columns of the row's file.
     """
     lines = _scan(spark, path)
     openings = lines.where(F.col("split_start") == 0).withColumnRenamed("serial", "line_no")
-    headers = materialize(file_headers(openings).select("file_name", "header"))
+    headers = materialize(file_headers(openings).select("file_name", "header", "names"))
     if optional:
-        names = headers.select(F.explode(column_names(F.col("header"))).alias("name"))
+        names = headers.select(F.explode("names").alias("name"))
         found = names.where(F.col("name").isin(*optional)).distinct().collect()
         absent = set(optional) - {row.name for row in found}
         layout = {name: data_type for name, data_type in layout.items() if name not in absent}
-    rows = _with_cells(lines, headers)
+    rows = _with_cells(lines, headers, layout)
     rows = rows.where(~is_blank(F.col("text")) & (F.col("cells") != F.col("header")))
-    return cells_by_name(rows, layout, keep=["header"])
+    return _typed_cells(rows, layout, keep=["names"])
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: the cells and number of its first line, and its count of ``lines``.
 
-    A first line that is blank or has bad quotes gives an empty ``header``.
+    ``names`` are the columns that the cells of ``header`` stand for, whatever their case and
+    spelling. A first line that is blank or has bad quotes has no cells.
     """
     files = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"),
@@ -66,21 +68,53 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
     text = F.col("text")
     header = F.when(is_blank(text) | has_bad_quotes(text), F.array()).otherwise(split_cells(text))
-    return files.select("file_name", "header_line_no", header.alias("header"), "lines")
+    spellings = F.create_map(*[F.lit(word) for pair in HEADER_SPELLINGS.items() for word in pair])
+    lowered = F.transform("header", F.lower)
+    names = F.transform(lowered, lambda name: F.coalesce(F.try_element_at(spellings, name), name))
+    return files.withColumn("header", header).withColumn("names", names).drop("text")
 
 
-def column_names(header: Column) -> Column:
-    """The column that each header cell stands for, whatever its case and spelling."""
-    spellings = F.create_map(*[F.lit(text) for pair in HEADER_SPELLINGS.items() for text in pair])
-    lowered = F.transform(header, F.lower)
-    return F.transform(lowered, lambda name: F.coalesce(F.try_element_at(spellings, name), name))
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``cell_count`` and a ``verdict`` on whether it fits its file's header."""
+    text = F.col("text")
+    cell_count = F.when(is_blank(text) | has_bad_quotes(text), 0).otherwise(F.size("cells"))
+    rows = _with_cells(lines, file_headers(lines), layout={})
+    return rows.select(*lines.columns, _verdict().alias("verdict"), cell_count.alias("cell_count"))
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``cells``, its file's ``header`` and a ``verdict`` on whether they fit."""
-    rows = _with_cells(lines, file_headers(lines))
+def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The lines whose verdict is ``ok`` as a declared layout, with their file and line number."""
+    rows = _with_cells(lines, file_headers(lines), layout).where(_verdict() == OK)
+    return _typed_cells(rows, layout, keep=["file_name", "line_no"])
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with the start of their file split and a ``serial`` that rises within the split."""
+    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return spark.read.text(str(path), lineSep="\n").select(
+        F.url_decode(escaped_name).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
+    )
+
+
+def _with_cells(lines: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
+    """Split lines with their file's header and the ``positions`` of the layout's columns in it.
+
+    Of a repeated name the first counts. A column that the file lacks is at position -1.
+    """
+    wanted = F.lit(list(layout)).cast("array<string>")
+    positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+    headers = headers.withColumn("positions", positions)
+    rows = join_lookup(lines, headers, ["file_name"], spread_by=["line"], how="inner")
+    rows = rows.withColumn("text", without_byte_order_mark(F.col("line")))
+    return evaluated_once(rows, cells=split_cells(F.col("text")))
+
+
+def _verdict() -> Column:
     text, cells, header = F.col("text"), F.col("cells"), F.col("header")
-    verdict = (
+    return (
         F.when(F.col("line_no") == F.col("header_line_no"), HEADER)
         .when(is_blank(text), "blank")
         .when(has_bad_quotes(text), "bad_quotes")
@@ -89,18 +123,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(F.size(cells) > F.size(header), "too_many_cells")
         .otherwise(OK)
     )
-    cell_count = F.when(is_blank(text) | has_bad_quotes(text), 0).otherwise(F.size(cells))
-    return rows.withColumns({"verdict": verdict, "cell_count": cell_count})
-
-
-def cells_by_name(rows: DataFrame, layout: Layout, keep: Sequence[str]) -> DataFrame:
-    """Turn split lines into the layout's typed columns. Of a repeated header the first counts."""
-    texts = rows.selectExpr(
-        *keep,
-        *[
-            f"nullif(get(cells, int(array_position(names, '{name}')) - 1), '') AS `{name}`"
-            for name in layout
-        ],
+
+
+def _typed_cells(rows: DataFrame, layout: Layout, keep: Sequence[str]) -> DataFrame:
+    # One loop over the positions keeps the generated code small enough for the JVM to compile.
+    in_order = F.expr("transform(positions, position -> nullif(get(cells, position), ''))")
+    texts = rows.select(*keep, in_order.alias("cells")).selectExpr(
+        *keep, *[f"get(cells, {index}) AS `{name}`" for index, name in enumerate(layout)]
     )
     numbers = {
         name: whole_number(F.col(name), data_type)
@@ -108,21 +137,3 @@ def cells_by_name(rows: DataFrame, layout: Layout, keep: Sequence[str]) -> DataF
         if data_type != "string"
     }
     return texts.withColumns(numbers)
-
-
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with the start of their file split and a ``serial`` that rises within the split."""
-    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return spark.read.text(str(path), lineSep="\n").select(
-        F.url_decode(escaped_name).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-    )
-
-
-def _with_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    headers = headers.withColumn("names", column_names(F.col("header")))
-    rows = lines.join(sized_for_join(headers), "file_name")
-    rows = rows.withColumn("text", without_byte_order_mark(F.col("line")))
-    return evaluated_once(rows, cells=split_cells(F.col("text")))

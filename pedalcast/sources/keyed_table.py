@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.operators.changes import CHANGE, DELETED, INSERTED, changes_between
 from pedalcast.operators.joins import join_null_safe
-from pedalcast.operators.sizing import join_hint, materialize, total_bytes
+from pedalcast.operators.sizing import materialize, sized_for_join, total_bytes
 from pedalcast.sources.batches import BatchTable
 from pedalcast.sources.folders import child
 from pedalcast.sources.schemas import Layout
@@ -113,7 +113,7 @@ class KeyedTable:
         rows = self.read(extent.get("months"))
         for name in wanted.columns:
             rows = rows.where(F.isnull(name) | F.col(name).between(*extent[name]))
-        wanted = wanted.hint(join_hint(extent["bytes"]))
+        wanted = sized_for_join(wanted, extent["bytes"])
         return join_null_safe(rows, wanted, wanted.columns, "left_semi")
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:

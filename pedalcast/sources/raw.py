@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pedalcast.domain import CATEGORIES, OCCASIONAL_CATEGORIES
 from pedalcast.operators.sizing import spread
 from pedalcast.sources import schemas
-from pedalcast.sources.delimited import column_names, read_delimited, read_lines
+from pedalcast.sources.delimited import read_delimited, read_lines
 from pedalcast.sources.folders import child, exists
 from pedalcast.sources.tables import has_table, read_table, stream_table
 
@@ -40,8 +40,8 @@ def read_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     folder = _subfolder(spark, data_dir, "accidents")
     rows = read_delimited(spark, folder, columns, optional=CATEGORIES + OCCASIONAL_CATEGORIES)
-    is_new = F.array_contains(column_names(F.col("header")), "lesividad")
-    return rows.withColumn("layout", F.when(is_new, "new").otherwise("old")).drop("header")
+    is_new = F.array_contains("names", "lesividad")
+    return rows.withColumn("layout", F.when(is_new, "new").otherwise("old")).drop("names")
 
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     if has_table(spark, data_dir, "stations"):
         return read_table(spark, data_dir, "stations")
     folder = _subfolder(spark, data_dir, "stations")
-    return read_delimited(spark, folder, schemas.STATIONS).drop("header")
+    return read_delimited(spark, folder, schemas.STATIONS).drop("names")
 
 
 def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     if has_table(spark, data_dir, "weather_sheets"):
         return spread(read_table(spark, data_dir, "weather_sheets"))
     folder = _subfolder(spark, data_dir, "weather")
-    return read_delimited(spark, folder, schemas.SHEETS).drop("header")
+    return read_delimited(spark, folder, schemas.SHEETS).drop("names")
 
 
 def read_source_lines(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pedalcast.operators import series
 from pedalcast.operators.changes import CHANGE
 from pedalcast.operators.sizing import materialize, spread
 from pedalcast.plans.accidents import clean_accidents
-from pedalcast.plans.features import accident_tick
+from pedalcast.plans.features import accident_tick, join_days
 from pedalcast.plans.placement import Placer
 from pedalcast.plans.stations import load_stations
 from pedalcast.plans.weather import STATION_DAY, STATION_HOUR, hourly_measures
@@ -91,7 +91,7 @@ class MatchStore:
             touched = self._totals.table.changes(batch).select(*STATION_DAY)
             requests = materialize(requests.union(self._requests.lookup(touched)).distinct())
         matches = (
-            requests.join(self._totals.days(requests).hint("merge"), STATION_DAY)
+            join_days(requests, self._totals.days(requests))
             .select(*REQUEST_LAYOUT, F.inline(series.entries_at(accident_tick())))
             .fillna(0.0, MEASURES)
         )
