@@ -4,8 +4,10 @@ A model fit or a table update is a chain of short jobs that each wait for the on
 chain at a time leaves most of a cluster idle.
 """
 
+import operator
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,3 +23,8 @@ def concurrently[Item, Result](
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of a few different steps, all started at once."""
+    return concurrently(spark, operator.call, steps, at_once=max(1, len(steps)))

@@ -20,7 +20,7 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     return F.when(year.between(1, 9999), midnight.cast("date"))
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: Column | str) -> Column:
     """A date written day/month/four-digit year, with or without leading zeros."""
     day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
     month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
@@ -50,11 +50,30 @@ def leading_hour(label: Column) -> Column:
     return F.when(hour <= HOURS_PER_DAY, hour)
 
 
-def tick_of(date: Column, hour: Column) -> Column:
+def hour_bit(hour: Column) -> Column:
+    """The bit that stands for an hour in a set of a day's hours."""
+    return F.call_function("shiftleft", F.lit(1), hour)
+
+
+def hour_bits(marks: Column) -> Column:
+    """The set of the hours from 1 to 24 that are true in an array of 24 marks."""
+
+    def push(bits: Column, mark: Column) -> Column:
+        return F.shiftright(bits, 1) + F.when(mark, 2**HOURS_PER_DAY).otherwise(0)
+
+    return F.aggregate(marks, F.lit(0), push)
+
+
+def tick_of(date: Column | str, hour: Column | int) -> Column:
     """The tick that lies ``hour`` hours after the start of ``date``."""
     return F.unix_date(date).cast("long") * HOURS_PER_DAY + hour
 
 
+def hour_on(date: Column | str, tick: Column) -> Column:
+    """How many hours after the start of ``date`` a tick lies."""
+    return (tick - tick_of(date, 0)).cast("int")
+
+
 def tick_timestamp(tick: Column) -> Column:
     """A tick as a timestamp without zone."""
     return F.timestamp_add("HOUR", tick, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

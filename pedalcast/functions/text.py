@@ -10,32 +10,32 @@ _GROUPED = r"\.*+[+-]?+\.*+[0-9][0-9.]*+(?:,\.*+[0-9][0-9.]*+)?+"
 _SCIENTIFIC = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
-def trimmed(text: Column) -> Column:
+def trimmed(text: Column | str) -> Column:
     """The text without outer ASCII white space."""
     return F.btrim(text, F.lit(ASCII_WHITESPACE))
 
 
-def clean_cell(text: Column) -> Column:
+def clean_cell(text: Column | str) -> Column:
     """The trimmed text, or null if nothing is left."""
     return F.nullif(trimmed(text), F.lit(""))
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole text, outer ASCII white space aside, matches the pattern."""
-    return text.rlike(rf"\A\s*+(?:{pattern})\s*+\z")
+    return F.rlike(text, F.lit(rf"\A\s*+(?:{pattern})\s*+\z"))
 
 
-def is_decimal(text: Column) -> Column:
+def is_decimal(text: Column | str) -> Column:
     """Whether the text is an optional sign, digits and an optional point or comma fraction."""
     return matches(text, _DECIMAL)
 
 
-def decimal_number(text: Column) -> Column:
+def decimal_number(text: Column | str) -> Column:
     """``3,5`` or ``3.5`` as a double. ``NaN``, ``1e3`` and other spellings are null."""
     return F.when(is_decimal(text), _as_double(text))
 
 
-def grouped_number(text: Column) -> Column:
+def grouped_number(text: Column | str) -> Column:
     """A number with thousands dots and a decimal comma, such as ``5.140.914,5``, as a double."""
     return F.when(matches(text, _GROUPED), _as_double(F.replace(text, F.lit("."))))
 

@@ -1,14 +1,17 @@
 """The feature table kept up to date as accident rows and weather sheets arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pedalcast.concurrency import together
 from pedalcast.domain import CASE, CATEGORIES, LABEL
 from pedalcast.incremental.arrivals import CUTOFF, split_by_arrival
 from pedalcast.incremental.weather import WeatherDays
 from pedalcast.operators.changes import CHANGE
 from pedalcast.operators.sizing import materialize
 from pedalcast.plans.accidents import clean_accidents
-from pedalcast.plans.features import feature_rows, match_weather
+from pedalcast.plans.features import feature_rows, match_weather, only_with_weather
 from pedalcast.plans.placement import Placer, choose_rows
 from pedalcast.plans.stations import load_stations
 from pedalcast.plans.weather import STATION_DAY
@@ -51,6 +54,7 @@ class FeatureStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame):
+        self._spark = spark
         self.table = KeyedTable(spark, child(folder, "features"), schemas.FEATURES, [CASE])
         self._chosen = KeyedTable(spark, child(folder, "chosen"), CHOSEN_LAYOUT, [CASE])
         self._weather = WeatherDays(spark, folder)
@@ -62,15 +66,13 @@ class FeatureStore:
         """Merge the inserts, updates and deletes that raw accident rows and sheets cause."""
         if self.table.has(batch):
             return
-        if sheets is not None:
-            self._weather.apply(batch, sheets)
-        if accidents is not None:
-            self._choose_again(batch, accidents)
+        steps = ((self._weather.apply, sheets), (self._choose_again, accidents))
+        together(self._spark, *(partial(step, batch, rows) for step, rows in steps if rows is not None))
         affected = self._affected_accidents(batch)
         if affected is None:
             return
         days = self._weather.table.lookup(affected.select(*STATION_DAY))
-        fresh = feature_rows(match_weather(affected, days)).where("has_weather").drop("has_weather")
+        fresh = only_with_weather(feature_rows(match_weather(affected, days)))
         self.table.renew(batch, affected.select(CASE), fresh)
 
     def _choose_again(self, batch: int, accidents: DataFrame) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.incremental.arrivals import CUTOFF, split_by_arrival
 from pedalcast.operators.changes import CHANGE, INSERTED
-from pedalcast.plans.weather import SENSOR_DAY, per_hour, usable_sheets
+from pedalcast.plans.weather import SENSOR_DAY, keyed_sheets, per_hour, read_cells
 from pedalcast.sources.folders import output_folder
 from pedalcast.sources.keyed_table import KeyedTable
 from pedalcast.sources.raw import read_sheets
@@ -43,7 +43,7 @@ class SheetStore:
         """Merge raw sheets. Only a sheet received later than the stored one replaces it."""
         if self.table.has(batch):
             return
-        sheets = usable_sheets(sheets, keep=["received_at"])
+        sheets = read_cells(keyed_sheets(sheets), keep=["received_at"])
         stored = self.table.lookup(sheets.select(*SENSOR_DAY))
         stored = stored.select(*SENSOR_DAY, F.col("received_at").alias("stored_at"))
         change = F.when(F.isnull("stored_at"), INSERTED).when(

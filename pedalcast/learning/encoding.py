@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.domain import CASE, LABEL, MEASURES, MODEL_CATEGORIES
+from pedalcast.operators.joins import join_lookup
 from pedalcast.operators.ranking import with_place
-from pedalcast.operators.sizing import sized_for_join
+from pedalcast.operators.sizing import fits_broadcast, materialize, measured
 from pedalcast.plans.features import matched_features
 from pedalcast.sources.study import read_study
 
@@ -49,11 +50,14 @@ def number_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def apply_numbering(rows: DataFrame, index: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``<feature>_no`` and the count of ``unseen`` values, which get one past the last number."""
-    index = sized_for_join(index.select("feature", "category", "category_no"))
+    index, size = measured(index.select("feature", "category", "category_no"))
     sizes = dict(index.groupBy("feature").count().collect())
     for name in features:
+        if not fits_broadcast(size):
+            # A salted join reads its rows twice, which would double with every feature.
+            rows = materialize(rows)
         numbers = index.where(F.col("feature") == name).drop("feature").toDF(name, f"{name}_no")
-        rows = rows.join(numbers, name, "left")
+        rows = join_lookup(rows, numbers, [name], spread_by=[CASE], size=size)
     unseen = sum(F.isnull(f"{name}_no").cast("int") for name in features)
     extra_bucket = {f"{name}_no": sizes.get(name, 0) for name in features}
     return rows.withColumn("unseen", unseen).fillna(extra_bucket)

@@ -1,7 +1,8 @@
 """Fit, store and apply severity models. The training algorithms are Spark ML's."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import product
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (
@@ -18,8 +19,9 @@ from pedalcast.concurrency import concurrently
 from pedalcast.domain import LABEL, SEED
 from pedalcast.functions.numeric import all_finite
 from pedalcast.learning.encoding import fit_encoder
-from pedalcast.learning.preparation import balanced
-from pedalcast.learning.recipes import BOOSTED, DEFAULT_SETTINGS, LOGISTIC, Recipe, Settings
+from pedalcast.learning.preparation import total_weight
+from pedalcast.learning.recipes import DEFAULT_SETTINGS, LOGISTIC, Recipe, Settings
+from pedalcast.operators.balancing import count_classes
 from pedalcast.operators.columns import present
 from pedalcast.operators.metrics import prediction
 from pedalcast.operators.sizing import materialize
@@ -27,15 +29,86 @@ from pedalcast.sources.versions import current_version, new_version
 
 # A fit passes over its rows hundreds of times. Below the first size a task costs more than its
 # rows do; above the second a partition no longer fits comfortably in memory.
-FEWEST_ROWS_PER_TASK = 50_000
+FEWEST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 1_000_000
 
+# More fits than this would only queue for the scheduler.
+MOST_FITS_AT_ONCE = 16
+
+
+class TrainingSet:
+    """Accidents encoded and materialized once, for any number of fits.
+
+    Accidents with equal inputs and label become one row, so tied readings cost nothing more.
+    ``amounts`` names the aggregates that such a row keeps of its accidents, and a fit takes one of
+    them as its weight. The rows are laid out by their values, so a model does not depend on the
+    order or the files in which they came. ``size`` is the number of accidents.
+    """
+
+    def __init__(
+        self,
+        accidents: DataFrame,
+        size: int,
+        recipe: Recipe,
+        amounts: Mapping[str, Column],
+        scaled: bool = False,
+    ):
+        if not size:
+            raise ValueError("there is no usable row to fit a model on")
+        cores = accidents.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, size // FEWEST_ROWS_PER_TASK), math.ceil(size / MOST_ROWS_PER_TASK))
+        # Each fit caches its own copy of the rows, so fits that fill the cluster run one by one.
+        self._fits_at_once = min(MOST_FITS_AT_ONCE, math.ceil(3 * cores / tasks))
+        self._modelo = recipe.modelo
+
+        categories = present(accidents, recipe.category_inputs)
+        self.encoder = fit_encoder(accidents, recipe.weather_inputs, categories, scaled)
+        pattern = [*recipe.weather_inputs, *categories, LABEL]
+        patterns = (
+            accidents.groupBy(*pattern)
+            .agg(*[amount.alias(name) for name, amount in amounts.items()])
+            .repartition(tasks, *pattern)
+            .sortWithinPartitions(*pattern)
+        )
+        self.rows = materialize(self.encoder.transform(patterns).select("features", LABEL, *amounts))
+
+    def fit(self, weights: Sequence[str], candidates: Sequence[Settings]) -> list[list[Model]]:
+        """For each weight column, one classifier per candidate's settings."""
+        candidates = [DEFAULT_SETTINGS | settings for settings in candidates]
+        if self._modelo == LOGISTIC:
+            penalties = [(each["reg_param"], each["elastic_net_param"]) for each in candidates]
+            # A weak penalty takes the most steps, so it starts first.
+            models = self._fit_each(_fit_logistic, sorted(set(penalties)), weights)
+            return [[models[penalty, weight] for penalty in penalties] for weight in weights]
+
+        # Boosting only ever adds trees, so all candidates of one depth share the longest one's fit.
+        shapes = [(each["max_depth"], each["max_iter"]) for each in candidates]
+        longest = {depth: (depth, trees) for depth, trees in sorted(shapes)}
+        slowest_first = sorted(longest.values(), key=math.prod, reverse=True)
+        models = self._fit_each(_fit_boosted, slowest_first, weights)
+        return [
+            [first_trees(models[longest[depth], weight], trees) for depth, trees in shapes]
+            for weight in weights
+        ]
+
+    def _fit_each(self, fit: Callable, variants: Sequence[tuple], weights: Sequence[str]) -> dict:
+        def fit_one(job: tuple[tuple, str]) -> Model:
+            variant, weight = job
+            rows = self.rows.selectExpr("features", f"double({LABEL}) AS label", f"{weight} AS weight")
+            return fit(rows.where("weight > 0"), *variant)
+
+        jobs = list(product(variants, weights))
+        return dict(zip(jobs, concurrently(self.rows.sparkSession, fit_one, jobs, self._fits_at_once)))
+
 
 def fit_model(accidents: DataFrame, recipe: Recipe, settings: Settings | None = None) -> PipelineModel:
     """Balance, encode and fit on the given rows alone. The result carries its own encoding."""
-    rows = balanced(usable_rows(accidents, recipe), recipe.desbalanceo)
-    encoder, (classifier,) = fit_candidates(rows, recipe, [settings or {}])
-    return PipelineModel([*encoder.stages, classifier])
+    rows = usable_rows(accidents, recipe)
+    counts = count_classes(rows, LABEL)
+    weight = {"weight": total_weight(recipe.desbalanceo, counts)}
+    training = TrainingSet(rows, counts.total, recipe, weight, scaled=recipe.modelo == LOGISTIC)
+    [[classifier]] = training.fit(["weight"], [settings or {}])
+    return PipelineModel([*training.encoder.stages, classifier])
 
 
 def score(model: PipelineModel, accidents: DataFrame) -> DataFrame:
@@ -62,68 +135,10 @@ def usable_rows(accidents: DataFrame, recipe: Recipe) -> DataFrame:
     return accidents.where(all_finite(*recipe.weather_inputs))
 
 
-def fit_candidates(
-    rows: DataFrame, recipe: Recipe, candidates: Sequence[Settings]
-) -> tuple[PipelineModel, list[Model]]:
-    """One encoder for usable, balanced rows, and one classifier per candidate's settings."""
-    fit = {LOGISTIC: _fit_logistic, BOOSTED: _fit_boosted}[recipe.modelo]
-    categories = present(rows, recipe.category_inputs)
-    encoder = fit_encoder(rows, recipe.weather_inputs, categories, scaled=recipe.modelo == LOGISTIC)
-    vectors = training_vectors(rows, [*recipe.weather_inputs, *categories], encoder)
-    return encoder, fit(vectors, [DEFAULT_SETTINGS | settings for settings in candidates])
-
-
-def training_vectors(rows: DataFrame, inputs: Sequence[str], encoder: PipelineModel) -> DataFrame:
-    """The rows as ``features``, ``label`` and ``weight``, materialized for a fit's many passes.
-
-    Rows with equal inputs and label become one row with their summed weight. The loss stays the
-    same, while oversampled copies and tied readings cost nothing more. The rows are laid out by
-    their values, so a model does not depend on the order or the files in which they came.
-    """
-    size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    if not size:
-        raise ValueError("there is no usable row to fit a model on")
-    tasks = max(min(cores, size // FEWEST_ROWS_PER_TASK), math.ceil(size / MOST_ROWS_PER_TASK))
-    pattern = [*inputs, LABEL]
-    patterns = (
-        rows.groupBy(*pattern)
-        .agg((F.count("*") * F.max("class_weight")).alias("weight"))
-        .repartition(tasks, *pattern)
-        .sortWithinPartitions(*pattern)
-    )
-    label = F.col(LABEL).cast("double").alias("label")
-    return materialize(encoder.transform(patterns).select("features", label, "weight"))
-
-
-def _fit_logistic(vectors: DataFrame, candidates: Sequence[Settings]) -> list[Model]:
-    def fit(settings: Settings) -> Model:
-        estimator = LogisticRegression(
-            weightCol="weight",
-            family="binomial",
-            regParam=settings["reg_param"],
-            elasticNetParam=settings["elastic_net_param"],
-        )
-        return _without_summary(estimator.fit(vectors))
-
-    return concurrently(vectors.sparkSession, fit, candidates)
-
-
-def _fit_boosted(vectors: DataFrame, candidates: Sequence[Settings]) -> list[Model]:
-    """Boosting only ever adds trees, so all candidates of one depth share the longest one's fit."""
-
-    def fit(depth: int) -> GBTClassificationModel:
-        trees = max(each["max_iter"] for each in candidates if each["max_depth"] == depth)
-        return GBTClassifier(weightCol="weight", maxDepth=depth, maxIter=trees, seed=SEED).fit(vectors)
-
-    depths = sorted({settings["max_depth"] for settings in candidates}, reverse=True)
-    longest = dict(zip(depths, concurrently(vectors.sparkSession, fit, depths)))
-    return [first_trees(longest[each["max_depth"]], each["max_iter"]) for each in candidates]
-
-
 def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
     """The ensemble as it was after ``count`` trees. Only the JVM class has a constructor for it."""
     if count >= model.getNumTrees:
-        return model.copy()
+        return model
     whole = model._java_obj
     constructor = getattr(SparkSession.active().sparkContext._jvm, whole.getClass().getName())
     return GBTClassificationModel(
@@ -131,10 +146,15 @@ def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationM
     )
 
 
-def _without_summary(model: LogisticRegressionModel) -> LogisticRegressionModel:
-    """Drop the training summary, which would carry the whole session into every scoring task.
+def _fit_boosted(rows: DataFrame, depth: int, trees: int) -> GBTClassificationModel:
+    return GBTClassifier(weightCol="weight", maxDepth=depth, maxIter=trees, seed=SEED).fit(rows)
 
-    Spark 4.1 cannot serialize a session in which anyone has used an ``Observation``.
-    """
-    model._java_obj.setSummary(SparkSession.active().sparkContext._jvm.scala.Option.empty())
+
+def _fit_logistic(rows: DataFrame, strength: float, l1_share: float) -> LogisticRegressionModel:
+    model = LogisticRegression(
+        weightCol="weight", family="binomial", regParam=strength, elasticNetParam=l1_share
+    ).fit(rows)
+    # The training summary would carry the whole session into every scoring task, and Spark 4.1
+    # cannot serialize a session in which anyone has used an Observation.
+    model._java_obj.setSummary(rows.sparkSession.sparkContext._jvm.scala.Option.empty())
     return model

@@ -2,12 +2,20 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.domain import CASE, FOLDS, LABEL, SEED, TEST_SHARE
 from pedalcast.learning.recipes import OVERSAMPLING, UNDERSAMPLING, WEIGHTS
-from pedalcast.operators.balancing import oversample, undersample, with_class_weight
+from pedalcast.operators.balancing import (
+    ClassCounts,
+    class_weight,
+    count_classes,
+    oversample,
+    oversampled_copies,
+    undersample,
+    undersampled_copies,
+)
 from pedalcast.operators.sampling import TEST, TRAIN, with_fold, with_split
 from pedalcast.sources.study import read_study
 
@@ -27,20 +35,23 @@ def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undersample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance the classes by keeping all severe accidents and a random share of the mild ones."""
-    return _report_size(undersample(read_study(spark, data_dir), LABEL, CASE, SEED), "Undersampling")
+    accidents = read_study(spark, data_dir)
+    kept = undersample(accidents, LABEL, CASE, SEED, count_classes(accidents, LABEL))
+    return _report_size(kept, "Undersampling")
 
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance the classes by drawing severe accidents with replacement."""
     accidents = read_study(spark, data_dir)
-    copies = _report_size(oversample(accidents, LABEL, CASE, SEED), "Oversampling")
-    return copies.select(CASE, "copy_no", *accidents.drop(CASE).columns)
+    copies = oversample(accidents, LABEL, CASE, SEED, count_classes(accidents, LABEL))
+    return _report_size(copies, "Oversampling").select(CASE, "copy_no", *accidents.drop(CASE).columns)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every accident a numeric label and a weight that makes both classes count equally."""
-    weighted = with_class_weight(read_study(spark, data_dir), LABEL)
-    return weighted.select(CASE, F.col(LABEL).cast("double").alias("label"), "class_weight")
+    accidents = read_study(spark, data_dir)
+    weight = class_weight(LABEL, count_classes(accidents, LABEL)).alias("class_weight")
+    return accidents.select(CASE, F.col(LABEL).cast("double").alias("label"), weight)
 
 
 def split(accidents: DataFrame) -> DataFrame:
@@ -64,15 +75,21 @@ def folded(accidents: DataFrame) -> DataFrame:
     return with_fold(accidents, key, FOLDS, SEED)
 
 
-def balanced(accidents: DataFrame, balancing: str | None) -> DataFrame:
-    """Apply a balancing strategy. The result always has a ``class_weight``, if only of 1."""
-    if balancing == WEIGHTS:
-        return with_class_weight(accidents, LABEL)
-    if balancing == UNDERSAMPLING:
-        accidents = undersample(accidents, LABEL, CASE, SEED)
-    elif balancing == OVERSAMPLING:
-        accidents = oversample(accidents, LABEL, CASE, SEED)
-    return accidents.withColumn("class_weight", F.lit(1.0))
+def resampled(accidents: DataFrame, balancing: str | None, counts: ClassCounts) -> DataFrame:
+    """The rows that a strategy draws. Under any other strategy the rows stay as they are."""
+    draw = {UNDERSAMPLING: undersample, OVERSAMPLING: oversample}.get(balancing)
+    return draw(accidents, LABEL, CASE, SEED, counts) if draw else accidents
+
+
+def total_weight(balancing: str | None, counts: ClassCounts, among: Column | bool = True) -> Column:
+    """An aggregate: what the accidents of one class weigh together in a fit under a strategy.
+
+    A drawn accident weighs as much as its copies would, so the copies need not be made.
+    """
+    draw = {UNDERSAMPLING: undersampled_copies, OVERSAMPLING: oversampled_copies}.get(balancing)
+    copies = draw(LABEL, CASE, SEED, counts) if draw else 1
+    weight = class_weight(LABEL, counts) if balancing == WEIGHTS else 1.0
+    return F.sum(F.when(F.lit(among), copies).otherwise(0)) * weight
 
 
 def _report_size(rows: DataFrame, strategy: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the experiment varies: the factors of a run and the settings of a model."""
 
+import math
 import random
 from dataclasses import dataclass
 from itertools import product
@@ -32,6 +33,14 @@ DEFAULT_SETTINGS: Settings = {
     "max_iter": 20,
 }
 
+# The lowest and highest value that a search tries. reg_param is drawn on a logarithmic scale.
+SEARCH_RANGES = {
+    "reg_param": (1e-4, 1.0),
+    "elastic_net_param": (0.0, 1.0),
+    "max_depth": (2, 7),
+    "max_iter": (10, 25),
+}
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -70,11 +79,13 @@ def draw_settings(modelo: str, trials: int, seed: int = SEED) -> list[Settings]:
     They are all drawn in advance, so the trials can run at once and every run tries the same ones.
     """
     draw = random.Random(seed)
-    if modelo == LOGISTIC:
-        return [
-            {"reg_param": 10 ** draw.uniform(-4, 0), "elastic_net_param": draw.uniform(0, 1)}
-            for _ in range(trials)
-        ]
-    return [
-        {"max_depth": draw.randint(2, 7), "max_iter": draw.randint(10, 25)} for _ in range(trials)
-    ]
+
+    def penalty() -> Settings:
+        exponent = draw.uniform(*map(math.log10, SEARCH_RANGES["reg_param"]))
+        l1_share = draw.uniform(*SEARCH_RANGES["elastic_net_param"])
+        return {"reg_param": 10**exponent, "elastic_net_param": l1_share}
+
+    def ensemble() -> Settings:
+        return {name: draw.randint(*SEARCH_RANGES[name]) for name in ("max_depth", "max_iter")}
+
+    return [penalty() if modelo == LOGISTIC else ensemble() for _ in range(trials)]

@@ -5,12 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.domain import CASE, LABEL, MEASURES
-from pedalcast.functions.numeric import all_finite
-from pedalcast.learning.encoding import fit_encoder
-from pedalcast.learning.models import fit_model, score, stored_model, training_vectors
-from pedalcast.learning.preparation import split, training_rows
-from pedalcast.learning.recipes import BOOSTED, LOGISTIC, Recipe
-from pedalcast.operators.balancing import count_classes, with_class_weight
+from pedalcast.learning.models import TrainingSet, fit_model, score, stored_model, usable_rows
+from pedalcast.learning.preparation import split, total_weight, training_rows
+from pedalcast.learning.recipes import BOOSTED, LOGISTIC, NO_CATEGORIES, WEIGHTS, Recipe
+from pedalcast.operators.balancing import count_classes
 from pedalcast.plans.features import matched_features
 from pedalcast.sources.folders import child, output_folder
 from pedalcast.sources.study import read_study
@@ -39,13 +37,15 @@ def score_new_accidents(spark: SparkSession, data_dir: str, output: str | None =
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how a unit of temperature, wind and rain changes the odds of a severe accident."""
-    rows = read_study(spark, data_dir).where(all_finite(*MEASURES))
+    recipe = Recipe(LOGISTIC, WEIGHTS, NO_CATEGORIES)
+    rows = usable_rows(read_study(spark, data_dir), recipe)
+    counts = count_classes(rows, LABEL)
     terms = {}
-    if count_classes(rows, LABEL).both_present:
-        encoder = fit_encoder(rows, MEASURES, categories=(), scaled=False)
-        vectors = training_vectors(with_class_weight(rows, LABEL), MEASURES, encoder)
+    if counts.both_present:
+        training = TrainingSet(rows, counts.total, recipe, {"weight": total_weight(WEIGHTS, counts)})
         # The loss is flat near its optimum, so coefficients need a tighter stop than scores.
-        model = LogisticRegression(weightCol="weight", tol=1e-12, maxIter=500).fit(vectors)
+        estimator = LogisticRegression(labelCol=LABEL, weightCol="weight", tol=1e-12, maxIter=500)
+        model = estimator.fit(training.rows)
         terms = {"intercept": model.intercept, **dict(zip(MEASURES, model.coefficients.toArray()))}
     records = [{"term": term, "coefficient": value} for term, value in terms.items()]
     coefficients = small_frame(spark, records, {"term": "string", "coefficient": "double"})

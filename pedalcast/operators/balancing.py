@@ -1,9 +1,10 @@
 """Give a rare positive class (label 1) as much say as the negative class (label 0)."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions.draws import poisson, uniform
@@ -23,6 +24,10 @@ class ClassCounts(NamedTuple):
     negative: int
     positive: int
 
+    @property
+    def total(self) -> int:
+        return self.negative + self.positive
+
     @property
     def both_present(self) -> bool:
         return self.negative > 0 and self.positive > 0
@@ -30,47 +35,63 @@ class ClassCounts(NamedTuple):
 
 def count_classes(frame: DataFrame, label: str) -> ClassCounts:
     """Count both classes in one pass."""
-    return ClassCounts(*frame.agg(*[F.count_if(F.col(label) == value) for value in (0, 1)]).first())
+    return count_classes_among(frame, label, [F.lit(True)])[0]
+
+
+def count_classes_among(frame: DataFrame, label: str, subsets: Sequence[Column]) -> list[ClassCounts]:
+    """Count both classes among the rows that meet each of several conditions, in one pass."""
+    classes = [F.col(label) == value for value in (0, 1)]
+    counts = [F.array(*[F.count_if(subset & rows) for rows in classes]) for subset in subsets]
+    return [ClassCounts(*pair) for pair in frame.agg(*counts).first()]
 
 
-def with_class_weight(frame: DataFrame, label: str) -> DataFrame:
-    """Add ``class_weight`` so that each class weighs half of the rows; 1 if a class is empty."""
-    counts = count_classes(frame, label)
+def class_weight(label: str, counts: ClassCounts) -> Column:
+    """A row's weight when each class is to weigh half of the rows; 1 if a class is empty."""
     if not counts.both_present:
         logger.warning("Class weights are all 1: a class is empty in %s", counts)
-        return frame.withColumn("class_weight", F.lit(1.0))
-    own_class = F.when(F.col(label) == 1, counts.positive).otherwise(counts.negative)
-    return frame.withColumn("class_weight", sum(counts) / (2.0 * own_class))
+        return F.lit(1.0)
+    negative, positive = (counts.total / (2 * size) for size in counts)
+    return F.when(F.col(label) == 1, positive).otherwise(negative)
 
 
-def undersample(frame: DataFrame, label: str, key: str, seed: int) -> DataFrame:
-    """Keep every positive row and a random share of the negative ones."""
-    counts = count_classes(frame, label)
+def undersampled_copies(label: str, key: str, seed: int, counts: ClassCounts) -> Column:
+    """1 for every positive row and for a random share of the negative ones, else 0."""
     if not counts.both_present:
         logger.warning("Undersampling skipped: a class is empty in %s", counts)
-        return frame
+        return F.lit(1)
     share = min(1.0, NEGATIVES_PER_POSITIVE * counts.positive / counts.negative)
-    return frame.where((F.col(label) == 1) | (uniform("undersample", seed, key) < share))
+    return ((F.col(label) == 1) | (uniform("undersample", seed, key) < share)).cast("int")
 
 
-def oversample(
-    frame: DataFrame, label: str, key: str, seed: int, copies_per_task: int = COPIES_PER_TASK
-) -> DataFrame:
-    """Draw positive rows with replacement until they about equal the negative ones.
-
-    ``copy_no`` numbers the copies of a row from 1. A positive row may also be drawn not at all.
-    """
-    counts = count_classes(frame, label)
+def oversampled_copies(label: str, key: str, seed: int, counts: ClassCounts) -> Column:
+    """How often a row comes when positive rows are drawn until they about equal the negative ones."""
     if not counts.negative > counts.positive > 0:
         reason = "positive rows are no minority" if counts.both_present else "a class is empty"
         logger.warning("Oversampling skipped: %s in %s", reason, counts)
-        return frame.withColumn("copy_no", F.lit(1))
-    mean = counts.negative / counts.positive
-    drawn = F.when(F.col(label) == 1, poisson(uniform("oversample", seed, key), mean)).otherwise(1)
+        return F.lit(1)
+    drawn = poisson(uniform("oversample", seed, key), counts.negative / counts.positive)
+    return F.when(F.col(label) == 1, drawn).otherwise(1)
+
+
+def undersample(frame: DataFrame, label: str, key: str, seed: int, counts: ClassCounts) -> DataFrame:
+    """The rows that ``undersampled_copies`` keeps."""
+    return frame.where(undersampled_copies(label, key, seed, counts) == 1)
+
+
+def oversample(
+    frame: DataFrame,
+    label: str,
+    key: str,
+    seed: int,
+    counts: ClassCounts,
+    copies_per_task: int = COPIES_PER_TASK,
+) -> DataFrame:
+    """One row for each of the ``oversampled_copies``, numbered from 1 in ``copy_no``."""
     copies = F.col("_copies")
     batch_starts = F.when(copies > 0, F.sequence(F.lit(1), copies, F.lit(copies_per_task)))
-    batches = frame.withColumn("_copies", drawn).withColumn("_first", F.explode(batch_starts))
-    if mean > copies_per_task:
+    batches = frame.withColumn("_copies", oversampled_copies(label, key, seed, counts))
+    batches = batches.withColumn("_first", F.explode(batch_starts))
+    if counts.negative > copies_per_task * counts.positive > 0:
         batches = batches.repartition(counts.negative // copies_per_task, key, "_first")
     numbers = F.sequence("_first", F.least(F.col("_first") + (copies_per_task - 1), copies))
     return batches.select(*frame.columns, F.explode(numbers).alias("copy_no"))

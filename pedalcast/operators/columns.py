@@ -1,6 +1,6 @@
-"""Select, fill and reshape columns."""
+"""Select and add columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,6 @@ def present(frame: DataFrame, wanted: Iterable[str]) -> list[str]:
     return [name for name in wanted if name in available]
 
 
-def fill_by_type(frame: DataFrame, columns: Sequence[str], number: float, word: str) -> DataFrame:
-    """Replace nulls in those of the columns that exist: numeric ones by a number, text by a word."""
-    subset = present(frame, columns)
-    return frame.fillna(number, subset).fillna(word, subset)
-
-
 def evaluated_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read them and do not compute them again.
 

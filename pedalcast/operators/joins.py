@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.operators.sizing import fits_broadcast, materialize, total_bytes
+from pedalcast.operators.sizing import fits_broadcast, measured
 
 # A key with more rows than this is hot, and gets one salt for every so many rows.
 ROWS_PER_SALT = 10_000
@@ -15,6 +15,8 @@ MOST_SALTS = 2**14
 # less than this fraction of the rows, and is joined like a cold one.
 MOST_HOT_KEYS = 10_000
 
+SALT = "_salt"
+
 
 def join_lookup(
     rows: DataFrame,
@@ -22,10 +24,15 @@ def join_lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    size: int | None = None,
 ) -> DataFrame:
-    """Join a lookup table of unknown size: broadcast if it measures small, else ``join_salted``."""
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup.agg(total_bytes()).first()[0]):
+    """Join a lookup table: by broadcast if it measures small, else by ``join_salted``.
+
+    Unless its ``size`` in bytes is given, the lookup is materialized and measured first.
+    """
+    if size is None:
+        lookup, size = measured(lookup)
+    if fits_broadcast(size):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_salted(rows, lookup, keys, spread_by, how)
 
@@ -37,33 +44,53 @@ def join_salted(
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """An inner or left shuffle join in which the rows of a hot key go to many tasks.
+    """An inner or left shuffle join in which the rows of a hot key go to many tasks."""
+    rows, lookup = salted(rows, lookup, keys, spread_by, ROWS_PER_SALT)
+    # Spark would judge the lookup by its compressed source, and might broadcast far too much.
+    return rows.join(lookup.hint("merge"), [*keys, SALT], how).drop(SALT)
+
 
-    Such rows are dealt out by a hash of their ``spread_by`` columns, so a retried task deals them
-    the same way, and the lookup rows of that key alone are copied to meet them. Finding the hot
-    keys reads the key columns of ``rows`` a second time.
+def salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    rows_per_salt: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``SALT`` to both sides, so that keys and salt together cut ``rows`` into small groups.
+
+    The rows of a hot key are dealt out by a hash of their ``spread_by`` columns, so a retried task
+    deals them the same way, and the lookup rows of that key alone are copied to meet them. Finding
+    the hot keys reads the key columns of ``rows`` a second time.
     """
-    key = F.xxhash64(*keys)
-    needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MOST_SALTS))
+    key = F.xxhash64(*keys).alias("_key")
     hot_keys = (
-        rows.groupBy(key.alias("_key"))
+        rows.groupBy(key)
         .count()
-        .where(F.col("count") > ROWS_PER_SALT)
+        .where(f"count > {rows_per_salt}")
         .orderBy(F.desc("count"), "_key")
         .limit(MOST_HOT_KEYS)
-        .select("_key", needed.alias("_salts"))
+        .selectExpr("_key", f"least(ceil(count / {rows_per_salt}), {MOST_SALTS}) AS _salts")
     )
     salts = F.coalesce("_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*spread_by), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    rows, lookup = (
-        side.withColumn("_key", key)
-        .join(F.broadcast(hot_keys), "_key", "left")
-        .select(*side.columns, salt.alias("_salt"))
-        for side, salt in ((rows, one_salt), (lookup, every_salt))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", key).join(F.broadcast(hot_keys), "_key", "left")
+        return marked.withColumn(SALT, salt).drop("_key", "_salts")
+
+    return (
+        with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts)),
+        with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
-    # Spark would judge the lookup by its compressed source, and might broadcast far too much.
-    return rows.join(lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop rows whose key is not in ``keys``, as far as that is possible without a shuffle.
+
+    This only saves later work: with too many keys to broadcast, all rows stay.
+    """
+    keys, size = measured(keys)
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(size) else rows
 
 
 def join_null_safe(

@@ -3,20 +3,23 @@
 import numpy as np
 import pyarrow as pa
 
-Tree = tuple[np.ndarray, list[np.ndarray]]
+# The id of each leaf, and per level the places and the offers of its boxes.
+Tree = tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]
+
+# Positions descend in batches of this size, which bounds the memory of a search.
+_POSITIONS_AT_ONCE = 2048
 
 
 def build(sites: pa.Table) -> Tree:
-    """Index ``site``, ``x`` and ``y``. Of the sites on one spot only the lowest id is kept.
+    """Index ``site``, ``x``, ``y`` and the bit set ``offers``.
 
-    Returns the id of each leaf, and per level the left, right, bottom and top edge of each box
-    with the position of one site in it. Box ``i`` has the children ``2i`` and ``2i + 1``.
+    Box ``i`` has the children ``2i`` and ``2i + 1``. Its places are its left, right, bottom and top
+    edge and the position of one sample site; its offers are those of all its sites and the sample's.
     """
-    ids, x, y = (sites[name].to_numpy() for name in ("site", "x", "y"))
-    if not len(ids):
+    ids, x, y, offers = (sites[name].to_numpy() for name in ("site", "x", "y", "offers"))
+    members = _contenders(ids, x + 1j * y, offers)
+    if not len(members):
         return ids, []
-    by_id = np.argsort(ids)
-    members = by_id[np.unique((x + 1j * y)[by_id], return_index=True)[1]]
     depth = max(1, (len(members) - 1).bit_length())
     members = np.resize(members, 2**depth)
     levels = []
@@ -26,38 +29,67 @@ def build(sites: pa.Table) -> Tree:
         left, right, bottom, top = xs.min(1), xs.max(1), ys.min(1), ys.max(1)
         along_long_side = np.where((right - left >= top - bottom)[:, None], xs, ys)
         members = np.take_along_axis(members, along_long_side.argsort(1), 1)
-        middle = members[:, members.shape[1] // 2]
-        levels.append(np.stack([left, right, bottom, top, x[middle], y[middle]]))
+        sample = members[:, members.shape[1] // 2]
+        places = np.stack([left, right, bottom, top, x[sample], y[sample]])
+        levels.append((places, np.stack([np.bitwise_or.reduce(offers[members], 1), offers[sample]])))
     return ids[members.ravel()], levels[1:]
 
 
-def search(tree: Tree, xs: pa.Array, ys: pa.Array, other_spot: bool) -> pa.StructArray:
-    """The ``distance`` and ``site`` nearest to each position; null where there is none.
+def search(tree: Tree, x: pa.Array, y: pa.Array, needs: pa.Array, other_spot: bool) -> pa.Array:
+    """The ``distance`` and id of the nearest ``site`` that offers what each position needs, or null."""
+    x, y, needs = (values.to_numpy(zero_copy_only=False) for values in (x, y, needs))
+    ids, levels = tree
+    distance = np.full(len(x), np.nan)
+    site = np.full(len(x), np.iinfo(np.int64).max)
+    placed = np.flatnonzero(np.isfinite(x) & np.isfinite(y) & bool(levels))
+    for start in range(0, len(placed), _POSITIONS_AT_ONCE):
+        batch = placed[start : start + _POSITIONS_AT_ONCE]
+        point, leaf, reach = _descend(levels, x[batch], y[batch], needs[batch], other_spot)
+        distance[batch[point]] = reach[point]
+        np.minimum.at(site, batch[point], ids[leaf])
+    not_found = pa.array(np.isnan(distance))
+    return pa.StructArray.from_arrays([distance, site], ["distance", "site"], mask=not_found)
+
+
+def _contenders(ids: np.ndarray, spots: np.ndarray, offers: np.ndarray) -> np.ndarray:
+    """The sites that can win a tie: on each spot, the lowest id that offers each bit."""
+    order = np.lexsort((ids, spots.imag, spots.real))
+    spots, offers = spots[order], offers[order]
+    wins = np.zeros(len(ids), bool)
+    for bit in range(int(offers.max(initial=0)).bit_length()):
+        offering = np.flatnonzero(offers >> bit & 1)
+        wins[offering[np.diff(spots[offering], prepend=np.nan) != 0]] = True
+    return order[wins]
+
+
+def _descend(
+    levels: list, x: np.ndarray, y: np.ndarray, needs: np.ndarray, other_spot: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of a position and its nearest leaves, and each position's distance to them.
 
     All positions descend together. Each leaves a box behind once the box is farther away than a
-    site already seen, so the leaves that remain are exactly the nearest ones.
+    suitable site is known to be: a sample site, or else any site up to a box's farthest corner.
     """
-    ids, levels = tree
-    x, y = (values.to_numpy(zero_copy_only=False) for values in (xs, ys))
     reach = np.full(len(x), np.inf)
-    point = np.flatnonzero(np.isfinite(x) & np.isfinite(y) & bool(levels))
-    box = np.zeros_like(point)
-    for level in levels:
+    point, box = np.arange(len(x)), np.zeros(len(x), int)
+    for places, offers in levels:
         point, box = point.repeat(2), (2 * box[:, None] + (0, 1)).ravel()
-        left, right, bottom, top, site_x, site_y = level.take(box, axis=1)
+        left, right, bottom, top, sample_x, sample_y = places.take(box, axis=1)
+        box_suits, sample_suits = (offers.take(box, axis=1) & needs[point]) != 0
         px, py = x[point], y[point]
-        to_site = _length(px - site_x, py - site_y)
         to_box = _length(px - px.clip(left, right), py - py.clip(bottom, top))
+        to_sample = _length(px - sample_x, py - sample_y)
+        to_corner = _length(np.maximum(px - left, right - px), np.maximum(py - bottom, top - py))
         if other_spot:
-            to_box[(to_site == 0) & (left == right) & (bottom == top)] = np.nan
-            to_site[to_site == 0] = np.inf
-        np.minimum.at(reach, point, to_site)
-        in_reach = to_box <= reach[point]
-        point, box = point[in_reach], box[in_reach]
-    site = np.full(len(x), np.iinfo(np.int64).max)
-    np.minimum.at(site, point, ids[box])
-    not_found = pa.array(np.bincount(point, minlength=len(x)) == 0)
-    return pa.StructArray.from_arrays([reach, site], ["distance", "site"], mask=not_found)
+            box_suits &= to_corner > 0
+            sample_suits &= to_sample > 0
+            # The only suitable site of a box around the position may be on the position itself.
+            to_corner[to_box == 0] = np.inf
+        bound = np.where(sample_suits, to_sample, np.where(box_suits, to_corner, np.inf))
+        np.minimum.at(reach, point, bound)
+        onward = np.flatnonzero(box_suits & (to_box <= reach[point]))
+        point, box = point[onward], box[onward]
+    return point, box, reach
 
 
 def _length(dx: np.ndarray, dy: np.ndarray) -> np.ndarray:

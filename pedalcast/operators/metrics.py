@@ -47,9 +47,14 @@ def precision_recall_points(scores: DataFrame, by: Sequence[str], label: str) ->
     )
 
 
-def area_under_pr(scores: DataFrame, by: Sequence[str], label: str) -> DataFrame:
-    """Counts of ``scored`` rows and ``positives``, and the exact ``auc_pr`` by trapezoids."""
-    return _by_falling_score(scores, by, label).groupBy(*by).agg(*_area(_trapezoid_height()))
+def area_under_pr(
+    scores: DataFrame, by: Sequence[str], label: str, times: str | None = None
+) -> DataFrame:
+    """Counts of ``scored`` rows and ``positives``, and the exact ``auc_pr`` by trapezoids.
+
+    ``times`` names a column that says how many equal rows a row stands for.
+    """
+    return _by_falling_score(scores, by, label, times).groupBy(*by).agg(*_area(_trapezoid_height()))
 
 
 def approximate_area_under_pr(
@@ -87,13 +92,17 @@ def approximate_area_under_pr(
     return close.unionByName(area_under_pr(crowded, by, label))
 
 
-def _by_falling_score(scores: DataFrame, by: Sequence[str], label: str) -> DataFrame:
-    steps = scores.where(is_finite("score")).groupBy(*by, "score").agg(*_tallies(label))
+def _by_falling_score(
+    scores: DataFrame, by: Sequence[str], label: str, times: str | None = None
+) -> DataFrame:
+    steps = scores.where(is_finite("score")).groupBy(*by, "score").agg(*_tallies(label, times))
     return running_totals(steps, by, [F.desc("score")], ["scored", "positives"])
 
 
-def _tallies(label: str) -> list[Column]:
-    return [F.count("*").alias("scored"), F.count_if(F.col(label) == 1).alias("positives")]
+def _tallies(label: str, times: str | None = None) -> list[Column]:
+    rows = F.col(times) if times else F.lit(1)
+    positives = F.when(F.col(label) == 1, rows).otherwise(0)
+    return [F.sum(rows).alias("scored"), F.sum(positives).alias("positives")]
 
 
 def _trapezoid_height() -> Column:

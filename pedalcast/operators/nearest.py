@@ -9,19 +9,20 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from pedalcast.functions.numeric import all_finite, euclidean
 from pedalcast.operators import kdtree
-from pedalcast.operators.joins import join_lookup
+from pedalcast.operators.joins import SALT, join_lookup, salted
 from pedalcast.operators.sizing import materialize, sized_for_join
 
 # The tree code travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(kdtree)
 
-# The most sites in one tree, broadcast or in a tile. Such a tree takes 27 MB.
+# The most sites in one tree, broadcast or in a tile. Such a tree takes 36 MB.
 SITES_PER_TREE = 2**18
 
 # A tile that more points visit is searched by several tasks.
@@ -30,53 +31,56 @@ POINTS_PER_TASK = 100_000
 # A crowded tile is cut into at most this many columns and rows at a time.
 _MOST_CUTS = 16
 
-_NEAREST = "distance double, site bigint"
+_NEAREST = StructType().add("distance", "double").add("site", "long")
 
 
 class SiteIndex:
     """Sites prepared for any number of nearest-site searches.
 
     ``sites`` has an integer ``site`` and a position ``x``, ``y``; those without one are ignored.
-    With ``by``, a point only sees the sites that have its own values in these columns.
+    With ``by``, a point only sees the sites that have its own values in these columns. ``offers``
+    is a set of up to 63 bits per site, such as its sensors or its hours, that a search can ask for.
     """
 
     def __init__(
         self,
         sites: DataFrame,
         by: Sequence[str] = (),
+        offers: Column | int = 1,
         sites_per_tree: int = SITES_PER_TREE,
         points_per_task: int = POINTS_PER_TASK,
     ):
         self._by = list(by)
         self._tile = [*by, "tile"]
-        self._position = [*by, "x", "y"]
+        self._request = [*by, "x", "y", "needs"]
         self._points_per_task = points_per_task
-        self._tree = None
-        sites = sites.where(all_finite("x", "y")).select(*self._position, "site")
-        if not by and sites.count() <= sites_per_tree:
-            self._tree = sites.sparkSession.sparkContext.broadcast(kdtree.build(sites.toArrow()))
-        else:
+        sites = sites.where(all_finite("x", "y")).dropna(subset=[*by, "site"])
+        sites = sites.select(*by, "site", "x", "y", _bit_set(offers).alias("offers"))
+        self._tree = None if by else _broadcast_tree(sites, sites_per_tree)
+        if self._tree is None:
             self._sites, self._levels = self._cut_into_tiles(sites, sites_per_tree)
 
     def with_nearest(
-        self, points: DataFrame, name: str = "nearest", other_spot: bool = False
+        self,
+        points: DataFrame,
+        name: str = "nearest",
+        needs: Column | int = 1,
+        other_spot: bool = False,
     ) -> DataFrame:
         """Add a struct of ``distance`` and ``site`` to rows with a position ``x``, ``y``.
 
-        It is null for a row without a position or without any site to see. With ``other_spot``,
-        sites at the very position of the row do not count.
+        Only sites that offer a bit of ``needs`` count, and with ``other_spot`` only those away from
+        the row's own position. The struct is null without a position or without such a site.
         """
-        if self._tree is None:
-            answers = self._search_tiles(points, other_spot).withColumnRenamed("nearest", name)
-            joined = join_lookup(points, answers, self._position, spread_by=points.columns)
-            return joined.select(*points.columns, name)
-        tree = self._tree
-
-        @F.arrow_udf(_NEAREST)
-        def nearest_site(x: pa.Array, y: pa.Array) -> pa.Array:
-            return kdtree.search(tree.value, x, y, other_spot)
-
-        return points.withColumn(name, nearest_site("x", "y"))
+        requests = points.withColumn("needs", _bit_set(needs))
+        if self._tree is not None:
+            answered = self._search_tree(requests, name, other_spot)
+        elif not self._levels:
+            answered = self._search_tiles(requests.withColumn("tile", F.lit("")), name, other_spot)
+        else:
+            answers = self._search_levels(requests, name, other_spot)
+            answered = join_lookup(requests, answers, self._request, spread_by=points.columns)
+        return answered.select(*points.columns, name)
 
     def _cut_into_tiles(self, sites: DataFrame, limit: int) -> tuple[DataFrame, list[DataFrame]]:
         """Cut until no tile is crowded. Returns the tiled sites and the outlines after each cut.
@@ -84,83 +88,97 @@ class SiteIndex:
         Every tile is cut along its own outline, so one stray coordinate costs one more cut and
         dense towns are cut more often than the country between them.
         """
-        sites = sites.withColumns({"parent": F.lit(""), "tile": F.lit("")})
-        if self._outlines(sites).where(F.col("sites") > limit).isEmpty():
-            return sites, []
-        # No cut can part the sites on one spot, and only the lowest of them can ever win.
-        spots = sites.groupBy(*self._position, "parent", "tile")
-        sites = materialize(spots.agg(F.min("site").alias("site")))
+        uncut = {"parent": F.lit(""), "tile": F.lit("")}
+        if sites.groupBy(*self._by).count().where(F.col("count") > limit).isEmpty():
+            return sites.withColumns(uncut), []
+        crowded = F.expr(f"sites > {limit} AND (`left` < `right` OR bottom < top)")
+        cuts = F.least(F.ceil(F.sqrt(4 * F.col("sites") / limit)), F.lit(_MOST_CUTS))
+        cuts = F.when(crowded, cuts).otherwise(1)
+        column, row = _strip("x", "left", "right", cuts), _strip("y", "bottom", "top", cuts)
+        part = {"parent": F.col("tile"), "tile": F.concat_ws("/", "tile", column * _MOST_CUTS + row)}
+
+        sites = materialize(self._contenders(sites).withColumns(uncut))
         outlines = sized_for_join(self._outlines(sites))
         levels = []
-        while not outlines.where(F.col("sites") > limit).isEmpty():
-            cuts = F.least(F.ceil(F.sqrt(4 * F.col("sites") / limit)), F.lit(_MOST_CUTS))
-            cuts = F.when(F.col("sites") > limit, cuts).otherwise(1)
-            column, row = _strip("x", "left", "right", cuts), _strip("y", "bottom", "top", cuts)
-            cut = sites.join(outlines, self._tile).select(
-                *self._position,
-                "site",
-                F.col("tile").alias("parent"),
-                F.concat_ws("/", "tile", column * _MOST_CUTS + row).alias("tile"),
-            )
-            sites = materialize(cut)
+        while not outlines.where(crowded).isEmpty():
+            cut = sites.drop("parent").join(outlines, self._tile).withColumns(part)
+            sites = materialize(cut.select(*sites.columns))
             outlines = sized_for_join(self._outlines(sites))
             levels.append(outlines)
         return sites, levels
 
+    def _contenders(self, sites: DataFrame) -> DataFrame:
+        """No cut can part the sites on one spot, but only the lowest that offers a bit can win."""
+        bits = F.expr("filter(sequence(0, 62), bit -> bit_get(offers, bit) = 1)")
+        return (
+            sites.withColumn("bit", F.explode(bits))
+            .groupBy(*self._by, "x", "y", "bit")
+            .agg(F.min("site").alias("site"))
+            .groupBy(*self._by, "x", "y", "site")
+            .agg(F.expr("bit_or(shiftleft(1L, bit)) AS offers"))
+        )
+
     def _outlines(self, sites: DataFrame) -> DataFrame:
-        """Each tile's size and edges, and how far up its left edge a site stands."""
+        """Each tile's size and edges, and all that its sites offer."""
         return sites.groupBy(*self._tile, "parent").agg(
             F.count("*").alias("sites"),
             F.min("x").alias("left"),
             F.max("x").alias("right"),
             F.min("y").alias("bottom"),
             F.max("y").alias("top"),
-            F.min_by("y", "x").alias("left_site_y"),
+            F.bit_or("offers").alias("offered"),
         )
 
-    def _narrow_down(self, visits: DataFrame, outlines: DataFrame) -> DataFrame:
-        """Send each point on to those parts of its tiles that are no farther than a known site."""
-        x, y, parent = F.col("x"), F.col("y"), [*self._by, "parent"]
-        visits = visits.withColumnRenamed("tile", "parent")
-        # A site on the point itself gives no bound, because the search may be for another spot.
-        to_site = F.nullif(euclidean(x - F.col("left"), y - F.col("left_site_y")), F.lit(0.0))
-        to_tile = euclidean(_outside(x, "left", "right"), _outside(y, "bottom", "top"))
-        reach = (
-            visits.join(outlines, parent)
-            .groupBy(*self._position)
-            .agg(F.min(F.least(to_site, "reach")).alias("reach"))
-        )
-        bounded = visits.drop("reach").join(reach.hint("merge"), self._position)
-        onward = bounded.join(outlines, parent).where(to_tile <= F.col("reach"))
-        return materialize(onward.select(*self._position, "tile", "reach"))
-
-    def _search_tiles(self, points: DataFrame, other_spot: bool) -> DataFrame:
-        """The nearest site of each distinct position, so that a busy spot is searched once."""
-        positions = points.where(all_finite("x", "y")).select(*self._position).distinct()
-        visits = materialize(positions.withColumns({"tile": F.lit(""), "reach": F.lit(math.inf)}))
+    def _search_levels(self, requests: DataFrame, name: str, other_spot: bool) -> DataFrame:
+        """Answer each distinct request, so that a busy spot is searched once.
+
+        A request first visits the closest tile. Only if another tile is no farther away than the
+        site found there, which happens near the edges, does it visit that tile too.
+        """
+        closest = requests.where(all_finite("x", "y")).select(*self._request).distinct()
+        closest = closest.withColumn("tile", F.lit(""))
         for outlines in self._levels:
-            visits = self._narrow_down(visits, outlines)
-
-        tasks = F.ceil(F.count("*") / self._points_per_task).alias("tasks")
-        load = sized_for_join(visits.groupBy(*self._tile).agg(tasks))
-        own_task = F.pmod(F.xxhash64("x", "y"), F.col("tasks")).alias("task")
-        every_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task")
-        visits = visits.join(load, self._tile).select(*self._tile, own_task, "x", "y")
-        sites = self._sites.join(load, self._tile).select(*self._tile, every_task, "site", "x", "y")
-        position = self._position
-
-        def search_tile(tile_points: pa.Table, tile_sites: pa.Table) -> pa.Table:
-            x, y = (tile_points[name].combine_chunks() for name in ("x", "y"))
-            nearest = kdtree.search(kdtree.build(tile_sites), x, y, other_spot)
-            return pa.table({**{name: tile_points[name] for name in position}, "nearest": nearest})
-
-        fields = [f"{name} {data_type}" for name, data_type in positions.dtypes]
-        candidates = (
-            visits.groupBy(*self._tile, "task")
-            .cogroup(sites.groupBy(*self._tile, "task"))
-            .applyInArrow(search_tile, ", ".join([*fields, f"nearest struct<{_NEAREST}>"]))
-        )
-        return candidates.groupBy(*position).agg(F.min("nearest").alias("nearest"))
+            parts = self._parts(closest, outlines).groupBy(*self._request)
+            closest = parts.agg(F.min(F.struct("to_tile", "tile"))["tile"].alias("tile"))
+        first = materialize(self._search_tiles(materialize(closest), name, other_spot))
+
+        reach = F.coalesce(f"{name}.distance", F.lit(math.inf))
+        others = first.withColumns({"searched": F.col("tile"), "tile": F.lit("")})
+        for outlines in self._levels:
+            others = self._parts(others, outlines).where(F.col("to_tile") <= reach).drop("to_tile")
+        others = materialize(others.where("tile != searched").select(*self._request, "tile"))
+        candidates = first.unionByName(self._search_tiles(others, name, other_spot))
+        return candidates.groupBy(*self._request).agg(F.min(name).alias(name))
+
+    def _parts(self, visits: DataFrame, outlines: DataFrame) -> DataFrame:
+        """Replace each visit's tile by its parts that offer what it needs, adding ``to_tile``."""
+        parts = visits.withColumnRenamed("tile", "parent").join(outlines, [*self._by, "parent"])
+        to_tile = euclidean(_outside("x", "left", "right"), _outside("y", "bottom", "top"))
+        return parts.where("(offered & needs) != 0").select(*visits.columns, to_tile.alias("to_tile"))
+
+    def _search_tree(self, requests: DataFrame, name: str, other_spot: bool) -> DataFrame:
+        """Answer each request from the broadcast tree."""
+        tree = self._tree
+
+        @F.arrow_udf(_NEAREST)
+        def nearest_site(x: pa.Array, y: pa.Array, needs: pa.Array) -> pa.Array:
+            return kdtree.search(tree.value, x, y, needs, other_spot)
+
+        return requests.withColumn(name, nearest_site("x", "y", "needs"))
+
+    def _search_tiles(self, visits: DataFrame, name: str, other_spot: bool) -> DataFrame:
+        """Answer each visit from the sites of its tile."""
+
+        def search_tile(points: pa.Table, sites: pa.Table) -> pa.Table:
+            tree = kdtree.build(sites if len(points) else sites[:0])
+            nearest = kdtree.search(tree, points["x"], points["y"], points["needs"], other_spot)
+            return points.append_column(name, nearest)
+
+        sides = salted(visits, self._sites, self._tile, visits.columns, self._points_per_task)
+        schema = StructType([*sides[0].schema.fields, StructField(name, _NEAREST)])
+        # Both sides have their tiles from the same frame. Renaming tells their columns apart.
+        points, sites = (side.toDF(*side.columns).groupBy(*self._tile, SALT) for side in sides)
+        return points.cogroup(sites).applyInArrow(search_tile, schema)
 
 
 def sites_within(points: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
@@ -195,12 +213,24 @@ def sites_within(points: DataFrame, sites: DataFrame, radius: float) -> DataFram
     )
 
 
+def _bit_set(bits: Column | int) -> Column:
+    return F.zeroifnull(F.lit(bits)).cast("long")
+
+
+def _broadcast_tree(sites: DataFrame, limit: int) -> Broadcast | None:
+    """All sites as one tree on every executor, or nothing if there are more than ``limit``."""
+    few = sites.limit(limit + 1).toArrow()
+    if len(few) > limit:
+        return None
+    return sites.sparkSession.sparkContext.broadcast(kdtree.build(few))
+
+
 def _strip(coordinate: str, low: str, high: str, strips: Column) -> Column:
     """Which of the equally wide strips between two edges holds the coordinate."""
     share = F.try_divide(F.col(coordinate) / 2 - F.col(low) / 2, F.col(high) / 2 - F.col(low) / 2)
     return F.least(F.floor(F.coalesce(share, F.lit(0.0)) * strips), strips - 1)
 
 
-def _outside(coordinate: Column, low: str, high: str) -> Column:
+def _outside(coordinate: str, low: str, high: str) -> Column:
     """How far the coordinate lies outside two edges."""
-    return F.greatest(F.col(low) - coordinate, coordinate - F.col(high), F.lit(0.0))
+    return F.greatest(F.col(low) - F.col(coordinate), F.col(coordinate) - F.col(high), F.lit(0.0))

@@ -20,6 +20,12 @@ def total_bytes() -> Column:
     return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
 
 
+def measured(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The frame materialized, and its ``total_bytes``."""
+    frame = materialize(frame)
+    return frame, frame.agg(total_bytes()).first()[0]
+
+
 def fits_broadcast(size: int) -> bool:
     """Whether a join side of so many ``total_bytes`` may be sent to every executor."""
     return size <= BROADCAST_BYTES
@@ -31,8 +37,7 @@ def sized_for_join(frame: DataFrame, size: int | None = None) -> DataFrame:
     Unless its ``total_bytes`` are given, the frame is materialized and measured first.
     """
     if size is None:
-        frame = materialize(frame)
-        size = frame.agg(total_bytes()).first()[0]
+        frame, size = measured(frame)
     return frame.hint("broadcast" if fits_broadcast(size) else "merge")
 
 

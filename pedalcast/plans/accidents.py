@@ -15,10 +15,10 @@ def load_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_accidents(read_accidents(spark, data_dir))
 
 
-def severity_label(injury_code: Column) -> Column:
+def severity_label(injury_code: Column | str) -> Column:
     """1 for a serious or fatal injury, leading zeros allowed; else 0, also without a code."""
     codes = "|".join(map(str, SEVERE_INJURY_CODES))
-    return F.when(matches(injury_code.cast("string"), f"0*(?:{codes})"), 1).otherwise(0)
+    return F.when(matches(injury_code, f"0*(?:{codes})"), 1).otherwise(0)
 
 
 def clean_accidents(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -29,20 +29,22 @@ def clean_accidents(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` are passed through in front.
     """
     given = set(raw.columns)
-
-    def cell(name: str) -> Column:
-        return (F.col(name) if name in given else F.lit(None)).cast("string")
-
-    typed = {
-        "fecha": parse_date(cell("fecha")),
-        "hora": time_label(clean_cell(cell("hora"))),
-        "lesividad": F.coalesce(clean_cell(cell("lesividad")), clean_cell(cell(OLD_INJURY_COLUMN))),
-        "coordenada_x_utm": grouped_number(cell("coordenada_x_utm")),
-        "coordenada_y_utm": grouped_number(cell("coordenada_y_utm")),
-    }
-    columns = [
-        (typed[name] if name in typed else clean_cell(cell(name))).alias(name)
+    names = [
+        name
         for name in (*ACCIDENT_COLUMNS, *OCCASIONAL_CATEGORIES)
         if name in given or name not in CATEGORIES + OCCASIONAL_CATEGORIES
     ]
-    return raw.select(*keep, *columns, severity_label(cell("cod_lesividad")).alias(LABEL))
+    as_text = [
+        f"string(`{name}`) AS `{name}`" if name in given else f"string(NULL) AS `{name}`"
+        for name in (*names, OLD_INJURY_COLUMN)
+    ]
+    cleaned = {name: clean_cell(name) for name in names}
+    cleaned |= {
+        "fecha": parse_date("fecha"),
+        "hora": time_label(cleaned["hora"]),
+        "lesividad": F.coalesce(cleaned["lesividad"], clean_cell(OLD_INJURY_COLUMN)),
+        "coordenada_x_utm": grouped_number("coordenada_x_utm"),
+        "coordenada_y_utm": grouped_number("coordenada_y_utm"),
+        LABEL: severity_label("cod_lesividad"),
+    }
+    return raw.selectExpr(*keep, *as_text).withColumns(cleaned).drop(OLD_INJURY_COLUMN)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.concurrency import together
 from pedalcast.functions.text import decimal_number
 from pedalcast.operators.sizing import materialize
 from pedalcast.plans.accidents import clean_accidents
+from pedalcast.plans.features import join_sources
 from pedalcast.plans.stations import clean_stations
 from pedalcast.plans.weather import per_hour_cell
 from pedalcast.sources import delimited, schemas
@@ -66,6 +68,17 @@ def parse_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*LINE, *rows.drop(*LINE).columns)
 
 
+def features_from_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build feature rows straight from the sound lines of one delivery, to see what it yields."""
+    accidents, stations, sheets = together(
+        spark,
+        lambda: parse_accident_files(spark, data_dir),
+        lambda: materialize(parse_station_files(spark, data_dir).select("station", "x", "y")),
+        lambda: _sound_rows(spark, data_dir, "weather", schemas.SHEETS),
+    )
+    return join_sources(accidents, stations, sheets)
+
+
 def accident_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which accident files lack, add or reorder columns."""
     files = delimited.file_headers(read_source_lines(spark, data_dir, "accidents"))

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.concurrency import together
 from pedalcast.domain import CASE, CATEGORIES, LABEL, OCCASIONAL_CATEGORIES, UNKNOWN
 from pedalcast.functions.clock import (
     HOURS_PER_DAY,
@@ -14,15 +15,15 @@ from pedalcast.functions.clock import (
     tick_of,
 )
 from pedalcast.functions.numeric import is_finite
+from pedalcast.functions.text import clean_cell
 from pedalcast.operators import series
 from pedalcast.operators.columns import present
 from pedalcast.operators.joins import join_salted
 from pedalcast.operators.sizing import materialize
-from pedalcast.plans.accidents import load_accidents
-from pedalcast.plans.placement import chosen_accidents
+from pedalcast.plans.placement import Placer, choose_rows, chosen_accidents
 from pedalcast.plans.weather import STATION_DAY, STATION_HOUR, weather_days, weather_features
 from pedalcast.sources.folders import output_folder
-from pedalcast.sources.raw import read_sheets
+from pedalcast.sources.raw import read_accidents, read_sheets
 from pedalcast.sources.study import STUDY
 from pedalcast.sources.tables import replace_table
 
@@ -37,9 +38,12 @@ def build_feature_table(spark: SparkSession, data_dir: str, output: str | None =
     a data folder that the exploration and study jobs can read.
     """
     folder = output_folder(spark, output, "features")
-    stored = replace_table(matched_features(spark, data_dir), folder, STUDY)
     # Neither count repeats the joins: one reads a single column, the other only file footers.
-    accidents = load_accidents(spark, data_dir).select(CASE).distinct().count()
+    stored, accidents = together(
+        spark,
+        lambda: replace_table(matched_features(spark, data_dir), folder, STUDY),
+        lambda: read_accidents(spark, data_dir).select(clean_cell(CASE)).distinct().count(),
+    )
     matched = stored.count()
     logger.info("%d accidents before the weather match, %d after it", accidents, matched)
     if matched != accidents:
@@ -76,18 +80,28 @@ def features_clock_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the feature table, without storing them."""
-    return features_keep_unmatched(spark, data_dir).where("has_weather").drop("has_weather")
+    return only_with_weather(features_keep_unmatched(spark, data_dir))
+
+
+def join_sources(accidents: DataFrame, stations: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The feature table of clean accident rows, clean stations and raw sheets from anywhere."""
+    chosen = choose_rows(Placer(stations).candidates(accidents))
+    return only_with_weather(feature_rows(match_weather(chosen, weather_days(sheets))))
 
 
 def accidents_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """``match_weather`` for the chosen rows and the sheets of a data folder."""
-    days = weather_days(read_sheets(spark, data_dir))
-    return match_weather(chosen_accidents(spark, data_dir), days)
+    accidents, days = together(
+        spark,
+        lambda: chosen_accidents(spark, data_dir),
+        lambda: weather_days(read_sheets(spark, data_dir)),
+    )
+    return match_weather(accidents, days)
 
 
 def accident_tick() -> Column:
     """The tick of an accident's date and hour label; null if either is unusable."""
-    return tick_of(F.col("fecha"), labelled_hour(F.col("hora")))
+    return tick_of("fecha", labelled_hour(F.col("hora")))
 
 
 def join_days(accidents: DataFrame, days: DataFrame) -> DataFrame:
@@ -116,3 +130,8 @@ def feature_rows(matched: DataFrame) -> DataFrame:
     categories = present(matched, CATEGORIES + OCCASIONAL_CATEGORIES)
     rows = matched.select(CASE, LABEL, *weather_features(), "hora", *categories, "has_weather")
     return rows.fillna(UNKNOWN, categories)
+
+
+def only_with_weather(rows: DataFrame) -> DataFrame:
+    """Those ``feature_rows`` that belong in the feature table."""
+    return rows.where("has_weather").drop("has_weather")

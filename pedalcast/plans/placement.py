@@ -25,11 +25,15 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_station_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """For temperature, wind and rain each, find an accident's nearest station with the sensor."""
-    sites = as_sites(clean_stations(read_stations(spark, data_dir)))
+    bits = {measure: 1 << number for number, measure in enumerate(MEASURES)}
+    sensors = sum(
+        F.array_contains("magnitudes", MAGNITUDES[measure]).cast("int") * bit
+        for measure, bit in bits.items()
+    )
+    index = SiteIndex(as_sites(clean_stations(read_stations(spark, data_dir))), offers=sensors)
     points = as_points(load_accidents(spark, data_dir)).select(CASE, "x", "y")
-    for measure in MEASURES:
-        equipped = sites.where(F.array_contains("magnitudes", MAGNITUDES[measure]))
-        points = SiteIndex(equipped).with_nearest(points, measure)
+    for measure, bit in bits.items():
+        points = index.with_nearest(points, measure, needs=bit)
     nearest = [F.min(measure).alias(str(MAGNITUDES[measure])) for measure in MEASURES]
     return (
         points.groupBy(CASE)
@@ -68,7 +72,7 @@ class Placer:
 
     def __init__(self, stations: DataFrame):
         self._index = SiteIndex(as_sites(stations))
-        self._lowest_station = stations.agg(F.min("station")).scalar()
+        self._lowest_station = stations.agg(F.min("station")).first()[0]
 
     def place(self, accidents: DataFrame) -> DataFrame:
         """The rows' feature columns with the nearest ``station`` and its ``distance``, or nulls."""

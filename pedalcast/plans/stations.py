@@ -17,13 +17,13 @@ def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_stations(register: DataFrame, *keep: Column | str) -> DataFrame:
     """Each station's codes, its position or nulls, and the ``magnitudes`` it has sensors for."""
-    marked = [F.when(matches(F.col(name), "[Xx]"), code) for code, name in SENSOR_COLUMNS.items()]
+    marked = [F.when(matches(name, "[Xx]"), code) for code, name in SENSOR_COLUMNS.items()]
     return register.select(
         "codigo",
         F.col("codigo_corto").alias("station"),
         *keep,
-        decimal_number(F.col("coordenada_x_etrs89")).alias("x"),
-        decimal_number(F.col("coordenada_y_etrs89")).alias("y"),
+        decimal_number("coordenada_x_etrs89").alias("x"),
+        decimal_number("coordenada_y_etrs89").alias("y"),
         F.array_compact(F.array(*marked)).alias("magnitudes"),
     )
 

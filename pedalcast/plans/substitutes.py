@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.concurrency import together
 from pedalcast.domain import CASE
+from pedalcast.functions.clock import hour_bit, hour_bits, hour_on
 from pedalcast.functions.numeric import is_finite
 from pedalcast.operators import series
 from pedalcast.operators.nearest import SiteIndex
-from pedalcast.operators.sizing import materialize, sized_for_join
+from pedalcast.operators.sizing import materialize
 from pedalcast.plans.features import accident_tick, join_days
 from pedalcast.plans.placement import chosen_accidents
 from pedalcast.plans.stations import as_sites, load_stations
@@ -18,37 +20,33 @@ from pedalcast.sources.raw import read_sheets
 def nearest_reporting_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each accident's temperature from the nearest station that measured one in that hour.
 
-    For most accidents that is their nearest station. Only the others are searched for again, and
-    only among the stations that reported in their hours; ``fallback`` marks them.
+    ``fallback`` marks the accidents for which that is not the nearest station of all. The search
+    goes day by day, with each station offering the hours in which it reported.
     """
-    days = measured_days(read_sheets(spark, data_dir), ["temperature"])
-    days = materialize(days.select(*STATION_DAY, "entries"))
-    accidents = _timed_accidents(spark, data_dir).where(is_finite("distance"))
-    accidents = accidents.select(CASE, *STATION_DAY, "tick", "x", "y", "distance")
-    accidents = materialize(_with_temperature(accidents, days))
 
-    silent = accidents.where(F.isnull("temperature")).select(CASE, "fecha", "tick", "x", "y")
-    # At most 25 ticks per day.
-    needed = silent.groupBy("fecha").agg(F.collect_set("tick").alias("needed"))
-    reporting = (
-        days.join(sized_for_join(needed), "fecha")
-        .select(*STATION_DAY, F.array_intersect("entries.tick", "needed").alias("ticks"))
-        .join(load_stations(spark, data_dir), "station")
-        .withColumn("tick", F.explode("ticks"))
+    def reported_days() -> DataFrame:
+        days = measured_days(read_sheets(spark, data_dir), ["temperature"])
+        hours = hour_bits(F.transform("readings", lambda count: count > 0))
+        return materialize(days.select(*STATION_DAY, "entries", hours.alias("hours")))
+
+    def placed_accidents() -> DataFrame:
+        accidents = _timed_accidents(spark, data_dir).where(is_finite("distance"))
+        return materialize(accidents.select(CASE, *STATION_DAY, "tick", "x", "y"))
+
+    days, accidents = together(spark, reported_days, placed_accidents)
+    reporting = as_sites(days.join(load_stations(spark, data_dir), "station"))
+    found = (
+        SiteIndex(reporting, by=["fecha"], offers=F.col("hours"))
+        .with_nearest(accidents, needs=hour_bit(hour_on("fecha", F.col("tick"))))
+        .where(F.isnotnull("nearest"))
+        .selectExpr(CASE, "fecha", "tick", "nearest.*", "nearest.site != station AS fallback")
+        .withColumnRenamed("site", "station")
     )
-    rescued = (
-        SiteIndex(as_sites(reporting), by=["fecha", "tick"])
-        .with_nearest(silent)
-        .selectExpr(CASE, "fecha", "tick", "nearest.site AS station", "nearest.distance")
+    temperature = F.get(series.entries_at(F.col("tick")), 0)["temperature"]
+    return join_days(materialize(found), days).select(
+        CASE, "station", "distance", temperature.alias("temperature"), "fallback"
     )
 
-    def answers(rows: DataFrame, fallback: bool) -> DataFrame:
-        return rows.where(F.isnotnull("temperature")).select(
-            CASE, "station", "distance", "temperature", F.lit(fallback).alias("fallback")
-        )
-
-    return answers(accidents, False).unionByName(answers(_with_temperature(rescued, days), True))
-
 
 def weather_as_of_accident(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each accident its station's latest temperature up to its hour, with its age."""
@@ -62,9 +60,3 @@ def weather_as_of_accident(spark: SparkSession, data_dir: str) -> DataFrame:
 def _timed_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     accidents = chosen_accidents(spark, data_dir).withColumn("tick", accident_tick())
     return accidents.where(F.isnotnull("tick"))
-
-
-def _with_temperature(accidents: DataFrame, days: DataFrame) -> DataFrame:
-    entry = F.get(series.entries_at(F.col("tick")), 0)
-    joined = join_days(accidents, days)
-    return joined.select(*accidents.columns, entry["temperature"].alias("temperature"))

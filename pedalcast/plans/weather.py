@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.domain import LAG_SUFFIXES, MAGNITUDES, MEASURES
-from pedalcast.functions.clock import HOURS_PER_DAY, date_from_parts, hour_label, tick_of
+from pedalcast.functions.clock import HOURS_PER_DAY, date_from_parts, hour_label, hour_on, tick_of
 from pedalcast.functions.text import decimal_number, matches
 from pedalcast.operators import series
 from pedalcast.sources.folders import output_folder
@@ -109,23 +109,23 @@ def per_hour(aggregate: str, array: str) -> Column:
     return F.expr(f"array({elements})")
 
 
-def usable_sheets(
-    sheets: DataFrame, measures: Sequence[str] | None = None, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The sheets with a station, a date and a magnitude (one of ``measures``, if given).
-
-    ``hour_values`` holds the 24 readings, null where the flag or the number is not valid.
-    """
+def keyed_sheets(sheets: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
+    """The raw sheets that have a ``station``, a ``fecha`` and a magnitude (of ``measures``)."""
     if measures:
         sheets = sheets.where(F.col("magnitud").isin([MAGNITUDES[name] for name in measures]))
+    keyed = sheets.withColumnRenamed("estacion", "station").withColumn("fecha", sheet_date())
+    return keyed.where("station IS NOT NULL AND magnitud IS NOT NULL AND fecha IS NOT NULL")
+
+
+def read_cells(sheets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Give keyed sheets their 24 ``hour_values``, null where the flag or number is not valid."""
     readings = per_hour_cell(lambda value, flag: F.when(is_valid_flag(flag), decimal_number(value)))
-    return sheets.select(
-        F.col("estacion").alias("station"),
-        "magnitud",
-        sheet_date().alias("fecha"),
-        *keep,
-        readings.alias("hour_values"),
-    ).where("station IS NOT NULL AND magnitud IS NOT NULL AND fecha IS NOT NULL")
+    return sheets.select(*SENSOR_DAY, *keep, readings.alias("hour_values"))
+
+
+def usable_sheets(sheets: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
+    """The ``keyed_sheets`` with their cells read."""
+    return read_cells(keyed_sheets(sheets, measures))
 
 
 def unfold(sheets: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ def station_days(totals: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
         .groupBy(*STATION_DAY)
         .agg(*map(means_of, measures), per_hour("sum", "counts").alias("readings"))
     )
-    ticks = F.sequence(*(tick_of(F.col("fecha"), F.lit(hour)) for hour in (1, HOURS_PER_DAY)))
+    ticks = F.sequence(tick_of("fecha", 1), tick_of("fecha", HOURS_PER_DAY))
     entries = F.filter(
         F.arrays_zip(ticks.alias("tick"), *measures),
         lambda hour: F.coalesce(*(hour[name] for name in measures)).isNotNull(),
@@ -192,7 +192,7 @@ def weather_days(sheets: DataFrame) -> DataFrame:
 def hourly_measures(days: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per hour of station days, with the measures and the number of readings."""
     hours = days.select(*STATION_DAY, "readings", F.inline_outer("entries"))
-    readings = F.element_at("readings", _entry_hour("tick")).alias("readings")
+    readings = F.element_at("readings", hour_on("fecha", F.col("tick"))).alias("readings")
     return hours.select(*STATION_DAY, entry_hora("tick"), *measures, readings)
 
 
@@ -213,8 +213,4 @@ def weather_features(missing: float | None = 0.0) -> list[Column]:
 
 def entry_hora(tick: str) -> Column:
     """The label, ``H01`` to ``H24``, of an entry's tick on the row's ``fecha``."""
-    return hour_label(_entry_hour(tick)).alias("hora")
-
-
-def _entry_hour(tick: str) -> Column:
-    return (F.col(tick) - tick_of(F.col("fecha"), F.lit(0))).cast("int")
+    return hour_label(hour_on("fecha", F.col(tick))).alias("hora")

@@ -6,18 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalcast.domain import MEASURES
-from pedalcast.functions.clock import HOURS_PER_DAY, tick_of, tick_timestamp
+from pedalcast.functions.clock import HOURS_PER_DAY, hour_bits, tick_of, tick_timestamp
 from pedalcast.functions.text import is_decimal
 from pedalcast.operators import series
-from pedalcast.operators.sizing import sized_for_join
+from pedalcast.operators.joins import prefilter
 from pedalcast.plans.stations import clean_stations
 from pedalcast.plans.weather import (
     SENSOR_DAY,
     is_valid_flag,
+    keyed_sheets,
     per_hour_cell,
+    read_cells,
     sheet_date,
     unfold,
-    usable_sheets,
     weather_days,
 )
 from pedalcast.sources.raw import read_sheets, read_stations
@@ -28,7 +29,7 @@ SENSOR = ["station", "magnitud"]
 def weather_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every sheet cell per station and magnitude: valid, flagged or unreadable."""
     dated = sheet_date().isNotNull()
-    approved = _hour_bits(per_hour_cell(lambda value, flag: is_valid_flag(flag)))
+    approved = hour_bits(per_hour_cell(lambda value, flag: is_valid_flag(flag)))
     sheets = read_sheets(spark, data_dir).select(
         F.col("estacion").alias("station"),
         "magnitud",
@@ -99,10 +100,10 @@ def weather_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the station hours for which sheets give different values, which a mean would hide."""
-    sheets = usable_sheets(read_sheets(spark, data_dir))
+    sheets = keyed_sheets(read_sheets(spark, data_dir))
     # Only a day with several sheets can conflict, and the key columns alone tell which these are.
     repeated = sheets.groupBy(*SENSOR_DAY).count().where("count > 1").drop("count")
-    readings = unfold(sheets.join(sized_for_join(repeated), SENSOR_DAY, "left_semi"))
+    readings = unfold(read_cells(prefilter(sheets, repeated)))
     hours = readings.groupBy(*SENSOR_DAY, "hora").agg(
         F.count("*").alias("readings"),
         F.count_distinct("value").alias("distinct_values"),
@@ -116,24 +117,15 @@ def reported_hours(
     sheets: DataFrame, by: Sequence[str], measures: Sequence[str] | None = None
 ) -> DataFrame:
     """Per group of raw sheets with a reading, ``hours``: bit N is set if hour N has one."""
-    marked = usable_sheets(sheets.withColumn("hours", _valid_hours()), measures, keep=["hours"])
+    marked = keyed_sheets(sheets, measures).withColumn("hours", _valid_hours())
     return marked.groupBy(*by).agg(F.bit_or("hours").alias("hours")).where("hours != 0")
 
 
 def _valid_hours() -> Column:
-    return _hour_bits(per_hour_cell(lambda value, flag: is_valid_flag(flag) & is_decimal(value)))
-
-
-def _hour_bits(marks: Column) -> Column:
-    """24 booleans as the bits 1 to 24 of an integer."""
-
-    def push(bits: Column, mark: Column) -> Column:
-        return F.shiftright(bits, 1) + F.when(mark, 2**HOURS_PER_DAY).otherwise(0)
-
-    return F.aggregate(marks, F.lit(0), push)
+    return hour_bits(per_hour_cell(lambda value, flag: is_valid_flag(flag) & is_decimal(value)))
 
 
 def _ticks_of_bits(bits: Column) -> Column:
     hours = F.expr(f"sequence(1, {HOURS_PER_DAY})")
     marked = F.filter(hours, lambda hour: F.bit_get(bits, hour) == 1)
-    return F.transform(marked, lambda hour: tick_of(F.col("fecha"), hour))
+    return F.transform(marked, lambda hour: tick_of("fecha", hour))

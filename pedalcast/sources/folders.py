@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -42,12 +43,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on one machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or (in_use and parent(in_use))
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
-        folder = tempfile.mkdtemp(prefix="pedalcast-")
-    if context.getCheckpointDir() is None:
+        folder = Path(tempfile.mkdtemp(prefix="pedalcast-")).as_uri()
+    # Spark keeps its checkpoints in a subfolder of the one that it was given.
+    if not in_use or _qualified(spark, parent(in_use)) != _qualified(spark, folder):
         context.setCheckpointDir(folder)
     return folder
 
@@ -57,6 +60,11 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return str(chosen) if chosen else child(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(str(path))

@@ -46,7 +46,7 @@ class Database:
         A hash of ``key`` is stored in an extra integer column, by which ``read`` divides the table.
         """
         if self.url.startswith("jdbc:derby:"):
-            # Derby has neither NaN nor infinity.
+            # Derby has neither NaN nor infinity, so there they become null.
             doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
             rows = rows.withColumns({name: F.when(is_finite(name), rows[name]) for name in doubles})
         options = {"batchsize": "10000", **self.options, "numPartitions": str(self.connections)}

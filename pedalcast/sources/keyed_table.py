@@ -4,14 +4,13 @@ Each batch appends only its changed rows, and reading keeps the latest row of ea
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.operators.changes import CHANGE, DELETED, INSERTED, changes_between
 from pedalcast.operators.joins import join_null_safe
-from pedalcast.operators.sizing import materialize, sized_for_join, total_bytes
+from pedalcast.operators.sizing import fits_broadcast, sized_for_join, total_bytes
 from pedalcast.sources.batches import BatchTable
 from pedalcast.sources.folders import child
 from pedalcast.sources.schemas import Layout
@@ -80,12 +79,12 @@ class KeyedTable:
         """The rows that a batch merged, with the ``change`` they came with."""
         return self._changes.read([batch]).select(*self._layout, CHANGE)
 
-    def read(self, months: Sequence[date] | None = None) -> DataFrame:
-        """The current rows: all, or those of the months that start on the given days."""
+    def read(self, months: Sequence[str] | None = None) -> DataFrame:
+        """The current rows: all, or those of the months that start on the given ISO dates."""
         batches, snapshots = self._changes.batches(), self._snapshots.batches()
         if not batches:
             return empty_frame(self._spark, self._layout)
-        in_months = F.lit(True) if months is None else F.col("month").isin(list(months))
+        in_months = "true" if months is None else F.col("month").cast("string").isin(list(months))
         base, start = (self._snapshots, snapshots[-1]) if snapshots else (self._changes, batches[0])
         rows = base.read([start]).where(in_months)
         if later := [batch for batch in batches if batch > start]:
@@ -101,18 +100,23 @@ class KeyedTable:
         """The current rows that equal some row of ``wanted`` in all of its columns.
 
         The wanted months prune folders, and the wanted ranges let Parquet skip row groups.
+        ``wanted`` is read twice, so it should come from something stored.
         """
         if self.is_new():
             return empty_frame(self._spark, self._layout)
-        wanted = materialize(wanted.distinct())
-        figures = [F.array(F.min(name), F.max(name)).alias(name) for name in wanted.columns]
+        # The figures travel as text, because PySpark cannot pass on a date before the year 1000.
+        figures = {name: F.array(F.min(name), F.max(name)) for name in wanted.columns}
         if self._day in wanted.columns:
             # The calendar bounds the number of months.
-            figures.append(F.collect_set(self._month()).alias("months"))
-        extent = wanted.agg(*figures, total_bytes().alias("bytes")).first().asDict()
+            figures["months"] = F.collect_set(self._month())
+        texts = [figure.cast("array<string>").alias(name) for name, figure in figures.items()]
+        extent = wanted.agg(*texts, total_bytes().alias("bytes")).first().asDict()
         rows = self.read(extent.get("months"))
         for name in wanted.columns:
-            rows = rows.where(F.isnull(name) | F.col(name).between(*extent[name]))
+            low, high = (F.lit(bound).cast(self._layout[name]) for bound in extent[name])
+            rows = rows.where(F.isnull(name) | F.col(name).between(low, high))
+        if not fits_broadcast(extent["bytes"]):
+            wanted = wanted.distinct()
         wanted = sized_for_join(wanted, extent["bytes"])
         return join_null_safe(rows, wanted, wanted.columns, "left_semi")
 

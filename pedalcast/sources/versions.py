@@ -1,6 +1,6 @@
 """Replace a stored result without removing anything.
 
-Every write goes to a new folder ``version=N``, which counts once its ``_SUCCESS`` marker is there,
+Every write goes to a new folder ``version=N``, which counts once it holds a marker file,
 and readers take the highest version that counts. A stop in mid-write thus leaves the old result
 whole, and whoever is still reading the old result is not disturbed.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from pedalcast.sources.folders import child, glob, parent, touch
 
-FINISHED_MARKER = "_SUCCESS"
+FINISHED_MARKER = "_FINISHED"
 
 
 @contextmanager
@@ -21,7 +21,6 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     taken = map(folder_number, glob(spark, child(path, "version=*")))
     folder = child(path, f"version={max(taken, default=0) + 1}")
     yield folder
-    # Not every file committer leaves the marker by itself.
     touch(spark, child(folder, FINISHED_MARKER))
 
 

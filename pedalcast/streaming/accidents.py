@@ -49,7 +49,8 @@ def stream_feature_table(
     """
     folder = output_folder(spark, output, "feature-stream")
     store = FeatureStore(spark, folder, load_stations(spark, data_dir))
-    store.apply(0, sheets=read_sheets(spark, data_dir))
+    if store.table.is_new():
+        store.apply(0, sheets=read_sheets(spark, data_dir))
     accidents = stream_accidents(spark, data_dir, pace.files_per_batch)
     run_batches(accidents, lambda batch, rows: store.apply(batch + 1, rows), folder, pace)
     return store.table.read()
@@ -75,7 +76,15 @@ def stream_daily_severity(
         .groupBy(*group)
         .agg(F.count_if(F.col("mark") == 0).alias("accidents"), F.sum("mark").alias("severe"))
     )
-    run_batches(counts, table.merge, folder, pace)
+
+    def merge(batch: int, rows: DataFrame) -> None:
+        if table.has(batch):
+            # A repeated batch must still run to its end, or the state store does not advance.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.merge(batch, rows)
+
+    run_batches(counts, merge, folder, pace)
     return table.read()
 
 

@@ -7,6 +7,7 @@ not in the executors' state stores, where they would grow for ever.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.concurrency import together
 from pedalcast.domain import CASE, MEASURES
 from pedalcast.incremental.weather import WeatherTotals
 from pedalcast.operators import series
@@ -82,10 +83,11 @@ class MatchStore:
         """Match the new accident rows, and once more the earlier ones on the new sheets' days."""
         if self.table.has(batch):
             return
-        self._totals.apply(batch, sheets)
-        timed = clean_accidents(accidents).where(accident_tick().isNotNull())
-        self._requests.merge(batch, self._placer.place(timed).select(*REQUEST_LAYOUT).distinct())
-
+        together(
+            accidents.sparkSession,
+            lambda: self._totals.apply(batch, sheets),
+            lambda: self._request_weather(batch, accidents),
+        )
         requests = self._requests.changes(batch).drop(CHANGE)
         if not self.table.is_new():
             touched = self._totals.table.changes(batch).select(*STATION_DAY)
@@ -96,3 +98,7 @@ class MatchStore:
             .fillna(0.0, MEASURES)
         )
         self.table.merge(batch, matches)
+
+    def _request_weather(self, batch: int, accidents: DataFrame) -> None:
+        timed = clean_accidents(accidents).where(accident_tick().isNotNull())
+        self._requests.merge(batch, self._placer.place(timed).select(*REQUEST_LAYOUT).distinct())

@@ -1,6 +1,8 @@
 """Compare results with each other and with the jobs' plain SQL."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,19 @@ from pyspark.sql import DataFrame
 from pedalcast import plain_sql
 
 
+def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of some columns or of all, sorted with nulls first."""
+    frame = frame.select(*columns or frame.columns)
+    return sorted(map(tuple, frame.collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -36,10 +51,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, f"list<{field.type.value_type}>" if pa.types.is_list(field.type) else str(field.type))
-        for field in table.schema
-    ]
+    def type_name(kind: pa.DataType) -> str:
+        return f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind)
+
+    return [(field.name, type_name(field.type)) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
