@@ -55,13 +55,11 @@ def hour_bit(hour: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1), hour)
 
 
-def hour_bits(marks: Column) -> Column:
-    """The set of the hours from 1 to 24 that are true in an array of 24 marks."""
-
-    def push(bits: Column, mark: Column) -> Column:
-        return F.shiftright(bits, 1) + F.when(mark, 2**HOURS_PER_DAY).otherwise(0)
-
-    return F.aggregate(marks, F.lit(0), push)
+def hour_bits(marks: str) -> Column:
+    """The set of the hours from 1 to 24 that are true, or not zero, in a column of 24 marks."""
+    hours = range(1, HOURS_PER_DAY + 1)
+    bits = (f"IF(boolean({marks}[{hour - 1}]), {1 << hour}, 0)" for hour in hours)
+    return F.expr(" | ".join(bits))
 
 
 def tick_of(date: Column | str, hour: Column | int) -> Column:

@@ -1,4 +1,4 @@
-"""Stored tables that follow the deliveries, at a cost set by the delivery and not by the history.
+"""Stored tables that follow the deliveries, computing and writing only what each one changes.
 
 Every store has ``apply(batch, ...)``. Batch numbers rise from delivery to delivery. Applying a
 batch again, also after a stop in the middle of it, only finishes what is left of it.

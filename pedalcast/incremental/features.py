@@ -66,8 +66,9 @@ class FeatureStore:
         """Merge the inserts, updates and deletes that raw accident rows and sheets cause."""
         if self.table.has(batch):
             return
-        steps = ((self._weather.apply, sheets), (self._choose_again, accidents))
-        together(self._spark, *(partial(step, batch, rows) for step, rows in steps if rows is not None))
+        arrivals = ((self._weather.apply, sheets), (self._choose_again, accidents))
+        steps = [partial(store, batch, rows) for store, rows in arrivals if rows is not None]
+        together(self._spark, *steps)
         affected = self._affected_accidents(batch)
         if affected is None:
             return

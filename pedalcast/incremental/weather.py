@@ -105,7 +105,8 @@ class WeatherDays:
         Two days always hold two entries, so no history reaches farther. The search reads only the
         key columns of the table.
         """
-        stored = self.table.read().join(touched.select("station").distinct(), "station", "left_semi")
+        stations = touched.select("station").distinct()
+        stored = self.table.read().join(stations, "station", "left_semi")
         calendar = (
             stored.select(*STATION_DAY, F.lit(False).alias("touched"))
             .union(touched.select(*STATION_DAY, F.lit(True)))

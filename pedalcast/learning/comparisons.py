@@ -65,7 +65,9 @@ def tune_logistic(spark: SparkSession, data_dir: str, trials: int = TUNING_TRIAL
     return _tune(read_study(spark, data_dir), recipes.LOGISTIC, trials)
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str, trials: int = TUNING_TRIALS) -> DataFrame:
+def tune_boosted_trees(
+    spark: SparkSession, data_dir: str, trials: int = TUNING_TRIALS
+) -> DataFrame:
     """Search the depth and number of boosted trees for the best AUC-PR."""
     return _tune(read_study(spark, data_dir), recipes.BOOSTED, trials)
 
@@ -81,12 +83,13 @@ def resampling_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
         trial = validation.measure()
         rows, severe, _ = map(sum, zip(*trial.folds))
         straddles = (F.min("fold") < F.max("fold")).alias("straddles")
+        leaked = validation.rows.groupBy(CASE).agg(straddles).where("straddles")
         return {
             "desbalanceo": balancing,
             "stage": stage,
             "mean_auc_pr": trial.mean_auc_pr,
             "held_out_severe_share": severe / rows,
-            "leaked_accidents": validation.rows.groupBy(CASE).agg(straddles).where("straddles").count(),
+            "leaked_accidents": leaked.count(),
         }
 
     resamplings = (recipes.UNDERSAMPLING, recipes.OVERSAMPLING)

@@ -49,7 +49,7 @@ def number_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def apply_numbering(rows: DataFrame, index: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``<feature>_no`` and the count of ``unseen`` values, which get one past the last number."""
+    """Add ``<feature>_no`` and the count of ``unseen`` values, which get the next free number."""
     index, size = measured(index.select("feature", "category", "category_no"))
     sizes = dict(index.groupBy("feature").count().collect())
     for name in features:
@@ -74,7 +74,8 @@ def fit_encoder(
     """
     terms = ", ".join(f"'{name}=' || `{name}`" for name in categories)
     finite = " AND ".join(f"abs(`{name}`) < double('inf')" for name in numbers)
-    stages = [SQLTransformer(statement=f"SELECT *, array({terms}) AS terms FROM __THIS__ WHERE {finite}")]
+    statement = f"SELECT *, array({terms}) AS terms FROM __THIS__ WHERE {finite}"
+    stages = [SQLTransformer(statement=statement)]
     inputs = list(numbers)
     if vocabulary := _vocabulary(rows, categories):
         stages.append(CountVectorizerModel.from_vocabulary(vocabulary, "terms", "one_hot"))

@@ -70,7 +70,8 @@ class TrainingSet:
             .repartition(tasks, *pattern)
             .sortWithinPartitions(*pattern)
         )
-        self.rows = materialize(self.encoder.transform(patterns).select("features", LABEL, *amounts))
+        encoded = self.encoder.transform(patterns)
+        self.rows = materialize(encoded.select("features", LABEL, *amounts))
 
     def fit(self, weights: Sequence[str], candidates: Sequence[Settings]) -> list[list[Model]]:
         """For each weight column, one classifier per candidate's settings."""
@@ -94,14 +95,17 @@ class TrainingSet:
     def _fit_each(self, fit: Callable, variants: Sequence[tuple], weights: Sequence[str]) -> dict:
         def fit_one(job: tuple[tuple, str]) -> Model:
             variant, weight = job
-            rows = self.rows.selectExpr("features", f"double({LABEL}) AS label", f"{weight} AS weight")
+            rows = self.rows.select("features", LABEL, weight).toDF("features", "label", "weight")
             return fit(rows.where("weight > 0"), *variant)
 
         jobs = list(product(variants, weights))
-        return dict(zip(jobs, concurrently(self.rows.sparkSession, fit_one, jobs, self._fits_at_once)))
+        models = concurrently(self.rows.sparkSession, fit_one, jobs, self._fits_at_once)
+        return dict(zip(jobs, models))
 
 
-def fit_model(accidents: DataFrame, recipe: Recipe, settings: Settings | None = None) -> PipelineModel:
+def fit_model(
+    accidents: DataFrame, recipe: Recipe, settings: Settings | None = None
+) -> PipelineModel:
     """Balance, encode and fit on the given rows alone. The result carries its own encoding."""
     rows = usable_rows(accidents, recipe)
     counts = count_classes(rows, LABEL)

@@ -29,8 +29,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each training row to a cross-validation fold; test rows get none."""
-    accidents = folded(split(read_study(spark, data_dir)))
-    return accidents.select(CASE, LABEL, F.when(F.col("split") == TRAIN, F.col("fold")).alias("fold"))
+    fold = F.when(F.col("split") == TRAIN, F.col("fold")).alias("fold")
+    return folded(split(read_study(spark, data_dir))).select(CASE, LABEL, fold)
 
 
 def undersample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,8 @@ def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance the classes by drawing severe accidents with replacement."""
     accidents = read_study(spark, data_dir)
     copies = oversample(accidents, LABEL, CASE, SEED, count_classes(accidents, LABEL))
-    return _report_size(copies, "Oversampling").select(CASE, "copy_no", *accidents.drop(CASE).columns)
+    copies = copies.select(CASE, "copy_no", *accidents.drop(CASE).columns)
+    return _report_size(copies, "Oversampling")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """Jobs that fit one model and show what it says."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.concurrency import together
 from pedalcast.domain import CASE, LABEL, MEASURES
 from pedalcast.learning.models import TrainingSet, fit_model, score, stored_model, usable_rows
 from pedalcast.learning.preparation import split, total_weight, training_rows
 from pedalcast.learning.recipes import BOOSTED, LOGISTIC, NO_CATEGORIES, WEIGHTS, Recipe
 from pedalcast.operators.balancing import count_classes
+from pedalcast.operators.sizing import spread
 from pedalcast.plans.features import matched_features
 from pedalcast.sources.folders import child, output_folder
 from pedalcast.sources.study import read_study
@@ -31,8 +34,14 @@ def score_new_accidents(spark: SparkSession, data_dir: str, output: str | None =
     If there is none yet, it is first fitted on the whole study table and stored.
     """
     path = child(output_folder(spark, output, "severity-model"), "model")
-    model = stored_model(spark, path, lambda: fit_model(read_study(spark, data_dir), Recipe(LOGISTIC)))
-    return score(model, matched_features(spark, data_dir)).select(CASE, LABEL, "score", "prediction")
+
+    def fit() -> PipelineModel:
+        return fit_model(read_study(spark, data_dir), Recipe(LOGISTIC))
+
+    model, accidents = together(
+        spark, lambda: stored_model(spark, path, fit), lambda: matched_features(spark, data_dir)
+    )
+    return score(model, accidents).select(CASE, LABEL, "score", "prediction")
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +51,8 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_classes(rows, LABEL)
     terms = {}
     if counts.both_present:
-        training = TrainingSet(rows, counts.total, recipe, {"weight": total_weight(WEIGHTS, counts)})
+        weight = {"weight": total_weight(WEIGHTS, counts)}
+        training = TrainingSet(rows, counts.total, recipe, weight)
         # The loss is flat near its optimum, so coefficients need a tighter stop than scores.
         estimator = LogisticRegression(labelCol=LABEL, weightCol="weight", tol=1e-12, maxIter=500)
         model = estimator.fit(training.rows)
@@ -53,5 +63,5 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _study_scores(accidents: DataFrame, recipe: Recipe) -> DataFrame:
-    model = fit_model(training_rows(accidents), recipe)
-    return score(model, split(accidents)).select(CASE, LABEL, "split", "score", "prediction")
+    scores = score(fit_model(training_rows(accidents), recipe), split(spread(accidents)))
+    return scores.select(CASE, LABEL, "split", "score", "prediction")

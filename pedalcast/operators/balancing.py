@@ -38,7 +38,9 @@ def count_classes(frame: DataFrame, label: str) -> ClassCounts:
     return count_classes_among(frame, label, [F.lit(True)])[0]
 
 
-def count_classes_among(frame: DataFrame, label: str, subsets: Sequence[Column]) -> list[ClassCounts]:
+def count_classes_among(
+    frame: DataFrame, label: str, subsets: Sequence[Column]
+) -> list[ClassCounts]:
     """Count both classes among the rows that meet each of several conditions, in one pass."""
     classes = [F.col(label) == value for value in (0, 1)]
     counts = [F.array(*[F.count_if(subset & rows) for rows in classes]) for subset in subsets]
@@ -64,7 +66,7 @@ def undersampled_copies(label: str, key: str, seed: int, counts: ClassCounts) ->
 
 
 def oversampled_copies(label: str, key: str, seed: int, counts: ClassCounts) -> Column:
-    """How often a row comes when positive rows are drawn until they about equal the negative ones."""
+    """How often a row comes when positive rows are drawn until the classes are about equal."""
     if not counts.negative > counts.positive > 0:
         reason = "positive rows are no minority" if counts.both_present else "a class is empty"
         logger.warning("Oversampling skipped: %s in %s", reason, counts)
@@ -73,7 +75,9 @@ def oversampled_copies(label: str, key: str, seed: int, counts: ClassCounts) ->
     return F.when(F.col(label) == 1, drawn).otherwise(1)
 
 
-def undersample(frame: DataFrame, label: str, key: str, seed: int, counts: ClassCounts) -> DataFrame:
+def undersample(
+    frame: DataFrame, label: str, key: str, seed: int, counts: ClassCounts
+) -> DataFrame:
     """The rows that ``undersampled_copies`` keeps."""
     return frame.where(undersampled_copies(label, key, seed, counts) == 1)
 

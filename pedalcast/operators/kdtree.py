@@ -14,7 +14,8 @@ def build(sites: pa.Table) -> Tree:
     """Index ``site``, ``x``, ``y`` and the bit set ``offers``.
 
     Box ``i`` has the children ``2i`` and ``2i + 1``. Its places are its left, right, bottom and top
-    edge and the position of one sample site; its offers are those of all its sites and the sample's.
+    edge and the position of one sample site. Its offers are those of all its sites together and
+    those of the sample.
     """
     ids, x, y, offers = (sites[name].to_numpy() for name in ("site", "x", "y", "offers"))
     members = _contenders(ids, x + 1j * y, offers)
@@ -31,12 +32,13 @@ def build(sites: pa.Table) -> Tree:
         members = np.take_along_axis(members, along_long_side.argsort(1), 1)
         sample = members[:, members.shape[1] // 2]
         places = np.stack([left, right, bottom, top, x[sample], y[sample]])
-        levels.append((places, np.stack([np.bitwise_or.reduce(offers[members], 1), offers[sample]])))
+        offered = np.stack([np.bitwise_or.reduce(offers[members], 1), offers[sample]])
+        levels.append((places, offered))
     return ids[members.ravel()], levels[1:]
 
 
 def search(tree: Tree, x: pa.Array, y: pa.Array, needs: pa.Array, other_spot: bool) -> pa.Array:
-    """The ``distance`` and id of the nearest ``site`` that offers what each position needs, or null."""
+    """Per position, ``distance`` and id of the nearest ``site`` that meets its needs, or null."""
     x, y, needs = (values.to_numpy(zero_copy_only=False) for values in (x, y, needs))
     ids, levels = tree
     distance = np.full(len(x), np.nan)

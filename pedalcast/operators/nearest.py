@@ -95,7 +95,7 @@ class SiteIndex:
         cuts = F.least(F.ceil(F.sqrt(4 * F.col("sites") / limit)), F.lit(_MOST_CUTS))
         cuts = F.when(crowded, cuts).otherwise(1)
         column, row = _strip("x", "left", "right", cuts), _strip("y", "bottom", "top", cuts)
-        part = {"parent": F.col("tile"), "tile": F.concat_ws("/", "tile", column * _MOST_CUTS + row)}
+        part = {"parent": F.col("tile"), "tile": F.concat_ws("/", "tile", column, row)}
 
         sites = materialize(self._contenders(sites).withColumns(uncut))
         outlines = sized_for_join(self._outlines(sites))
@@ -154,7 +154,8 @@ class SiteIndex:
         """Replace each visit's tile by its parts that offer what it needs, adding ``to_tile``."""
         parts = visits.withColumnRenamed("tile", "parent").join(outlines, [*self._by, "parent"])
         to_tile = euclidean(_outside("x", "left", "right"), _outside("y", "bottom", "top"))
-        return parts.where("(offered & needs) != 0").select(*visits.columns, to_tile.alias("to_tile"))
+        suitable = parts.where("(offered & needs) != 0")
+        return suitable.select(*visits.columns, to_tile.alias("to_tile"))
 
     def _search_tree(self, requests: DataFrame, name: str, other_spot: bool) -> DataFrame:
         """Answer each request from the broadcast tree."""

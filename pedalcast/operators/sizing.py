@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcast.sources.folders import shared_folder
+from pedalcast.sources.folders import file_size, shared_folder
 
 # The largest join side that is broadcast, measured as JSON text.
 BROADCAST_BYTES = 16 * 2**20
 
+# Less of a compressed file than this is not worth a task of its own.
+FEWEST_BYTES_PER_TASK = 2**17
+
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
@@ -42,10 +45,16 @@ def sized_for_join(frame: DataFrame, size: int | None = None) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if it has too few splits to keep half of them busy.
+    """Deal a file scan out to more cores if its splits would leave most of them idle.
 
-    This pays where rows are costly to parse. A large input has enough splits and is left alone.
+    This pays where rows are costly to parse. A large input has enough splits, and a tiny one is
+    not worth a shuffle; both are left alone.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     splits = scan.select().rdd.getNumPartitions()
-    return scan.repartition(cores) if 2 * splits < cores else scan
+    if 2 * splits >= cores:
+        return scan
+    size = sum(file_size(spark, file) for file in scan.inputFiles())
+    tasks = min(cores, size // FEWEST_BYTES_PER_TASK)
+    return scan.repartition(tasks) if tasks > 2 * splits else scan

@@ -25,7 +25,7 @@ QUARANTINE = "quarantine"
 def validate_source_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Judge every line against its file's header, and quarantine the rejected ones in ``output``."""
+    """Judge every line against its file's header, and quarantine the rejects in ``output``."""
     rejected = ~F.col("verdict").isin(delimited.HEADER, delimited.OK)
     checked = materialize(
         delimited.check_lines(read_source_lines(spark, data_dir)).select(

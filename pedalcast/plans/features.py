@@ -126,7 +126,7 @@ def match_weather(accidents: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def feature_rows(matched: DataFrame) -> DataFrame:
-    """The feature table's columns and ``has_weather``. Categories that the rows lack are left out."""
+    """The feature table's columns and ``has_weather``, without the categories the rows lack."""
     categories = present(matched, CATEGORIES + OCCASIONAL_CATEGORIES)
     rows = matched.select(CASE, LABEL, *weather_features(), "hora", *categories, "has_weather")
     return rows.fillna(UNKNOWN, categories)

@@ -8,7 +8,7 @@ from pedalcast.functions.clock import labelled_hour
 from pedalcast.functions.numeric import TOLERANCE, is_finite
 from pedalcast.operators.joins import join_lookup
 from pedalcast.operators.sizing import materialize
-from pedalcast.operators.statistics import exact_quantiles, value_counts
+from pedalcast.operators.statistics import exact_quantiles
 from pedalcast.plans.features import accident_tick, accidents_with_weather, join_days
 from pedalcast.plans.placement import chosen_accidents
 from pedalcast.plans.stations import load_stations
@@ -68,8 +68,7 @@ def station_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if("has_weather").alias("with_weather"),
         F.max("distance").alias("max_distance"),
     )
-    distances = value_counts(accidents, ["station"], "distance")
-    medians = exact_quantiles(distances, ["station"], {"median_distance": 0.5})
+    medians = exact_quantiles(accidents, ["station"], "distance", {"median_distance": 0.5})
     counts = ["accidents", "severe", "with_weather"]
     return (
         load_stations(spark, data_dir)
@@ -134,6 +133,6 @@ def _reporting_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_coverage(accidents: DataFrame, days: DataFrame) -> DataFrame:
-    """Add ``has_weather`` from the reported hours alone, which is cheaper than from their values."""
+    """Add ``has_weather`` from the reported hours, without parsing their values."""
     hour_bit = F.bit_get("hours", labelled_hour(F.col("hora")))
     return join_days(accidents, days).withColumn("has_weather", hour_bit.eqNullSafe(1))

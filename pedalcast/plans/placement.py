@@ -9,9 +9,10 @@ from pedalcast.domain import CASE, CATEGORIES, LABEL, MAGNITUDES, MEASURES, OCCA
 from pedalcast.operators.columns import present
 from pedalcast.operators.nearest import SiteIndex, sites_within
 from pedalcast.operators.ranking import with_place
-from pedalcast.plans.accidents import load_accidents
+from pedalcast.operators.sizing import spread
+from pedalcast.plans.accidents import clean_accidents, load_accidents
 from pedalcast.plans.stations import as_sites, clean_stations, load_stations
-from pedalcast.sources.raw import read_stations
+from pedalcast.sources.raw import read_accidents, read_stations
 
 # What decides, in this order, between rows of one accident that are equal in distance and label.
 TIE_BREAKERS = ("station", "fecha", "hora", *CATEGORIES, "x", "y", *OCCASIONAL_CATEGORIES)
@@ -59,7 +60,7 @@ def stations_within_radius(spark: SparkSession, data_dir: str, radius: float = 1
 def chosen_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen row of every accident in a data folder; see ``choose_rows``."""
     placer = Placer(load_stations(spark, data_dir))
-    return choose_rows(placer.candidates(load_accidents(spark, data_dir)))
+    return choose_rows(placer.candidates(clean_accidents(spread(read_accidents(spark, data_dir)))))
 
 
 def as_points(accidents: DataFrame) -> DataFrame:

@@ -26,8 +26,7 @@ def nearest_reporting_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def reported_days() -> DataFrame:
         days = measured_days(read_sheets(spark, data_dir), ["temperature"])
-        hours = hour_bits(F.transform("readings", lambda count: count > 0))
-        return materialize(days.select(*STATION_DAY, "entries", hours.alias("hours")))
+        return materialize(days.withColumn("hours", hour_bits("readings")).drop("readings"))
 
     def placed_accidents() -> DataFrame:
         accidents = _timed_accidents(spark, data_dir).where(is_finite("distance"))

@@ -99,8 +99,8 @@ def is_valid_flag(flag: Column) -> Column:
 
 def per_hour_cell(read: Callable[[Column, Column], Column]) -> Column:
     """An array of ``read(value, flag)`` for the 24 hours of a raw sheet."""
-    values, flags = (F.expr(f"array({', '.join(names)})") for names in (VALUE_COLUMNS, FLAG_COLUMNS))
-    return F.zip_with(values, flags, read)
+    values, flags = (f"array({', '.join(names)})" for names in (VALUE_COLUMNS, FLAG_COLUMNS))
+    return F.zip_with(F.expr(values), F.expr(flags), read)
 
 
 def per_hour(aggregate: str, array: str) -> Column:

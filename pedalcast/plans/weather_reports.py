@@ -28,21 +28,21 @@ SENSOR = ["station", "magnitud"]
 
 def weather_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every sheet cell per station and magnitude: valid, flagged or unreadable."""
-    dated = sheet_date().isNotNull()
-    approved = hour_bits(per_hour_cell(lambda value, flag: is_valid_flag(flag)))
     sheets = read_sheets(spark, data_dir).select(
         F.col("estacion").alias("station"),
         "magnitud",
-        dated.alias("dated"),
-        F.when(dated, F.bit_count(approved)).otherwise(0).alias("approved"),
-        F.when(dated, F.bit_count(_valid_hours())).otherwise(0).alias("valid"),
+        F.when(sheet_date().isNotNull(), _readable_cells()).alias("cells"),
+    )
+    valid, unreadable = (
+        F.zeroifnull(F.sum(HOURS_PER_DAY - F.array_size(F.array_remove("cells", mark))))
+        for mark in (True, False)
     )
     return sheets.groupBy(*SENSOR).agg(
         F.count("*").alias("sheets"),
-        F.count_if(~F.col("dated")).alias("undated_sheets"),
-        F.sum("valid").alias("valid_cells"),
-        (HOURS_PER_DAY * F.count_if("dated") - F.sum("approved")).alias("flagged_cells"),
-        (F.sum("approved") - F.sum("valid")).alias("unreadable_cells"),
+        F.count_if(F.isnull("cells")).alias("undated_sheets"),
+        valid.alias("valid_cells"),
+        (HOURS_PER_DAY * F.count("cells") - valid - unreadable).alias("flagged_cells"),
+        unreadable.alias("unreadable_cells"),
     )
 
 
@@ -70,18 +70,22 @@ def station_sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every stretch of hours without a valid reading between two readings of a sensor."""
-    hours = F.col("hours")
-    # A run of readings starts after, and ends before, an hour without one.
-    starts = _ticks_of_bits(hours.bitwiseAND(F.bitwise_not(F.shiftleft(hours, 1))))
-    ends = _ticks_of_bits(hours.bitwiseAND(F.bitwise_not(F.shiftright(hours, 1))))
-    days = reported_hours(read_sheets(spark, data_dir), SENSOR_DAY)
-    runs = days.select(*SENSOR, F.inline(F.arrays_zip(starts.alias("first"), ends.alias("last"))))
+    # A run of readings starts at an hour that follows none with a reading. Adding that hour's bit
+    # carries through the whole run, so the bits that this clears give the run's length.
+    runs = (
+        reported_hours(read_sheets(spark, data_dir), SENSOR_DAY)
+        .withColumn("hour", F.explode(F.sequence(F.lit(1), F.lit(HOURS_PER_DAY))))
+        .where("bit_get(hours, hour) > bit_get(hours, hour - 1)")
+        .withColumn("first", tick_of("fecha", F.col("hour")))
+        .selectExpr(*SENSOR, "first", "bit_count(hours & ~(hours + shiftleft(1, hour))) AS length")
+    )
     # A sensor has at most twelve runs per calendar day, however many sheets it sends.
-    last_before = F.lag("last").over(Window.partitionBy(*SENSOR).orderBy("first"))
-    gaps = runs.withColumn("hours", F.col("first") - last_before - 1).where(hours > 0)
+    in_order = Window.partitionBy(*SENSOR).orderBy("first")
+    gap = F.col("first") - F.lag(F.col("first") + F.col("length")).over(in_order)
+    gaps = runs.withColumn("hours", gap).where("hours > 0")
     return gaps.select(
         *SENSOR,
-        tick_timestamp(F.col("first") - hours).alias("first_missing"),
+        tick_timestamp(F.col("first") - F.col("hours")).alias("first_missing"),
         tick_timestamp(F.col("first") - 1).alias("last_missing"),
         "hours",
     )
@@ -117,15 +121,12 @@ def reported_hours(
     sheets: DataFrame, by: Sequence[str], measures: Sequence[str] | None = None
 ) -> DataFrame:
     """Per group of raw sheets with a reading, ``hours``: bit N is set if hour N has one."""
-    marked = keyed_sheets(sheets, measures).withColumn("hours", _valid_hours())
-    return marked.groupBy(*by).agg(F.bit_or("hours").alias("hours")).where("hours != 0")
+    marked = keyed_sheets(sheets, measures).withColumn("cells", _readable_cells())
+    return marked.groupBy(*by).agg(F.bit_or(hour_bits("cells")).alias("hours")).where("hours != 0")
 
 
-def _valid_hours() -> Column:
-    return hour_bits(per_hour_cell(lambda value, flag: is_valid_flag(flag) & is_decimal(value)))
-
-
-def _ticks_of_bits(bits: Column) -> Column:
-    hours = F.expr(f"sequence(1, {HOURS_PER_DAY})")
-    marked = F.filter(hours, lambda hour: F.bit_get(bits, hour) == 1)
-    return F.transform(marked, lambda hour: tick_of("fecha", hour))
+def _readable_cells() -> Column:
+    """For each hour of a raw sheet, whether its value is a number; null without a valid flag."""
+    return per_hour_cell(
+        lambda value, flag: F.when(is_valid_flag(flag), F.isnotnull(value) & is_decimal(value))
+    )

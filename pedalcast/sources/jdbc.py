@@ -11,6 +11,8 @@ from pedalcast.functions.numeric import is_finite
 # Session settings that name a database: this prefix, then ``url`` or any JDBC option of Spark.
 SETTINGS_PREFIX = "spark.pedalcast.jdbc."
 
+WRITE_ATTEMPTS = 3
+
 _SHARD = "read_shard"
 _SHARDS = 4096
 
@@ -35,7 +37,8 @@ class Database:
             if name.startswith(SETTINGS_PREFIX)
         }
         if "url" in options:
-            return cls(options.pop("url"), options, int(options.pop("numPartitions", cls.connections)))
+            url, connections = options.pop("url"), options.pop("numPartitions", cls.connections)
+            return cls(url, options, int(connections))
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
         return cls("jdbc:derby:memory:pedalcast;create=true")
@@ -51,7 +54,18 @@ class Database:
             rows = rows.withColumns({name: F.when(is_finite(name), rows[name]) for name in doubles})
         options = {"batchsize": "10000", **self.options, "numPartitions": str(self.connections)}
         sharded = rows.withColumn(_SHARD, F.pmod(F.xxhash64(key), F.lit(_SHARDS)).cast("int"))
-        sharded.write.jdbc(self.url, table, mode="overwrite", properties=options)
+        expected = rows.count()
+        # A task that commits and is then lost runs again, and leaves its rows twice.
+        for _ in range(WRITE_ATTEMPTS):
+            sharded.write.jdbc(self.url, table, mode="overwrite", properties=options)
+            if (stored := self.count(rows.sparkSession, table)) == expected:
+                return
+        raise RuntimeError(f"{table} holds {stored} rows after writing {expected}")
+
+    def count(self, spark: SparkSession, table: str) -> int:
+        """The number of rows in a table, counted by the database."""
+        query = f"(SELECT count(*) AS stored_rows FROM {table}) counted"
+        return spark.read.jdbc(self.url, query, properties=dict(self.options)).first()[0]
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a whole table: in parallel if ``replace`` wrote it, else over one connection."""

@@ -63,7 +63,7 @@ def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_source_lines(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Unparsed lines of one source or of all, with ``file_name`` starting ``<source>/``."""
     if has_table(spark, data_dir, "source_lines"):
-        lines = read_table(spark, data_dir, "source_lines")
+        lines = spread(read_table(spark, data_dir, "source_lines"))
         return lines.where(F.col("file_name").startswith(f"{source}/")) if source else lines
     present = [name for name in SUBFOLDERS if _subfolders(spark, data_dir, name)]
     return _append(

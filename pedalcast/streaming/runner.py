@@ -26,7 +26,7 @@ CATCH_UP = Pace()
 def run(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Start a stream with its progress in ``folder``, and wait for it."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", child(folder, "progress")).trigger(**trigger).start()
+    query = writer.trigger(**trigger).start(checkpointLocation=child(folder, "progress"))
     try:
         query.awaitTermination()
     finally:

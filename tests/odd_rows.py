@@ -1,4 +1,4 @@
-"""Rows that try to break the jobs. All are made up for the tests, and many are damaged on purpose."""
+"""Rows that try to break the jobs: all made up for the tests, and many damaged on purpose."""
 
 import math
 from datetime import date
@@ -44,7 +44,7 @@ LATER_ACCIDENTS = [
 
 SHEETS = [
     sheet(WEST, {1: "1,5", 2: " 2.5\r", 3: "NaN", 4: "1e1", 5: ".5", 6: "5.", 24: "-99.9"}),
-    sheet(WEST, {1: "1.5", 2: "3", 8: "0", 10: "7"}, v10="v", v02=" V "),
+    sheet(WEST, {1: "1.5", 2: "3", 8: "0", 10: "7"}, v10="v", v02=" V ", v20="V"),
     sheet(WEST, {8: "-0", 11: "4d", 12: "0x10", 13: "1 0"}, received_at=LATE),
     sheet(WEST, {2: "0.2"}, magnitud=89),
     sheet(WEST, {2: "5"}, magnitud=7),
@@ -103,6 +103,7 @@ BACKUPS = [
     run("shadowed", [0.5], experiment_id=-3),
 ]
 
+SCORE_COLUMNS = ("experiment_id", "modelo", "accidente_grave", "score")
 SCORES = [
     (-1, "LR", 1, 0.5),
     (-1, "LR", 0, 0.5),
@@ -135,8 +136,5 @@ TABLES = {
     ],
     "experiment_runs": RUNS,
     "run_backups": BACKUPS,
-    "model_scores": [
-        dict(zip(("experiment_id", "modelo", "accidente_grave", "score"), row), num_expediente="odd")
-        for row in SCORES
-    ],
+    "model_scores": [dict(zip(SCORE_COLUMNS, row), num_expediente="odd") for row in SCORES],
 }

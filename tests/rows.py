@@ -85,7 +85,8 @@ def rainy_study() -> list[dict]:
     for number in range(900):
         rain, sex = draw.choice([0.0] * 5 + [1.0, 2.0, 3.0]), draw.choice(["Hombre", "Mujer", None])
         odds = math.exp(-3.5 + 1.5 * rain + 0.7 * (sex == "Hombre"))
-        weather = {"rain": rain, "temperature": draw.randint(0, 20), "wind": 1 if number % 50 else None}
+        wind = 1.0 if number % 50 else None
+        weather = {"rain": rain, "temperature": draw.randint(0, 20), "wind": wind}
         label = int(draw.random() < odds / (1 + odds))
         rows.append(feature_row(f"case {number}", label, sexo=sex, **weather))
     return rows

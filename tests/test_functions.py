@@ -23,7 +23,8 @@ def check(spark, function, examples: dict, data_type="string") -> None:
 
 
 def all_texts(alphabet: str, longest: int) -> list[str]:
-    return ["".join(chars) for size in range(longest + 1) for chars in product(alphabet, repeat=size)]
+    sizes = range(longest + 1)
+    return ["".join(chars) for size in sizes for chars in product(alphabet, repeat=size)]
 
 
 def plain_decimal(cell: str) -> float | None:
@@ -79,7 +80,8 @@ def test_ticks_ignore_the_change_to_summer_time(spark):
 def test_hour_bits_agree_with_hour_bit(spark):
     marks = [[hour in (1, 5, 24) or None for hour in range(1, 25)]]
     bits = evaluate(spark, clock.hour_bit, [1, 5, 24], "int")
-    assert evaluate(spark, clock.hour_bits, marks, "array<boolean>") == [sum(bits)]
+    found = evaluate(spark, lambda _: clock.hour_bits("value"), marks, "array<boolean>")
+    assert found == [sum(bits)]
 
 
 def test_sound_lines_split_like_the_csv_module(spark):
@@ -92,7 +94,8 @@ def test_sound_lines_split_like_the_csv_module(spark):
 
 def test_bad_quotes(spark):
     sound = dict.fromkeys(["a;b", ' "a;b" ;""', '"a""b"'], False)
-    check(spark, cells.has_bad_quotes, sound | dict.fromkeys(['"a', 'a"b"', '"a"b', '"a" "b"'], True))
+    bad = dict.fromkeys(['"a', 'a"b"', '"a"b', '"a" "b"'], True)
+    check(spark, cells.has_bad_quotes, sound | bad)
 
 
 def test_a_very_long_quoted_cell_stays_whole(spark):

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -45,7 +46,7 @@ def test_models_rank_unseen_accidents_well_above_chance(spark, medium_data, job)
 def test_no_score_depends_on_a_test_label(spark, rainy, tmp_path):
     scores = scoring.logistic_scores(spark, rainy)
     unseen = {case for (case,) in tuples(scores.where("split = 'test'"), CASE)}
-    flipped = [row | {LABEL: 1 - row[LABEL]} if row[CASE] in unseen else row for row in rainy_study()]
+    flipped = [row | {LABEL: row[LABEL] ^ (row[CASE] in unseen)} for row in rainy_study()]
     other = DataFolder(tmp_path / "flipped").deliver(study_accidents=flipped[::-1])
     assert_same_rows(scoring.logistic_scores(spark, other).drop(LABEL), scores.drop(LABEL))
     means = scores.where("split = 'train'").groupBy(LABEL).agg(F.avg("score"))
@@ -57,7 +58,7 @@ def test_null_and_unseen_categories_score_alike(spark, rainy):
     accidents = read_study(spark, rainy)
     model = fit_model(accidents, Recipe("LR"))
     null, unseen = (
-        score(model, accidents.withColumn("sexo", F.lit(value).cast("string"))).select(CASE, "score")
+        score(model, accidents.withColumn("sexo", F.lit(value).cast("string"))).drop("sexo")
         for value in (None, "unheard of")
     )
     assert_same_rows(null, unseen)
@@ -86,9 +87,8 @@ def test_the_first_trees_of_a_long_fit_are_the_short_fit(spark, rainy):
     assembler = VectorAssembler(inputCols=["rain", "temperature"], outputCol="features")
     rows = assembler.transform(read_study(spark, rainy))
     short, long = (GBTClassifier(labelCol=LABEL, maxDepth=2, maxIter=n).fit(rows) for n in (2, 4))
-    assert_same_rows(
-        *(model.transform(rows).select(CASE, severe_chance()) for model in (first_trees(long, 2), short))
-    )
+    scored = (model.transform(rows) for model in (first_trees(long, 2), short))
+    assert_same_rows(*(each.select(CASE, severe_chance()) for each in scored))
 
 
 @pytest.mark.parametrize(
@@ -98,7 +98,7 @@ def test_the_first_trees_of_a_long_fit_are_the_short_fit(spark, rainy):
         (Recipe("GBT", "ROS"), {"max_depth": 2, "max_iter": 2}),
     ],
 )
-def test_shared_folds_measure_like_a_model_fitted_on_the_other_folds(spark, rainy, recipe, settings):
+def test_a_fold_measures_like_a_model_fitted_without_it(spark, rainy, recipe, settings):
     # The held-out fold gets a category and a scale of its own, so that any leak would show.
     accidents = folded(read_study(spark, rainy)).withColumns(
         {
@@ -115,7 +115,7 @@ def test_shared_folds_measure_like_a_model_fitted_on_the_other_folds(spark, rain
 def test_cross_validation_accounts_for_every_usable_training_row(spark, rainy, short_boosting):
     folds = comparisons.cross_validate_models(spark, rainy).collect()
     size = training_rows(read_study(spark, rainy)).dropna(subset=list(MEASURES)).count()
-    assert [(row.modelo, row.fold) for row in folds] == [(m, k) for m in ("LR", "GBT") for k in range(3)]
+    assert [(row.modelo, row.fold) for row in folds] == list(product(("LR", "GBT"), range(FOLDS)))
     for model in (folds[:FOLDS], folds[FOLDS:]):
         assert sum(row.held_out_rows for row in model) == size
         ratio = -10 * math.log10(np.mean([row.auc_pr**-2 for row in model]))
@@ -145,7 +145,8 @@ def test_drawn_settings_are_repeatable_and_cover_their_ranges():
 
 def test_resampling_before_the_folds_inflates_the_metric(spark, rainy):
     cases = {row[:2]: row for row in comparisons.resampling_leakage(spark, rainy).collect()}
-    assert [case for case, row in cases.items() if row.leaked_accidents] == [("ROS", "before_folds")]
+    leaking = [case for case, row in cases.items() if row.leaked_accidents]
+    assert leaking == [("ROS", "before_folds")]
     for balancing in ("RUS", "ROS"):
         before, inside = cases[balancing, "before_folds"], cases[balancing, "inside_folds"]
         assert inside.held_out_severe_share < 0.3 < 0.4 < before.held_out_severe_share < 0.6
@@ -156,7 +157,8 @@ def test_an_earlier_hour_that_matters_improves_the_model(spark, data):
     draw = random.Random(3)
     rows = [row | {"wind_lag2": row[LABEL] + draw.gauss(0, 0.5)} for row in rainy_study()]
     folder = data.deliver(study_accidents=rows)
-    now, one_hour, two_hours = horizons = comparisons.lag_feature_comparison(spark, folder).collect()
+    horizons = comparisons.lag_feature_comparison(spark, folder).collect()
+    now, one_hour, two_hours = horizons
     assert [row[:2] for row in horizons] == [("t=0", 3), ("t-1h", 6), ("t-2h", 9)]
     assert now.used_rows == two_hours.used_rows
     assert one_hour.mean_auc_pr == pytest.approx(now.mean_auc_pr, abs=1e-3)

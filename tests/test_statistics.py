@@ -53,7 +53,8 @@ def test_box_stats_are_exact(measures):
 
 def test_correlation_is_null_where_it_is_undefined(measures):
     frame, skewed, noisy = measures
-    matrix = {row[:2]: row[2:] for row in tuples(statistics.correlation_matrix(frame, frame.columns))}
+    pairs = tuples(statistics.correlation_matrix(frame, frame.columns))
+    matrix = {row[:2]: row[2:] for row in pairs}
     expected = pytest.approx((400, np.corrcoef(skewed, noisy)[0, 1]))
     assert len(matrix) == 16
     assert matrix["skewed", "noisy"] == matrix["noisy", "skewed"] == expected
@@ -102,13 +103,15 @@ def test_area_of_extreme_rankings(spark):
 def test_approximate_area_holds_even_when_scores_crowd_into_one_bin(scores):
     crowded = scores.withColumns({"model": F.lit("b"), "score": 0.5 + F.col("score") * 1e-9})
     areas = metrics.approximate_area_under_pr(scores.union(crowded), ["model"], "label")
-    exact = pytest.approx(metrics.area_under_pr(scores, ["model"], "label").first().auc_pr, abs=0.01)
-    assert tuples(areas, "model", "auc_pr") == [("a", exact), ("b", exact)]
+    exact = metrics.area_under_pr(scores, ["model"], "label").first().auc_pr
+    close = pytest.approx(exact, abs=0.01)
+    assert tuples(areas, "model", "auc_pr") == [("a", close), ("b", close)]
 
 
 def test_approximate_areas_of_stored_scores(spark, odd_data):
-    exact = [(*row[:-1], pytest.approx(row[-1], abs=0.01)) for row in tuples(auc_pr(spark, odd_data))]
-    assert tuples(approx_auc_pr(spark, odd_data)) == exact
+    exact = tuples(auc_pr(spark, odd_data))
+    close = [(*counts, pytest.approx(area, abs=0.01)) for *counts, area in exact]
+    assert tuples(approx_auc_pr(spark, odd_data)) == close
 
 
 def test_a_score_of_one_half_predicts_the_negative_class(spark):

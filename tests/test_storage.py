@@ -5,9 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter
 
-from pedalcast.operators.sizing import materialize
+from pedalcast.operators.sizing import materialize, spread
 from pedalcast.plans import publishing
 from pedalcast.sources import folders
 from pedalcast.sources.jdbc import SETTINGS_PREFIX, Database
@@ -24,7 +24,8 @@ LAYOUT = {"name": "string", "day": "date", "value": "double"}
 def cluster_session(**settings):
     """A stand-in for a session on a cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=settings.get, getAll=settings))
+    conf = SimpleNamespace(get=settings.get, getAll=settings)
+    return SimpleNamespace(sparkContext=context, conf=conf)
 
 
 @pytest.fixture
@@ -40,9 +41,9 @@ def frame(spark):
 
 def test_a_failed_write_leaves_the_old_table(spark, output):
     replace_table(spark.range(2), output, "numbers")
-    failing = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop")))
+    failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('stop')) AS id")
     with pytest.raises(PySparkException):
-        replace_table(failing.toDF("id"), output, "numbers")
+        replace_table(failing, output, "numbers")
     assert tuples(read_table(spark, output, "numbers")) == [(0,), (1,)]
     replace_table(spark.range(5, 6), output, "numbers")
     assert tuples(read_table(spark, output, "numbers")) == [(5,)]
@@ -88,7 +89,8 @@ def test_renew_merges_only_what_differs(spark, output, frame):
 
 
 def test_publishing_twice_returns_each_row_once_and_unchanged(spark, data, database):
-    texts = {"distrito": " Chamberí \N{BICYCLE} ", "sexo": None, "hora": "", "tipo_persona": "x" * 70_000}
+    texts = {"distrito": " Chamberí \N{BICYCLE} ", "sexo": None, "hora": ""}
+    texts["tipo_persona"] = "x" * 70_000
     rows = [feature_row("odd", 1, temperature=0.1 + 0.2, wind=None, rain=5e-324, **texts)]
     folder = data.deliver(study_accidents=rows + [feature_row(str(n)) for n in range(30)])
     publishing.publish_feature_table(spark, folder, database)
@@ -97,6 +99,19 @@ def test_publishing_twice_returns_each_row_once_and_unchanged(spark, data, datab
     assert_same_rows(published, read_study(spark, folder))
 
 
+def test_rows_doubled_by_a_repeated_task_are_written_anew(spark, database, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        for each in (mode, "append"):
+            write(writer, url, table, each, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    database.replace("numbers", spark.range(2), key="id")
+    assert tuples(database.read(spark, "numbers")) == [(0,), (1,)]
+
+
 def test_a_table_with_coded_names_is_fetched_with_plain_ones(spark, small_data, database, output):
     publishing.publish_feature_table(spark, small_data, database, "coded", coded_names=True)
     assert {"T_83_t=0", "P_89_t-2h"} < set(database.read(spark, "coded").columns)
@@ -127,6 +142,18 @@ def test_materialized_rows_go_to_the_shared_folder(spark):
     assert rows.count() == 3
 
 
+def test_only_a_scan_of_some_size_with_few_splits_is_spread(spark, tmp_path):
+    def scan(name: str, rows: int, files: int):
+        path = str(tmp_path / f"100% {name}")
+        spark.range(rows, numPartitions=files).selectExpr("xxhash64(id) AS id").write.parquet(path)
+        return spark.read.parquet(path)
+
+    tiny, lone, divided = scan("tiny", 10, 1), scan("lone", 10**5, 1), scan("divided", 10**5, 4)
+    assert spread(tiny) is tiny
+    assert spread(divided) is divided
+    assert spread(lone).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_the_feature_table_answers_sql_by_name(spark, data):
     rows = [feature_row("a", 1, temperature=4.0), feature_row("b", temperature=None)]
     checks = publishing.verify_feature_table(spark, data.deliver(study_accidents=rows))
