@@ -74,7 +74,8 @@ class WeatherTotals:
 
     def touched_days(self, batch: int) -> DataFrame:
         """The station days for which the batch brought a sheet, as they stood after it."""
-        return station_days(self.table.changes(batch))
+        # One shuffle then serves both the pivot and a window over each station's days.
+        return station_days(self.table.changes(batch).repartition("station"))
 
     def days(self, wanted: DataFrame) -> DataFrame:
         """The current station days that the rows of ``wanted`` name."""

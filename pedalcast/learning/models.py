@@ -25,6 +25,7 @@ from pedalcast.operators.balancing import count_classes
 from pedalcast.operators.columns import present
 from pedalcast.operators.metrics import prediction
 from pedalcast.operators.sizing import materialize
+from pedalcast.sources.folders import child
 from pedalcast.sources.versions import current_version, new_version
 
 # A fit passes over its rows hundreds of times. Below the first size a task costs more than its
@@ -35,6 +36,9 @@ MOST_ROWS_PER_TASK = 1_000_000
 # More fits than this would only queue for the scheduler.
 MOST_FITS_AT_ONCE = 16
 
+# The subfolder of a stored model.
+MODEL = "model"
+
 
 class TrainingSet:
     """Accidents encoded and materialized once, for any number of fits.
@@ -126,11 +130,19 @@ def severe_chance(probability: str = "probability") -> Column:
     return vector_to_array(probability)[1]
 
 
-def stored_model(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
-    """Load the model at ``path``, fitting and storing it first if no complete one is there."""
+def store_model(spark: SparkSession, folder: str, model: PipelineModel) -> None:
+    """Make this the model of an output folder, with its encoding and scaling."""
+    with new_version(spark, child(folder, MODEL)) as version:
+        model.save(version)
+
+
+def stored_model(
+    spark: SparkSession, folder: str, fit: Callable[[], PipelineModel]
+) -> PipelineModel:
+    """Load the model of an output folder, fitting and storing one first if there is none."""
+    path = child(folder, MODEL)
     if current_version(spark, path) is None:
-        with new_version(spark, path) as folder:
-            fit().save(folder)
+        store_model(spark, folder, fit())
     return PipelineModel.load(current_version(spark, path))
 
 

@@ -13,7 +13,7 @@ from pedalcast.learning.recipes import BOOSTED, LOGISTIC, NO_CATEGORIES, WEIGHTS
 from pedalcast.operators.balancing import count_classes
 from pedalcast.operators.sizing import spread
 from pedalcast.plans.features import matched_features
-from pedalcast.sources.folders import child, output_folder
+from pedalcast.sources.folders import output_folder
 from pedalcast.sources.study import read_study
 from pedalcast.sources.tables import small_frame
 
@@ -29,17 +29,17 @@ def boosted_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_accidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score newly built feature rows with the logistic model stored in ``output``.
+    """Score newly built feature rows with the model stored in ``output``.
 
-    If there is none yet, it is first fitted on the whole study table and stored.
+    If there is none yet, a logistic model is first fitted on the whole study table and stored.
     """
-    path = child(output_folder(spark, output, "severity-model"), "model")
+    folder = output_folder(spark, output, "severity-model")
 
     def fit() -> PipelineModel:
         return fit_model(read_study(spark, data_dir), Recipe(LOGISTIC))
 
     model, accidents = together(
-        spark, lambda: stored_model(spark, path, fit), lambda: matched_features(spark, data_dir)
+        spark, lambda: stored_model(spark, folder, fit), lambda: matched_features(spark, data_dir)
     )
     return score(model, accidents).select(CASE, LABEL, "score", "prediction")
 

@@ -6,7 +6,7 @@ from pedalcast.domain import CASE, LABEL
 from pedalcast.learning.models import fit_model, score, stored_model
 from pedalcast.learning.preparation import training_rows
 from pedalcast.learning.recipes import LOGISTIC, Recipe
-from pedalcast.sources.folders import child, output_folder
+from pedalcast.sources.folders import output_folder
 from pedalcast.sources.study import read_study, stream_study
 from pedalcast.sources.tables import read_growing_table, table_path
 from pedalcast.streaming.runner import CATCH_UP, Pace, run
@@ -19,14 +19,14 @@ SCORE_LAYOUT = {CASE: "string", LABEL: "int", "score": "double", "prediction": "
 def stream_severity_scores(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Score feature rows with a stored logistic model as they arrive.
+    """Score feature rows as they arrive, with the model stored in ``output``.
 
-    The model is fitted on the first start only, so a restart scores with the same one.
+    If there is none yet, a logistic model is first fitted on the training rows and stored.
     """
     folder = output_folder(spark, output, "severity-scores")
     model = stored_model(
         spark,
-        child(folder, "model"),
+        folder,
         lambda: fit_model(training_rows(read_study(spark, data_dir)), Recipe(LOGISTIC)),
     )
     scores = score(model, stream_study(spark, data_dir, pace.files_per_batch)).select(*SCORE_LAYOUT)

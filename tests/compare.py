@@ -34,7 +34,7 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
     """The result has the columns, types and rows of the named statement."""
     assert_same_rows(result, run_sql(data_dir, plain_sql.statement(name)))
 

@@ -1,5 +1,7 @@
 """Every job that SQL can state gives that statement's result, on the small tables and odd rows."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from pedalcast import plain_sql
@@ -21,11 +23,25 @@ WITH_SIZED_JOINS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, odd_data, request) -> dict[str, Future]:
+    """The frame and rows of each selected job. The jobs mostly wait, so they run side by side."""
+
+    def run(name: str):
+        frame = jobs()[name](spark, str(odd_data))
+        return frame, frame.toArrow()
+
+    selected = [test for test in request.session.items if "outcomes" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_statement(spark, odd_data, name):
-    result = jobs()[name](spark, str(odd_data))
-    plan = plan_of(result)
-    assert_matches_sql(result, name, odd_data)
+def test_job_equals_its_statement(outcomes, odd_data, name):
+    frame, rows = outcomes[name].result()
+    assert_matches_sql(rows, name, odd_data)
+    plan = plan_of(frame)
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow_step not in plan
 
