@@ -113,13 +113,19 @@ class KeyedTable:
         extent = wanted.agg(*texts, total_bytes().alias("bytes")).first().asDict()
         rows = self.read(extent.get("months"))
         for name in wanted.columns:
-            low, high = (F.lit(bound).cast(self._layout[name]) for bound in extent[name])
-            rows = rows.where(F.isnull(name) | F.col(name).between(low, high))
+            rows = rows.where(F.isnull(name) | self._between(name, *extent[name]))
         if not fits_broadcast(extent["bytes"]):
             wanted = wanted.distinct()
         wanted = sized_for_join(wanted, extent["bytes"])
         return join_null_safe(rows, wanted, wanted.columns, "left_semi")
 
+    def _between(self, name: str, low: str | None, high: str | None) -> Column:
+        data_type = self._layout[name]
+        if data_type == "date" and low and low.startswith("1582-10"):
+            # Bounds reach Parquet as java.sql.Date, whose calendar lacks ten days of this month.
+            low = "1582-10-01"
+        return F.col(name).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         if CHANGE not in rows.columns:
             rows = rows.withColumn(CHANGE, F.lit(None).cast("string"))

@@ -43,9 +43,10 @@ def stream_accident_stations(
 def stream_feature_table(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the feature table current as accident rows arrive, against the weather at the start.
+    """Keep the feature table current as accident rows arrive.
 
     A later row that wins replaces its accident's stored row, or removes it if it has no weather.
+    The sheets are read once, at the first start; ``FeatureStore`` can follow later ones too.
     """
     folder = output_folder(spark, output, "feature-stream")
     store = FeatureStore(spark, folder, load_stations(spark, data_dir))
