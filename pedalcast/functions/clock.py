@@ -13,7 +13,7 @@ from pedalcast.functions.text import matches
 HOURS_PER_DAY = 24
 
 
-def date_from_parts(year: Column, month: Column, day: Column) -> Column:
+def date_from_parts(year: Column, month: Column | str, day: Column | str) -> Column:
     """The calendar date in the years 1 to 9999, or null if there is no such date."""
     zero = F.lit(0)
     midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)

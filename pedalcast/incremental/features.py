@@ -9,7 +9,7 @@ from pedalcast.domain import CASE, CATEGORIES, LABEL
 from pedalcast.incremental.arrivals import CUTOFF, split_by_arrival
 from pedalcast.incremental.weather import WeatherDays
 from pedalcast.operators.changes import CHANGE
-from pedalcast.operators.sizing import materialize
+from pedalcast.operators.sizing import materialize, spread
 from pedalcast.plans.accidents import clean_accidents
 from pedalcast.plans.features import feature_rows, match_weather, only_with_weather
 from pedalcast.plans.placement import Placer, choose_rows
@@ -39,7 +39,7 @@ def refresh_feature_table(
     """Store the feature table as of ``cutoff``, apply the later rows, and return the changes."""
     folder = output_folder(spark, output, "feature-store")
     store = FeatureStore(spark, folder, load_stations(spark, data_dir))
-    accidents = split_by_arrival(read_accidents(spark, data_dir), cutoff)
+    accidents = split_by_arrival(spread(read_accidents(spark, data_dir)), cutoff)
     sheets = split_by_arrival(read_sheets(spark, data_dir), cutoff)
     for batch, delivery in enumerate(zip(accidents, sheets)):
         store.apply(batch, *delivery)

@@ -81,11 +81,10 @@ def join_as_of(
 
 
 def _steps(days: DataFrame) -> DataFrame:
-    index = F.col("_index")
-    steps = {
-        step: F.when(index >= back, F.get("entries", index - back)).otherwise(
-            F.get("history", index - back + 2)
-        )
-        for back, step in enumerate(STEPS)
-    }
+    """The entry at ``_index`` and the two before it, which may lie in the history."""
+
+    def entry(index: str) -> Column:
+        return F.expr(f"IF({index} >= 0, get(entries, {index}), get(history, {index} + 2))")
+
+    steps = {step: entry(f"_index - {back}") for back, step in enumerate(STEPS)}
     return days.withColumns(steps).drop("_index", "entries", "history")

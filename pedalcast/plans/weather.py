@@ -89,7 +89,7 @@ def stored_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_date() -> Column:
     """The date of a raw sheet, or null if it has no real one."""
-    return date_from_parts(F.col("ano"), F.col("mes"), F.col("dia"))
+    return date_from_parts(F.col("ano"), "mes", "dia")
 
 
 def is_valid_flag(flag: Column) -> Column:
@@ -154,8 +154,8 @@ def station_days(totals: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
     sensors = totals.withColumn("means", F.expr(f"array({', '.join(quotients)})"))
 
     def means_of(measure: str) -> Column:
-        own = F.when(F.col("magnitud") == MAGNITUDES[measure], F.col("means"))
-        return F.coalesce(F.first(own, ignorenulls=True), F.array()).alias(measure)
+        own = F.expr(f"first(means) FILTER (WHERE magnitud = {MAGNITUDES[measure]})")
+        return F.coalesce(own, F.array()).alias(measure)
 
     days = (
         sensors.where(F.array_max("counts") > 0)

@@ -74,5 +74,5 @@ def _qualified(spark: SparkSession, path: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
