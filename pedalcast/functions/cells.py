@@ -31,8 +31,10 @@ def has_bad_quotes(line: Column) -> Column:
 def split_cells(line: Column) -> Column:
     """The line's cells, trimmed and unquoted. A stray quote stays in its cell as text."""
     pattern = F.lit(rf"({_QUOTED_CELL}|[^;]*+);")
-    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(";")), pattern, 1), _unquote)
-    return F.when(line.contains('"'), quoted).otherwise(F.transform(F.split(line, ";"), trimmed))
+    cells = F.regexp_extract_all(F.concat(line, F.lit(";")), pattern, 1)
+    # Most lines have neither quotes nor padded cells, and need no work cell by cell.
+    plain = ~line.rlike(r'"|\s;|;\s')
+    return F.when(plain, F.split(trimmed(line), ";")).otherwise(F.transform(cells, _unquote))
 
 
 def _unquote(cell: Column) -> Column:

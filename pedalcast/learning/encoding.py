@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.domain import CASE, LABEL, MEASURES, MODEL_CATEGORIES
+from pedalcast.functions.numeric import all_finite
 from pedalcast.operators.joins import join_lookup
 from pedalcast.operators.ranking import with_place
 from pedalcast.operators.sizing import fits_broadcast, materialize, measured
@@ -38,7 +39,9 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the model inputs and scale each to unit standard deviation, without centring."""
-    return _as_arrays(read_study(spark, data_dir), scaled=True)
+    accidents = read_study(spark, data_dir)
+    # Without a usable row there is nothing to scale, and Spark's scaler refuses to fit.
+    return _as_arrays(accidents, scaled=not accidents.where(all_finite(*MEASURES)).isEmpty())
 
 
 def number_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:

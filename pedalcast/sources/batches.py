@@ -1,7 +1,6 @@
 """A Parquet table that grows by numbered batches, each stored exactly once."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,36 +10,37 @@ from pedalcast.sources.tables import read_folders
 from pedalcast.sources.versions import finished_versions, folder_number, new_version
 
 
-@dataclass(frozen=True)
 class BatchTable:
     """One folder per batch, within it divided by the column ``partition`` if one is named.
 
     A batch counts only once its write is complete, and it never changes after that. So a job may
-    stop anywhere and simply run its last batch again.
+    stop anywhere and simply run its last batch again. A table has one writer at a time: it lists
+    its folder when it is opened, and then follows its own appends.
     """
 
-    spark: SparkSession
-    path: str
-    layout: Layout
-    partition: str | None = None
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, partition: str | None = None
+    ):
+        self.path = path
+        self._spark = spark
+        self._layout = layout
+        self._partition = partition
+        versions = finished_versions(spark, child(path, "batch=*"))
+        self._folders = {folder_number(parent(version)): version for version in versions}
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
-        return sorted(self._folders())
+        return sorted(self._folders)
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, unless it is there already."""
-        path = child(self.path, f"batch={batch}")
-        if not finished_versions(self.spark, path):
-            with new_version(self.spark, path) as folder:
-                rows.select(*self.layout).write.parquet(folder, partitionBy=self.partition)
-
-    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """The rows of some batches or of all, with their ``batch``."""
-        stored = self._folders()
-        folders = stored.values() if batches is None else [stored[batch] for batch in batches]
-        return read_folders(self.spark, self.path, folders, {**self.layout, "batch": "bigint"})
-
-    def _folders(self) -> dict[int, str]:
-        versions = finished_versions(self.spark, child(self.path, "batch=*"))
-        return {folder_number(parent(version)): version for version in versions}
+        if batch in self._folders:
+            return
+        with new_version(self._spark, child(self.path, f"batch={batch}")) as folder:
+            rows.select(*self._layout).write.parquet(folder, partitionBy=self._partition)
+        self._folders[batch] = folder
+
+    def read(self, batches: Sequence[int] = ()) -> DataFrame:
+        """The rows of the given batches, or else of all, with their ``batch``."""
+        folders = [self._folders[batch] for batch in batches or self._folders]
+        return read_folders(self._spark, self.path, folders, {**self._layout, "batch": "bigint"})

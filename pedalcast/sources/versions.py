@@ -1,8 +1,8 @@
 """Replace a stored result without removing anything.
 
-Every write goes to a new folder ``version=N``, which counts once it holds a marker file,
-and readers take the highest version that counts. A stop in mid-write thus leaves the old result
-whole, and whoever is still reading the old result is not disturbed.
+Every write goes to a new folder ``version=N``, which counts once it holds a marker file, and
+readers take the highest version that counts. A stop in mid-write thus leaves the old result whole,
+and whoever is still reading the old result is not disturbed.
 """
 
 from collections.abc import Iterator

@@ -119,8 +119,10 @@ class DataFolder:
             folder = self._path / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
             schema = to_arrow_schema(StructType.fromDDL(schemas.ddl(LAYOUTS[name])))
-            number = len(list(folder.iterdir()))
-            pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{number}.parquet")
+            # A running stream must not see the file before it is complete.
+            hidden, number = folder / "_incomplete", len(list(folder.iterdir()))
+            pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+            hidden.rename(folder / f"{number}.parquet")
         return self.path
 
     def write(self, name: str, *lines: str) -> str:

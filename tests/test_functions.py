@@ -92,6 +92,12 @@ def test_sound_lines_split_like_the_csv_module(spark):
     assert evaluate(spark, cells.split_cells, sound) == expected
 
 
+def test_every_cell_of_a_line_is_trimmed(spark):
+    lines = all_texts("a; \r", 5)
+    expected = [[cell.strip() for cell in line.split(";")] for line in lines]
+    assert evaluate(spark, cells.split_cells, lines) == expected
+
+
 def test_bad_quotes(spark):
     sound = dict.fromkeys(["a;b", ' "a;b" ;""', '"a""b"'], False)
     bad = dict.fromkeys(['"a', 'a"b"', '"a"b', '"a" "b"'], True)

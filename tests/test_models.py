@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.domain import CASE, FOLDS, LABEL, MEASURES
 from pedalcast.learning import comparisons, scoring
+from pedalcast.learning.encoding import scaled_feature_vectors
 from pedalcast.learning.models import first_trees, fit_model, score, severe_chance
 from pedalcast.learning.preparation import folded, training_rows
 from pedalcast.learning.recipes import Recipe, draw_settings
@@ -83,6 +84,13 @@ def test_one_class_gives_no_coefficients(spark, data):
     assert scoring.logistic_coefficients(spark, folder).isEmpty()
 
 
+def test_without_a_usable_row_there_are_no_vectors_and_no_model(spark, data):
+    folder = data.deliver(study_accidents=[feature_row("a", wind=None)])
+    assert scaled_feature_vectors(spark, folder).isEmpty()
+    with pytest.raises(ValueError, match="no usable row"):
+        scoring.logistic_scores(spark, folder)
+
+
 def test_the_first_trees_of_a_long_fit_are_the_short_fit(spark, rainy):
     assembler = VectorAssembler(inputCols=["rain", "temperature"], outputCol="features")
     rows = assembler.transform(read_study(spark, rainy))
