@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -44,6 +45,26 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small file. It is an error if there is one at the path."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The escaped URI of a path, which names the same place without Hadoop's defaults."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
 
@@ -57,7 +78,7 @@ def shared_folder(spark: SparkSession) -> str:
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
         folder = Path(tempfile.mkdtemp(prefix="pedalcast-")).as_uri()
     # Spark keeps its checkpoints in a subfolder of the one that it was given.
-    if not in_use or _qualified(spark, parent(in_use)) != _qualified(spark, folder):
+    if not in_use or as_uri(spark, parent(in_use)) != as_uri(spark, folder):
         context.setCheckpointDir(folder)
     return folder
 
@@ -67,11 +88,6 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return str(chosen) if chosen else child(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
     location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(path))
