@@ -5,7 +5,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +18,9 @@ from pedalcast.streaming.runner import Pace
 Job = Callable[..., DataFrame]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: dict[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, master, save, rows = (options.pop(name) for name in ("job", "master", "save", "show"))
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
@@ -33,12 +34,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def jobs() -> dict[str, Job]:
-    """All jobs by name: the public functions that start with ``(spark, data_dir)``."""
-    modules = [
+    """The jobs on accidents and weather, by name."""
+    return jobs_in(
         importlib.import_module(module.name)
         for package in (plans, learning, incremental, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The jobs of some modules: their public functions that start with ``(spark, data_dir)``."""
     return {
         name: function
         for module in modules
@@ -49,7 +54,7 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: dict[str, Job]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("data_dir", help="folder of Parquet tables or of delivered files")
     common.add_argument("--master", help="Spark master, unless spark-submit names one")
@@ -58,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="pedalcast")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         summary = about.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=about)

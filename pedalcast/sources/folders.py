@@ -1,5 +1,7 @@
 """Paths on any Hadoop file system, and the folder that all machines of a cluster share."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from contextlib import closing
@@ -68,7 +70,8 @@ def as_uri(spark: SparkSession, path: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
 
-    Only a session on one machine may leave the setting out; it then gets a temporary folder.
+    Only a session on one machine may leave the setting out; it then gets a temporary folder, which
+    is removed when the process ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -76,7 +79,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
-        folder = Path(tempfile.mkdtemp(prefix="pedalcast-")).as_uri()
+        made = tempfile.mkdtemp(prefix="pedalcast-")
+        atexit.register(shutil.rmtree, made, ignore_errors=True)
+        folder = Path(made).as_uri()
     # Spark keeps its checkpoints in a subfolder of the one that it was given.
     if not in_use or as_uri(spark, parent(in_use)) != as_uri(spark, folder):
         context.setCheckpointDir(folder)
@@ -85,7 +90,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The folder that the caller chose for a job's output, or a new one in the shared folder."""
-    return str(chosen) if chosen else child(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
+    return str(chosen) if chosen else fresh_folder(spark, job)
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def _locate(spark: SparkSession, path: str):
