@@ -86,7 +86,7 @@ def write_token_store(
     total, short = texts.agg(F.sum(size + 1), F.count_if(is_short)).first()
     sample = _sample(texts.where(is_short), short, sample_documents)
     train = partial(_train_dictionary, encoder, dictionary_bytes, level)
-    [[dictionary]] = sample.mapInArrow(train, "dictionary binary").collect()
+    [dictionary] = sample.mapInArrow(train, "dictionary binary").first() or [b""]
 
     shards = math.ceil((total or 1) / shard_bytes)
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
