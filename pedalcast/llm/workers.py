@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 import pedalcast
-from pedalcast.sources.folders import child, output_folder, write_bytes
+from pedalcast.sources.folders import child, fresh_folder, write_bytes
 
 # Texts take many times their size while they are worked on, so Spark's 64 MB are too much.
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -27,7 +27,7 @@ def prepare_workers(spark: SparkSession) -> None:
         shipped = any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles)
         # A package that is no folder came as an archive, which spark-submit has handed out.
         if package.is_dir() and not shipped:
-            path = child(output_folder(spark, None, "library"), _ARCHIVE)
+            path = child(fresh_folder(spark, "library"), _ARCHIVE)
             write_bytes(spark, path, _zipped(package))
             spark.sparkContext.addPyFile(path)
 
