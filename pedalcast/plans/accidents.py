@@ -21,19 +21,20 @@ def severity_label(injury_code: Column | str) -> Column:
     return F.when(matches(injury_code, f"0*(?:{codes})"), 1).otherwise(0)
 
 
-def clean_accidents(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_accidents(
+    raw: DataFrame, keep: tuple[str, ...] = (), own_categories: bool = False
+) -> DataFrame:
     """Trim, type and label raw rows of either layout. No row is dropped.
 
-    A value that cannot be read becomes null, and so does a column that the rows lack. Only the
-    feature categories stay absent, so that the feature table can leave them out. The columns in
-    ``keep`` are passed through in front.
+    A value that cannot be read becomes null, and so does a column that the rows lack. With
+    ``own_categories`` the result has just the feature categories that the rows have, the occasional
+    ones included. The columns in ``keep`` are passed through in front.
     """
     given = set(raw.columns)
-    names = [
-        name
-        for name in (*ACCIDENT_COLUMNS, *OCCASIONAL_CATEGORIES)
-        if name in given or name not in CATEGORIES + OCCASIONAL_CATEGORIES
-    ]
+    names = ACCIDENT_COLUMNS
+    if own_categories:
+        lacking = {*CATEGORIES, *OCCASIONAL_CATEGORIES} - given
+        names = [name for name in (*names, *OCCASIONAL_CATEGORIES) if name not in lacking]
     as_text = [
         f"string(`{name}`) AS `{name}`" if name in given else f"string(NULL) AS `{name}`"
         for name in (*names, OLD_INJURY_COLUMN)

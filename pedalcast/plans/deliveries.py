@@ -1,6 +1,6 @@
 """Check and parse delivered files line by line, keeping the file and line of every row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.concurrency import together
@@ -88,12 +88,13 @@ def accident_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.array_contains(written, schemas.OLD_INJURY_COLUMN), "old")
         .otherwise("unknown")
     )
-    names = F.array_distinct(
-        F.transform(
-            written,
-            lambda name: F.when(name == schemas.OLD_INJURY_COLUMN, "lesividad").otherwise(name),
-        )
-    )
+
+    def column_name(name: Column) -> Column:
+        sky = "estado_meteorologico"
+        renamed = F.when(name == schemas.OLD_INJURY_COLUMN, "lesividad")
+        return renamed.when(name.isin(*schemas.HEADER_SPELLINGS[sky]), sky).otherwise(name)
+
+    names = F.array_distinct(F.transform(written, column_name))
     expected = F.lit(list(schemas.ACCIDENT_COLUMNS))
     reordered = F.array_intersect(names, expected) != F.array_intersect(expected, names)
     return files.select(

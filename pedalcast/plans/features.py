@@ -15,7 +15,6 @@ from pedalcast.functions.clock import (
     tick_of,
 )
 from pedalcast.functions.numeric import is_finite
-from pedalcast.functions.text import clean_cell
 from pedalcast.operators import series
 from pedalcast.operators.columns import present
 from pedalcast.operators.joins import join_salted
@@ -23,7 +22,7 @@ from pedalcast.operators.sizing import materialize
 from pedalcast.plans.placement import Placer, choose_rows, chosen_accidents
 from pedalcast.plans.weather import STATION_DAY, STATION_HOUR, weather_days, weather_features
 from pedalcast.sources.folders import output_folder
-from pedalcast.sources.raw import read_accidents, read_sheets
+from pedalcast.sources.raw import read_sheets
 from pedalcast.sources.study import STUDY
 from pedalcast.sources.tables import replace_table
 
@@ -34,21 +33,32 @@ def build_feature_table(spark: SparkSession, data_dir: str, output: str | None =
     """Build the feature table from the raw sources, store it in ``output`` and return it.
 
     An accident stays only if its nearest station has a reading under the accident's own date and
-    hour label. The number of accidents before and after that match is logged. ``output`` becomes
-    a data folder that the exploration and study jobs can read.
+    hour label. ``output`` becomes a data folder that the exploration and study jobs can read.
     """
     folder = output_folder(spark, output, "features")
-    # Neither count repeats the joins: one reads a single column, the other only file footers.
-    stored, accidents = together(
-        spark,
-        lambda: replace_table(matched_features(spark, data_dir), folder, STUDY),
-        lambda: read_accidents(spark, data_dir).select(clean_cell(CASE)).distinct().count(),
-    )
-    matched = stored.count()
+    return replace_table(reported_features(spark, data_dir), folder, STUDY)
+
+
+def reported_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the feature table, with just the categories that the sources have.
+
+    The accidents before and after the weather match, the schema and five rows are logged.
+    """
+    rows = materialize(feature_rows(accidents_with_weather(spark, data_dir, own_categories=True)))
+    accidents, matched = rows.agg(F.count("*"), F.count_if("has_weather")).first()
     logger.info("%d accidents before the weather match, %d after it", accidents, matched)
     if matched != accidents:
         logger.warning("%d of %d accidents have no weather", accidents - matched, accidents)
-    return stored
+    features = only_with_weather(rows)
+    log_preview(features)
+    return features
+
+
+def log_preview(features: DataFrame) -> None:
+    """Log the schema of a feature table and five of its rows, if anyone is listening."""
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("Schema of the feature table:\n%s", features.schema.treeString())
+        logger.info("Five rows:\n%s", "\n".join(map(str, features.take(5))))
 
 
 def features_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,14 +99,16 @@ def join_sources(accidents: DataFrame, stations: DataFrame, sheets: DataFrame) -
     return only_with_weather(feature_rows(match_weather(chosen, weather_days(sheets))))
 
 
-def accidents_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def accidents_with_weather(
+    spark: SparkSession, data_dir: str, own_categories: bool = False
+) -> DataFrame:
     """``match_weather`` for the chosen rows and the sheets of a data folder."""
     accidents, days = together(
         spark,
-        lambda: chosen_accidents(spark, data_dir),
+        lambda: chosen_accidents(spark, data_dir, own_categories),
         lambda: weather_days(read_sheets(spark, data_dir)),
     )
-    return match_weather(accidents, days)
+    return match_weather(accidents, _days_with_accidents(days, accidents))
 
 
 def accident_tick() -> Column:
@@ -135,3 +147,13 @@ def feature_rows(matched: DataFrame) -> DataFrame:
 def only_with_weather(rows: DataFrame) -> DataFrame:
     """Those ``feature_rows`` that belong in the feature table."""
     return rows.where("has_weather").drop("has_weather")
+
+
+def _days_with_accidents(days: DataFrame, accidents: DataFrame) -> DataFrame:
+    """Drop the station days that no accident asks for, before their arrays are shuffled again.
+
+    The days already lie by station, so only the dates travel, and the calendar bounds those.
+    """
+    asked = accidents.groupBy("station").agg(F.collect_set("fecha").alias("dates"))
+    joined = days.join(asked.hint("merge"), "station")
+    return joined.where(F.array_contains("dates", F.col("fecha"))).drop("dates")

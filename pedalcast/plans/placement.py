@@ -57,10 +57,11 @@ def stations_within_radius(spark: SparkSession, data_dir: str, radius: float = 1
     return with_place(pairs, [CASE], ["distance", "station"], largest_group=sites.count())
 
 
-def chosen_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def chosen_accidents(spark: SparkSession, data_dir: str, own_categories: bool = False) -> DataFrame:
     """The chosen row of every accident in a data folder; see ``choose_rows``."""
     placer = Placer(load_stations(spark, data_dir))
-    return choose_rows(placer.candidates(clean_accidents(spread(read_accidents(spark, data_dir)))))
+    raw = spread(read_accidents(spark, data_dir))
+    return choose_rows(placer.candidates(clean_accidents(raw, own_categories=own_categories)))
 
 
 def as_points(accidents: DataFrame) -> DataFrame:

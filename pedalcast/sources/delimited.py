@@ -5,7 +5,9 @@ reordered file without a word. Here the files are read as text, split by split,
 joined with the header of its own file. A huge file is therefore parsed by many tasks.
 """
 
+import json
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pedalcast.functions.text import whole_number
 from pedalcast.operators.columns import evaluated_once
 from pedalcast.operators.joins import join_lookup
 from pedalcast.operators.sizing import materialize, sized_for_join
+from pedalcast.sources.folders import as_uri
 from pedalcast.sources.schemas import HEADER_SPELLINGS, Layout
 
 HEADER = "header"
@@ -22,7 +25,10 @@ OK = "ok"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file or folder: ``file_name``, ``line_no`` from 1, and ``line``."""
+    """The lines of a file, or of all files below a folder: ``line_no`` from 1 and ``line``.
+
+    ``file_name`` is the file's path below the folder.
+    """
     lines = _scan(spark, path)
     split = ["file_name", "split_start"]
     splits_so_far = Window.partitionBy("file_name").orderBy("split_start")
@@ -46,9 +52,9 @@ def read_delimited(
     openings = lines.where(F.col("split_start") == 0).withColumnRenamed("serial", "line_no")
     headers = materialize(file_headers(openings).select("file_name", "header", "names"))
     if optional:
-        names = headers.select(F.explode("names").alias("name"))
-        found = names.where(F.col("name").isin(*optional)).distinct().collect()
-        absent = set(optional) - {row.name for row in found}
+        in_file = [F.arrays_overlap("names", F.lit(_spellings(name))) for name in optional]
+        in_any = headers.agg(*map(F.bool_or, in_file)).first()
+        absent = {name for name, found in zip(optional, in_any) if not found}
         layout = {name: data_type for name, data_type in layout.items() if name not in absent}
     rows = _with_cells(lines, headers, layout)
     rows = rows.where(~is_blank(F.col("text")) & (F.col("cells") != F.col("header")))
@@ -58,8 +64,8 @@ def read_delimited(
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: the cells and number of its first line, and its count of ``lines``.
 
-    ``names`` are the columns that the cells of ``header`` stand for, whatever their case and
-    spelling. A first line that is blank or has bad quotes has no cells.
+    ``names`` are the cells of ``header`` in lower case. A first line that is blank or has bad
+    quotes has no cells.
     """
     files = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"),
@@ -68,9 +74,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
     text = F.col("text")
     header = F.when(is_blank(text) | has_bad_quotes(text), F.array()).otherwise(split_cells(text))
-    spellings = F.create_map(*[F.lit(word) for pair in HEADER_SPELLINGS.items() for word in pair])
-    lowered = F.transform("header", F.lower)
-    names = F.transform(lowered, lambda name: F.coalesce(F.try_element_at(spellings, name), name))
+    names = F.transform("header", F.lower)
     return files.withColumn("header", header).withColumn("names", names).drop("text")
 
 
@@ -90,8 +94,11 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     """Lines with the start of their file split and a ``serial`` that rises within the split."""
-    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return spark.read.text(str(path), lineSep="\n").select(
+    depth = urlsplit(as_uri(spark, path)).path.rstrip("/").count("/")
+    folder = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/?"
+    below = F.nullif(F.regexp_replace("_metadata.file_path", folder, ""), F.lit(""))
+    escaped_name = F.replace(F.coalesce(below, "_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).select(
         F.url_decode(escaped_name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
@@ -104,14 +111,23 @@ def _with_cells(lines: DataFrame, headers: DataFrame, layout: Layout) -> DataFra
 
     Of a repeated name the first counts. A column that the file lacks is at position -1.
     """
-    wanted = F.lit(list(layout)).cast("array<string>")
-    positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
-    headers = headers.withColumn("positions", positions)
+    spellings = json.dumps(list(map(_spellings, layout)))
+
+    def position(accepted: Column) -> Column:
+        matching = F.transform("names", lambda name: F.array_contains(accepted, name))
+        return F.array_position(matching, True).cast("int") - 1
+
+    wanted = F.from_json(F.lit(spellings), "array<array<string>>")
+    headers = headers.withColumn("positions", F.transform(wanted, position))
     rows = join_lookup(lines, headers, ["file_name"], spread_by=["line"], how="inner")
     rows = rows.withColumn("text", without_byte_order_mark(F.col("line")))
     return evaluated_once(rows, cells=split_cells(F.col("text")))
 
 
+def _spellings(column: str) -> list[str]:
+    return list(HEADER_SPELLINGS.get(column, [column]))
+
+
 def _verdict() -> Column:
     text, cells, header = F.col("text"), F.col("cells"), F.col("header")
     return (

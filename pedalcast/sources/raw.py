@@ -25,7 +25,10 @@ SUBFOLDERS = {
 
 
 def read_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Person rows of both accident layouts as text, with ``layout`` saying ``old`` or ``new``."""
+    """Person rows of both accident layouts as text, with ``layout`` saying ``old`` or ``new``.
+
+    Of the feature categories, the rows have those that the source has.
+    """
     tables = [
         read_table(spark, data_dir, f"accidents_{layout}").withColumn("layout", F.lit(layout))
         for layout in ("old", "new")

@@ -44,16 +44,16 @@ SENSOR_COLUMNS = {
     89: "p_89",
 }
 
-# Lower-cased file headers that are spelled differently from their column.
+# The lower-cased file headers of those columns that files do not simply call by their name.
 HEADER_SPELLINGS = {
-    "estado_meteorológico": "estado_meteorologico",
-    "vv (81)": "vv_81",
-    "dv (82)": "dv_82",
-    "t (83)": "t_83",
-    "hr (86)": "hr_86",
-    "pb (87)": "pb_87",
-    "rs (88)": "rs_88",
-    "p (89)": "p_89",
+    "estado_meteorologico": ("estado_meteorologico", "estado_meteorológico"),
+    "vv_81": ("vv (81)",),
+    "dv_82": ("dv (82)",),
+    "t_83": ("t (83)",),
+    "hr_86": ("hr (86)",),
+    "pb_87": ("pb (87)",),
+    "rs_88": ("rs (88)",),
+    "p_89": ("p (89)",),
 }
 
 VALUE_COLUMNS = tuple(f"h{hour:02}" for hour in range(1, HOURS_PER_DAY + 1))
