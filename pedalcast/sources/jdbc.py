@@ -1,8 +1,12 @@
 """Tables of a relational database, written and read over several connections."""
 
+import logging
+import uuid
 from collections.abc import Mapping
+from contextlib import closing, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ WRITE_ATTEMPTS = 3
 _SHARD = "read_shard"
 _SHARDS = 4096
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -44,23 +50,22 @@ class Database:
         return cls("jdbc:derby:memory:pedalcast;create=true")
 
     def replace(self, table: str, rows: DataFrame, key: str) -> None:
-        """Write the rows in place of the table.
+        """Write the rows to a staging table, and swap that in for the table in one transaction.
 
-        A hash of ``key`` is stored in an extra integer column, by which ``read`` divides the table.
+        A write that fails thus leaves the old table whole. A hash of ``key`` is stored in an extra,
+        indexed integer column, by which ``read`` divides the table.
         """
-        if self.url.startswith("jdbc:derby:"):
-            # Derby has neither NaN nor infinity, so there they become null.
-            doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
-            rows = rows.withColumns({name: F.when(is_finite(name), rows[name]) for name in doubles})
+        spark, staging = rows.sparkSession, f"{table}_staging"
+        rows, expected = self._storable(rows)
         options = {"batchsize": "10000", **self.options, "numPartitions": str(self.connections)}
         sharded = rows.withColumn(_SHARD, F.pmod(F.xxhash64(key), F.lit(_SHARDS)).cast("int"))
-        expected = rows.count()
         # A task that commits and is then lost runs again, and leaves its rows twice.
         for _ in range(WRITE_ATTEMPTS):
-            sharded.write.jdbc(self.url, table, mode="overwrite", properties=options)
-            if (stored := self.count(rows.sparkSession, table)) == expected:
+            sharded.write.jdbc(self.url, staging, mode="overwrite", properties=options)
+            if (stored := self.count(spark, staging)) == expected:
+                self._swap_in(spark, staging, table)
                 return
-        raise RuntimeError(f"{table} holds {stored} rows after writing {expected}")
+        raise RuntimeError(f"{staging} holds {stored} rows after writing {expected}")
 
     def count(self, spark: SparkSession, table: str) -> int:
         """The number of rows in a table, counted by the database."""
@@ -75,3 +80,38 @@ class Database:
         return spark.read.jdbc(
             self.url, table, _SHARD, 0, _SHARDS, self.connections, properties=dict(self.options)
         ).drop(_SHARD)
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _storable(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The rows as the database can hold them, and their number."""
+        doubles = [name for name, kind in rows.dtypes if kind == "double" and self._is_derby]
+        total, *lost = rows.agg(F.count("*"), *[F.count_if(~is_finite(d)) for d in doubles]).first()
+        if any(lost):
+            logger.warning("Derby has neither NaN nor infinity: %d values become null", sum(lost))
+        return rows.withColumns({d: F.when(is_finite(d), rows[d]) for d in doubles}), total
+
+    def _swap_in(self, spark: SparkSession, staging: str, table: str) -> None:
+        jvm = spark.sparkContext._jvm
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        login = jvm.java.util.Properties()
+        login.putAll(dict(self.options))
+        index = f"shard_{uuid.uuid4().hex[:16]} ON {staging} ({dialect.quoteIdentifier(_SHARD)})"
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            execute = connection.createStatement().execute
+            execute(f"CREATE INDEX {index}")
+            steps = [rename.format(staging, table.rpartition(".")[2])]
+            # Asking for no row fails just if there is no such table.
+            with suppress(Py4JJavaError):
+                execute(dialect.getTableExistsQuery(table))
+                steps.insert(0, f"DROP TABLE {table}")
+            connection.setAutoCommit(False)
+            try:
+                for step in steps:
+                    execute(step)
+                connection.commit()
+            finally:
+                connection.rollback()
