@@ -40,10 +40,8 @@ HORIZON_LAYOUT = {"temporal": "string", "weather_inputs": "int", "used_rows": "b
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure both models on each fold, with each model's signal-to-noise ratio over its folds."""
-    accidents = training_rows(read_study(spark, data_dir))
-    trials = concurrently(
-        spark, lambda modelo: CrossValidation(accidents, Recipe(modelo)).measure(), recipes.MODELS
-    )
+    folds = CrossValidation(training_rows(read_study(spark, data_dir)), Recipe(recipes.LOGISTIC))
+    trials = concurrently(spark, lambda modelo: folds.with_model(modelo).measure(), recipes.MODELS)
     records = [
         {
             "modelo": modelo,

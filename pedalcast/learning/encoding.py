@@ -1,23 +1,78 @@
 """Turn weather values and categories into model inputs."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pedalcast.domain import CASE, LABEL, MEASURES, MODEL_CATEGORIES
 from pedalcast.functions.numeric import all_finite
 from pedalcast.operators.joins import join_lookup
 from pedalcast.operators.ranking import with_place
-from pedalcast.operators.sizing import fits_broadcast, materialize, measured
+from pedalcast.operators.sizing import (
+    fits_broadcast,
+    materialize,
+    measured,
+    sized_for_join,
+    spread,
+    total_bytes,
+)
 from pedalcast.plans.features import matched_features
 from pedalcast.sources.study import read_study
+from pedalcast.sources.tables import read_table, small_frame, table_path
 
-# Every executor holds a model's whole vocabulary, so a larger one is refused.
-MOST_CATEGORIES = 2**16
+_SHAPE_LAYOUT = {
+    "numbers": "array<string>",
+    "categories": "array<string>",
+    "widths": "array<int>",
+    "size": "bigint",
+}
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """Makes sparse vectors: the ``numbers``, then one element per known value of each category.
+
+    The ``vocabulary`` stays a table, so there may be any number of values. It measures ``size``
+    bytes, and ``widths`` counts the values of each of the ``categories``.
+    """
+
+    numbers: Sequence[str]
+    categories: Sequence[str]
+    widths: Sequence[int]
+    size: int
+    vocabulary: DataFrame
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, and skip rows without finite numbers.
+
+        A null or unseen value leaves the block of its category zero.
+        """
+        usable = rows.where(all_finite(*self.numbers))
+        numbered = _with_numbers(usable, self.vocabulary, self.size, self.categories)
+        width, places = len(self.numbers), []
+        for name, values in zip(self.categories, self.widths):
+            places.append(F.col(f"{name}_no") + width)
+            width += values
+        return numbered.select(*rows.columns, _sparse_vector(self.numbers, places, width))
+
+    def save(self, folder: str) -> None:
+        """Store the encoder as two tables of a new data folder."""
+        shape = small_frame(self.vocabulary.sparkSession, [vars(self)], _SHAPE_LAYOUT)
+        shape.write.parquet(table_path(folder, "shape"))
+        self.vocabulary.write.parquet(table_path(folder, "vocabulary"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The encoder that ``save`` stored."""
+        shape = read_table(spark, folder, "shape").first()
+        return cls(**shape.asDict(), vocabulary=read_table(spark, folder, "vocabulary"))
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,56 +94,43 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the model inputs and scale each to unit standard deviation, without centring."""
-    accidents = read_study(spark, data_dir)
-    # Without a usable row there is nothing to scale, and Spark's scaler refuses to fit.
-    return _as_arrays(accidents, scaled=not accidents.where(all_finite(*MEASURES)).isEmpty())
+    return _as_arrays(read_study(spark, data_dir), scaled=True)
 
 
 def number_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's non-null values with their count and ``category_no``; ties go by text."""
-    counts = _count_categories(rows, features)
-    ranked = with_place(counts, ["feature"], [F.desc("accidents"), "category"])
-    return ranked.select(*counts.columns, (F.col("place") - 1).alias("category_no"))
+    return _numbered(_count_categories(rows, features))
 
 
 def apply_numbering(rows: DataFrame, index: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``<feature>_no`` and the count of ``unseen`` values, which get the next free number."""
     index, size = measured(index.select("feature", "category", "category_no"))
     sizes = dict(index.groupBy("feature").count().collect())
-    for name in features:
-        if not fits_broadcast(size):
-            # A salted join reads its rows twice, which would double with every feature.
-            rows = materialize(rows)
-        numbers = index.where(F.col("feature") == name).drop("feature").toDF(name, f"{name}_no")
-        rows = join_lookup(rows, numbers, [name], spread_by=[CASE], size=size)
+    rows = _with_numbers(rows, index, size, features)
     unseen = sum(F.isnull(f"{name}_no").cast("int") for name in features)
     extra_bucket = {f"{name}_no": sizes.get(name, 0) for name in features}
     return rows.withColumn("unseen", unseen).fillna(extra_bucket)
 
 
 def fit_encoder(
-    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], scaled: bool
-) -> PipelineModel:
-    """Learn the stages that add a ``features`` vector and skip rows without finite numbers.
+    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], stratum: Column
+) -> tuple[Encoder, dict[int, int]]:
+    """Learn the vocabulary, and in the same pass count the rows of each ``stratum``.
 
-    The vector holds the numbers, then one element per known value of each category. All
-    categories are looked up in one vocabulary of ``feature=value`` terms, so that a null or unseen
-    value needs no special case: it is in no term, and its block stays zero.
+    That is a number with few values, such as the class.
     """
-    terms = ", ".join(f"'{name}=' || `{name}`" for name in categories)
-    finite = " AND ".join(f"abs(`{name}`) < double('inf')" for name in numbers)
-    statement = f"SELECT *, array({terms}) AS terms FROM __THIS__ WHERE {finite}"
-    stages = [SQLTransformer(statement=statement)]
-    inputs = list(numbers)
-    if vocabulary := _vocabulary(rows, categories):
-        stages.append(CountVectorizerModel.from_vocabulary(vocabulary, "terms", "one_hot"))
-        inputs.append("one_hot")
-    assembled = "unscaled" if scaled else "features"
-    stages.append(VectorAssembler(inputCols=inputs, outputCol=assembled, handleInvalid="keep"))
-    if scaled:
-        scaler = StandardScaler(inputCol=assembled, outputCol="features")
-        stages.append(scaler.fit(PipelineModel(list(stages)).transform(rows)))
-    return PipelineModel(stages)
+    marked = rows.withColumn("stratum", stratum.cast("string"))
+    counts = materialize(_count_categories(marked, [*categories, "stratum"]))
+    is_stratum = F.col("feature") == "stratum"
+    strata = F.collect_list(F.when(is_stratum, F.struct("category", "accidents")))
+    summaries = counts.groupBy("feature").agg(F.count("*"), total_bytes(), strata).collect()
+
+    values = {feature: count for feature, count, _, _ in summaries}
+    widths = [values.get(name, 0) for name in categories]
+    vocabulary = _numbered(counts.where(~is_stratum), max(widths, default=0)).drop("accidents")
+    size = sum(size for _, _, size, _ in summaries)
+    tallies = {int(value): count for *_, pairs in summaries for value, count in pairs}
+    return Encoder(list(numbers), list(categories), widths, size, vocabulary), tallies
 
 
 def _count_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -96,18 +138,48 @@ def _count_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return values.groupBy("feature", "category").agg(F.count("*").alias("accidents"))
 
 
-def _vocabulary(rows: DataFrame, categories: Sequence[str]) -> list[str]:
-    """The terms of all categories, feature by feature in the order of ``number_categories``."""
-    if not categories:
-        return []
-    counts = _count_categories(rows, categories).take(MOST_CATEGORIES + 1)
-    if len(counts) > MOST_CATEGORIES:
-        raise ValueError(f"{categories} have more than {MOST_CATEGORIES} values to one-hot encode")
-    counts.sort(key=lambda row: (categories.index(row.feature), -row.accidents, row.category))
-    return [f"{row.feature}={row.category}" for row in counts]
+def _numbered(counts: DataFrame, most_values: int | None = None) -> DataFrame:
+    ranked = with_place(counts, ["feature"], [F.desc("accidents"), "category"], most_values)
+    return ranked.select(*counts.columns, (F.col("place") - 1).alias("category_no"))
+
+
+def _with_numbers(
+    rows: DataFrame, index: DataFrame, size: int, features: Sequence[str]
+) -> DataFrame:
+    """Add ``<feature>_no`` from an index of ``size`` bytes; null where it lacks the value."""
+    # All features look into the same terms, so that one broadcast serves them all.
+    terms = index.select(F.concat_ws("=", "feature", "category").alias("term"), "category_no")
+    columns = rows.columns
+    for name in features:
+        numbers = terms.withColumnRenamed("category_no", f"{name}_no")
+        rows = rows.withColumn("term", F.concat(F.lit(f"{name}="), name))
+        if fits_broadcast(size) or rows.isStreaming:
+            rows = rows.join(sized_for_join(numbers, size), "term", "left")
+        else:
+            # A salted join reads its rows twice, which would double with every feature.
+            rows = join_lookup(materialize(rows), numbers, ["term"], columns, size=size)
+    return rows.drop("term")
+
+
+def _sparse_vector(numbers: Sequence[str], ones: Sequence[Column], width: int) -> Column:
+    """``features``: the numbers, and a 1 in each of the places ``ones`` that is not null."""
+    places = F.array_compact(F.array(*map(F.lit, range(len(numbers))), *ones))
+    values = F.slice(F.array(*numbers, *[F.lit(1.0)] * len(ones)), 1, F.array_size(places))
+    fields = {"type": F.lit(0), "size": F.lit(width), "indices": places, "values": values}
+    stored = F.struct(*[field.alias(name) for name, field in fields.items()]).alias("vector")
+    # Reading its stored form is the only way to make a sparse vector without leaving the JVM.
+    vector = F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))
+    return vector["vector"].alias("features", metadata={"ml_attr": {"num_attrs": width}})
 
 
 def _as_arrays(accidents: DataFrame, scaled: bool) -> DataFrame:
-    encoded = fit_encoder(accidents, MEASURES, MODEL_CATEGORIES, scaled).transform(accidents)
+    is_usable = all_finite(*MEASURES).cast("int")
+    encoder, rows = fit_encoder(accidents, MEASURES, MODEL_CATEGORIES, is_usable)
+    encoded, vector = encoder.transform(spread(accidents)), "features"
+    # Without a usable row there is nothing to scale, and Spark's scaler refuses to fit.
+    if scaled and rows.get(1):
+        encoded, vector = materialize(encoded.select(CASE, LABEL, vector)), "scaled"
+        scaler = StandardScaler(inputCol="features", outputCol=vector)
+        encoded = scaler.fit(encoded).transform(encoded)
     label = F.col(LABEL).cast("double").alias("label")
-    return encoded.select(CASE, label, vector_to_array("features").alias("features"))
+    return encoded.select(CASE, label, vector_to_array(vector).alias("features"))

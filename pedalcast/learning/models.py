@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from pedalcast.concurrency import concurrently
 from pedalcast.domain import LABEL, SEED
 from pedalcast.functions.numeric import all_finite
-from pedalcast.learning.encoding import fit_encoder
-from pedalcast.learning.preparation import total_weight
+from pedalcast.learning.encoding import Encoder, fit_encoder
+from pedalcast.learning.preparation import row_key, total_weight
 from pedalcast.learning.recipes import DEFAULT_SETTINGS, LOGISTIC, Recipe, Settings
-from pedalcast.operators.balancing import count_classes
+from pedalcast.operators.balancing import ClassCounts
 from pedalcast.operators.columns import present
 from pedalcast.operators.metrics import prediction
-from pedalcast.operators.sizing import materialize
+from pedalcast.operators.sizing import fits_broadcast, materialize
 from pedalcast.sources.folders import child
 from pedalcast.sources.versions import current_version, new_version
 
@@ -33,54 +34,62 @@ from pedalcast.sources.versions import current_version, new_version
 FEWEST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 1_000_000
 
+# Beyond so many tasks, they grow to their largest size before there are more of them.
+MOST_SMALL_TASKS = 64
+
 # More fits than this would only queue for the scheduler.
 MOST_FITS_AT_ONCE = 16
 
-# The subfolder of a stored model.
+# The subfolder of a stored model, and that of its classifier.
 MODEL = "model"
+CLASSIFIER = "classifier"
+
+
+class SeverityModel(NamedTuple):
+    """A classifier with the encoding of its inputs."""
+
+    encoder: Encoder
+    classifier: Model
 
 
 class TrainingSet:
-    """Accidents encoded and materialized once, for any number of fits.
+    """Accidents encoded and materialized once, for any number of fits of either model.
 
-    Accidents with equal inputs and label become one row, so tied readings cost nothing more.
-    ``amounts`` names the aggregates that such a row keeps of its accidents, and a fit takes one of
-    them as its weight. The rows are laid out by their values, so a model does not depend on the
-    order or the files in which they came. ``size`` is the number of accidents.
+    A fit follows the partitions of its rows, so these depend on the case numbers and on ``size``,
+    the number of accidents, alone: not on the files, their order or the cluster. Within a
+    partition, accidents with equal inputs and label become one row. ``amounts`` names the
+    aggregates that such a row keeps of its accidents, and a fit takes one of them as its weight.
     """
 
     def __init__(
-        self,
-        accidents: DataFrame,
-        size: int,
-        recipe: Recipe,
-        amounts: Mapping[str, Column],
-        scaled: bool = False,
+        self, accidents: DataFrame, size: int, encoder: Encoder, amounts: Mapping[str, Column]
     ):
         if not size:
             raise ValueError("there is no usable row to fit a model on")
+        small_tasks = min(MOST_SMALL_TASKS, size // FEWEST_ROWS_PER_TASK)
+        tasks = max(small_tasks, math.ceil(size / MOST_ROWS_PER_TASK))
         cores = accidents.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, size // FEWEST_ROWS_PER_TASK), math.ceil(size / MOST_ROWS_PER_TASK))
         # Each fit caches its own copy of the rows, so fits that fill the cluster run one by one.
         self._fits_at_once = min(MOST_FITS_AT_ONCE, math.ceil(3 * cores / tasks))
-        self._modelo = recipe.modelo
-
-        categories = present(accidents, recipe.category_inputs)
-        self.encoder = fit_encoder(accidents, recipe.weather_inputs, categories, scaled)
-        pattern = [*recipe.weather_inputs, *categories, LABEL]
-        patterns = (
-            accidents.groupBy(*pattern)
-            .agg(*[amount.alias(name) for name, amount in amounts.items()])
-            .repartition(tasks, *pattern)
-            .sortWithinPartitions(*pattern)
-        )
-        encoded = self.encoder.transform(patterns)
-        self.rows = materialize(encoded.select("features", LABEL, *amounts))
 
-    def fit(self, weights: Sequence[str], candidates: Sequence[Settings]) -> list[list[Model]]:
+        pattern = [*encoder.numbers, *encoder.categories, LABEL]
+        task = F.pmod(F.xxhash64(*row_key(accidents)), F.lit(tasks)).cast("int")
+        dealt = accidents.withColumn("task", task).repartitionById(tasks, "task")
+        patterns = dealt.groupBy("task", *pattern).agg(
+            *[amount.alias(name) for name, amount in amounts.items()]
+        )
+        encoded = encoder.transform(patterns)
+        if not fits_broadcast(encoder.size):
+            encoded = encoded.repartitionById(tasks, "task")
+        ordered = encoded.sortWithinPartitions(*pattern)
+        self.rows = materialize(ordered.select("features", LABEL, *amounts))
+
+    def fit(
+        self, modelo: str, weights: Sequence[str], candidates: Sequence[Settings]
+    ) -> list[list[Model]]:
         """For each weight column, one classifier per candidate's settings."""
         candidates = [DEFAULT_SETTINGS | settings for settings in candidates]
-        if self._modelo == LOGISTIC:
+        if modelo == LOGISTIC:
             penalties = [(each["reg_param"], each["elastic_net_param"]) for each in candidates]
             # A weak penalty takes the most steps, so it starts first.
             models = self._fit_each(_fit_logistic, sorted(set(penalties)), weights)
@@ -109,19 +118,32 @@ class TrainingSet:
 
 def fit_model(
     accidents: DataFrame, recipe: Recipe, settings: Settings | None = None
-) -> PipelineModel:
-    """Balance, encode and fit on the given rows alone. The result carries its own encoding."""
+) -> SeverityModel:
+    """Balance, encode and fit on the given rows alone. The result carries its own encoding.
+
+    Logistic regression scales its inputs to unit deviation itself, and its coefficients keep that.
+    """
     rows = usable_rows(accidents, recipe)
-    counts = count_classes(rows, LABEL)
+    encoder, classes = recipe_encoder(rows, recipe, F.col(LABEL))
+    counts = ClassCounts(classes.get(0, 0), classes.get(1, 0))
     weight = {"weight": total_weight(recipe.desbalanceo, counts)}
-    training = TrainingSet(rows, counts.total, recipe, weight, scaled=recipe.modelo == LOGISTIC)
-    [[classifier]] = training.fit(["weight"], [settings or {}])
-    return PipelineModel([*training.encoder.stages, classifier])
+    training = TrainingSet(rows, counts.total, encoder, weight)
+    [[classifier]] = training.fit(recipe.modelo, ["weight"], [settings or {}])
+    return SeverityModel(encoder, classifier)
+
+
+def recipe_encoder(
+    accidents: DataFrame, recipe: Recipe, stratum: Column
+) -> tuple[Encoder, dict[int, int]]:
+    """``fit_encoder`` for those inputs of a recipe that the accidents have."""
+    categories = present(accidents, recipe.category_inputs)
+    return fit_encoder(accidents, recipe.weather_inputs, categories, stratum)
 
 
-def score(model: PipelineModel, accidents: DataFrame) -> DataFrame:
+def score(model: SeverityModel, accidents: DataFrame) -> DataFrame:
     """Add the predicted chance of severe as ``score``, and the ``prediction`` it leads to."""
-    scored = model.transform(accidents).select(*accidents.columns, severe_chance().alias("score"))
+    classified = model.classifier.transform(model.encoder.transform(accidents))
+    scored = classified.select(*accidents.columns, severe_chance().alias("score"))
     return scored.withColumn("prediction", prediction(F.col("score")))
 
 
@@ -130,20 +152,23 @@ def severe_chance(probability: str = "probability") -> Column:
     return vector_to_array(probability)[1]
 
 
-def store_model(spark: SparkSession, folder: str, model: PipelineModel) -> None:
-    """Make this the model of an output folder, with its encoding and scaling."""
+def store_model(spark: SparkSession, folder: str, model: SeverityModel) -> None:
+    """Make this the model of an output folder, with its encoding."""
     with new_version(spark, child(folder, MODEL)) as version:
-        model.save(version)
+        model.encoder.save(version)
+        PipelineModel([model.classifier]).save(child(version, CLASSIFIER))
 
 
 def stored_model(
-    spark: SparkSession, folder: str, fit: Callable[[], PipelineModel]
-) -> PipelineModel:
+    spark: SparkSession, folder: str, fit: Callable[[], SeverityModel]
+) -> SeverityModel:
     """Load the model of an output folder, fitting and storing one first if there is none."""
     path = child(folder, MODEL)
     if current_version(spark, path) is None:
         store_model(spark, folder, fit())
-    return PipelineModel.load(current_version(spark, path))
+    version = current_version(spark, path)
+    [classifier] = PipelineModel.load(child(version, CLASSIFIER)).stages
+    return SeverityModel(Encoder.load(spark, version), classifier)
 
 
 def usable_rows(accidents: DataFrame, recipe: Recipe) -> DataFrame:

@@ -72,8 +72,12 @@ def unseen_rows(accidents: DataFrame) -> DataFrame:
 
 def folded(accidents: DataFrame) -> DataFrame:
     """Add the study's ``fold``. Oversampled copies of an accident each draw their own."""
-    key = [CASE, "copy_no"] if "copy_no" in accidents.columns else [CASE]
-    return with_fold(accidents, key, FOLDS, SEED)
+    return with_fold(accidents, row_key(accidents), FOLDS, SEED)
+
+
+def row_key(accidents: DataFrame) -> list[str]:
+    """The columns that tell the rows apart, also after oversampling."""
+    return [CASE, "copy_no"] if "copy_no" in accidents.columns else [CASE]
 
 
 def resampled(accidents: DataFrame, balancing: str | None, counts: ClassCounts) -> DataFrame:

@@ -1,16 +1,23 @@
 """Jobs that fit one model and show what it says."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.concurrency import together
 from pedalcast.domain import CASE, LABEL, MEASURES
-from pedalcast.learning.models import TrainingSet, fit_model, score, stored_model, usable_rows
+from pedalcast.learning.models import (
+    SeverityModel,
+    TrainingSet,
+    fit_model,
+    recipe_encoder,
+    score,
+    stored_model,
+    usable_rows,
+)
 from pedalcast.learning.preparation import split, total_weight, training_rows
 from pedalcast.learning.recipes import BOOSTED, LOGISTIC, NO_CATEGORIES, WEIGHTS, Recipe
-from pedalcast.operators.balancing import count_classes
+from pedalcast.operators.balancing import ClassCounts
 from pedalcast.operators.sizing import spread
 from pedalcast.plans.features import matched_features
 from pedalcast.sources.folders import output_folder
@@ -35,7 +42,7 @@ def score_new_accidents(spark: SparkSession, data_dir: str, output: str | None =
     """
     folder = output_folder(spark, output, "severity-model")
 
-    def fit() -> PipelineModel:
+    def fit() -> SeverityModel:
         return fit_model(read_study(spark, data_dir), Recipe(LOGISTIC))
 
     model, accidents = together(
@@ -48,11 +55,12 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how a unit of temperature, wind and rain changes the odds of a severe accident."""
     recipe = Recipe(LOGISTIC, WEIGHTS, NO_CATEGORIES)
     rows = usable_rows(read_study(spark, data_dir), recipe)
-    counts = count_classes(rows, LABEL)
+    encoder, classes = recipe_encoder(rows, recipe, F.col(LABEL))
+    counts = ClassCounts(classes.get(0, 0), classes.get(1, 0))
     terms = {}
     if counts.both_present:
         weight = {"weight": total_weight(WEIGHTS, counts)}
-        training = TrainingSet(rows, counts.total, recipe, weight)
+        training = TrainingSet(rows, counts.total, encoder, weight)
         # The loss is flat near its optimum, so coefficients need a tighter stop than scores.
         estimator = LogisticRegression(labelCol=LABEL, weightCol="weight", tol=1e-12, maxIter=500)
         model = estimator.fit(training.rows)
