@@ -1,13 +1,109 @@
-"""Tell an earlier delivery from a later one by the time at which rows arrived."""
+"""Find the rows of growing sources that a store has not had yet, and apply them as a batch.
+
+A ledger beside the store holds a fingerprint of every row that a batch has taken. So a row is new
+whatever file it came in and whatever time it carries, and a row that comes again counts again.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The default start of the later delivery.
+from pedalcast.operators.sizing import materialize
+from pedalcast.sources.batches import BatchTable
+from pedalcast.sources.folders import child
+from pedalcast.sources.keyed_table import KeyedTable
+
+# The default start of the second delivery.
 CUTOFF = "2024-01-25"
 
+_ENTRY = ["source", "received_at", "fingerprint"]
+_LEDGER_LAYOUT = {
+    "source": "int",
+    "received_at": "timestamp_ntz",
+    "fingerprint": "bigint",
+    "times": "bigint",
+}
+
+
+class Store(Protocol):
+    """A stored ``table`` that takes one frame per source with each batch."""
+
+    table: KeyedTable
+
+    def apply(self, batch: int, *rows: DataFrame) -> None: ...
+
+
+def apply_deliveries(store: Store, folder: str, sources: Sequence[DataFrame], cutoff: str) -> int:
+    """Bring a store up to date with its sources, and return the number of its last batch.
+
+    Batch 0 is what was received before ``cutoff``, and batch 1 the rest. Each later call first
+    finishes a batch that was stopped, and then applies whatever has been added as one more batch.
+    """
+    ledger = BatchTable(sources[0].sparkSession, child(folder, "ledger"), _LEDGER_LAYOUT)
+    if not ledger.batches():
+        is_early = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
+        for batch, condition in enumerate([is_early, ~is_early]):
+            delivery = [rows.where(condition) for rows in sources]
+            ledger.append(batch, _entries(delivery))
+            store.apply(batch, *delivery)
+        return batch
+
+    batch = ledger.batches()[-1]
+    if not store.table.has(batch):
+        store.apply(batch, *_rows_of(ledger.read([batch]), sources))
+    added = materialize(_not_entered(sources, ledger.read().drop("batch")))
+    if batch == 0 or not added.isEmpty():
+        batch += 1
+        ledger.append(batch, added)
+        store.apply(batch, *_rows_of(added, sources))
+    return batch
+
+
+def _entries(sources: Sequence[DataFrame]) -> DataFrame:
+    marked = [_marked(rows, number).select(*_ENTRY) for number, rows in enumerate(sources)]
+    return reduce(DataFrame.union, marked).withColumn("times", F.lit(1).cast("bigint"))
+
+
+def _not_entered(sources: Sequence[DataFrame], ledger: DataFrame) -> DataFrame:
+    """The entries that the sources have more often than the ledger.
+
+    The times of arrival show which days differ, and only the rows of those are read in full.
+    """
+    taken = ledger.withColumn("times", -F.col("times"))
+    checksum = F.sum(F.hash("source", "received_at") * F.col("times").cast("decimal(20)"))
+    days = _entries(sources).unionByName(taken).groupBy(F.to_date("received_at").alias("day"))
+    balances = days.agg(((F.sum("times") != 0) | (checksum != 0)).alias("differs"))
+    *recent, taken = _on_days(balances.where("differs").select("day"), [*sources, taken])
+    return _summed(_entries(recent).unionByName(taken)).where("times > 0")
+
+
+def _rows_of(entries: DataFrame, sources: Sequence[DataFrame]) -> list[DataFrame]:
+    """For each source, the rows that the entries stand for, each as often as it is entered."""
+    days = entries.select(F.to_date("received_at").alias("day")).distinct()
+    copies = F.explode(F.sequence(F.lit(1), "times"))
+    found = []
+    for number, rows in enumerate(_on_days(days, sources)):
+        wanted = _marked(rows, number).distinct().join(_summed(entries).hint("merge"), _ENTRY)
+        found.append(materialize(wanted.select(*rows.columns, copies).select(*rows.columns)))
+    return found
+
+
+def _marked(rows: DataFrame, source: int) -> DataFrame:
+    fingerprint = F.xxhash64(F.to_json(F.struct(*sorted(rows.columns))))
+    return rows.withColumns({"source": F.lit(source), "fingerprint": fingerprint})
+
+
+def _summed(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_ENTRY).agg(F.sum("times").alias("times"))
+
 
-def split_by_arrival(rows: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    """The rows received before the cutoff, and those received from then on."""
-    moment = F.lit(cutoff).cast("timestamp_ntz")
-    return rows.where(F.col("received_at") < moment), rows.where(F.col("received_at") >= moment)
+def _on_days(days: DataFrame, frames: Sequence[DataFrame]) -> list[DataFrame]:
+    """The rows that arrived on the days, which the calendar bounds."""
+    names = sorted(day for (day,) in days.select(F.col("day").cast("string")).collect())
+    # The lower bound is what lets Parquet skip the older files.
+    since = F.col("received_at") >= F.lit(min(names, default=None)).cast("timestamp_ntz")
+    on_a_day = F.to_date("received_at").cast("string").isin(names)
+    return [rows.where(since & on_a_day) for rows in frames]

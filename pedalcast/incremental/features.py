@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalcast.concurrency import together
 from pedalcast.domain import CASE, CATEGORIES, LABEL
-from pedalcast.incremental.arrivals import CUTOFF, split_by_arrival
+from pedalcast.incremental.arrivals import CUTOFF, apply_deliveries
 from pedalcast.incremental.weather import WeatherDays
 from pedalcast.operators.changes import CHANGE
 from pedalcast.operators.sizing import materialize, spread
@@ -31,32 +31,36 @@ CHOSEN_LAYOUT = {
     "x": "double",
     "y": "double",
 }
+_CASES = {"station": "bigint", "fecha": "date", CASE: "string"}
 
 
 def refresh_feature_table(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
-    """Store the feature table as of ``cutoff``, apply the later rows, and return the changes."""
+    """Store the feature table as of ``cutoff``, apply the later rows, and return the changes.
+
+    Started again on the same ``output``, it applies the rows that have come since. The changes are
+    always those of the latest delivery.
+    """
     folder = output_folder(spark, output, "feature-store")
     store = FeatureStore(spark, folder, load_stations(spark, data_dir))
-    accidents = split_by_arrival(spread(read_accidents(spark, data_dir)), cutoff)
-    sheets = split_by_arrival(read_sheets(spark, data_dir), cutoff)
-    for batch, delivery in enumerate(zip(accidents, sheets)):
-        store.apply(batch, *delivery)
-    return store.table.changes(batch)
+    sources = [spread(read_accidents(spark, data_dir)), read_sheets(spark, data_dir)]
+    return store.table.changes(apply_deliveries(store, folder, sources, cutoff))
 
 
 class FeatureStore:
     """A feature table that equals ``build_feature_table`` over all deliveries so far.
 
     The chosen row of every accident is kept beside it, also without weather: a later row has to
-    compete with it, and a late sheet may still bring its weather.
+    compete with it, and a late sheet may still bring its weather. Both tables are divided by the
+    case number, and a third, divided by month, names the cases that a station day has ever had.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame):
         self._spark = spark
         self.table = KeyedTable(spark, child(folder, "features"), schemas.FEATURES, [CASE])
         self._chosen = KeyedTable(spark, child(folder, "chosen"), CHOSEN_LAYOUT, [CASE])
+        self._cases = KeyedTable(spark, child(folder, "cases"), _CASES, list(_CASES), "fecha")
         self._weather = WeatherDays(spark, folder)
         self._placer = Placer(stations)
 
@@ -77,18 +81,19 @@ class FeatureStore:
         self.table.renew(batch, affected.select(CASE), fresh)
 
     def _choose_again(self, batch: int, accidents: DataFrame) -> None:
-        if self._chosen.has(batch):
-            return
-        chosen = choose_rows(self._placer.candidates(clean_accidents(accidents)))
-        if not self._chosen.is_new():
-            arrived = materialize(chosen.select(*CHOSEN_LAYOUT))
-            chosen = choose_rows(arrived.unionByName(self._chosen.lookup(arrived.select(CASE))))
-        self._chosen.merge(batch, chosen)
+        if not self._chosen.has(batch):
+            chosen = choose_rows(self._placer.candidates(clean_accidents(accidents)))
+            if not self._chosen.is_new():
+                arrived = materialize(chosen.select(*CHOSEN_LAYOUT))
+                chosen = choose_rows(arrived.unionByName(self._chosen.lookup(arrived.select(CASE))))
+            self._chosen.merge(batch, chosen)
+        self._cases.merge(batch, self._chosen.changes(batch).select(*_CASES))
 
     def _affected_accidents(self, batch: int) -> DataFrame | None:
         """The chosen rows of accidents that got a row in the batch or whose weather it renewed."""
         arrived = self._chosen.changes(batch).drop(CHANGE) if self._chosen.has(batch) else None
         if self.table.is_new() or not self._weather.table.has(batch):
             return arrived
-        renewed = self._chosen.lookup(self._weather.table.changes(batch).select(*STATION_DAY))
+        cases = self._cases.lookup(self._weather.table.changes(batch).select(*STATION_DAY))
+        renewed = self._chosen.lookup(materialize(cases.select(CASE)))
         return materialize(renewed if arrived is None else renewed.union(arrived).distinct())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.incremental.arrivals import CUTOFF, split_by_arrival
+from pedalcast.incremental.arrivals import CUTOFF, apply_deliveries
 from pedalcast.operators.changes import CHANGE, INSERTED
 from pedalcast.plans.weather import SENSOR_DAY, keyed_sheets, per_hour, read_cells
 from pedalcast.sources.folders import output_folder
@@ -24,11 +24,12 @@ def upsert_weather_sheets(
 ) -> DataFrame:
     """Store the sheets received before ``cutoff``, merge in the rest, and return the table.
 
-    ``change`` says whether the later delivery ``inserted``, ``replaced`` or ``kept`` a sheet.
+    Started again on the same ``output``, it merges the sheets that have come since. ``change`` says
+    whether the latest delivery ``inserted``, ``replaced`` or ``kept`` a sheet.
     """
-    store = SheetStore(spark, output_folder(spark, output, "sheets"))
-    for batch, sheets in enumerate(split_by_arrival(read_sheets(spark, data_dir), cutoff)):
-        store.apply(batch, sheets)
+    folder = output_folder(spark, output, "sheets")
+    store = SheetStore(spark, folder)
+    batch = apply_deliveries(store, folder, [read_sheets(spark, data_dir)], cutoff)
     merged = store.table.changes(batch).select(*SENSOR_DAY, CHANGE)
     return store.table.read().join(merged, SENSOR_DAY, "left").fillna("kept", [CHANGE])
 

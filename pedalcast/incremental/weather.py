@@ -4,11 +4,11 @@ Three tables build on each other: totals that a late sheet can be added to, stat
 history that their lags need, and the hourly rows that users read.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalcast.domain import MEASURES, WEATHER_FEATURES
-from pedalcast.incremental.arrivals import CUTOFF, split_by_arrival
+from pedalcast.incremental.arrivals import CUTOFF, apply_deliveries
 from pedalcast.operators import series
 from pedalcast.operators.changes import CHANGE
 from pedalcast.operators.sizing import materialize
@@ -28,6 +28,9 @@ from pedalcast.sources.raw import read_sheets
 
 _ENTRIES = "array<struct<tick bigint, temperature double, wind double, rain double>>"
 
+# So many months are read sooner than it is found out which of them are needed.
+_FEW_MONTHS = 3
+
 TOTALS_LAYOUT = {
     "station": "bigint",
     "magnitud": "int",
@@ -47,10 +50,14 @@ HOURS_LAYOUT = {
 def refresh_weather_lags(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
-    """Store the hourly weather as of ``cutoff``, apply the later sheets, and return the changes."""
-    store = HourlyWeatherStore(spark, output_folder(spark, output, "hourly-weather"))
-    for batch, sheets in enumerate(split_by_arrival(read_sheets(spark, data_dir), cutoff)):
-        store.apply(batch, sheets)
+    """Store the hourly weather as of ``cutoff``, apply the later sheets, and return the changes.
+
+    Started again on the same ``output``, it applies the sheets that have come since. The changes
+    are always those of the latest delivery.
+    """
+    folder = output_folder(spark, output, "hourly-weather")
+    store = HourlyWeatherStore(spark, folder)
+    batch = apply_deliveries(store, folder, [read_sheets(spark, data_dir)], cutoff)
     return store.table.changes(batch)
 
 
@@ -104,10 +111,10 @@ class WeatherDays:
         """The two stored days on each side of a touched day. Those after it are to be renewed.
 
         Two days always hold two entries, so no history reaches farther. The search reads only the
-        key columns of the table.
+        key columns of the months that it needs.
         """
         stations = touched.select("station").distinct()
-        stored = self.table.read().join(stations, "station", "left_semi")
+        stored = self.table.read(self._months_around(touched)).join(stations, "station", "left_semi")
         calendar = (
             stored.select(*STATION_DAY, F.lit(False).alias("touched"))
             .union(touched.select(*STATION_DAY, F.lit(True)))
@@ -125,6 +132,25 @@ class WeatherDays:
         wanted = materialize(marked.where("near AND NOT touched").select(*STATION_DAY, "renew"))
         return self.table.lookup(wanted.drop("renew")).drop("history").join(wanted, STATION_DAY)
 
+    def _months_around(self, touched: DataFrame) -> list[str]:
+        """The stored months that hold all neighbours of the touched days.
+
+        As a rule, one month to each side does. All earlier or later months are added only if some
+        station has fewer than two days on that side.
+        """
+        months = self.table.parts()
+        if len(months) <= _FEW_MONTHS:
+            return list(months)
+        edges = F.add_months(F.min("fecha"), -1), F.add_months(F.max("fecha"), 1)
+        low, high = touched.agg(*[_month_name(edge) for edge in edges]).first()
+        near = [month for month in months if low <= month <= high]
+        spans = touched.groupBy("station").agg(F.min("fecha").alias("a"), F.max("fecha").alias("z"))
+        around = spans.join(self.table.read(near), "station", "left").groupBy("station")
+        sides = {"earlier": "fecha < a", "later": "fecha > z"}
+        lacks = around.agg(*[F.expr(f"count_if({days}) < 2 AS {s}") for s, days in sides.items()])
+        earlier, later = lacks.agg(*map(F.bool_or, sides)).first()
+        return [month for month in months if (earlier or low <= month) and (later or month <= high)]
+
 
 class HourlyWeatherStore:
     """One row per station hour, equal to ``load_weather`` over all sheets so far."""
@@ -140,3 +166,8 @@ class HourlyWeatherStore:
         self._days.apply(batch, sheets)
         renewed = self._days.table.changes(batch).drop(CHANGE)
         self.table.renew(batch, renewed.select(*STATION_DAY), hourly_features(renewed))
+
+
+def _month_name(day: Column) -> Column:
+    """The first day of the month as text, kept to the years whose text sorts like the dates."""
+    return F.trunc(F.least(day, F.lit("9999-12-31").cast("date")), "month").cast("string")

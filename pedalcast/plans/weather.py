@@ -109,10 +109,15 @@ def per_hour(aggregate: str, array: str) -> Column:
     return F.expr(f"array({elements})")
 
 
+def sheets_of(sheets: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The raw sheets whose magnitude is one of the measures."""
+    return sheets.where(F.col("magnitud").isin([MAGNITUDES[name] for name in measures]))
+
+
 def keyed_sheets(sheets: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
     """The raw sheets that have a ``station``, a ``fecha`` and a magnitude (of ``measures``)."""
     if measures:
-        sheets = sheets.where(F.col("magnitud").isin([MAGNITUDES[name] for name in measures]))
+        sheets = sheets_of(sheets, measures)
     keyed = sheets.withColumnRenamed("estacion", "station").withColumn("fecha", sheet_date())
     return keyed.where("station IS NOT NULL AND magnitud IS NOT NULL AND fecha IS NOT NULL")
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalcast.sources.folders import child, parent
+from pedalcast.sources.folders import child, glob, parent
 from pedalcast.sources.schemas import Layout
 from pedalcast.sources.tables import read_folders
 from pedalcast.sources.versions import finished_versions, folder_number, new_version
@@ -27,11 +27,19 @@ class BatchTable:
         self._partition = partition
         versions = finished_versions(spark, child(path, "batch=*"))
         self._folders = {folder_number(parent(version)): version for version in versions}
+        self._partitions: dict[int, set[str]] = {}
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
         return sorted(self._folders)
 
+    def partitions(self, batch: int) -> set[str]:
+        """The values of the partition column in a batch, as its folders spell them."""
+        if batch not in self._partitions:
+            folders = glob(self._spark, child(self._folders[batch], f"{self._partition}=*"))
+            self._partitions[batch] = {folder.rpartition("=")[2] for folder in folders}
+        return self._partitions[batch]
+
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, unless it is there already."""
         if batch in self._folders:

@@ -3,7 +3,7 @@
 Each batch appends only its changed rows, and reading keeps the latest row of each key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,20 @@ from pedalcast.sources.tables import empty_frame
 
 SNAPSHOT_EVERY = 50
 
+# The buckets of a table whose key has no date.
+BUCKETS = 32
+
+# How the folder of a null month is named.
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
 
 class KeyedTable:
-    """A table with one row per ``key``.
+    """A table with one row per ``key``, divided into parts so that a batch costs what it changes.
 
-    ``day`` names a date among the key columns. The files are then divided by its month, and a
-    lookup reads only the months that it asks for. After every ``snapshot_every`` batches the whole
-    state is written once, so that reading never needs more batches than that.
+    If ``day`` names a date among the key columns, a part is one of its months. Else it is one of so
+    many hash ``buckets`` of the key, a number that must stay the same for a stored table. A lookup
+    reads only the parts that it asks for. After every ``snapshot_every`` batches the parts that
+    they touched are written anew, so that reading never needs more batches than that.
     """
 
     def __init__(
@@ -35,16 +42,20 @@ class KeyedTable:
         key: Sequence[str],
         day: str | None = None,
         snapshot_every: int = SNAPSHOT_EVERY,
+        buckets: int = BUCKETS,
     ):
         self._spark = spark
         self._layout = layout
         self._key = key
         self._day = day
         self._snapshot_every = snapshot_every
-        stored = {**layout, CHANGE: "string"} | ({"month": "date"} if day else {})
-        partition = "month" if day else None
-        self._changes = BatchTable(spark, child(path, "changes"), stored, partition)
-        self._snapshots = BatchTable(spark, child(path, "snapshots"), stored, partition)
+        if day:
+            self._part, kind, self._part_of = "month", "date", F.trunc(day, "month")
+        else:
+            self._part, kind, self._part_of = "bucket", "int", F.pmod(F.hash(*key), F.lit(buckets))
+        stored = {**layout, CHANGE: "string", self._part: kind}
+        self._changes = BatchTable(spark, child(path, "changes"), stored, self._part)
+        self._snapshots = BatchTable(spark, child(path, "snapshots"), stored, self._part)
 
     def has(self, batch: int) -> bool:
         """Whether the batch has been merged."""
@@ -66,7 +77,8 @@ class KeyedTable:
             raise ValueError(f"batch {batch} cannot follow {merged[-1]} in {self._changes.path}")
         self._changes.append(batch, self._as_stored(rows))
         if (len(merged) + 1) % self._snapshot_every == 0:
-            self._snapshots.append(batch, self._as_stored(self.read()))
+            touched = set().union(*map(self._changes.partitions, self._since_snapshot()))
+            self._snapshots.append(batch, self._as_stored(self._latest(touched)))
 
     def renew(self, batch: int, scope: DataFrame, rows: DataFrame) -> None:
         """Make ``lookup(scope)`` equal to ``rows``, merging only what differs."""
@@ -79,39 +91,33 @@ class KeyedTable:
         """The rows that a batch merged, with the ``change`` they came with."""
         return self._changes.read([batch]).select(*self._layout, CHANGE)
 
-    def read(self, months: Sequence[str] | None = None) -> DataFrame:
-        """The current rows: all, or those of the months that start on the given ISO dates."""
-        batches, snapshots = self._changes.batches(), self._snapshots.batches()
-        if not batches:
+    def parts(self) -> set[str]:
+        """All parts that have been written: first days of months in ISO form, or bucket numbers."""
+        unfolded = self._changes.batches()[:1] + self._since_snapshot()
+        return set(self._newest_snapshots()).union(*map(self._changes.partitions, unfolded))
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows: all, or those of some ``parts``."""
+        if self.is_new():
             return empty_frame(self._spark, self._layout)
-        in_months = "true" if months is None else F.col("month").cast("string").isin(list(months))
-        base, start = (self._snapshots, snapshots[-1]) if snapshots else (self._changes, batches[0])
-        rows = base.read([start]).where(in_months)
-        if later := [batch for batch in batches if batch > start]:
-            changes = self._changes.read(later).where(in_months)
-            untouched = join_null_safe(rows, changes.select(*self._key), self._key, "left_anti")
-            if len(later) > 1:
-                newest = F.max_by(F.struct(*changes.columns), "batch").alias("row")
-                changes = changes.groupBy(*self._key).agg(newest).select("row.*")
-            rows = untouched.unionByName(changes)
-        return rows.where(~F.col(CHANGE).eqNullSafe(DELETED)).select(*self._layout)
+        return self._latest(parts).where(_is_alive()).select(*self._layout)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that equal some row of ``wanted`` in all of its columns.
 
-        The wanted months prune folders, and the wanted ranges let Parquet skip row groups.
+        The wanted parts prune folders, and the wanted ranges let Parquet skip row groups.
         ``wanted`` is read twice, so it should come from something stored.
         """
         if self.is_new():
             return empty_frame(self._spark, self._layout)
         # The figures travel as text, because PySpark cannot pass on a date before the year 1000.
         figures = {name: F.array(F.min(name), F.max(name)) for name in wanted.columns}
-        if self._day in wanted.columns:
-            # The calendar bounds the number of months.
-            figures["months"] = F.collect_set(self._month())
+        if set([self._day] if self._day else self._key) <= set(wanted.columns):
+            # The calendar, or the number of buckets, bounds the parts.
+            figures["parts"] = F.collect_set(_part_name(self._part_of))
         texts = [figure.cast("array<string>").alias(name) for name, figure in figures.items()]
         extent = wanted.agg(*texts, total_bytes().alias("bytes")).first().asDict()
-        rows = self.read(extent.get("months"))
+        rows = self.read(extent.get("parts"))
         for name in wanted.columns:
             rows = rows.where(F.isnull(name) | self._between(name, *extent[name]))
         if not fits_broadcast(extent["bytes"]):
@@ -129,7 +135,44 @@ class KeyedTable:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         if CHANGE not in rows.columns:
             rows = rows.withColumn(CHANGE, F.lit(None).cast("string"))
-        return rows.withColumn("month", self._month()) if self._day else rows
+        rows = rows.withColumn(self._part, self._part_of)
+        # Every task has rows of every bucket, and would write a small file for each.
+        return rows if self._day else rows.hint("rebalance", self._part)
+
+    def _since_snapshot(self) -> list[int]:
+        """The batches that are in no snapshot. The first batch serves as one itself."""
+        batches = self._changes.batches()
+        folded = max(self._snapshots.batches() + batches[:1], default=0)
+        return [batch for batch in batches if batch > folded]
+
+    def _newest_snapshots(self) -> dict[str, int]:
+        batches = self._snapshots.batches()
+        return {part: batch for batch in batches for part in self._snapshots.partitions(batch)}
+
+    def _latest(self, parts: Collection[str] | None) -> DataFrame:
+        """The latest row of each key. Fresh deletions stay, lest an emptied part leave no folder."""
+        name = _part_name(F.col(self._part))
+        is_wanted = F.lit(True) if parts is None else name.isin(list(parts))
+        rows = self._changes.read(self._changes.batches()[:1])
+        if newest := self._newest_snapshots():
+            places = [f"{batch}/{part}" for part, batch in newest.items()]
+            folded = self._snapshots.read(sorted(set(newest.values())))
+            folded = folded.where(F.concat_ws("/", "batch", name).isin(places))
+            rows = rows.where(~name.isin(list(newest))).unionByName(folded)
+        rows = rows.where(is_wanted & _is_alive())
+        if later := self._since_snapshot():
+            changes = self._changes.read(later).where(is_wanted)
+            untouched = join_null_safe(rows, changes.select(*self._key), self._key, "left_anti")
+            if len(later) > 1:
+                last = F.max_by(F.struct(*changes.columns), "batch").alias("row")
+                changes = changes.groupBy(*self._key).agg(last).select("row.*")
+            rows = untouched.unionByName(changes)
+        return rows
+
+
+def _part_name(part: Column) -> Column:
+    return F.coalesce(part.cast("string"), F.lit(_NULL_PART))
+
 
-    def _month(self) -> Column:
-        return F.trunc(self._day, "month")
+def _is_alive() -> Column:
+    return ~F.col(CHANGE).eqNullSafe(DELETED)

@@ -12,7 +12,12 @@ from pyspark.sql.types import StructType
 
 from pedalcast.sources.folders import child, exists, glob
 from pedalcast.sources.schemas import Layout, ddl
-from pedalcast.sources.versions import current_version, finished_versions, new_version
+from pedalcast.sources.versions import (
+    current_version,
+    finished_versions,
+    folder_number,
+    new_version,
+)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,6 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_stored_version(spark, path) or path)
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The number of a table's current version; 0 if it is not kept in versions."""
+    version = _stored_version(spark, table_path(data_dir, name))
+    return folder_number(version) if version else 0
+
+
 def read_growing_table(spark: SparkSession, data_dir: str, name: str, layout: Layout) -> DataFrame:
     """Read a table that a job appends to. It is empty until the first write."""
     if not has_table(spark, data_dir, name):

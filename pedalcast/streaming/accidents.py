@@ -22,6 +22,7 @@ PLACED_LAYOUT = {
     "station": "bigint",
     "distance": "double",
 }
+SEEN_LAYOUT = {"fecha": "date", "distrito": "string", CASE: "string", LABEL: "int"}
 DAILY_LAYOUT = {"fecha": "date", "distrito": "string", "accidents": "bigint", "severe": "bigint"}
 
 
@@ -62,30 +63,22 @@ def stream_daily_severity(
 ) -> DataFrame:
     """Keep live counts of accidents and severe accidents per day and district.
 
-    A stream cannot count distinct values, so each row is turned into marks: 0 for "happened" and,
-    if it is severe, also 1. The state store lets each mark of an accident through once.
+    Rows count however late they come, so the accidents seen so far are kept in a table divided by
+    month, not in a state store. A batch counts anew just the days and districts that it touches.
     """
     folder = output_folder(spark, output, "daily-severity")
     group = ["fecha", "distrito"]
-    table = KeyedTable(spark, child(folder, "counts"), DAILY_LAYOUT, group)
-    counts = (
-        _clean_stream(spark, data_dir, pace)
-        .dropna(subset=[CASE, "fecha"])
-        .fillna(UNKNOWN, ["distrito"])
-        .select(*group, CASE, F.explode(F.sequence(F.lit(0), LABEL)).alias("mark"))
-        .dropDuplicates()
-        .groupBy(*group)
-        .agg(F.count_if(F.col("mark") == 0).alias("accidents"), F.sum("mark").alias("severe"))
-    )
-
-    def merge(batch: int, rows: DataFrame) -> None:
-        if table.has(batch):
-            # A repeated batch must still run to its end, or the state store does not advance.
-            rows.write.format("noop").mode("append").save()
-        else:
-            table.merge(batch, rows)
-
-    run_batches(counts, merge, folder, pace)
+    seen = KeyedTable(spark, child(folder, "seen"), SEEN_LAYOUT, list(SEEN_LAYOUT), "fecha")
+    table = KeyedTable(spark, child(folder, "counts"), DAILY_LAYOUT, group, "fecha")
+
+    def recount(batch: int, rows: DataFrame) -> None:
+        seen.merge(batch, rows.distinct())
+        touched = seen.lookup(seen.changes(batch).select(*group)).groupBy(*group)
+        counts = F.count_distinct(CASE).alias("accidents"), F.sum(LABEL).alias("severe")
+        table.merge(batch, touched.agg(*counts))
+
+    dated = _clean_stream(spark, data_dir, pace).dropna(subset=[CASE, "fecha"])
+    run_batches(dated.fillna(UNKNOWN, ["distrito"]).select(*SEEN_LAYOUT), recount, folder, pace)
     return table.read()
 
 

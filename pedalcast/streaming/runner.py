@@ -39,3 +39,9 @@ def run_batches(
     """Call ``apply(batch, rows)`` for each batch. After a stop, the last batch may come again."""
     writer = rows.writeStream.outputMode("update")
     run(writer.foreachBatch(lambda batch_rows, batch: apply(batch, batch_rows)), folder, pace)
+
+
+def spread_batch(rows: DataFrame) -> DataFrame:
+    """Deal a batch out to all cores if its files would leave most of them idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.select().rdd.getNumPartitions() >= cores else rows.repartition(cores)

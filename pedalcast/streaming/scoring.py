@@ -6,9 +6,9 @@ from pedalcast.domain import CASE, LABEL
 from pedalcast.learning.models import fit_model, score, stored_model
 from pedalcast.learning.preparation import training_rows
 from pedalcast.learning.recipes import LOGISTIC, Recipe
-from pedalcast.sources.folders import output_folder
-from pedalcast.sources.study import read_study, stream_study
-from pedalcast.sources.tables import read_growing_table, table_path
+from pedalcast.sources.folders import child, output_folder
+from pedalcast.sources.study import STUDY, read_study, stream_study
+from pedalcast.sources.tables import read_growing_table, table_path, table_version
 from pedalcast.streaming.runner import CATCH_UP, Pace, run
 
 # The stored table of scores.
@@ -21,7 +21,9 @@ def stream_severity_scores(
 ) -> DataFrame:
     """Score feature rows as they arrive, with the model stored in ``output``.
 
-    If there is none yet, a logistic model is first fitted on the training rows and stored.
+    If there is none yet, a logistic model is first fitted on the training rows and stored. Progress
+    and scores are kept per version of the feature table, in the subfolder ``source-N``, so a rebuilt
+    table is scored afresh.
     """
     folder = output_folder(spark, output, "severity-scores")
     model = stored_model(
@@ -29,6 +31,7 @@ def stream_severity_scores(
         folder,
         lambda: fit_model(training_rows(read_study(spark, data_dir)), Recipe(LOGISTIC)),
     )
+    folder = child(folder, f"source-{table_version(spark, data_dir, STUDY)}")
     scores = score(model, stream_study(spark, data_dir, pace.files_per_batch)).select(*SCORE_LAYOUT)
     writer = scores.writeStream.format("parquet").option("path", table_path(folder, SCORES))
     run(writer, folder, pace)

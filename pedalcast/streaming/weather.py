@@ -12,16 +12,16 @@ from pedalcast.domain import CASE, MEASURES
 from pedalcast.incremental.weather import WeatherTotals
 from pedalcast.operators import series
 from pedalcast.operators.changes import CHANGE
-from pedalcast.operators.sizing import materialize, spread
+from pedalcast.operators.sizing import materialize
 from pedalcast.plans.accidents import clean_accidents
 from pedalcast.plans.features import accident_tick, join_days
 from pedalcast.plans.placement import Placer
 from pedalcast.plans.stations import load_stations
-from pedalcast.plans.weather import STATION_DAY, STATION_HOUR, hourly_measures
+from pedalcast.plans.weather import STATION_DAY, STATION_HOUR, hourly_measures, sheets_of
 from pedalcast.sources.folders import child, output_folder
 from pedalcast.sources.keyed_table import KeyedTable
 from pedalcast.sources.raw import stream_accidents, stream_sheets
-from pedalcast.streaming.runner import CATCH_UP, Pace, run_batches
+from pedalcast.streaming.runner import CATCH_UP, Pace, run_batches, spread_batch
 
 _HOUR = {"station": "bigint", "fecha": "date", "hora": "string"}
 _MEASURES = dict.fromkeys(MEASURES, "double")
@@ -30,6 +30,8 @@ HOURLY_LAYOUT = {**_HOUR, **_MEASURES, "readings": "bigint"}
 REQUEST_LAYOUT = {CASE: "string", **_HOUR}
 MATCH_LAYOUT = {**REQUEST_LAYOUT, **_MEASURES}
 
+_REQUEST_CELLS = (CASE, "fecha", "hora", "coordenada_x_utm", "coordenada_y_utm")
+
 
 def stream_hourly_weather(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
@@ -40,10 +42,10 @@ def stream_hourly_weather(
     table = KeyedTable(spark, child(folder, "hours"), HOURLY_LAYOUT, STATION_HOUR, day="fecha")
 
     def update(batch: int, sheets: DataFrame) -> None:
-        totals.apply(batch, spread(sheets))
+        totals.apply(batch, spread_batch(sheets))
         table.merge(batch, hourly_measures(totals.touched_days(batch)).fillna(0.0, MEASURES))
 
-    run_batches(stream_sheets(spark, data_dir, pace.files_per_batch), update, folder, pace)
+    run_batches(_measure_stream(spark, data_dir, pace), update, folder, pace)
     return table.read()
 
 
@@ -56,13 +58,15 @@ def stream_accident_weather(
     """
     folder = output_folder(spark, output, "accident-weather")
     store = MatchStore(spark, folder, load_stations(spark, data_dir))
-    accidents = stream_accidents(spark, data_dir, pace.files_per_batch)
-    sheets = stream_sheets(spark, data_dir, pace.files_per_batch)
+    accidents = stream_accidents(spark, data_dir, pace.files_per_batch).select(*_REQUEST_CELLS)
+    sheets = _measure_stream(spark, data_dir, pace)
     arrivals = accidents.withColumn("is_sheet", F.lit(False)).unionByName(
         sheets.withColumn("is_sheet", F.lit(True)), allowMissingColumns=True
     )
 
     def match(batch: int, rows: DataFrame) -> None:
+        # Each use of a batch would read the files of both sides again.
+        rows = materialize(spread_batch(rows))
         store.apply(batch, rows.where("NOT is_sheet"), rows.where("is_sheet"))
 
     run_batches(arrivals, match, folder, pace)
@@ -102,3 +106,8 @@ class MatchStore:
     def _request_weather(self, batch: int, accidents: DataFrame) -> None:
         timed = clean_accidents(accidents).where(accident_tick().isNotNull())
         self._requests.merge(batch, self._placer.place(timed).select(*REQUEST_LAYOUT).distinct())
+
+
+def _measure_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    """The sheets of the three measures. Only a filter on the stream itself reaches the files."""
+    return sheets_of(stream_sheets(spark, data_dir, pace.files_per_batch), MEASURES)

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pedalcast.domain import CATEGORIES, WEATHER_FEATURES
-from pedalcast.learning.run_log import RUN_LAYOUT
+from pedalcast.learning.run_log import BACKUP_LAYOUT, RUN_LAYOUT
 from pedalcast.sources import schemas
 
 EARLY = datetime(2024, 1, 10)
@@ -26,6 +26,14 @@ LAYOUTS = {
     "weather_sheets": schemas.SHEETS | ARRIVAL,
     "study_accidents": schemas.FEATURES,
     "experiment_runs": RUN_LAYOUT,
+    "run_backups": BACKUP_LAYOUT,
+    "model_scores": {
+        "experiment_id": "bigint",
+        "modelo": "string",
+        "num_expediente": "string",
+        "accidente_grave": "int",
+        "score": "double",
+    },
 }
 
 

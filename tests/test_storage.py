@@ -1,6 +1,8 @@
 """Stored tables, the database and the shared folder."""
 
+import logging
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +17,7 @@ from pedalcast.sources.keyed_table import KeyedTable
 from pedalcast.sources.study import read_study
 from pedalcast.sources.tables import read_table, replace_table
 from tests.compare import assert_same_rows, plan_of, tuples
-from tests.rows import feature_row
+from tests.rows import accident, feature_row, sheet, station
 
 JANUARY, MARCH = date(2024, 1, 5), date(2024, 3, 5)
 LAYOUT = {"name": "string", "day": "date", "value": "double"}
@@ -77,6 +79,27 @@ def test_lookup_reads_only_the_wanted_months(spark, output, frame):
     assert tuples(found) == [("a", JANUARY, 1.0)]
 
 
+def test_lookup_by_key_reads_only_that_keys_bucket(spark, output, frame):
+    table = KeyedTable(spark, output, LAYOUT, ["name"])
+    table.merge(0, frame(*[(str(number), JANUARY, 1.0) for number in range(20)]))
+    found = table.lookup(frame(("7", JANUARY, 0.0)).select("name"))
+    assert "bucket" in plan_of(found).partition("PartitionFilters")[2].partition("\n")[0]
+    assert tuples(found, "name") == [("7",)]
+
+
+def test_a_snapshot_rewrites_only_touched_months_and_keeps_an_emptied_one_empty(
+    spark, output, frame
+):
+    table = KeyedTable(spark, output, LAYOUT, ["name", "day"], "day", snapshot_every=2)
+    table.merge(0, frame(("a", JANUARY, 1.0), ("b", MARCH, 2.0), ("c", None, 3.0)))
+    table.merge(1, frame(("b", MARCH, 2.0, "deleted")))
+    table.merge(2, frame(("c", None, 4.0)))
+    table.merge(3, frame())
+    months = sorted(folder.name for folder in Path(output).glob("snapshots/*/*/month=*"))
+    assert months == ["month=2024-03-01", "month=__HIVE_DEFAULT_PARTITION__"]
+    assert tuples(table.read()) == [("a", JANUARY, 1.0), ("c", None, 4.0)]
+
+
 def test_renew_merges_only_what_differs(spark, output, frame):
     table = KeyedTable(spark, output, LAYOUT, ["name"])
     table.merge(0, frame(*[(name, JANUARY, 1.0) for name in ("same", "moved", "gone", "outside")]))
@@ -112,6 +135,36 @@ def test_rows_doubled_by_a_repeated_task_are_written_anew(spark, database, monke
     assert tuples(database.read(spark, "numbers")) == [(0,), (1,)]
 
 
+def test_a_failed_publish_leaves_the_old_table_whole(spark, database):
+    database.replace("numbers", spark.range(2), key="id")
+    failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('stop')) AS id")
+    with pytest.raises(PySparkException):
+        database.replace("numbers", failing, key="id")
+    assert tuples(database.read(spark, "numbers")) == [(0,), (1,)]
+    indexes = "(SELECT conglomeratename FROM sys.sysconglomerates WHERE isindex) i"
+    assert sum(name.startswith("SHARD_") for (name,) in tuples(database.read(spark, indexes))) == 1
+
+
+def test_sources_reach_the_database_under_coded_names(spark, data, database, caplog):
+    accidents = [accident("matched"), accident("unmatched", hora="09:00")]
+    folder = data.deliver(
+        stations=[station(1)], weather_sheets=[sheet(1, {2: 7})], accidents_new=accidents
+    )
+    with caplog.at_level(logging.INFO, "pedalcast"):
+        loaded = publishing.sources_to_database(spark, folder, database)
+    assert tuples(loaded, "num_expediente", "temperature") == [("matched", 7)]
+    assert tuples(database.read(spark, publishing.TABLE_NAME), "T_83_t=0") == [(7,)]
+    for step in ("2 accidents before", "1 of 2", "|-- rain_lag2: double", "expediente='matched'"):
+        assert step in caplog.text
+
+
+def test_small_files_are_written_once_and_read_back(spark, tmp_path):
+    path = str(tmp_path / "a b" / "bytes")
+    folders.write_bytes(spark, path, b"\x00\xff")
+    assert folders.read_bytes(spark, path) == b"\x00\xff"
+    assert folders.as_uri(spark, path).endswith("/a%20b/bytes")
+
+
 def test_a_table_with_coded_names_is_fetched_with_plain_ones(spark, small_data, database, output):
     publishing.publish_feature_table(spark, small_data, database, "coded", coded_names=True)
     assert {"T_83_t=0", "P_89_t-2h"} < set(database.read(spark, "coded").columns)
