@@ -11,6 +11,12 @@ TOLERANCE = 1e-9
 # What a metric at or below zero counts as, so that its logarithm exists.
 METRIC_FLOOR = 1e-9
 
+# The 97.5% point of Student's t with 1 to 10 degrees of freedom.
+T_POINTS = (12.7062, 4.3027, 3.1824, 2.7764, 2.5706, 2.4469, 2.3646, 2.3060, 2.2622, 2.2281)
+
+# The same point as a series in 1 / degrees (Cornish-Fisher), as exact from 11 degrees on.
+T_SERIES = (1.959964, 2.372271, 2.822499, 2.555850, 1.589534)
+
 
 def is_finite(value: Column | str) -> Column:
     """True for a real number, false for NaN and the infinities, null for null."""
@@ -50,3 +56,11 @@ def signal_to_noise(metrics: Column) -> Column:
     """
     losses = F.transform(usable_metrics(metrics), lambda value: F.pow(value, -2))
     return -10 * F.log10(array_mean(losses))
+
+
+def margin_of_mean(deviation: Column, count: Column) -> Column:
+    """How far the 95% interval of a sample's mean reaches to each side; null for a single value."""
+    degrees = F.nullif(count - 1, F.lit(0))
+    series = sum(term / F.pow(degrees, power) for power, term in enumerate(T_SERIES))
+    point = F.coalesce(F.try_element_at(F.lit(list(T_POINTS)), degrees.try_cast("int")), series)
+    return point * deviation / F.sqrt(count)

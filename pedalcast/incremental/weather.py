@@ -114,7 +114,8 @@ class WeatherDays:
         key columns of the months that it needs.
         """
         stations = touched.select("station").distinct()
-        stored = self.table.read(self._months_around(touched)).join(stations, "station", "left_semi")
+        months = self._months_around(touched)
+        stored = self.table.read(months).join(stations, "station", "left_semi")
         calendar = (
             stored.select(*STATION_DAY, F.lit(False).alias("touched"))
             .union(touched.select(*STATION_DAY, F.lit(True)))

@@ -150,7 +150,7 @@ class KeyedTable:
         return {part: batch for batch in batches for part in self._snapshots.partitions(batch)}
 
     def _latest(self, parts: Collection[str] | None) -> DataFrame:
-        """The latest row of each key. Fresh deletions stay, lest an emptied part leave no folder."""
+        """The latest row of each key. Fresh deletions stay, so an emptied part keeps a folder."""
         name = _part_name(F.col(self._part))
         is_wanted = F.lit(True) if parts is None else name.isin(list(parts))
         rows = self._changes.read(self._changes.batches()[:1])

@@ -9,6 +9,7 @@ STUDY = "study_accidents"
 RUNS = "experiment_runs"
 BACKUPS = "run_backups"
 SCORES = "model_scores"
+DUEL_RUNS = "duel_runs"
 
 
 def read_study(spark: SparkSession, data_dir: str) -> DataFrame:

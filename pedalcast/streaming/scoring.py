@@ -22,8 +22,8 @@ def stream_severity_scores(
     """Score feature rows as they arrive, with the model stored in ``output``.
 
     If there is none yet, a logistic model is first fitted on the training rows and stored. Progress
-    and scores are kept per version of the feature table, in the subfolder ``source-N``, so a rebuilt
-    table is scored afresh.
+    and scores are kept per version of the feature table, in the subfolder ``source-N``, so a
+    rebuilt table is scored afresh.
     """
     folder = output_folder(spark, output, "severity-scores")
     model = stored_model(
