@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pedalcast import plain_sql
+from pedalcast.domain import LABEL
+from pedalcast.operators.metrics import area_under_pr
 
 
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -18,6 +20,12 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def lift(scores: DataFrame) -> float:
+    """How many times better than chance the scores rank the severe accidents."""
+    area = area_under_pr(scores, [], LABEL).first()
+    return area.auc_pr * area.scored / area.positives
+
+
 def plan_of(frame: DataFrame) -> str:
     """The frame's physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

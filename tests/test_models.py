@@ -6,31 +6,27 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from pedalcast.domain import CASE, FOLDS, LABEL, MEASURES
-from pedalcast.learning import comparisons, scoring
+from pedalcast.learning import comparisons, importance, scoring
 from pedalcast.learning.encoding import scaled_feature_vectors
-from pedalcast.learning.models import first_trees, fit_model, score, severe_chance
+from pedalcast.learning.models import first_trees, fit_model, score, severe_chance, stored_model
 from pedalcast.learning.preparation import folded, training_rows
 from pedalcast.learning.recipes import Recipe, draw_settings
 from pedalcast.learning.validation import CrossValidation
 from pedalcast.operators.metrics import area_under_pr
-from pedalcast.sources.study import read_study
+from pedalcast.sources.study import STUDY, read_study
+from pedalcast.sources.tables import replace_table
 from pedalcast.streaming.scoring import stream_severity_scores
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, lift, tuples
 from tests.rows import DataFolder, accident, feature_row, rainy_study, sheet, station
 
 
-def lift(scores) -> float:
-    """How many times better than chance the scores rank the severe accidents."""
-    area = area_under_pr(scores, [], LABEL).first()
-    return area.auc_pr * area.scored / area.positives
-
-
 @pytest.fixture
 def rainy(data) -> str:
     return data.deliver(study_accidents=rainy_study())
@@ -65,6 +61,38 @@ def test_null_and_unseen_categories_score_alike(spark, rainy):
     assert_same_rows(null, unseen)
 
 
+def test_a_model_with_very_many_categories_is_stored_and_scores(spark, output, no_broadcast):
+    accidents = spark.range(70_000).selectExpr(
+        f"string(id) AS {CASE}",
+        f"int(id % 2) AS {LABEL}",
+        *[f"0D AS {name}" for name in MEASURES],
+        "'district ' || id AS distrito",
+    )
+    fitted = fit_model(accidents, Recipe("LR"), {"reg_param": 1})
+    model = stored_model(spark, output, lambda: fitted)
+    assert model.classifier.numFeatures == 3 + 70_000
+    districts = ["district 69998", "district 69999", "unheard of", None]
+    asked = accidents.limit(1).withColumn("distrito", F.explode(F.lit(districts)))
+    vectors = dict(model.encoder.transform(asked).select("distrito", "features").collect())
+    assert [vectors[name].numNonzeros() for name in districts] == [1, 1, 0, 0]
+    scores = dict(tuples(score(model, asked), "distrito", "score"))
+    assert scores[districts[0]] < scores[None] == scores["unheard of"] < scores[districts[1]]
+
+
+def test_boosted_scores_do_not_depend_on_the_cores(spark, monkeypatch):
+    def scores_with(cores: int):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        accidents = spark.range(52_000, numPartitions=cores).selectExpr(
+            f"string(id) AS {CASE}",
+            *[f"pmod(hash(id, '{name}'), 9973) / 9973 AS {name}" for name in MEASURES],
+            f"int(rain * wind + pmod(hash(id), 100) / 100 > 1) AS {LABEL}",
+        )
+        model = fit_model(accidents, Recipe("GBT"), {"max_depth": 3, "max_iter": 2})
+        return score(model, accidents.where(f"length({CASE}) < 4")).toArrow()
+
+    assert_same_rows(scores_with(1), scores_with(5))
+
+
 def test_coefficients_equal_those_of_newtons_method(spark, odd_data):
     rows = read_study(spark, odd_data).select(LABEL, *MEASURES).toPandas().to_numpy(float)
     rows = rows[np.isfinite(rows).all(axis=1)]
@@ -193,3 +221,29 @@ def test_a_stream_scores_each_row_once_and_like_the_batch(spark, data, rainy, ou
     scores = tuples(stream_severity_scores(spark, rainy, output), CASE, "score")
     assert len(scores) == len(expected) + 1
     assert dict(scores)["twin"] == dict(scores)[twin[CASE]]
+
+
+def test_a_stream_scores_a_rebuilt_table_afresh(spark, rainy, output, tmp_path):
+    accidents, folder = read_study(spark, rainy).dropna(subset="wind"), str(tmp_path / "rebuilt")
+    for rows in (accidents.where("temperature < 15"), accidents):
+        replace_table(rows, folder, STUDY)
+        assert tuples(stream_severity_scores(spark, folder, output), CASE) == tuples(rows, CASE)
+
+
+def test_a_shuffle_permutes_one_input_however_the_rows_come(spark, rainy):
+    accidents, inputs = read_study(spark, rainy), ["rain", "sexo"]
+    variants = importance.shuffled_variants(accidents, inputs)
+    assert_same_rows(importance.shuffled_variants(accidents.repartition(5), inputs), variants)
+    shuffled = variants.where("feature = 'sexo' AND shuffle = 2")
+    assert tuples(shuffled, "sexo") == tuples(accidents, "sexo")
+    assert tuples(shuffled, LABEL, "rain") == tuples(accidents, LABEL, "rain")
+    assert tuples(shuffled, LABEL, *inputs) != tuples(accidents, LABEL, *inputs)
+
+
+def test_both_models_rely_on_the_rain(spark, rainy, short_boosting):
+    rows = importance.input_importance(spark, rainy).collect()
+    assert [(row.modelo, row.place) for row in rows] == list(product(("LR", "GBT"), range(1, 8)))
+    for row in rows:
+        assert row.importance == pytest.approx(row.auc_pr - np.mean(row.shuffled_auc_prs))
+        assert (row.feature == "rain") == (row.place == 1) == (row.importance > 0.2)
+        assert row.feature != "distrito" or row.shuffled_auc_prs == [pytest.approx(row.auc_pr)] * 3
