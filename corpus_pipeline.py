@@ -72,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``, and store each result as a table of ``output``."""
+    """Apply the stages to ``documents``, and store each result as a table of ``output``."""
     folder = output_folder(spark, output, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

@@ -182,6 +182,6 @@ def _not_zero(frame: DataFrame) -> DataFrame:
 
 @lru_cache(maxsize=1)
 def _rotation(dimension: int, bits: int, seed: int) -> np.ndarray:
-    """Orthonormal rows, drawn uniformly: a vector keeps its length when it is multiplied by them."""
+    """Orthonormal rows, drawn uniformly: a vector multiplied by them keeps its length."""
     basis, triangle = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, dimension)))
     return (basis * np.sign(np.diag(triangle))).T

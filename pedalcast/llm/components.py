@@ -16,7 +16,7 @@ _POINTER_BYTES = 64
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For links between ids ``a`` and ``b``: each ``node`` and the smallest id it reaches, ``root``.
+    """Each ``node`` of links between ``a`` and ``b``, and its ``root``: the least id it reaches.
 
     A node that is its own root gets no row.
     """

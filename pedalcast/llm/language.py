@@ -195,8 +195,8 @@ def _symbols() -> np.ndarray:
     """By code point: the lower case of a letter or its accent, and else a gap."""
     # Unicode has no letter beyond its first four planes.
     characters = map(chr, range(4 * 2**16))
-    symbols = (ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else _GAP for c in characters)
-    return np.fromiter(symbols, np.uint32)
+    symbols = (c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in characters)
+    return np.fromiter(map(ord, symbols), np.uint32)
 
 
 def _count_ngrams(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,10 +63,13 @@ def mix_sources(
     copies = whole + (F.col("draw") < F.col("rate") - whole).cast("long")
     numbers = F.when(copies > 0, F.sequence(F.lit(0), (copies - 1).cast("int")))
     taken = rated.withColumn("copy", (F.explode_outer if keep_untaken else F.explode)(numbers))
-    return unstow(taken, **{name: F.col(name) for name in ("source_size", "target", "rate", "copy")})
+    added = ("source_size", "target", "rate", "copy")
+    return unstow(taken, **{name: F.col(name) for name in added})
 
 
-def source_rates(sizes: DataFrame, weights: Weights, budget: float, most_repeats: float) -> DataFrame:
+def source_rates(
+    sizes: DataFrame, weights: Weights, budget: float, most_repeats: float
+) -> DataFrame:
     """Add to each ``source`` and its ``source_size`` a ``target`` size and a repetition ``rate``.
 
     The budget is shared by weight. A target stops at ``most_repeats`` times the source's size, and

@@ -46,7 +46,8 @@ WITH vectors AS (
            list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.v, c.v)])::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id % 100 = 0 AND q.vec_id != c.vec_id
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scores
 QUALIFY rank <= 10
@@ -54,7 +55,8 @@ QUALIFY rank <= 10
 
 DOCUMENTS_WITHOUT_BOILERPLATE = r"""
 WITH lines AS (
-    SELECT doc_id, source, line, i, regexp_replace(line, '^[ \t\v\f\r]+|[ \t\v\f\r]+$', '', 'g') AS key
+    SELECT doc_id, source, line, i,
+           regexp_replace(line, '^[ \t\v\f\r]+|[ \t\v\f\r]+$', '', 'g') AS key
     FROM (
         SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS i
         FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents)

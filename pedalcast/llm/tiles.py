@@ -46,7 +46,7 @@ def usable_vectors(frame: DataFrame) -> DataFrame:
 
 
 def collect_vectors(frame: DataFrame) -> Vectors:
-    """Store the usable rows in the shared folder. Of one id's vectors, the lowest in order counts."""
+    """Store the usable rows in the shared folder. Of one id's vectors, the lowest counts."""
     ids = usable_vectors(frame).groupBy(F.col("vec_id").cast("long").alias("id"))
     rows = materialize(ids.agg(F.min("embedding").alias("vector")))
     size, dimension = rows.agg(F.count("*"), F.max(F.array_size("vector"))).first()

@@ -66,7 +66,7 @@ def test_an_endless_dialogue_is_cut_into_parts_and_loses_no_turn(spark, request,
     texts = [f"turn {number}" for number in range(95)] + ["x" * 100_000, "after"]
     rows = [(None, turn, "abc"[turn % 3], text) for turn, text in enumerate(texts)]
     turns = frame(spark, [*rows, *rows[:9], (1, 0, "a", "short")], TURNS)
-    samples = rotate_perspectives(turns, template=BRACKETS, part_chars=1000, part_turns=10).collect()
+    samples = rotate_perspectives(turns, "role", BRACKETS, part_chars=1000, part_turns=10).collect()
     learned = [piece for row in samples for piece in trained(row.text, row.loss_spans)]
     assert sorted(learned) == sorted(f"{text}]" for text in [*texts, "short"])
     parts = {row.part: row.messages for row in samples if row.conv_id is None}

@@ -58,7 +58,8 @@ def test_odd_rows_are_repeated_like_others(spark):
     rows.append((None, prose(50_000, 1), "a"))
     mix = mix_sources(frame(spark, rows, SOURCED), [1], budget=9, most_repeats=2, keep_untaken=True)
     expected = [(doc_id, copy, 50_004) for doc_id in (None, 1, 2, 3, 3) for copy in (0, 1)]
-    assert Counter(tuples(mix, "doc_id", "copy", "source_size")) == Counter([*expected, (4, None, 0)])
+    found = tuples(mix, "doc_id", "copy", "source_size")
+    assert Counter(found) == Counter([*expected, (4, None, 0)])
 
 
 def test_an_empty_table_gives_no_row_and_a_negative_weight_is_refused(spark):

@@ -50,7 +50,8 @@ def test_odd_vectors_in_the_exact_search(spark):
 
 
 def test_integer_products_are_exact_beyond_doubles_and_stop_at_a_long():
-    left, right = np.array([[2**31 + 1, 1], [1, 2]]), np.array([[2**31 + 3, 2], [-(2**62), 0], [3, 4]])
+    left = np.array([[2**31 + 1, 1], [1, 2]])
+    right = np.array([[2**31 + 3, 2], [-(2**62), 0], [3, 4]])
     assert integer_products(left, right).tolist() == [
         [(2**31 + 1) * (2**31 + 3) + 2, 1 - 2**63, 3 * 2**31 + 7],
         [2**31 + 7, -(2**62), 11],
