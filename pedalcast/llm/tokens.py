@@ -19,8 +19,9 @@ from pedalcast.llm.words import Words, bounds_of, split_words
 # Ids are handed on as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of so many words, at about 150 bytes each.
+# A worker remembers the ids of so many words, at about 150 bytes each. Long ones rarely come again.
 REMEMBERED_WORDS = 600_000
+LONGEST_REMEMBERED = 32
 
 _WORDS_PER_CALL = 1000
 
@@ -88,7 +89,9 @@ class _RememberingTokenizer:
         for places in batched(unknown, _WORDS_PER_CALL):
             found = self._ids([words[place].decode(errors="replace") for place in places])
             for place, ids in zip(places, found):
-                spelled[place] = self._known[words[place]] = ids
+                spelled[place] = ids
+                if len(words[place]) <= LONGEST_REMEMBERED:
+                    self._known[words[place]] = ids
         if len(self._known) > REMEMBERED_WORDS:
             # Frequent words are met early, so the latest make room.
             while len(self._known) > REMEMBERED_WORDS * 3 // 4:
