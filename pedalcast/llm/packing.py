@@ -9,12 +9,11 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, batched
+from itertools import accumulate, batched, chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -136,10 +135,12 @@ def pack_documents(
     lanes = math.ceil((total or 1) / lane_bytes)
 
     def pack_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane = TaskContext.get().partitionId()
+        if (first := next(batches, None)) is None:
+            return
+        lane = first["lane"][0].as_py()
         pieces = (
             Piece(doc_id, start, len(ids), ids[start:end])
-            for batch in batches
+            for batch in chain([first], batches)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
             for start, end in rules.cut(len(ids))
         )
@@ -151,8 +152,8 @@ def pack_documents(
         for some in batched(sequences, math.ceil(_TOKENS_PER_BATCH / rules.capacity)):
             yield pa.RecordBatch.from_pylist(list(some), _SEQUENCES)
 
-    lane = F.pmod(F.xxhash64("doc_id", "text"), F.lit(lanes)).cast("int")
-    dealt = texts.repartitionById(lanes, lane).sortWithinPartitions("doc_id", "text")
+    texts = texts.withColumn("lane", F.pmod(F.xxhash64("doc_id", "text"), F.lit(lanes)).cast("int"))
+    dealt = texts.repartitionById(lanes, "lane").sortWithinPartitions("doc_id", "text")
     return dealt.mapInArrow(pack_lane, from_arrow_schema(_SEQUENCES))
 
 
