@@ -86,7 +86,7 @@ class CodeIndex(NamedTuple):
 
 
 def build_index(
-    corpus: DataFrame, fewest_bits: int = 128, sample_rows: int = 1024, seed: int = 0
+    corpus: DataFrame, fewest_bits: int = 256, sample_rows: int = 1024, seed: int = 0
 ) -> CodeIndex:
     """Encode every ``embedding`` of the corpus under its ``vec_id``.
 
