@@ -1,3 +1,3 @@
 """Join cycling accidents with hourly weather and study what makes an accident severe."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
