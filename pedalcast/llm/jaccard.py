@@ -6,19 +6,21 @@ texts. Nearly all of that product is ruled out by bounds that follow from the si
 1. Blocks of rows learn from blocks of columns how many texts hold each of their shingles.
 2. Two linked texts share a shingle of their *prefixes*, the rarest ``1 - threshold`` of each. A
    text whose prefix is all its own is finished, and so is a column with a single entry.
-3. The remaining rows are blocked again, by their busiest prefix column, which brings near copies
-   together. Two blocks form a tile only if their prefixes meet and their sizes allow a link.
-4. A task accumulates the overlap counts of a tile and keeps the pairs that reach the threshold. It
-   hands on one row per linked text, never the pairs.
+3. Texts of one size that differ only in shingles of their own, as the fillings of a template do,
+   have the same overlap with any other text. They are one *kind*, and one row stands for them.
+4. These rows are blocked again, by their busiest prefix column, which brings near copies together.
+   Two blocks form a tile only if their prefixes meet and their sizes allow a link.
+5. A task accumulates the overlap counts of a tile and keeps the pairs that reach the threshold. It
+   hands on one result per linked row, never the pairs.
 
 Frequent shingles are summed per block before they travel, and a crowd of near copies is cut into
-many blocks, so no task grows with a group. Counting that crowd's links is quadratic work, though.
+many blocks, so no task holds a group. Counting a crowd's links is quadratic in its kinds, though.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,9 @@ from pedalcast.operators.sizing import materialize, sized_for_join
 BLOCK_BYTES = 8 * 2**20
 _ROW_BYTES = 128
 
+# A small corpus is cut finer, to keep all cores busy, but into no blocks below this size.
+_FEWEST_BLOCK_BYTES = 2**19
+
 # The shingles and the rows that one side of a tile should have at most.
 TILE_SHINGLES = 2**19
 TILE_ROWS = 1024
@@ -53,6 +58,8 @@ _ROWS = pa.schema(
         "digest": pa.binary(),
         "copies": pa.int64(),
         "size": pa.int64(),
+        "kind": pa.binary(),
+        "links_own_kind": pa.bool_(),
         "shared": pa.binary(),
         "prefix": pa.list_(pa.int64()),
     }
@@ -109,27 +116,44 @@ def _join(documents: DataFrame, n: int, threshold: float) -> DataFrame:
         )
     )
     matrix = materialize(_matrix_rows(texts, members, n, least))
-    linked = materialize(_multiply(_tiles(matrix.where("prefix IS NOT NULL"), least), least))
+    outcomes = _outcomes(matrix, least)
+    has_words = F.col("n_shingles") > 0
+    return join_lookup(members, outcomes, ["digest"], ["doc_id"]).withColumns(
+        {
+            "component_id": F.when(has_words, F.col("root")).otherwise(F.col("doc_id")),
+            "n_links": F.when(has_words, F.col("links")).otherwise(0),
+        }
+    )
 
+
+def _outcomes(matrix: DataFrame, least: Fraction) -> DataFrame:
+    """Per ``digest`` of a text: ``n_shingles``, the ``links`` of each copy, and their ``root``."""
+    candidates = matrix.where("prefix IS NOT NULL").groupBy("kind", "size", "prefix")
+    kinds = materialize(
+        candidates.agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("documents"))
+    )
+    linked = materialize(_multiply(_tiles(kinds, matrix, least), least))
     roots = component_roots(linked.select(F.col("doc_id").alias("a"), F.col("reaches").alias("b")))
-    # A text's size, links and root meet in one aggregation, which saves two joins.
+    # What is known of a kind meets in one aggregation, which saves two joins.
     facts = (
-        matrix.select("doc_id", "digest", "size", (F.col("copies") - 1).alias("links"))
+        kinds.select("doc_id", "kind", "documents")
         .unionByName(linked.drop("reaches"), allowMissingColumns=True)
         .unionByName(roots.withColumnRenamed("node", "doc_id"), allowMissingColumns=True)
     )
-    outcomes = facts.groupBy("doc_id").agg(
-        F.max("digest").alias("digest"),
-        F.max("size").alias("n_shingles"),
-        F.sum("links").alias("links"),
+    per_kind = facts.groupBy("doc_id").agg(
+        F.max("kind").alias("kind"),
+        F.max("documents").alias("documents"),
+        F.sum("links").alias("outside"),
         F.min(F.coalesce("root", "doc_id")).alias("root"),
     )
-    has_words = F.col("n_shingles") > 0
-    return join_lookup(members, outcomes.drop("doc_id"), ["digest"], ["doc_id"]).withColumns(
-        {
-            "component_id": F.when(has_words, F.col("root")).otherwise(F.col("doc_id")),
-            "n_links": F.when(has_words, F.col("links")).otherwise(0),
-        }
+    texts = join_lookup(matrix, per_kind.drop("doc_id"), ["kind"], ["doc_id"])
+    inside = F.when(F.col("links_own_kind"), F.col("documents")).otherwise(F.col("copies")) - 1
+    is_connected = F.col("links_own_kind") | F.isnotnull("outside")
+    return texts.select(
+        "digest",
+        F.col("size").alias("n_shingles"),
+        (inside + F.zeroifnull("outside")).alias("links"),
+        F.when(is_connected, F.col("root")).otherwise(F.col("doc_id")).alias("root"),
     )
 
 
@@ -138,12 +162,14 @@ def _matrix_rows(texts: DataFrame, members: DataFrame, n: int, least: Fraction)
 
     A text that may have a link comes with its ``shared`` shingles and those of its ``prefix``.
     """
-    blocks = math.ceil((members.agg(F.sum("bytes")).first()[0] or 1) / BLOCK_BYTES)
+    total = members.agg(F.sum("bytes")).first()[0] or 1
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(total / BLOCK_BYTES), min(cores, total // _FEWEST_BLOCK_BYTES))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
     distinct = members.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    distinct = distinct.select(block, "doc_id", "digest", "copies")
+    distinct = materialize(distinct.select(block, "doc_id", "digest", "copies"))
     # Both passes read one shuffle of the texts, which is smaller than their shingles would be.
     dealt = texts.select(block, "*").groupBy("block")
 
@@ -184,14 +210,11 @@ def _local_counts(block: int, sets: list[np.ndarray], blocks: int) -> pa.Table:
     """Tell each block of columns how many texts of this block of rows hold its shingles."""
     entries = _count_keys(np.concatenate([np.empty(0, np.uint64), *sets]), blocks)
     keys, counts = np.unique(entries, return_counts=True)
-    prints, counts = keys.astype(np.uint32), counts.astype(np.uint32)
     targets = (keys >> 32).astype(np.int64)
     firsts = np.flatnonzero(np.diff(targets, prepend=-1))
-    messages = [
-        (block, targets[first], prints[first:end].tobytes(), counts[first:end].tobytes())
-        for first, end in pairwise([*firsts, len(keys)])
-    ]
-    return _table(messages, _COUNTS)
+    bounds = np.append(firsts, len(keys))
+    addresses = [np.full(len(firsts), block), targets[firsts]]
+    return pa.table([*addresses, _packed(keys, bounds), _packed(counts, bounds)], schema=_COUNTS)
 
 
 def _shared_totals(messages: pa.Table) -> pa.Table:
@@ -199,16 +222,12 @@ def _shared_totals(messages: pa.Table) -> pa.Table:
     prints, bounds = _unpacked(messages["prints"])
     column = np.unique(prints, return_inverse=True)[1]
     sums = np.bincount(column, _unpacked(messages["counts"])[0])
-    totals = np.minimum(sums, np.iinfo(np.uint32).max).astype(np.uint32)[column]
+    totals = np.minimum(sums, np.iinfo(np.uint32).max)[column]
     shared = totals > 1
-    prints, totals, bounds = prints[shared], totals[shared], bounds_of(shared)[bounds]
-    own = messages["column_block"][0].as_py()
-    answers = [
-        (sender, own, prints[first:end].tobytes(), totals[first:end].tobytes())
-        for sender, (first, end) in zip(messages["block"].to_pylist(), pairwise(bounds))
-        if end > first
-    ]
-    return _table(answers, _COUNTS)
+    bounds = bounds_of(shared)[bounds]
+    content = [_packed(prints[shared], bounds), _packed(totals[shared], bounds)]
+    answers = pa.table([messages["block"], messages["column_block"], *content], schema=_COUNTS)
+    return answers.filter(np.diff(bounds) > 0)
 
 
 def _trimmed_rows(
@@ -226,35 +245,41 @@ def _trimmed_rows(
         keys = _count_keys(shingles, blocks)
         place = np.searchsorted(known, keys)
         is_shared = known[place] == keys
-        shared = shingles[is_shared]
+        size, shared = len(shingles), shingles[is_shared]
         # A text's own shingles are its rarest, and take up that much of its prefix.
-        room = prefix_length(len(shingles), least) - (len(shingles) - len(shared))
-        row["size"] = len(shingles)
+        room = prefix_length(size, least) - (size - len(shared))
+        row |= {"size": size, "kind": row["digest"], "links_own_kind": False}
         if room > 0 and len(shared):
             rarest = np.argsort(totals[place[is_shared]], kind="stable")[:room]
-            row |= {"shared": shared.tobytes(), "prefix": shared[rarest].view(np.int64)}
+            row |= {
+                "kind": hashlib.blake2s(shared, salt=size.to_bytes(8)).digest(),
+                "links_own_kind": len(shared) >= least * (2 * size - len(shared)),
+                "shared": shared.tobytes(),
+                "prefix": shared[rarest].view(np.int64),
+            }
         rows.append(row)
     return pa.Table.from_pylist(rows, _ROWS)
 
 
-def _tiles(matrix: DataFrame, least: Fraction) -> DataFrame:
+def _tiles(kinds: DataFrame, matrix: DataFrame, least: Fraction) -> DataFrame:
     """The rows ``left`` and ``right`` of each tile that can hold a link. Null is the same block."""
     load = F.greatest("size", F.lit(TILE_SHINGLES // TILE_ROWS))
-    entries = matrix.select("doc_id", load.alias("load"), F.explode("prefix").alias("column"))
+    row = ["doc_id", "documents"]
+    entries = kinds.select(*row, load.alias("load"), F.explode("prefix").alias("column"))
     columns = entries.groupBy("column").agg(F.sum("load").alias("load"), F.count("*").alias("rows"))
     meeting = columns.where("rows > 1").drop("rows")
     entries = join_lookup(entries.drop("load"), meeting, ["column"], ["doc_id"], "inner")
-    anchored = entries.groupBy("doc_id").agg(
+    anchored = entries.groupBy(*row).agg(
         F.max(F.struct("load", "column")).alias("anchor"), F.collect_list("column").alias("columns")
     )
     salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("anchor.load") / TILE_SHINGLES))
     placed = materialize(
-        anchored.select("doc_id", F.xxhash64("anchor.column", salt).alias("block"), "columns")
+        anchored.select(*row, F.xxhash64("anchor.column", salt).alias("block"), "columns")
     )
 
     rows = matrix.join(sized_for_join(placed.drop("columns")), "doc_id")
     blocks = rows.groupBy("block").agg(
-        F.collect_list(F.struct("doc_id", "copies", "size", "shared")).alias("rows")
+        F.collect_list(F.struct(*row, "size", "shared")).alias("rows")
     )
     left = blocks.select(F.col("block").alias("first"), F.col("rows").alias("left"))
     right = blocks.select(F.col("block").alias("second"), F.col("rows").alias("right"))
@@ -278,41 +303,44 @@ def _meeting_blocks(placed: DataFrame) -> DataFrame:
 
 
 def _multiply(tiles: DataFrame, least: Fraction) -> DataFrame:
-    """Per tile and linked text: the smallest id that it ``reaches`` there, and its ``links``."""
+    """Per tile and linked row: the smallest id that it ``reaches`` there, and its ``links``."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = [row for tile in batch.to_pylist() for row in _tile_links(least, **tile)]
-            yield from _table(linked, _LINKED).to_batches()
+            yield pa.RecordBatch.from_struct_array(pa.array(linked, pa.struct(_LINKED)))
 
     return tiles.mapInArrow(multiply, from_arrow_schema(_LINKED))
 
 
 def _tile_links(least: Fraction, left: list[dict], right: list[dict] | None) -> Iterator[tuple]:
-    ids, copies, sizes, sets = _side(left)
-    right_ids, right_copies, right_sizes, right_sets = _side(right or left)
+    ids, weights, sizes, sets = _side(left)
+    right_ids, right_weights, right_sizes, right_sets = _side(right or left)
     overlaps = overlap_counts(sets, right_sets)
     unions = sizes[:, None] + right_sizes - overlaps
     linked = overlaps * least.denominator >= unions * least.numerator
     itself = ids[:, None] == right_ids
     roots, right_roots = smallest_reachable(linked | itself, ids, right_ids)
     linked &= ~itself
-    found = list(zip(ids.tolist(), roots.tolist(), (linked @ right_copies).tolist()))
+    found = list(zip(ids.tolist(), roots.tolist(), (linked @ right_weights).tolist()))
     if right:
-        found += zip(right_ids.tolist(), right_roots.tolist(), (copies @ linked).tolist())
+        found += zip(right_ids.tolist(), right_roots.tolist(), (weights @ linked).tolist())
     return ((doc_id, root, links) for doc_id, root, links in found if links)
 
 
 def _side(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    ids, copies, sizes = np.array([(row["doc_id"], row["copies"], row["size"]) for row in rows]).T
-    return ids, copies, sizes, [np.frombuffer(row["shared"], np.uint64) for row in rows]
+    """The ids of a block's rows, the documents that they stand for, their sizes and their sets."""
+    numbers = np.array([(row["doc_id"], row["documents"], row["size"]) for row in rows])
+    return *numbers.T, [np.frombuffer(row["shared"], np.uint64) for row in rows]
 
 
-def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit numbers of all messages, and the bounds of each message among them."""
-    parts = column.to_pylist()
-    return np.frombuffer(b"".join(parts), np.uint32), bounds_of(list(map(len, parts))) // 4
+def _packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The low 32 bits of the numbers, as one message of bytes from each bound to the next."""
+    buffers = map(pa.py_buffer, [(4 * bounds).astype(np.int32), numbers.astype(np.uint32)])
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
 
 
-def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
+def _unpacked(messages: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and the bounds that were ``_packed``."""
+    numbers = np.frombuffer(b"".join(messages.to_numpy()), np.uint32)
+    return numbers, bounds_of(pc.binary_length(messages).to_numpy()) // 4

@@ -43,6 +43,10 @@ def tangled_texts() -> dict[int, str | None]:
     for number in range(70):
         changed = draw.sample(range(90), draw.choice([0, 1, 1, 2]))
         texts.append(" ".join(f"w{number}" if i in changed else w for i, w in enumerate(base)))
+    # Fillings of templates: linked with each other, only through the bare template, or not at all.
+    for template, filling in (("linked", 1), ("star", 10), ("apart", 10)):
+        texts += [f"{prose(70, template)} {prose(filling, (template, n // 2))}" for n in range(7)]
+    texts.append(prose(70, "star"))
     texts += [" ".join(chain[first : first + 80]) for first in range(0, 120, 5)]
     texts += [f"{prose(60, 'passage')} {prose(draw.randint(1, 25), n)}" for n in range(40)]
     texts += [" ".join(edge[:end]) for end in (23, 20, 17)]
@@ -76,7 +80,8 @@ def test_one_row_of_each_group_stays_whatever_is_repeated(spark):
     documents = with_clashes(frame(spark, [*rows, (9, "a"), (9, "b"), (10, other)]))
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert tuples(kept, "doc_id", "text") == [(3, text), (7, None), (8, None), (9, "b"), (10, other)]
+    expected = [(3, text), (7, None), (8, None), (9, "b"), (10, other)]
+    assert tuples(kept, "doc_id", "text") == expected
     assert set(tuples(kept, "row", "digest")) == {("mine", "mine")}
 
 
