@@ -52,7 +52,7 @@ def numbered(frame: DataFrame, order: Sequence[Column | str], name: str) -> Data
     """Number all rows from 0 in the given order, with one shuffle and no single task.
 
     Every partition of the sorted rows counts its own, and is shifted by the sizes of those before
-    it. The driver sees one number per partition.
+    it. One number per partition is collected.
     """
     # The borders of the partitions are sampled, so the rows are fixed before they are counted.
     rows = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))

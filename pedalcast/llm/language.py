@@ -70,7 +70,7 @@ def fit_language_model(documents: DataFrame, smoothing: float = 0.01) -> Languag
 
     The share ``smoothing`` of each language's chances is spread evenly over all buckets. Tasks sum
     their own documents first, so a dominant language is no hot key, and at most ``MODEL_CELLS``
-    sums reach the driver.
+    sums are collected.
 
     Rows without a language or without a letter teach nothing, and repeated rows count each time.
     Other columns are ignored. With nothing to learn from, the model knows no language.

@@ -1,7 +1,7 @@
 """Deal groups of documents to as few shards of a fixed capacity as best-fit-decreasing finds.
 
 Spark sums and sorts the groups. The packing is planned on the histogram of their sizes, and comes
-back as runs of that order, so the driver never sees a group or a document.
+back as runs of that order, so no group and no document is ever collected.
 """
 
 import numpy as np

@@ -1,4 +1,4 @@
-"""Targets equal those of sharing round by round, and the copies follow the rates."""
+"""Targets equal those of sharing step by step, and the copies follow the rates."""
 
 import math
 import random
@@ -14,7 +14,7 @@ from tests.compare import tuples
 from tests.llm.corpus import SOURCED, assert_native, frame, prose, with_clashes
 
 
-def shared_in_rounds(sizes: dict, budget: float = 1.5, most: float = 2) -> dict:
+def shared_stepwise(sizes: dict, budget: float = 1.5, most: float = 2) -> dict:
     weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle((3, 1, 2))))
     targets = {}
     while weights:
@@ -35,7 +35,7 @@ def test_the_excess_is_shared_until_no_target_is_above_its_stop(spark, budget):
     sizes = {name: draw.choice([0, 5, 5, 80, draw.randint(1, 900)]) for name in names}
     rows = frame(spark, sizes.items(), {"source": "string", "source_size": "bigint"})
     targets = dict(tuples(source_rates(rows, (3, 1, 2), budget, 2), "source", "target"))
-    assert targets == pytest.approx(shared_in_rounds(sizes, budget))
+    assert targets == pytest.approx(shared_stepwise(sizes, budget))
 
 
 def test_a_document_comes_floor_of_the_rate_times_and_by_chance_once_more(spark, no_broadcast):
@@ -76,7 +76,7 @@ def test_the_job_reports_every_document_and_comes_near_each_target(spark, medium
     sizes = {row["doc_id"]: len(row["text"].encode().split()) for row in documents}
     assert {row.doc_id: row.size for rows in by_source.values() for row in rows} == sizes
     totals = {name: sum(row.size for row in rows) for name, rows in by_source.items()}
-    for name, target in shared_in_rounds(totals).items():
+    for name, target in shared_stepwise(totals).items():
         rows = by_source[name]
         assert (rows[0].source_size, rows[0].target) == pytest.approx((totals[name], target))
         assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
