@@ -102,7 +102,7 @@ def _summed(entries: DataFrame) -> DataFrame:
 
 def _on_days(days: DataFrame, frames: Sequence[DataFrame]) -> list[DataFrame]:
     """The rows that arrived on the days, which the calendar bounds."""
-    names = sorted(day for (day,) in days.select(F.col("day").cast("string")).collect())
+    names = sorted(day for (day,) in days.dropna().select(F.col("day").cast("string")).collect())
     # The lower bound is what lets Parquet skip the older files.
     since = F.col("received_at") >= F.lit(min(names, default=None)).cast("timestamp_ntz")
     on_a_day = F.to_date("received_at").cast("string").isin(names)
