@@ -16,21 +16,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from pedalcast.functions.draws import uniform
 from pedalcast.llm.tiles import (
     BLOCK_VALUES,
-    Vectors,
+    Blocks,
     as_matrix,
-    collect_vectors,
+    gather,
     lowest,
     search_tiles,
+    usable_vectors,
 )
+from pedalcast.llm.words import bounds_of
 from pedalcast.llm.workers import prepare_workers
-from pedalcast.operators.sizing import materialize
-
-_CODE_COLUMNS = "code binary, radius double, alignment double"
 
 
 class Codes(NamedTuple):
@@ -82,7 +81,7 @@ class CodeIndex(NamedTuple):
     """A quantizer, and all vectors with their ``code``, ``radius`` and ``alignment``."""
 
     quantizer: Quantizer
-    vectors: Vectors
+    shards: Blocks
 
 
 def build_index(
@@ -98,23 +97,31 @@ def build_index(
     vector. Other columns are ignored, and an empty table gives an index that finds nothing.
     """
     prepare_workers(corpus.sparkSession)
-    rows, size, dimension = collect_vectors(_not_zero(corpus))
-    draw = uniform("centre", seed, "id")
-    sample = rows.where(draw * size < 2 * sample_rows).orderBy(draw, "id").limit(sample_rows)
-    chosen = as_matrix(sample.toArrow()["vector"].combine_chunks(), dimension)
+    usable = usable_vectors(_not_zero(corpus))
+    shards = gather(usable)
+    dimension = shards.dimension
+    # About as many rows as a shard has pass the draw, so that sorting them costs little.
+    draw = uniform("centre", seed, "vec_id")
+    sample = usable.where(draw * shards.lists < 1).orderBy(draw, "embedding").limit(sample_rows)
+    chosen = as_matrix(sample.select("embedding").toArrow()[0].combine_chunks(), dimension)
     centre = np.median(chosen, axis=0) if len(chosen) else np.zeros(dimension)
     quantizer = Quantizer(centre, 8 * math.ceil(max(dimension, fewest_bits) / 8), seed)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed, radius, alignment = quantizer.encode(as_matrix(batch["vector"], dimension))
-            added = [pa.array(map(bytes, packed), pa.binary()), radius, alignment]
-            names = [*batch.schema.names, "code", "radius", "alignment"]
-            yield pa.record_batch([*batch.columns, *added], names)
+            ids, vectors = batch["members"].flatten().flatten()
+            packed, radius, alignment = quantizer.encode(as_matrix(vectors, dimension))
+            fields = [ids, vectors, pa.array(map(bytes, packed), pa.binary()), radius, alignment]
+            rows = pa.StructArray.from_arrays(fields, coded.names)
+            bounds = bounds_of(batch["members"].value_lengths().to_numpy()).astype(np.int32)
+            yield batch.set_column(1, "members", pa.ListArray.from_arrays(bounds, rows))
 
-    schema = StructType([*rows.schema, *StructType.fromDDL(_CODE_COLUMNS)])
-    coded = materialize(rows.mapInArrow(encode, schema))
-    return CodeIndex(quantizer, Vectors(coded, size, dimension))
+    member = shards.rows.schema["members"].dataType.elementType
+    added = StructType.fromDDL("code binary, radius double, alignment double")
+    coded = StructType([*member, *added])
+    schema = StructType().add("number", "long").add("members", ArrayType(coded))
+    encoded = shards._replace(rows=shards.rows.mapInArrow(encode, schema))
+    return CodeIndex(quantizer, encoded.stored())
 
 
 def search_index(
@@ -133,8 +140,8 @@ def search_index(
     Ties go to the smaller id, and with fewer than ``k`` candidates all are returned. Odd queries
     are treated like odd rows in ``build_index``.
     """
-    asked = collect_vectors(_not_zero(queries))
-    dimension = max(asked.dimension, index.vectors.dimension)
+    asked = gather(_not_zero(queries)).stored()
+    dimension = max(asked.dimension, index.shards.dimension)
     quantizer = index.quantizer
 
     def scorer(shard: pa.StructArray) -> Callable[[np.ndarray], np.ndarray]:
@@ -144,7 +151,7 @@ def search_index(
         vectors = as_matrix(shard.field("vector"), dimension).astype(float)
         return partial(rerank, estimate, vectors, k + skip_own, confidence)
 
-    hits = search_tiles(asked, index.vectors, scorer, "double", k, skip_own)
+    hits = search_tiles(asked, index.shards, scorer, "double", k, skip_own)
     return hits.withColumnRenamed("cost", "score")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from pedalcast.llm.tiles import as_matrix, collect_vectors, search_tiles
+from pedalcast.llm.tiles import as_matrix, gather, search_tiles
 
 _LARGEST = np.iinfo(np.int64).max
 
@@ -29,7 +29,7 @@ def top_inner_products(
     """
     kinds = [side.schema["embedding"].dataType.elementType for side in (queries, corpus)]
     integers = all(isinstance(kind, IntegralType) for kind in kinds)
-    asked, stored = collect_vectors(queries), collect_vectors(corpus)
+    asked, stored = gather(queries).stored(), gather(corpus).stored()
     dimension = max(asked.dimension, stored.dimension)
     product = integer_products if integers else np.inner
 

@@ -1,12 +1,15 @@
 """What the vector searches share: cut the work into tiles, and merge the tiles' best in a tree.
 
-Queries are gathered in blocks and candidates in shards, and a task searches one block in one shard.
-Only ``k`` hits per query leave it, so a crowd of equal vectors costs no more than any others.
+Queries are gathered in blocks and candidates in shards; a tile is one block against one shard. The
+blocks are broadcast in waves of a bounded size, so the corpus is read once per wave, not copied.
+Only ``k`` hits per query leave a task, so a crowd of equal vectors costs no more than any others.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from functools import reduce
+from itertools import batched
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +18,15 @@ from pyspark.sql import functions as F
 
 from pedalcast.llm.words import bounds_of
 from pedalcast.llm.workers import prepare_workers
-from pedalcast.operators.sizing import fits_broadcast, materialize
+from pedalcast.operators.sizing import BROADCAST_BYTES, materialize
 
 # The components in a block or shard, and the scores that a task holds at a time.
 BLOCK_VALUES = 2**19
 PANEL_SCORES = 2**20
 
+# So many blocks of queries stay within the bound of a broadcast, at eight bytes a component.
+BLOCKS_PER_WAVE = BROADCAST_BYTES // (8 * BLOCK_VALUES)
+
 # So many lists of a query are merged in one node of the tree.
 FAN_IN = 32
 
@@ -31,13 +37,32 @@ _ROW_VALUES = 8
 Scorer = Callable[[pa.StructArray], Callable[[np.ndarray], np.ndarray]]
 
 
-class Vectors(NamedTuple):
-    """Stored ``rows`` with a unique ``id`` and a ``vector``, their number and greatest length."""
+class Blocks(NamedTuple):
+    """Vectors in so many numbered ``lists``, and their greatest length.
+
+    A row has the ``number`` of a list and its ``members``: ``id`` and ``vector``, ascending by id.
+    """
 
     rows: DataFrame
-    size: int
+    lists: int
     dimension: int
 
+    def stored(self) -> Self:
+        """The same blocks, computed once into the shared folder."""
+        return self._replace(rows=materialize(self.rows))
+
+
+class _TopLists(NamedTuple):
+    """One row per query of a block: the ``costs`` and ``ids`` of its best hits so far."""
+
+    costs: np.ndarray
+    ids: np.ndarray
+
+    def merged(self, other: Self, k: int) -> Self:
+        costs, ids = np.hstack([self.costs, other.costs]), np.hstack([self.ids, other.ids])
+        best = np.lexsort((ids, costs))[:, :k]
+        return _TopLists(np.take_along_axis(costs, best, 1), np.take_along_axis(ids, best, 1))
+
 
 def usable_vectors(frame: DataFrame) -> DataFrame:
     """The rows that have a ``vec_id`` and an ``embedding`` of finite numbers only."""
@@ -45,12 +70,16 @@ def usable_vectors(frame: DataFrame) -> DataFrame:
     return frame.where(F.col("vec_id").isNotNull() & finite)
 
 
-def collect_vectors(frame: DataFrame) -> Vectors:
-    """Store the usable rows in the shared folder. Of one id's vectors, the lowest counts."""
-    ids = usable_vectors(frame).groupBy(F.col("vec_id").cast("long").alias("id"))
-    rows = materialize(ids.agg(F.min("embedding").alias("vector")))
-    size, dimension = rows.agg(F.count("*"), F.max(F.array_size("vector"))).first()
-    return Vectors(rows, size, dimension or 1)
+def gather(frame: DataFrame) -> Blocks:
+    """The usable rows in lists of about ``BLOCK_VALUES``. Of an id's vectors, the lowest counts."""
+    rows = usable_vectors(frame).select(F.col("vec_id").cast("long").alias("id"), "embedding")
+    size, longest = rows.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
+    dimension = longest or 1
+    count = max(1, math.ceil(size * (dimension + _ROW_VALUES) / BLOCK_VALUES))
+    dealt = rows.withColumn("number", F.pmod(F.xxhash64("id"), F.lit(count))).repartition("number")
+    distinct = dealt.groupBy("number", "id").agg(F.min("embedding").alias("vector"))
+    members = F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("members")
+    return Blocks(distinct.groupBy("number").agg(members), count, dimension)
 
 
 def as_matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
@@ -72,7 +101,7 @@ def lowest(costs: np.ndarray, k: int) -> np.ndarray:
 
 
 def search_tiles(
-    queries: Vectors, corpus: Vectors, scorer: Scorer, cost_type: str, k: int, skip_own: bool
+    queries: Blocks, corpus: Blocks, scorer: Scorer, cost_type: str, k: int, skip_own: bool
 ) -> DataFrame:
     """Each query's ``k`` cheapest rows: ``query_id``, ``rank`` from 1, ``vec_id`` and ``cost``."""
     if k < 1:
@@ -80,60 +109,50 @@ def search_tiles(
     prepare_workers(corpus.rows.sparkSession)
     dimension = max(queries.dimension, corpus.dimension)
 
+    kept = k + skip_own
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The lowest level of the tree: merge the tiles of one task."""
+        found = {}
         for batch in batches:
-            for shard, block, rows in zip(batch["shard"], batch["queries"], batch["candidates"]):
-                costs_of, ids = scorer(rows.values), rows.values.field("id").to_numpy()
-                step = math.ceil(PANEL_SCORES / len(ids))
-                for first in range(0, len(block), step):
-                    panel = block.values[first : first + step]
-                    costs = costs_of(as_matrix(panel.field("vector"), dimension))
-                    yield _top_lists(shard, panel.field("id").to_numpy(), ids, costs, k, skip_own)
-
-    tiles, shards = _tiles(queries, corpus, dimension)
+            for tile in batch.to_struct_array():
+                number, block = tile["block"].as_py(), tile["queries"].values
+                lists = _search_tile(block, tile["candidates"].values, scorer, dimension, kept)
+                if number in found:
+                    lists = lists.merged(found[number][0], kept)
+                found[number] = lists, np.array(block.field("id")), tile["shard"].as_py()
+        for lists, query_ids, node in found.values():
+            yield _as_batch(lists, query_ids, node, skip_own)
+
+    blocks, shards = queries.rows.toDF("block", "queries"), corpus.rows.toDF("shard", "candidates")
     schema = f"query_id long, node long, best array<struct<cost: {cost_type}, vec_id: long>>"
-    merged = _merge_in_tree(tiles.mapInArrow(search, schema), shards, k)
-    hits = merged.select("query_id", F.posexplode("best").alias("place", "hit"))
-    return hits.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", "hit.cost")
-
-
-def _tiles(queries: Vectors, corpus: Vectors, dimension: int) -> tuple[DataFrame, int]:
-    """A row per block of ``queries`` and ``shard`` of ``candidates``, and the number of shards."""
-    row_values = dimension + _ROW_VALUES
-
-    def gathered(vectors: Vectors, key: str, name: str) -> tuple[DataFrame, int]:
-        count = max(1, math.ceil(vectors.size * row_values / BLOCK_VALUES))
-        groups = vectors.rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(count)).alias(key))
-        rows = F.sort_array(F.collect_list(F.struct(*vectors.rows.columns)))
-        return groups.agg(rows.alias(name)), count
-
-    def repeated(side: DataFrame, key: str, count: int) -> DataFrame:
-        return side.withColumn(key, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))))
-
-    blocks, block_count = gathered(queries, "block", "queries")
-    shards, shard_count = gathered(corpus, "shard", "candidates")
-    shards = repeated(shards, "block", block_count)
-    if fits_broadcast(8 * queries.size * row_values):
-        return shards.join(F.broadcast(blocks), "block"), shard_count
-    blocks = repeated(blocks, "shard", shard_count)
-    return shards.join(blocks.hint("merge"), ["block", "shard"]), shard_count
-
-
-def _top_lists(
-    shard: pa.Scalar,
-    query_ids: np.ndarray,
-    ids: np.ndarray,
-    costs: np.ndarray,
-    k: int,
-    skip_own: bool,
-) -> pa.RecordBatch:
-    columns = lowest(costs, k + skip_own)
-    wanted = (ids[columns] != query_ids[:, None]) | (not skip_own)
-    fields = [np.take_along_axis(costs, columns, axis=1)[wanted], ids[columns][wanted]]
-    hits = pa.StructArray.from_arrays(fields, ["cost", "vec_id"])
+    waves = []
+    for numbers in batched(range(queries.lists), BLOCKS_PER_WAVE):
+        wave = F.broadcast(blocks.where(F.col("block").isin(*numbers)))
+        tiles = shards.withColumn("block", F.explode(F.lit(list(numbers)))).join(wave, "block")
+        waves.append(materialize(_merge_in_tree(tiles.mapInArrow(search, schema), corpus.lists, k)))
+    hits = reduce(DataFrame.union, waves).select("query_id", F.posexplode("best"))
+    return hits.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.cost")
+
+
+def _search_tile(
+    block: pa.StructArray, shard: pa.StructArray, scorer: Scorer, dimension: int, k: int
+) -> _TopLists:
+    costs_of, ids = scorer(shard), shard.field("id").to_numpy()
+    queries, step = as_matrix(block.field("vector"), dimension), math.ceil(PANEL_SCORES / len(ids))
+    panels = []
+    for first in range(0, len(queries), step):
+        costs = costs_of(queries[first : first + step])
+        columns = lowest(costs, k)
+        panels.append((np.take_along_axis(costs, columns, 1), ids[columns]))
+    return _TopLists(*map(np.vstack, zip(*panels)))
+
+
+def _as_batch(lists: _TopLists, query_ids: np.ndarray, node: int, skip_own: bool) -> pa.RecordBatch:
+    wanted = (lists.ids != query_ids[:, None]) | (not skip_own)
+    hits = pa.StructArray.from_arrays([lists.costs[wanted], lists.ids[wanted]], ["cost", "vec_id"])
     best = pa.ListArray.from_arrays(bounds_of(wanted.sum(axis=1)).astype(np.int32), hits)
-    nodes = pa.repeat(shard, len(query_ids))
-    return pa.record_batch({"query_id": query_ids, "node": nodes, "best": best})
+    return pa.record_batch({"query_id": query_ids, "node": np.full(len(best), node), "best": best})
 
 
 def _merge_in_tree(lists: DataFrame, nodes: int, k: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pedalcast.llm import statements, tiles
 from pedalcast.llm.bit_codes import Quantizer, build_index, rerank, search_index
 from pedalcast.llm.exact_search import integer_products, top_inner_products
 from pedalcast.llm.queries import approximate_neighbours, exact_top_scores
-from tests.compare import assert_same_rows, plan_of, run_sql, tuples
+from tests.compare import assert_same_rows, run_sql, tuples
 from tests.llm.corpus import VECTORS, frame, with_clashes
 
 INTEGERS = {**VECTORS, "embedding": "array<bigint>"}
@@ -18,12 +18,16 @@ UNUSABLE = [(90, None), (91, [1, None]), (92, [math.nan, 1]), (93, [1, -math.inf
 
 
 @pytest.fixture
-def many_tiles(monkeypatch, no_broadcast):
+def many_tiles(spark, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_VALUES", 300)
     monkeypatch.setattr(tiles, "FAN_IN", 3)
+    monkeypatch.setattr(tiles, "BLOCKS_PER_WAVE", 2)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-def test_tiles_and_a_deep_tree_give_the_exact_top_with_ties(spark, many_tiles):
+def test_waves_of_tiles_and_a_deep_tree_give_the_exact_top_with_ties(spark, many_tiles):
     vectors = np.random.default_rng(1).integers(-2, 3, (300, 4))
     vectors[::3] = 2
     corpus = with_clashes(frame(spark, enumerate(vectors.tolist()), INTEGERS))
@@ -34,7 +38,6 @@ def test_tiles_and_a_deep_tree_give_the_exact_top_with_ties(spark, many_tiles):
         best = sorted(set(range(300)) - {query}, key=lambda row: (-scores[row], row))[:7]
         expected += [(query, rank, row, scores[row]) for rank, row in enumerate(best, start=1)]
     assert tuples(found) == expected
-    assert "Cartesian" not in plan_of(found) and "Broadcast" not in plan_of(found)
 
 
 def test_the_exact_job_equals_its_statement(spark, small_data):
