@@ -18,7 +18,6 @@ many blocks, so no task holds a group. Counting a crowd's links is quadratic in
 """
 
 import hashlib
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -33,7 +32,7 @@ from pedalcast.llm.components import component_roots
 from pedalcast.llm.frames import ROW, stow, text_digest, unstow, whole_text
 from pedalcast.llm.shingles import overlap_counts, prefix_length, shingle_sets, smallest_reachable
 from pedalcast.llm.words import bounds_of
-from pedalcast.llm.workers import prepare_workers
+from pedalcast.llm.workers import prepare_workers, task_count
 from pedalcast.operators.joins import join_lookup
 from pedalcast.operators.sizing import materialize, sized_for_join
 
@@ -41,9 +40,6 @@ from pedalcast.operators.sizing import materialize, sized_for_join
 BLOCK_BYTES = 8 * 2**20
 _ROW_BYTES = 128
 
-# A small corpus is cut finer, to keep all cores busy, but into no blocks below this size.
-_FEWEST_BLOCK_BYTES = 2**19
-
 # The shingles and the rows that one side of a tile should have at most.
 TILE_SHINGLES = 2**19
 TILE_ROWS = 1024
@@ -162,9 +158,7 @@ def _matrix_rows(texts: DataFrame, members: DataFrame, n: int, least: Fraction)
 
     A text that may have a link comes with its ``shared`` shingles and those of its ``prefix``.
     """
-    total = members.agg(F.sum("bytes")).first()[0] or 1
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(total / BLOCK_BYTES), min(cores, total // _FEWEST_BLOCK_BYTES))
+    blocks = task_count(texts.sparkSession, members.agg(F.sum("bytes")).first()[0], BLOCK_BYTES)
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
     distinct = members.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")

@@ -10,7 +10,6 @@ trained on the corpus, and any one can still be read alone. Each version of a st
 """
 
 import hashlib
-import math
 import struct
 import uuid
 from collections.abc import Iterator
@@ -30,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pedalcast.functions.draws import uniform
 from pedalcast.llm.frames import whole_text
 from pedalcast.llm.tokens import ID_TYPE, TokenEncoder
-from pedalcast.llm.workers import prepare_workers
+from pedalcast.llm.workers import prepare_workers, task_count
 from pedalcast.operators.sizing import materialize, sized_for_join
 from pedalcast.sources.folders import as_uri, child, read_bytes, write_bytes
 from pedalcast.sources.versions import current_version, new_version
@@ -67,7 +66,7 @@ def write_token_store(
 ) -> None:
     """Store the ids of every ``text`` under its ``doc_id``, as a new version of ``folder``.
 
-    A shard takes about ``shard_bytes`` of text. The dictionary learns from at most
+    A shard takes up to about ``shard_bytes`` of text. The dictionary learns from at most
     ``sample_documents`` whole short documents, chosen by a hash. If they are too few to learn
     from, it is empty. The folder must be on a file system that pyarrow can open.
 
@@ -88,7 +87,7 @@ def write_token_store(
     train = partial(_train_dictionary, encoder, dictionary_bytes, level)
     [dictionary] = sample.mapInArrow(train, "dictionary binary").first() or [b""]
 
-    shards = math.ceil((total or 1) / shard_bytes)
+    shards = task_count(spark, total, shard_bytes)
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     with new_version(spark, folder) as version:
         write_bytes(spark, child(version, DICTIONARY), dictionary)

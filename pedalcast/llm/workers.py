@@ -1,6 +1,7 @@
 """Make a session's Python workers ready for the corpus operators."""
 
 import io
+import math
 import threading
 import zipfile
 from pathlib import Path
@@ -14,6 +15,8 @@ from pedalcast.sources.folders import child, fresh_folder, write_bytes
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 * 2**20
 
+_FEWEST_TASK_BYTES = 2**20
+
 _ARCHIVE = "pedalcast-workers.zip"
 _shipping = threading.Lock()
 
@@ -32,6 +35,13 @@ def prepare_workers(spark: SparkSession) -> None:
             spark.sparkContext.addPyFile(path)
 
 
+def task_count(spark: SparkSession, total_bytes: int | None, task_bytes: int) -> int:
+    """The tasks for so much text. A small corpus is cut finer, to keep all cores busy."""
+    total = total_bytes or 1
+    busy = min(spark.sparkContext.defaultParallelism, total // _FEWEST_TASK_BYTES)
+    return max(math.ceil(total / task_bytes), busy)
+
+
 def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
