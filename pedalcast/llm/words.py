@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # So much text is split at once, and one more text at most.
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 2**20
 
 
 class Words(NamedTuple):
@@ -36,6 +36,8 @@ def split_words(texts: pa.Array) -> Iterator[Words]:
             coded.indices.to_numpy()[real],
             bounds_of(real)[split.offsets.to_numpy()],
         )
+    # Arrow would keep these pages for itself, and the executor is charged for them.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
