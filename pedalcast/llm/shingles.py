@@ -25,7 +25,8 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     Fewer words are one shingle together, and no words are none.
     """
     for words in split_words(pc.ascii_lower(texts)):
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct), np.uint64)[words.index]
+        distinct = words.distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[words.index]
         runs = _run_hashes(hashes, n)
         for first, end in pairwise(words.bounds.tolist()):
             if end - first < n:

@@ -1,10 +1,10 @@
 """Turn texts into token ids inside a task, with a file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -14,16 +14,15 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from pedalcast.llm.word_cache import WordCache
 from pedalcast.llm.words import Words, bounds_of, split_words
 
 # Ids are handed on as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of so many words, at about 150 bytes each. Long ones rarely come again.
-REMEMBERED_WORDS = 600_000
-LONGEST_REMEMBERED = 32
-
-_WORDS_PER_CALL = 1000
+# New words are encoded as one text, with a rare word after each to tell their ids apart.
+_WORDS_PER_CALL = 200
+_DIVIDER = b" \a "
 
 # A tokenizer that gives this text the ids of its words, one after another, ignores white space.
 _SPACING_PROBE = " One two,  it's\tthree\n4 5 .\r\n\n- \x0bsix\x0c ́e ! ? "
@@ -60,9 +59,10 @@ class _RememberingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        self._known: dict[bytes, bytes] = {}
-        whole, *words = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._by_word = whole == b"".join(words)
+        self._cache = WordCache(self._encode_words, self.largest_id)
+        probe = _SPACING_PROBE.encode()
+        self._divider, whole, *words = self._ids([_DIVIDER, probe, *probe.split()])
+        self._by_word = whole == list(chain(*words))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         if self._by_word:
@@ -70,37 +70,38 @@ class _RememberingTokenizer:
                 yield from self._from_words(words)
         else:
             for text in texts.fill_null("").cast(pa.large_binary()):
-                [ids] = self._ids([text.as_py().decode(errors="replace")])
-                yield np.frombuffer(ids, ID_TYPE)
+                yield np.array(self._ids([text.as_py()])[0], ID_TYPE)
 
     def _from_words(self, words: Words) -> Iterator[np.ndarray]:
-        spelled = self._look_up(words.distinct)
-        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled)) // ID_TYPE.itemsize
-        counts = lengths[words.index]
+        spelled = self._cache.spell(words.distinct)
+        counts = spelled.lengths[words.index]
         places = bounds_of(counts)
-        sources = np.repeat(bounds_of(lengths)[words.index] - places[:-1], counts)
+        sources = np.repeat(spelled.starts[words.index] - places[:-1], counts)
         sources += np.arange(len(sources))
-        ids = np.frombuffer(b"".join(spelled), ID_TYPE)[sources]
+        ids = spelled.ids[sources]
         return (ids[first:end] for first, end in pairwise(places[words.bounds].tolist()))
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        spelled = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(spelled) if ids is None]
-        for places in batched(unknown, _WORDS_PER_CALL):
-            found = self._ids([words[place].decode(errors="replace") for place in places])
-            for place, ids in zip(places, found):
-                spelled[place] = ids
-                if len(words[place]) <= LONGEST_REMEMBERED:
-                    self._known[words[place]] = ids
-        if len(self._known) > REMEMBERED_WORDS:
-            # Frequent words are met early, so the latest make room.
-            while len(self._known) > REMEMBERED_WORDS * 3 // 4:
-                self._known.popitem()
-        return spelled
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(each.ids, ID_TYPE).tobytes() for each in encoded]
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and how many each word has."""
+        calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        nothing = np.empty(0, ID_TYPE), np.empty(0, np.int64)
+        ids, lengths = zip(nothing, *map(self._encode_together, calls))
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def _encode_together(self, words: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._divider) == 1:
+            ids = np.array(self._ids([_DIVIDER.join(words) + _DIVIDER])[0], ID_TYPE)
+            ends = np.flatnonzero(ids == self._divider[0])
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        # The divider has no id of its own, or one of the words has that id too.
+        each = self._ids(words)
+        return np.fromiter(chain(*each), ID_TYPE), np.fromiter(map(len, each), np.int64)
+
+    def _ids(self, texts: Iterable[bytes]) -> list[list[int]]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encoded = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [each.ids for each in encoded]
 
 
 @lru_cache(maxsize=1)

@@ -15,7 +15,7 @@ CHUNK_BYTES = 2**20
 class Words(NamedTuple):
     """The words of some texts: text ``i`` has ``distinct[j]`` for ``j`` in its run of ``index``."""
 
-    distinct: list[bytes]
+    distinct: pa.LargeBinaryArray
     index: np.ndarray
     bounds: np.ndarray
 
@@ -31,11 +31,8 @@ def split_words(texts: pa.Array) -> Iterator[Words]:
         # White space at the edge of a text leaves an empty string.
         real = pc.binary_length(words).to_numpy() > 0
         coded = words.dictionary_encode()
-        yield Words(
-            coded.dictionary.to_numpy(zero_copy_only=False).tolist(),
-            coded.indices.to_numpy()[real],
-            bounds_of(real)[split.offsets.to_numpy()],
-        )
+        bounds = bounds_of(real)[split.offsets.to_numpy()]
+        yield Words(coded.dictionary, coded.indices.to_numpy()[real], bounds)
     # Arrow would keep these pages for itself, and the executor is charged for them.
     pa.default_memory_pool().release_unused()
 
