@@ -36,6 +36,14 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def required_version(spark: SparkSession, path: str) -> str:
+    """The folder of the last complete write. It is an error if there was none."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no write of {path} has run to its end")
+    return version
+
+
 def folder_number(folder: str) -> int:
     """The number that ends a path such as ``.../version=12``."""
     return int(folder.rpartition("=")[2])
