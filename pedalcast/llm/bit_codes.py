@@ -6,15 +6,16 @@ estimate of its inner product with any query, and a bound on the error. A vector
 only if its bound says that it could be among the nearest, so there is no candidate count to tune.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -30,6 +31,10 @@ from pedalcast.llm.tiles import (
 )
 from pedalcast.llm.words import bounds_of
 from pedalcast.llm.workers import prepare_workers
+from pedalcast.sources.folders import child, read_bytes, write_bytes
+from pedalcast.sources.versions import new_version, required_version
+
+SETTINGS, SHARDS = "settings.json", "shards.parquet"
 
 
 class Codes(NamedTuple):
@@ -83,6 +88,25 @@ class CodeIndex(NamedTuple):
     quantizer: Quantizer
     shards: Blocks
 
+    def save(self, folder: str) -> None:
+        """Store the index as a new version of ``folder``, so that later sessions can search it."""
+        spark, quantizer = self.shards.rows.sparkSession, self.quantizer
+        facts = vars(quantizer) | {"centre": quantizer.centre.tolist(), "lists": self.shards.lists}
+        with new_version(spark, folder) as version:
+            # A row is a whole shard, so the writer must look at its size after each one.
+            options = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(2**24)}
+            self.shards.rows.write.options(**options).parquet(child(version, SHARDS))
+            write_bytes(spark, child(version, SETTINGS), json.dumps(facts).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that was last saved in ``folder``."""
+        version = required_version(spark, folder)
+        facts = json.loads(read_bytes(spark, child(version, SETTINGS)))
+        quantizer = Quantizer(np.array(facts["centre"]), facts["bits"], facts["seed"])
+        rows = spark.read.parquet(child(version, SHARDS))
+        return cls(quantizer, Blocks(rows, facts["lists"], len(quantizer.centre)))
+
 
 def build_index(
     corpus: DataFrame, fewest_bits: int = 256, sample_rows: int = 1024, seed: int = 0

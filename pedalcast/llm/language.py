@@ -5,27 +5,33 @@ under which a document's n-grams are most likely. More languages never fit worse
 its place: the set with the best likelihood, less a penalty per language, is chosen.
 """
 
+import io
 import logging
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pedalcast.llm.frames import stow, unstow, whole_text
 from pedalcast.llm.workers import prepare_workers
+from pedalcast.sources.folders import child, read_bytes, write_bytes
+from pedalcast.sources.versions import new_version, required_version
 
 log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 
+MODEL_FILE = "languages.npz"
+
 LONGEST_NGRAM = 4
 
 # N-grams are hashed into 2**18 buckets, or fewer if the model would exceed so many numbers.
@@ -64,6 +70,20 @@ class LanguageModel:
         order = np.argsort(-shares, kind="stable")
         return [(self.languages[chosen[place]], min(1.0, shares[place])) for place in order]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as a new version of ``folder``, to judge other corpora with it."""
+        content = io.BytesIO()
+        np.savez_compressed(content, **vars(self))
+        with new_version(spark, folder) as version:
+            write_bytes(spark, child(version, MODEL_FILE), content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that was last saved in ``folder``."""
+        content = read_bytes(spark, child(required_version(spark, folder), MODEL_FILE))
+        with np.load(io.BytesIO(content)) as stored:
+            return cls(stored["languages"].tolist(), stored["chances"], stored["log_priors"])
+
 
 def fit_language_model(documents: DataFrame, smoothing: float = 0.01) -> LanguageModel:
     """Count the n-grams of every whole ``text`` under its ``lang``.

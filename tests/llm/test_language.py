@@ -89,6 +89,16 @@ def test_every_odd_row_stays_with_a_verdict(spark, model):
     assert identify_languages(frame(spark, []), model).isEmpty()
 
 
+def test_a_stored_model_judges_like_the_fitted_one(spark, model, output):
+    with pytest.raises(FileNotFoundError):
+        LanguageModel.load(spark, output)
+    fit_language_model(frame(spark, [], LABELLED)).save(spark, output)
+    assert LanguageModel.load(spark, output).languages == []
+    model.save(spark, output)
+    text = speech(aa=210, cc=90)
+    assert LanguageModel.load(spark, output).mixture(text, 8) == model.mixture(text, 8)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit_language_model(frame(spark, [(1, "same", "zz"), (2, "same", "yy")], LABELLED))
     assert twins.mixture("same", penalty=8) == [("yy", 1.0)]

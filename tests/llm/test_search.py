@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pedalcast.llm import statements, tiles
-from pedalcast.llm.bit_codes import Quantizer, build_index, rerank, search_index
+from pedalcast.llm.bit_codes import CodeIndex, Quantizer, build_index, rerank, search_index
 from pedalcast.llm.exact_search import integer_products, top_inner_products
 from pedalcast.llm.queries import approximate_neighbours, exact_top_scores
 from tests.compare import assert_same_rows, run_sql, tuples
@@ -93,6 +93,15 @@ def test_odd_vectors_and_a_crowd_of_copies_in_the_approximate_search(spark, many
     ]
 
 
+def test_a_stored_index_finds_what_the_built_one_does(spark, many_tiles, output):
+    vectors = np.random.default_rng(3).normal(size=(120, 5))
+    corpus = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    index, queries = build_index(corpus, seed=4), corpus.where("vec_id < 9")
+    index.save(output)
+    found = tuples(search_index(CodeIndex.load(spark, output), queries, confidence=0))
+    assert len(found) == 90 and found == tuples(search_index(index, queries, confidence=0))
+
+
 def test_the_error_bound_holds_and_spares_most_vectors_the_reranking():
     draw = np.random.default_rng(2)
     vectors, queries = draw.normal(3, 1, (4000, 64)), draw.normal(3, 1, (20, 64))
