@@ -94,12 +94,13 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str = "") -> Da
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the weighted mix takes of each document. Equal rows are reported together."""
+    """The words that the weighted mix takes of each row, be it repeated or without an id."""
     documents = read_table(spark, data_dir, "documents")
     sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    mix = mix_sources(materialize(sized), **MIX, size=F.col("size"), keep_untaken=True)
+    sized = materialize(sized.withColumn("serial", F.monotonically_increasing_id()))
+    mix = mix_sources(sized, **MIX, size=F.col("size"), keep_untaken=True)
     report = ["doc_id", "size", "source_size", "target"]
-    counted = mix.groupBy(*report, "source").agg(F.count("copy").alias("copies"))
+    counted = mix.groupBy("serial", *report, "source").agg(F.count("copy").alias("copies"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return counted.select(*report, taken, "source", "copies")
 

@@ -68,6 +68,13 @@ def test_an_empty_table_gives_no_row_and_a_negative_weight_is_refused(spark):
         mix_sources(frame(spark, [], SOURCED), [1, -2])
 
 
+def test_the_job_reports_repeated_rows_one_by_one(spark, tmp_path):
+    rows = [*[(1, "a b", "small")] * 2, *[(None, "c d", "small")] * 2, (2, prose(99, 1), "wide")]
+    frame(spark, rows, SOURCED).write.parquet(str(tmp_path / "documents.parquet"))
+    found = tuples(mixed_sources(spark, tmp_path).where("source = 'small'"), "doc_id", "taken")
+    assert found == [(None, 4), (None, 4), (1, 4), (1, 4)]
+
+
 def test_the_job_reports_every_document_and_comes_near_each_target(spark, medium_data):
     documents = pq.read_table(medium_data / "documents.parquet").to_pylist()
     by_source = defaultdict(list)
