@@ -40,6 +40,9 @@ from pedalcast.operators.sizing import materialize, sized_for_join
 BLOCK_BYTES = 8 * 2**20
 _ROW_BYTES = 128
 
+# An id whose rows fill more of a block than this is reduced to one row before it is dealt.
+_CROWDED_SHARE = 1 / 8
+
 # The shingles and the rows that one side of a tile should have at most.
 TILE_SHINGLES = 2**19
 TILE_ROWS = 1024
@@ -158,7 +161,11 @@ def _matrix_rows(texts: DataFrame, members: DataFrame, n: int, least: Fraction)
 
     A text that may have a link comes with its ``shared`` shingles and those of its ``prefix``.
     """
-    blocks = task_count(texts.sparkSession, members.agg(F.sum("bytes")).first()[0], BLOCK_BYTES)
+    is_crowded = (F.col("rows") > 1) & (F.col("bytes") > BLOCK_BYTES * _CROWDED_SHARE)
+    total, crowded = members.agg(F.sum("bytes"), F.count_if(is_crowded)).first()
+    if crowded:
+        texts = _thin_out(texts, members.where(is_crowded).select("doc_id"))
+    blocks = task_count(texts.sparkSession, total, BLOCK_BYTES)
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
     distinct = members.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
@@ -183,6 +190,14 @@ def _matrix_rows(texts: DataFrame, members: DataFrame, n: int, least: Fraction)
     return dealt.cogroup(news.groupBy("block")).applyInArrow(trim_block, from_arrow_schema(_ROWS))
 
 
+def _thin_out(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Of these ids, keep only the row that stands for each. Every task reduces its own first."""
+    ids = sized_for_join(ids)
+    standing = F.min("digest").alias("digest"), F.min_by("text", "digest").alias("text")
+    once = texts.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(*standing)
+    return texts.join(ids, "doc_id", "left_anti").unionByName(once)
+
+
 def _sets(rows: pa.Table, wanted: pa.Table, n: int) -> Iterator[tuple[dict, np.ndarray]]:
     """The wanted texts of a block, each with its shingles."""
     keys = zip(rows["doc_id"].to_pylist(), rows["digest"].to_pylist())

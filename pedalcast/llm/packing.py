@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pedalcast.llm.frames import whole_text
+from pedalcast.llm.repeats import split_repeats
 from pedalcast.llm.tokens import ID_TYPE, TokenEncoder
 from pedalcast.llm.workers import prepare_workers
 
@@ -123,7 +124,8 @@ def pack_documents(
     gapless.
 
     Documents are dealt by a hash to lanes of about ``lane_bytes`` of text and sorted there, so the
-    result depends neither on the partitioning of the input nor on tasks that run twice.
+    result depends neither on the partitioning of the input nor on tasks that run twice. Even the
+    repeats of one row are spread over the lanes.
 
     A null or empty text is just the end id. A long text becomes as many pieces as it needs. Every
     row is packed, also if it is repeated or its id is null. Other columns are ignored, and an empty
@@ -131,7 +133,7 @@ def pack_documents(
     """
     prepare_workers(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0]
+    texts, total = split_repeats(texts, lane_bytes)
     lanes = math.ceil((total or 1) / lane_bytes)
 
     def pack_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +154,7 @@ def pack_documents(
         for some in batched(sequences, math.ceil(_TOKENS_PER_BATCH / rules.capacity)):
             yield pa.RecordBatch.from_pylist(list(some), _SEQUENCES)
 
-    texts = texts.withColumn("lane", F.pmod(F.xxhash64("doc_id", "text"), F.lit(lanes)).cast("int"))
+    texts = texts.withColumn("lane", F.pmod(F.xxhash64(*texts.columns), F.lit(lanes)).cast("int"))
     dealt = texts.repartitionById(lanes, "lane").sortWithinPartitions("doc_id", "text")
     return dealt.mapInArrow(pack_lane, from_arrow_schema(_SEQUENCES))
 

@@ -28,11 +28,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pedalcast.functions.draws import uniform
 from pedalcast.llm.frames import whole_text
+from pedalcast.llm.repeats import split_repeats
 from pedalcast.llm.tokens import ID_TYPE, TokenEncoder
 from pedalcast.llm.workers import prepare_workers, task_count
 from pedalcast.operators.sizing import materialize, sized_for_join
 from pedalcast.sources.folders import as_uri, child, read_bytes, write_bytes
-from pedalcast.sources.versions import current_version, new_version
+from pedalcast.sources.versions import new_version, required_version
 
 DICTIONARY, SHARDS, INDEX = "dictionary.zstd", "shards", "index.parquet"
 
@@ -74,21 +75,21 @@ def write_token_store(
     tasks, so a lost executor leaves at most a file that nobody reads.
 
     A null or empty text is stored as the end id alone, and a long text as one frame. Every row is
-    stored: null ids come first, and rows with the same id are ordered by text. Other columns are
-    ignored. An empty table gives a store without documents.
+    stored: null ids come first, and rows with the same id are ordered by the CRC-32 of their texts,
+    over as many shards as they need. Other columns are ignored. An empty table gives a store
+    without documents.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    size = F.octet_length("text")
-    is_short = size.between(1, SHORT_TEXT_BYTES)
-    total, short = texts.agg(F.sum(size + 1), F.count_if(is_short)).first()
-    sample = _sample(texts.where(is_short), short, sample_documents)
+    short = texts.where(F.octet_length("text").between(1, SHORT_TEXT_BYTES))
+    sample = _sample(short, short.count(), sample_documents)
     train = partial(_train_dictionary, encoder, dictionary_bytes, level)
     [dictionary] = sample.mapInArrow(train, "dictionary binary").first() or [b""]
 
-    shards = task_count(spark, total, shard_bytes)
-    ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    texts, total = split_repeats(texts, shard_bytes)
+    shards, order = task_count(spark, total, shard_bytes), ["doc_id", F.crc32("text"), "run"]
+    ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order, "text")
     with new_version(spark, folder) as version:
         write_bytes(spark, child(version, DICTIONARY), dictionary)
         target = as_uri(spark, child(version, SHARDS))
@@ -104,9 +105,7 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | None = No
     ``col("doc_id") == 7``; only the frames that meet it are unpacked. A damaged frame, or a
     dictionary other than the one that a shard was written with, is an error.
     """
-    version = current_version(spark, folder)
-    if version is None:
-        raise FileNotFoundError(f"no write of {folder} has run to its end")
+    version = required_version(spark, folder)
     prepare_workers(spark)
     index = spark.read.parquet(child(version, INDEX))
     dictionary = read_bytes(spark, child(version, DICTIONARY))
