@@ -6,15 +6,17 @@ from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched, chain, pairwise
 from pathlib import Path
+from string import ascii_letters
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from pedalcast.llm.word_cache import WordCache
+from pedalcast.llm.word_cache import Spellings, WordCache
 from pedalcast.llm.words import Words, bounds_of, split_words
 
 # Ids are handed on as little-endian unsigned 32-bit integers.
@@ -27,6 +29,10 @@ _DIVIDER = b" \a "
 # A tokenizer that gives this text the ids of its words, one after another, ignores white space.
 _SPACING_PROBE = " One two,  it's\tthree\n4 5 .\r\n\n- \x0bsix\x0c ́e ! ? "
 
+# A plain word is ASCII letters, and then any of these marks.
+_MARKS = ".,;:!?"
+_PLAIN_PROBE = f"a The UPPER camelCase end. One, why?! so... {ascii_letters}{_MARKS}"
+
 
 @dataclass(frozen=True)
 class TokenEncoder:
@@ -63,6 +69,7 @@ class _RememberingTokenizer:
         probe = _SPACING_PROBE.encode()
         self._divider, whole, *words = self._ids([_DIVIDER, probe, *probe.split()])
         self._by_word = whole == list(chain(*words))
+        self._by_model = self._by_word and self._model_suffices()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         if self._by_word:
@@ -81,14 +88,39 @@ class _RememberingTokenizer:
         ids = spelled.ids[sources]
         return (ids[first:end] for first, end in pairwise(places[words.bounds].tolist()))
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words end to end, and how many each word has."""
-        calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        nothing = np.empty(0, ID_TYPE), np.empty(0, np.int64)
-        ids, lengths = zip(nothing, *map(self._encode_together, calls))
-        return np.concatenate(ids), np.concatenate(lengths)
+    def _encode_words(self, words: pa.LargeBinaryArray) -> Spellings:
+        stems = pc.ascii_rtrim(words.view(pa.large_string()), _MARKS)
+        is_plain = pc.ascii_is_alpha(stems).to_numpy(zero_copy_only=False) & self._by_model
+        calls = batched(words.filter(~is_plain).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        parts = [self._encode_plain(words.filter(is_plain)), *map(self._encode_together, calls)]
+        ids, lengths = map(np.concatenate, zip(*parts))
+        place = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
+        return Spellings(ids, bounds_of(lengths)[place], lengths[place])
+
+    def _model_suffices(self) -> bool:
+        """Whether the steps before the model only lower a plain word and cut its marks off."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(not token.content.strip(ascii_letters + _MARKS) for token in added):
+            return False
+        words = _PLAIN_PROBE.encode().split()
+        ids, _ = self._encode_plain(pa.array(words, pa.large_binary()))
+        return ids.tolist() == list(chain(*self._ids(words)))
+
+    def _encode_plain(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain words end to end, and their numbers, straight from the model."""
+        lowered = pc.ascii_lower(words.view(pa.large_string()))
+        stems = pc.ascii_rtrim(lowered, _MARKS).to_numpy(zero_copy_only=False)
+        marks = pc.ascii_ltrim(lowered, ascii_letters).to_numpy(zero_copy_only=False)
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for stem, mark in zip(stems, marks):
+            ids += [token.id for token in tokenize(stem)]
+            if mark:
+                ids += [token.id for token in tokenize(mark)]
+            ends.append(len(ids))
+        return np.array(ids, ID_TYPE), np.diff(ends)
 
     def _encode_together(self, words: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of any words end to end, and their numbers."""
         if len(self._divider) == 1:
             ids = np.array(self._ids([_DIVIDER.join(words) + _DIVIDER])[0], ID_TYPE)
             ends = np.flatnonzero(ids == self._divider[0])

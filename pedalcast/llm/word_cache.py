@@ -11,8 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pedalcast.llm.words import bounds_of
-
 # About 50 MB with a vocabulary of 16 bits.
 SLOT_BITS = 20
 
@@ -33,13 +31,13 @@ class Spellings(NamedTuple):
 
 
 class WordCache:
-    """Stands in front of ``encode``, which gives some words' ids end to end, and their numbers."""
+    """Stands in front of ``encode``, which is asked only for words that are not remembered."""
 
-    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], largest: int):
+    def __init__(self, encode: Callable[[pa.LargeBinaryArray], Spellings], largest_id: int):
         self._encode = encode
         self._shift = np.uint64(64 - SLOT_BITS)
         self._keys = np.zeros((2**SLOT_BITS, KEY_BYTES // 8), np.uint64)
-        self._ids = np.zeros((2**SLOT_BITS, SLOT_IDS), np.min_scalar_type(largest))
+        self._ids = np.zeros((2**SLOT_BITS, SLOT_IDS), np.min_scalar_type(largest_id))
         self._lengths = np.zeros(2**SLOT_BITS, np.uint8)
 
     def spell(self, words: pa.LargeBinaryArray) -> Spellings:
@@ -47,14 +45,13 @@ class WordCache:
         keys, is_short = _as_keys(words), pc.binary_length(words).to_numpy() < KEY_BYTES
         slots = self._slots(keys)
         missed = np.flatnonzero((self._keys.take(slots, axis=0) != keys).any(axis=1) | ~is_short)
-        fresh, fresh_lengths = self._encode(words.take(missed))
+        fresh = self._encode(words.take(missed))
 
-        ids = np.concatenate([self._ids.take(slots, axis=0).ravel(), fresh])
+        ids = np.concatenate([self._ids.take(slots, axis=0).ravel(), fresh.ids])
         starts, lengths = np.arange(len(words)) * SLOT_IDS, self._lengths[slots].astype(np.int64)
-        starts[missed] = len(words) * SLOT_IDS + bounds_of(fresh_lengths)[:-1]
-        lengths[missed] = fresh_lengths
+        starts[missed], lengths[missed] = len(words) * SLOT_IDS + fresh.starts, fresh.lengths
 
-        fitting = missed[is_short[missed] & (fresh_lengths <= SLOT_IDS)]
+        fitting = missed[is_short[missed] & (fresh.lengths <= SLOT_IDS)]
         taken, first = np.unique(slots[fitting], return_index=True)
         new = fitting[first]
         self._keys[taken], self._lengths[taken] = keys[new], lengths[new]
