@@ -1,13 +1,15 @@
 """Turn texts into token ids inside a task, with a file of the ``tokenizers`` library."""
 
 import os
+import threading
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import batched, chain, pairwise
 from pathlib import Path
 from string import ascii_letters
 from typing import Self
+from weakref import WeakValueDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,9 @@ from pedalcast.llm.words import Words, bounds_of, split_words
 # Ids are handed on as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
+# Spark reuses a worker for other stages, so it gives up a tokenizer that has been idle so long.
+IDLE_SECONDS = 5
+
 # New words are encoded as one text, with a rare word after each to tell their ids apart.
 _WORDS_PER_CALL = 200
 _DIVIDER = b" \a "
@@ -48,13 +53,15 @@ class TokenEncoder:
 
     def largest_id(self) -> int:
         """The largest id that can occur."""
-        return max(self.end_id, _load(self.definition.value).largest_id)
+        with _borrowed(self.definition.value) as tokenizer:
+            return max(self.end_id, tokenizer.largest_id)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each whole text, without the tokenizer's own marks, and then the end id."""
         end = np.array([self.end_id], ID_TYPE)
-        for ids in _load(self.definition.value).encode(texts):
-            yield np.concatenate([ids, end])
+        with _borrowed(self.definition.value) as tokenizer:
+            for ids in tokenizer.encode(texts):
+                yield np.concatenate([ids, end])
 
 
 class _RememberingTokenizer:
@@ -65,7 +72,7 @@ class _RememberingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        self._cache = WordCache(self._encode_words, self.largest_id)
+        self._cache = WordCache(self.largest_id)
         probe = _SPACING_PROBE.encode()
         self._divider, whole, *words = self._ids([_DIVIDER, probe, *probe.split()])
         self._by_word = whole == list(chain(*words))
@@ -80,7 +87,7 @@ class _RememberingTokenizer:
                 yield np.array(self._ids([text.as_py()])[0], ID_TYPE)
 
     def _from_words(self, words: Words) -> Iterator[np.ndarray]:
-        spelled = self._cache.spell(words.distinct)
+        spelled = self._cache.spell(words.distinct, self._encode_words)
         counts = spelled.lengths[words.index]
         places = bounds_of(counts)
         sources = np.repeat(spelled.starts[words.index] - places[:-1], counts)
@@ -136,8 +143,18 @@ class _RememberingTokenizer:
         return [each.ids for each in encoded]
 
 
-@lru_cache(maxsize=1)
-def _load(definition: str) -> _RememberingTokenizer:
+_loaded: WeakValueDictionary[str, _RememberingTokenizer] = WeakValueDictionary()
+
+
+@contextmanager
+def _borrowed(definition: str) -> Iterator[_RememberingTokenizer]:
+    """This worker's tokenizer. Afterwards only a timer keeps it, with its words, in memory."""
     # Spark gives a task one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return _RememberingTokenizer(definition)
+    tokenizer = _loaded[definition] = _loaded.get(definition) or _RememberingTokenizer(definition)
+    try:
+        yield tokenizer
+    finally:
+        keeper = threading.Timer(IDLE_SECONDS, lambda: tokenizer)
+        keeper.daemon = True
+        keeper.start()

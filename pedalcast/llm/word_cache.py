@@ -31,21 +31,22 @@ class Spellings(NamedTuple):
 
 
 class WordCache:
-    """Stands in front of ``encode``, which is asked only for words that are not remembered."""
+    """The ids that one tokenizer gave to recent words."""
 
-    def __init__(self, encode: Callable[[pa.LargeBinaryArray], Spellings], largest_id: int):
-        self._encode = encode
+    def __init__(self, largest_id: int):
         self._shift = np.uint64(64 - SLOT_BITS)
         self._keys = np.zeros((2**SLOT_BITS, KEY_BYTES // 8), np.uint64)
         self._ids = np.zeros((2**SLOT_BITS, SLOT_IDS), np.min_scalar_type(largest_id))
         self._lengths = np.zeros(2**SLOT_BITS, np.uint8)
 
-    def spell(self, words: pa.LargeBinaryArray) -> Spellings:
-        """The ids of words, none of which may hold a space."""
+    def spell(
+        self, words: pa.LargeBinaryArray, encode: Callable[[pa.LargeBinaryArray], Spellings]
+    ) -> Spellings:
+        """The ids of words without spaces. ``encode`` is asked for those not remembered."""
         keys, is_short = _as_keys(words), pc.binary_length(words).to_numpy() < KEY_BYTES
         slots = self._slots(keys)
         missed = np.flatnonzero((self._keys.take(slots, axis=0) != keys).any(axis=1) | ~is_short)
-        fresh = self._encode(words.take(missed))
+        fresh = encode(words.take(missed))
 
         ids = np.concatenate([self._ids.take(slots, axis=0).ravel(), fresh.ids])
         starts, lengths = np.arange(len(words)) * SLOT_IDS, self._lengths[slots].astype(np.int64)
