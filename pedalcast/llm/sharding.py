@@ -41,7 +41,7 @@ def assign_shards(
     gets a shard of its own. Few groups may leave the last shards unused.
 
     A large group is summed per task, joined by broadcast or with salt, and numbered in ranges, so
-    it never meets in one task.
+    it never meets in one task. Rows that share their id too are told apart by their input split.
 
     A null text counts as empty, and null groups are one. A group weighs at least 1. Groups of equal
     size are taken in the order of their hashes. Every row gets its own slot, repeated or not.
@@ -55,8 +55,11 @@ def assign_shards(
         size=stored_bytes() if size is None else size.cast("long"),
         doc_id=F.col("doc_id"),
     )
-    placed = join_lookup(rows, _place_groups(rows, capacity, shards), ["group"], ["doc_id"])
-    ordered = numbered(placed.drop("group", "size"), ["shard", "turn", "doc_id"], "position")
+    places = _place_groups(rows, capacity, shards)
+    # Unlike a row's position, its split is the same when a task runs again.
+    rows, within_group = rows.withColumn("split", F.spark_partition_id()), ["doc_id", "split"]
+    placed = join_lookup(rows, places, ["group"], within_group)
+    ordered = numbered(placed.drop("group", "size"), ["shard", "turn", *within_group], "position")
     firsts = ordered.groupBy("shard").agg(F.min("position").alias("first"))
     slotted = join_lookup(ordered, firsts, ["shard"], ["position"])
     return unstow(slotted, shard=F.col("shard"), slot=F.col("position") - F.col("first"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pedalcast.llm import jaccard
 from pedalcast.llm.packing import pack_documents
 from pedalcast.llm.repeats import split_repeats
+from pedalcast.llm.sharding import assign_shards
 from pedalcast.llm.token_store import read_token_store, write_token_store
 from pedalcast.llm.tokens import TokenEncoder
 from tests.compare import plan_of, tuples
@@ -57,6 +58,19 @@ def test_the_repeats_of_a_row_are_stored_in_many_shards(spark, encoder, output):
     assert max(Counter(tuples(index, "file")).values()) < 1003 / 3
 
 
+def test_the_repeats_of_a_row_get_their_slots_in_many_tasks(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    repeats = spark.range(1200, numPartitions=12).selectExpr("7L AS doc_id", "'same' AS text")
+    spark.conf.set(setting, "false")
+    try:
+        assigned = assign_shards(repeats, shards=2).withColumn("task", F.spark_partition_id())
+        found = tuples(assigned, "shard", "slot", "task")
+    finally:
+        spark.conf.unset(setting)
+    assert [row[:2] for row in found] == [(0, slot) for slot in range(1200)]
+    assert max(Counter(task for _, _, task in found).values()) <= 600
+
+
 def test_of_an_id_with_many_texts_one_reaches_its_block(spark, monkeypatch):
     sets = jaccard._sets
 
