@@ -15,10 +15,11 @@ texts. Nearly all of that product is ruled out by bounds that follow from the si
 
 Frequent shingles are summed per block before they travel, and a crowd of near copies is cut into
 many blocks, so no task holds a group. Counting a crowd's links is quadratic in its kinds, though.
+Dropping near duplicates needs no count, and skips the tiles within what is already connected.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -28,9 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pedalcast.llm.components import component_roots
 from pedalcast.llm.frames import ROW, stow, text_digest, unstow, whole_text
-from pedalcast.llm.shingles import overlap_counts, prefix_length, shingle_sets, smallest_reachable
+from pedalcast.llm.products import all_links, connecting_links, roots_of
+from pedalcast.llm.shingles import prefix_length, shingle_sets
 from pedalcast.llm.words import bounds_of
 from pedalcast.llm.workers import prepare_workers, task_count
 from pedalcast.operators.joins import join_lookup
@@ -43,10 +44,6 @@ _ROW_BYTES = 128
 # An id whose rows fill more of a block than this is reduced to one row before it is dealt.
 _CROWDED_SHARE = 1 / 8
 
-# The shingles and the rows that one side of a tile should have at most.
-TILE_SHINGLES = 2**19
-TILE_ROWS = 1024
-
 # What a block of rows and a block of columns tell each other: 32-bit fingerprints with counts.
 _COUNTS = pa.schema(
     {"block": pa.int64(), "column_block": pa.int64(), "prints": pa.binary(), "counts": pa.binary()}
@@ -63,7 +60,9 @@ _ROWS = pa.schema(
         "prefix": pa.list_(pa.int64()),
     }
 )
-_LINKED = pa.schema({"doc_id": pa.int64(), "reaches": pa.int64(), "links": pa.int64()})
+
+# From the kinds, the rows of the matrix and the threshold to the results of tiles.
+_Product = Callable[[DataFrame, DataFrame, Fraction], DataFrame]
 
 
 def jaccard_join(documents: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -79,7 +78,8 @@ def jaccard_join(documents: DataFrame, n: int = 5, threshold: float = 0.8) -> Da
     with the same id are one document, for which the text with the lowest SHA-256 stands. Other
     columns are ignored, and an empty table gives no row.
     """
-    return _join(documents, n, threshold).select("doc_id", "n_shingles", "component_id", "n_links")
+    joined = _join(documents, n, threshold, all_links)
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -88,7 +88,7 @@ def drop_near_duplicates(documents: DataFrame, n: int = 5, threshold: float = 0.
     Documents without words all stay. Rows without an id go, and a repeated id stays once.
     """
     stays = F.col("doc_id") == F.col("component_id")
-    special = _join(documents, n, threshold).where(~stays | (F.col("rows") > 1))
+    special = _join(documents, n, threshold, connecting_links).where(~stays | (F.col("rows") > 1))
     special = materialize(special.select("doc_id", F.when(stays, F.col("digest")).alias("digest")))
     rows = stow(documents, doc_id=F.col("doc_id").cast("long"), digest=text_digest(whole_text()))
     rows = rows.where(F.col("doc_id").isNotNull())
@@ -99,7 +99,7 @@ def drop_near_duplicates(documents: DataFrame, n: int = 5, threshold: float = 0.
     return unstow(single).unionByName(unstow(once))
 
 
-def _join(documents: DataFrame, n: int, threshold: float) -> DataFrame:
+def _join(documents: DataFrame, n: int, threshold: float, product: _Product) -> DataFrame:
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be positive, and the threshold above 0 and at most 1")
     prepare_workers(documents.sparkSession)
@@ -115,7 +115,7 @@ def _join(documents: DataFrame, n: int, threshold: float) -> DataFrame:
         )
     )
     matrix = materialize(_matrix_rows(texts, members, n, least))
-    outcomes = _outcomes(matrix, least)
+    outcomes = _outcomes(matrix, least, product)
     has_words = F.col("n_shingles") > 0
     return join_lookup(members, outcomes, ["digest"], ["doc_id"]).withColumns(
         {
@@ -125,19 +125,18 @@ def _join(documents: DataFrame, n: int, threshold: float) -> DataFrame:
     )
 
 
-def _outcomes(matrix: DataFrame, least: Fraction) -> DataFrame:
+def _outcomes(matrix: DataFrame, least: Fraction, product: _Product) -> DataFrame:
     """Per ``digest`` of a text: ``n_shingles``, the ``links`` of each copy, and their ``root``."""
     candidates = matrix.where("prefix IS NOT NULL").groupBy("kind", "size", "prefix")
     kinds = materialize(
         candidates.agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("documents"))
     )
-    linked = materialize(_multiply(_tiles(kinds, matrix, least), least))
-    roots = component_roots(linked.select(F.col("doc_id").alias("a"), F.col("reaches").alias("b")))
+    linked = product(kinds, matrix, least)
     # What is known of a kind meets in one aggregation, which saves two joins.
     facts = (
         kinds.select("doc_id", "kind", "documents")
         .unionByName(linked.drop("reaches"), allowMissingColumns=True)
-        .unionByName(roots.withColumnRenamed("node", "doc_id"), allowMissingColumns=True)
+        .unionByName(roots_of(linked), allowMissingColumns=True)
     )
     per_kind = facts.groupBy("doc_id").agg(
         F.max("kind").alias("kind"),
@@ -270,79 +269,6 @@ def _trimmed_rows(
     return pa.Table.from_pylist(rows, _ROWS)
 
 
-def _tiles(kinds: DataFrame, matrix: DataFrame, least: Fraction) -> DataFrame:
-    """The rows ``left`` and ``right`` of each tile that can hold a link. Null is the same block."""
-    load = F.greatest("size", F.lit(TILE_SHINGLES // TILE_ROWS))
-    row = ["doc_id", "documents"]
-    entries = kinds.select(*row, load.alias("load"), F.explode("prefix").alias("column"))
-    columns = entries.groupBy("column").agg(F.sum("load").alias("load"), F.count("*").alias("rows"))
-    meeting = columns.where("rows > 1").drop("rows")
-    entries = join_lookup(entries.drop("load"), meeting, ["column"], ["doc_id"], "inner")
-    anchored = entries.groupBy(*row).agg(
-        F.max(F.struct("load", "column")).alias("anchor"), F.collect_list("column").alias("columns")
-    )
-    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("anchor.load") / TILE_SHINGLES))
-    placed = materialize(
-        anchored.select(*row, F.xxhash64("anchor.column", salt).alias("block"), "columns")
-    )
-
-    rows = matrix.join(sized_for_join(placed.drop("columns")), "doc_id")
-    blocks = rows.groupBy("block").agg(
-        F.collect_list(F.struct(*row, "size", "shared")).alias("rows")
-    )
-    left = blocks.select(F.col("block").alias("first"), F.col("rows").alias("left"))
-    right = blocks.select(F.col("block").alias("second"), F.col("rows").alias("right"))
-    pairs = _meeting_blocks(placed).join(left.hint("merge"), "first")
-    pairs = pairs.join(right.hint("merge"), "second")
-    for one, other in (("left.size", "right.size"), ("right.size", "left.size")):
-        largest, smallest = F.array_max(one), F.array_min(other)
-        pairs = pairs.where(largest * least.denominator >= smallest * least.numerator)
-    diagonal = left.select("left").where(F.array_size("left") > 1)
-    return diagonal.unionByName(pairs.select("left", "right"), allowMissingColumns=True)
-
-
-def _meeting_blocks(placed: DataFrame) -> DataFrame:
-    """Each ``first`` and ``second`` block whose rows share a prefix column, once."""
-    entries = placed.select("block", F.explode("columns").alias("column"))
-    met = entries.groupBy("column").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-    met = met.select("blocks").where(F.array_size("blocks") > 1).distinct()
-    firsts = met.select("blocks", F.posexplode("blocks").alias("place", "first"))
-    later = F.slice("blocks", F.col("place") + 2, F.array_size("blocks"))
-    return firsts.select("first", F.explode(later).alias("second")).distinct()
-
-
-def _multiply(tiles: DataFrame, least: Fraction) -> DataFrame:
-    """Per tile and linked row: the smallest id that it ``reaches`` there, and its ``links``."""
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = [row for tile in batch.to_pylist() for row in _tile_links(least, **tile)]
-            yield pa.RecordBatch.from_struct_array(pa.array(linked, pa.struct(_LINKED)))
-
-    return tiles.mapInArrow(multiply, from_arrow_schema(_LINKED))
-
-
-def _tile_links(least: Fraction, left: list[dict], right: list[dict] | None) -> Iterator[tuple]:
-    ids, weights, sizes, sets = _side(left)
-    right_ids, right_weights, right_sizes, right_sets = _side(right or left)
-    overlaps = overlap_counts(sets, right_sets)
-    unions = sizes[:, None] + right_sizes - overlaps
-    linked = overlaps * least.denominator >= unions * least.numerator
-    itself = ids[:, None] == right_ids
-    roots, right_roots = smallest_reachable(linked | itself, ids, right_ids)
-    linked &= ~itself
-    found = list(zip(ids.tolist(), roots.tolist(), (linked @ right_weights).tolist()))
-    if right:
-        found += zip(right_ids.tolist(), right_roots.tolist(), (weights @ linked).tolist())
-    return ((doc_id, root, links) for doc_id, root, links in found if links)
-
-
-def _side(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The ids of a block's rows, the documents that they stand for, their sizes and their sets."""
-    numbers = np.array([(row["doc_id"], row["documents"], row["size"]) for row in rows])
-    return *numbers.T, [np.frombuffer(row["shared"], np.uint64) for row in rows]
-
-
 def _packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The low 32 bits of the numbers, as one message of bytes from each bound to the next."""
     buffers = map(pa.py_buffer, [(4 * bounds).astype(np.int32), numbers.astype(np.uint32)])

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pedalcast.llm import jaccard, statements
+from pedalcast.llm import jaccard, products, statements
 from pedalcast.llm.components import component_roots
 from pedalcast.llm.jaccard import drop_near_duplicates, jaccard_join
 from pedalcast.llm.queries import near_duplicate_groups
@@ -55,20 +55,58 @@ def tangled_texts() -> dict[int, str | None]:
     return dict(zip(draw.sample(range(-500, 500), len(texts)), texts))
 
 
+def near_copies(count: int, changes: int, seed: str, length: int = 160) -> list[str]:
+    """Copies of one text, each with so many words of its own in place of others."""
+    draw, base = random.Random(f"{seed}{changes}"), words(length, seed)
+    places = [draw.sample(range(length), changes) for _ in range(count)]
+    return [
+        " ".join(f"{changes}w{number}" if i in changed else w for i, w in enumerate(base))
+        for number, changed in enumerate(places)
+    ]
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_BYTES", 100_000)
+    monkeypatch.setattr(products, "TILE_SHINGLES", 2000)
+    monkeypatch.setattr(products, "TILE_ROWS", 20)
+
+
 def test_every_link_is_found(spark):
     texts = tangled_texts()
     found = jaccard_join(with_clashes(frame(spark, texts.items())), n=4, threshold=0.85)
     assert tuples(found) == all_pairs(texts, 4, "0.85")
 
 
-def test_small_blocks_and_salted_joins_give_the_same(spark, monkeypatch, no_broadcast):
-    monkeypatch.setattr(jaccard, "BLOCK_BYTES", 100_000)
-    monkeypatch.setattr(jaccard, "TILE_SHINGLES", 2000)
-    monkeypatch.setattr(jaccard, "TILE_ROWS", 20)
+def test_small_blocks_and_salted_joins_give_the_same(spark, small_blocks, no_broadcast):
     texts = tangled_texts()
     assert tuples(jaccard_join(frame(spark, texts.items()))) == all_pairs(texts, 5, "0.8")
 
 
+def test_skipping_the_tiles_of_clans_keeps_the_same_documents(spark, small_blocks):
+    # Two close crowds, rows at their fringe with a few links or none, and a crowd without links.
+    crowds = near_copies(150, 1, "one") + near_copies(150, 2, "two") + near_copies(60, 4, "one")
+    crowds += near_copies(40, 4, "two") + near_copies(120, 3, "loose", length=90)
+    ids = random.Random(2).sample(range(1000, 3000), len(crowds))
+    texts = tangled_texts() | dict(zip(ids, crowds))
+    firsts = [(doc_id,) for doc_id, _, root, _ in all_pairs(texts, 5, "0.8") if root == doc_id]
+    assert tuples(drop_near_duplicates(frame(spark, texts.items())), "doc_id") == firsts
+
+
+def test_a_crowd_of_near_copies_is_dropped_with_linear_work(spark, small_blocks, monkeypatch):
+    tiles, multiply = [], products._multiply
+
+    def counted(some, least):
+        tiles.append(some.count())
+        return multiply(some, least)
+
+    monkeypatch.setattr(products, "_multiply", counted)
+    kept = drop_near_duplicates(frame(spark, enumerate(near_copies(1200, 2, "crowd", length=200))))
+    assert tuples(kept, "doc_id") == [(0,)]
+    # The rows fill over a hundred blocks, which would be over five thousand tiles.
+    assert sum(tiles) < 600
+
+
 def test_the_job_equals_its_statement(spark, small_data):
     expected = run_sql(small_data, statements.NEAR_DUPLICATE_GROUPS)
     assert_same_rows(near_duplicate_groups(spark, small_data), expected)
