@@ -26,7 +26,8 @@ LEAST_LANGUAGE_SHARE = 0.5
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that have no leading one.
 
-    That takes null texts and texts without a letter. A missing ``lang`` becomes the one found.
+    That takes null texts, texts without a letter, and those in a script that no labelled text has.
+    A missing ``lang`` becomes the one found.
     """
     docs = spread(docs)
     judged = identify_languages(stow(docs, text=F.col("text")), fit_language_model(docs))

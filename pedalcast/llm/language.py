@@ -2,7 +2,8 @@
 
 A language is a distribution over character n-grams. Expectation-maximisation finds the proportions
 under which a document's n-grams are most likely. More languages never fit worse, so each must earn
-its place: the set with the best likelihood, less a penalty per language, is chosen.
+its place: the set with the best likelihood, less a penalty per language, is chosen. It must also
+beat plain noise, in which all n-grams are equally likely.
 """
 
 import io
@@ -66,8 +67,11 @@ class LanguageModel:
             return []
         buckets, counts = ngram_counts(text, len(self.chances).bit_length() - 1)
         chances = np.ascontiguousarray(self.chances.take(buckets, axis=0).T, np.float64)
-        chosen, shares = select_languages(chances, counts.astype(float), self.log_priors, penalty)
+        counts = counts.astype(float)
+        chosen, shares, likelihood = select_languages(chances, counts, self.log_priors, penalty)
         order = np.argsort(-shares, kind="stable")
+        if likelihood < -np.log(len(self.chances)) * counts.sum():
+            return [(self.languages[chosen[order[0]]], 0.0)]
         return [(self.languages[chosen[place]], min(1.0, shares[place])) for place in order]
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -122,8 +126,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
     since overlapping n-grams repeat their evidence.
 
     A text that is null or has no letter gets ``und``, a score of 0 and no languages, as does any
-    text under a model without languages. Ties go to the language that sorts first. Every row stays,
-    repeated or not, and columns with the three new names are replaced.
+    text under a model without languages. A text that noise explains better, as one in an unknown
+    script, gets its likeliest language with a share of 0. Ties go to the language that sorts first.
+    Every row stays, repeated or not, and columns with the three new names are replaced.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
@@ -147,8 +152,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
 
 def select_languages(
     chances: np.ndarray, counts: np.ndarray, log_priors: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of ``chances`` that are worth their penalty, and their proportions.
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The rows of ``chances`` that are worth their penalty, their proportions and their likelihood.
 
     The candidates are the likeliest single language, and the leading two, three and so on of the
     mixture of all. None beats that mixture's likelihood, which ends the search early.
@@ -167,7 +172,7 @@ def select_languages(
         fitted, likelihood = estimate_proportions(chances[leading], counts, overall[leading])
         if likelihood - extra * cost > best:
             best, chosen, shares = likelihood - extra * cost, leading, fitted
-    return chosen, shares
+    return chosen, shares, best
 
 
 def estimate_proportions(

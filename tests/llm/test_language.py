@@ -63,6 +63,13 @@ def test_a_stray_word_is_not_worth_the_penalty(model):
     assert [name for name, _ in model.mixture(text, penalty=0)][:2] == ["aa", "bb"]
 
 
+def test_a_text_in_an_unknown_script_has_no_share_of_any_language(model):
+    foreign = prose(200, "foreign", "абвгдежз")
+    [(name, share)] = model.mixture(foreign, penalty=8)
+    assert name in LETTERS and share == 0
+    assert model.mixture(f"{speech(bb=600)} {foreign}", penalty=8) == [("bb", 1.0)]
+
+
 def test_the_end_of_a_long_text_counts(model, monkeypatch):
     monkeypatch.setattr(language, "WINDOW", 5000)
     found = dict(model.mixture(speech(aa=8000, bb=12000), penalty=8))
