@@ -10,6 +10,7 @@ trained on the corpus, and any one can still be read alone. Each version of a st
 """
 
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -131,6 +132,11 @@ def _with_global_starts(frames: DataFrame) -> DataFrame:
     return index.sortWithinPartitions("start")
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as pyarrow spells it. Hadoop names S3 after its connectors."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 def _stored_type(encoder: TokenEncoder) -> np.dtype:
     return np.dtype("<u2" if encoder.largest_id() < 2**16 else "<u4")
 
@@ -165,7 +171,7 @@ def _write_shard(
     )
     shard = TaskContext.get().partitionId()
     name = f"part-{shard:07d}-{uuid.uuid4().hex}.bin"
-    file_system, folder = FileSystem.from_uri(target)
+    file_system, folder = FileSystem.from_uri(arrow_uri(target))
     file_system.create_dir(folder)
     with file_system.open_output_stream(child(folder, name), buffer_size=_READ_BYTES) as file:
         file.write(_HEADER.pack(_MARK, stored.itemsize, hashlib.sha256(dictionary).digest()))
@@ -182,7 +188,7 @@ def _write_shard(
 def _read_frames(
     dictionary: bytes, source: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    file_system, folder = FileSystem.from_uri(source)
+    file_system, folder = FileSystem.from_uri(arrow_uri(source))
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     index = (entry for batch in batches for entry in batch.to_pylist())
     for name, entries in groupby(index, itemgetter("file")):
