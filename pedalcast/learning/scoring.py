@@ -60,7 +60,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = {}
     if counts.both_present:
         weight = {"weight": total_weight(WEIGHTS, counts)}
-        training = TrainingSet(rows, counts.total, encoder, weight)
+        training = TrainingSet(rows, counts.total, encoder, weight, vectors=True)
         # The loss is flat near its optimum, so coefficients need a tighter stop than scores.
         estimator = LogisticRegression(labelCol=LABEL, weightCol="weight", tol=1e-12, maxIter=500)
         model = estimator.fit(training.rows)
