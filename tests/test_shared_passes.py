@@ -5,7 +5,7 @@ from pyspark.ml import Estimator
 
 from pedalcast.domain import CASE, LABEL
 from pedalcast.learning import duel, encoding, models
-from pedalcast.learning.models import fit_model, score
+from pedalcast.learning.models import fit_model, score, stored_model
 from pedalcast.learning.recipes import Recipe
 from tests.compare import tuples
 from tests.rows import rainy_study, run
@@ -69,3 +69,14 @@ def test_a_recovered_champion_is_tuned_and_fitted_in_shared_passes(
     share_passes()
     (finalist,) = duel.duel_with_fallback(spark, rainy, trials=2).collect()
     assert finalist.winner and finalist.max_depth and finalist.auc_pr > 0.4
+
+
+@pytest.mark.parametrize("modelo", ["LR", "GBT"])
+def test_a_finalist_from_shared_passes_scores_alike_once_stored(
+    spark, accidents, output, share_passes, short_boosting, modelo
+):
+    share_passes()
+    fitted = fit_model(accidents, Recipe(modelo, "RUS"))
+    stored = stored_model(spark, output, lambda: fitted)
+    assert stored.classifier == fitted.classifier
+    assert scores(stored, accidents) == scores(fitted, accidents)
