@@ -4,9 +4,11 @@ import pytest
 from pyspark.ml import Estimator
 
 from pedalcast.domain import CASE, LABEL
-from pedalcast.learning import duel, encoding, models
+from pedalcast.learning import duel, encoding, experiment, models
 from pedalcast.learning.models import fit_model, score, stored_model
 from pedalcast.learning.recipes import Recipe
+from pedalcast.learning.run_log import RunLog
+from pedalcast.sources.study import read_study
 from tests.compare import tuples
 from tests.rows import rainy_study, run
 
@@ -80,3 +82,14 @@ def test_a_finalist_from_shared_passes_scores_alike_once_stored(
     stored = stored_model(spark, output, lambda: fitted)
     assert stored.classifier == fitted.classifier
     assert scores(stored, accidents) == scores(fitted, accidents)
+
+
+def test_oversampled_runs_without_categories_succeed_in_shared_passes(
+    spark, rainy, output, share_passes, short_boosting
+):
+    share_passes()
+    log, design = RunLog(spark, output, 1), [Recipe(name, "ROS", "Drop") for name in ("LR", "GBT")]
+    experiment.conduct(read_study(spark, rainy), log, design, trials=1, balance_first=True)
+    runs = experiment.latest_runs(log.runs()).collect()
+    assert [row.status for row in runs] == ["SUCCESS"] * 2
+    assert all((row.reg_param or row.max_depth) and min(row.fold_metrics) > 0.7 for row in runs)
