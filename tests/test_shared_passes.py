@@ -8,6 +8,7 @@ from pedalcast.learning import duel, encoding, experiment, models
 from pedalcast.learning.models import fit_model, score, stored_model
 from pedalcast.learning.recipes import Recipe
 from pedalcast.learning.run_log import RunLog
+from pedalcast.learning.validation import CrossValidation
 from pedalcast.sources.study import read_study
 from tests.compare import tuples
 from tests.rows import rainy_study, run
@@ -93,3 +94,22 @@ def test_oversampled_runs_without_categories_succeed_in_shared_passes(
     runs = experiment.latest_runs(log.runs()).collect()
     assert [row.status for row in runs] == ["SUCCESS"] * 2
     assert all((row.reg_param or row.max_depth) and min(row.fold_metrics) > 0.7 for row in runs)
+
+
+def test_trees_of_several_depths_and_lengths_measure_as_if_fitted_alone(accidents, share_passes):
+    def metrics() -> list[float]:
+        shapes = [{"max_depth": d, "max_iter": n} for d, n in ((1, 4), (3, 2), (1, 2))]
+        trials = CrossValidation(accidents, Recipe("GBT")).compare(shapes)
+        return [area for trial in trials for area in trial.fold_metrics]
+
+    expected = metrics()
+    share_passes()
+    assert metrics() == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_repeated_candidate_is_measured_once_and_ties(spark, rainy, monkeypatch):
+    asked, fit = [], models.TrainingSet.fit
+    monkeypatch.setattr(models.TrainingSet, "fit", lambda *job: asked.append(job[-1]) or fit(*job))
+    stump = {"max_depth": 1, "max_iter": 1}
+    first, second = CrossValidation(read_study(spark, rainy), Recipe("GBT")).compare([stump] * 2)
+    assert asked == [[stump]] and first == second
