@@ -96,6 +96,16 @@ def test_oversampled_runs_without_categories_succeed_in_shared_passes(
     assert all((row.reg_param or row.max_depth) and min(row.fold_metrics) > 0.7 for row in runs)
 
 
+@pytest.mark.parametrize("modelo", ["LR", "GBT"])
+def test_a_feature_table_without_severe_rows_scores_as_in_spark_ml(
+    accidents, share_passes, short_boosting, modelo
+):
+    mild = accidents.where(f"{LABEL} = 0 AND rain = 0 AND length({CASE}) < 4")
+    expected = scores(fit_model(mild, Recipe(modelo)), mild)
+    share_passes()
+    assert scores(fit_model(mild, Recipe(modelo)), mild) == pytest.approx(expected, abs=1e-9)
+
+
 def test_trees_of_several_depths_and_lengths_measure_as_if_fitted_alone(accidents, share_passes):
     def metrics() -> list[float]:
         shapes = [{"max_depth": d, "max_iter": n} for d, n in ((1, 4), (3, 2), (1, 2))]
