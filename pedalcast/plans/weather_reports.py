@@ -10,6 +10,7 @@ from pedalcast.functions.clock import HOURS_PER_DAY, hour_bits, tick_of, tick_ti
 from pedalcast.functions.text import is_decimal
 from pedalcast.operators import series
 from pedalcast.operators.joins import prefilter
+from pedalcast.operators.sizing import in_small_tasks, materialize
 from pedalcast.plans.stations import clean_stations
 from pedalcast.plans.weather import (
     SENSOR_DAY,
@@ -106,8 +107,11 @@ def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the station hours for which sheets give different values, which a mean would hide."""
     sheets = keyed_sheets(read_sheets(spark, data_dir))
     # Only a day with several sheets can conflict, and the key columns alone tell which these are.
-    repeated = sheets.groupBy(*SENSOR_DAY).count().where("count > 1").drop("count")
-    readings = unfold(read_cells(prefilter(sheets, repeated)))
+    counted = materialize(sheets.groupBy(*SENSOR_DAY).count().where("count > 1"))
+    repeated, count = counted.drop("count"), counted.agg(F.sum("count")).first()[0] or 0
+    # The sheets travel whole, and this one shuffle serves the join and the count of each hour.
+    rivals = in_small_tasks(read_cells(prefilter(sheets, repeated)), count, *SENSOR_DAY)
+    readings = unfold(rivals.join(repeated.hint("merge"), SENSOR_DAY))
     hours = readings.groupBy(*SENSOR_DAY, "hora").agg(
         F.count("*").alias("readings"),
         F.count_distinct("value").alias("distinct_values"),
