@@ -123,3 +123,13 @@ def test_a_repeated_candidate_is_measured_once_and_ties(spark, rainy, monkeypatc
     stump = {"max_depth": 1, "max_iter": 1}
     first, second = CrossValidation(read_study(spark, rainy), Recipe("GBT")).compare([stump] * 2)
     assert asked == [[stump]] and first == second
+
+
+def test_several_penalties_measure_as_if_fitted_alone(accidents, share_passes):
+    def metrics() -> list[float]:
+        trials = CrossValidation(accidents, Recipe("LR")).search(3)
+        return [area for trial in trials for area in trial.fold_metrics]
+
+    expected = metrics()
+    share_passes()
+    assert metrics() == pytest.approx(expected, abs=1e-4)
