@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml import Estimator
 
 from pedalcast.domain import CASE, LABEL
-from pedalcast.learning import duel, encoding, experiment, models
+from pedalcast.learning import duel, encoding, experiment, importance, models
 from pedalcast.learning.models import fit_model, score, stored_model
 from pedalcast.learning.recipes import Recipe
 from pedalcast.learning.run_log import RunLog
@@ -133,3 +133,9 @@ def test_several_penalties_measure_as_if_fitted_alone(accidents, share_passes):
     expected = metrics()
     share_passes()
     assert metrics() == pytest.approx(expected, abs=1e-4)
+
+
+def test_shuffled_inputs_are_scored_without_vectors(spark, rainy, share_passes, short_boosting):
+    share_passes()
+    first = importance.input_importance(spark, rainy).where("importance > 0.2")
+    assert tuples(first, "modelo", "feature", "place") == [("GBT", "rain", 1), ("LR", "rain", 1)]
