@@ -11,7 +11,7 @@ from pedalcast.domain import MEASURES, WEATHER_FEATURES
 from pedalcast.incremental.arrivals import CUTOFF, apply_deliveries
 from pedalcast.operators import series
 from pedalcast.operators.changes import CHANGE
-from pedalcast.operators.sizing import materialize
+from pedalcast.operators.sizing import in_small_tasks, materialize
 from pedalcast.plans.weather import (
     SENSOR_DAY,
     STATION_DAY,
@@ -19,6 +19,7 @@ from pedalcast.plans.weather import (
     hourly_features,
     per_hour,
     sensor_totals,
+    sheets_of,
     station_days,
     usable_sheets,
 )
@@ -71,7 +72,8 @@ class WeatherTotals:
         """Add raw sheets. The batch stores all sensors of each station day that it touches."""
         if self.table.has(batch):
             return
-        totals = sensor_totals(usable_sheets(sheets, MEASURES))
+        count = sheets_of(sheets, MEASURES).count()
+        totals = sensor_totals(in_small_tasks(usable_sheets(sheets, MEASURES), count, *SENSOR_DAY))
         if not self.table.is_new():
             arrived = materialize(totals)
             both = arrived.unionByName(self.table.lookup(arrived.select(*STATION_DAY)))
@@ -81,8 +83,9 @@ class WeatherTotals:
 
     def touched_days(self, batch: int) -> DataFrame:
         """The station days for which the batch brought a sheet, as they stood after it."""
+        totals = self.table.changes(batch)
         # One shuffle then serves both the pivot and a window over each station's days.
-        return station_days(self.table.changes(batch).repartition("station"))
+        return station_days(in_small_tasks(totals, totals.count(), "station"))
 
     def days(self, wanted: DataFrame) -> DataFrame:
         """The current station days that the rows of ``wanted`` name."""

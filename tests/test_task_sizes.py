@@ -7,6 +7,7 @@ import pytest
 
 from pedalcast.operators.joins import prefilter
 from pedalcast.plans.weather_reports import conflicting_readings
+from pedalcast.streaming.weather import stream_hourly_weather
 from tests.compare import assert_matches_sql, tuples
 from tests.rows import sheet
 
@@ -38,3 +39,9 @@ def test_conflicts_are_exact_when_the_filter_is_full(spark, data, crowded, monke
     conflicts = conflicting_readings(spark, crowded).toArrow()
     assert len(conflicts) == 59
     assert_matches_sql(conflicts, "conflicting_readings", crowded)
+
+
+def test_a_large_batch_of_a_stream_is_stored_by_small_tasks(spark, crowded, output):
+    hours = stream_hourly_weather(spark, crowded, output)
+    assert_matches_sql(hours, "stream_hourly_weather", crowded)
+    assert largest_file(output) < STATIONS / 5
