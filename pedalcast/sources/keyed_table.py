@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.operators.changes import CHANGE, DELETED, INSERTED, changes_between
-from pedalcast.operators.joins import join_null_safe
+from pedalcast.operators.columns import present
+from pedalcast.operators.joins import join_null_safe, prefilter
 from pedalcast.operators.sizing import fits_broadcast, sized_for_join, total_bytes
 from pedalcast.sources.batches import BatchTable
 from pedalcast.sources.folders import child
@@ -106,7 +107,7 @@ class KeyedTable:
         """The current rows that equal some row of ``wanted`` in all of its columns.
 
         The wanted parts prune folders, and the wanted ranges let Parquet skip row groups.
-        ``wanted`` is read twice, so it should come from something stored.
+        ``wanted`` is read more than once, so it should come from something stored.
         """
         if self.is_new():
             return empty_frame(self._spark, self._layout)
@@ -117,11 +118,13 @@ class KeyedTable:
             figures["parts"] = F.collect_set(_part_name(self._part_of))
         texts = [figure.cast("array<string>").alias(name) for name, figure in figures.items()]
         extent = wanted.agg(*texts, total_bytes().alias("bytes")).first().asDict()
-        rows = self.read(extent.get("parts"))
+        if fits_broadcast(extent["bytes"]):
+            rows = self.read(extent.get("parts"))
+        else:
+            rows = self._latest(extent.get("parts"), wanted).where(_is_alive())
+            rows, wanted = rows.select(*self._layout), wanted.distinct()
         for name in wanted.columns:
             rows = rows.where(F.isnull(name) | self._between(name, *extent[name]))
-        if not fits_broadcast(extent["bytes"]):
-            wanted = wanted.distinct()
         wanted = sized_for_join(wanted, extent["bytes"])
         return join_null_safe(rows, wanted, wanted.columns, "left_semi")
 
@@ -149,8 +152,16 @@ class KeyedTable:
         batches = self._snapshots.batches()
         return {part: batch for batch in batches for part in self._snapshots.partitions(batch)}
 
-    def _latest(self, parts: Collection[str] | None) -> DataFrame:
-        """The latest row of each key. Fresh deletions stay, so an emptied part keeps a folder."""
+    def _latest(self, parts: Collection[str] | None, wanted: DataFrame | None = None) -> DataFrame:
+        """The latest row of each key. Fresh deletions stay, so an emptied part keeps a folder.
+
+        Most keys that no row of ``wanted`` asks for are dropped before anything is shuffled.
+        """
+        asked = present(wanted, self._key) if wanted is not None else []
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return prefilter(rows, wanted.select(*asked)) if asked else rows
+
         name = _part_name(F.col(self._part))
         is_wanted = F.lit(True) if parts is None else name.isin(list(parts))
         rows = self._changes.read(self._changes.batches()[:1])
@@ -159,9 +170,9 @@ class KeyedTable:
             folded = self._snapshots.read(sorted(set(newest.values())))
             folded = folded.where(F.concat_ws("/", "batch", name).isin(places))
             rows = rows.where(~name.isin(list(newest))).unionByName(folded)
-        rows = rows.where(is_wanted & _is_alive())
+        rows = narrowed(rows.where(is_wanted & _is_alive()))
         if later := self._since_snapshot():
-            changes = self._changes.read(later).where(is_wanted)
+            changes = narrowed(self._changes.read(later).where(is_wanted))
             untouched = join_null_safe(rows, changes.select(*self._key), self._key, "left_anti")
             if len(later) > 1:
                 last = F.max_by(F.struct(*changes.columns), "batch").alias("row")

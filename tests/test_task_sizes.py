@@ -7,8 +7,9 @@ import pytest
 
 from pedalcast.operators.joins import prefilter
 from pedalcast.plans.weather_reports import conflicting_readings
+from pedalcast.sources.keyed_table import KeyedTable
 from pedalcast.streaming.weather import stream_hourly_weather
-from tests.compare import assert_matches_sql, tuples
+from tests.compare import assert_matches_sql, plan_of, tuples
 from tests.rows import sheet
 
 STATIONS = 120
@@ -45,3 +46,14 @@ def test_a_large_batch_of_a_stream_is_stored_by_small_tasks(spark, crowded, outp
     hours = stream_hourly_weather(spark, crowded, output)
     assert_matches_sql(hours, "stream_hourly_weather", crowded)
     assert largest_file(output) < STATIONS / 5
+
+
+def test_a_large_lookup_filters_the_table_before_its_shuffles(spark, output, no_broadcast):
+    table = KeyedTable(spark, output, {"key": "bigint", "value": "int"}, ["key"], buckets=2)
+    keys = spark.range(50).selectExpr("nullif(id, 0) AS key")
+    table.merge(0, keys.selectExpr("key", "0 AS value"))
+    changes = keys.selectExpr("key", "1 AS value", "IF(key = 2, 'deleted', NULL) AS change")
+    table.merge(1, changes.where("key > 1"))
+    found = table.lookup(keys.where("key IS NULL OR key IN (1, 2, 40)"))
+    assert "bit_or" in plan_of(found)
+    assert tuples(found) == [(None, 0), (1, 0), (40, 1)]
