@@ -169,7 +169,9 @@ class HourlyWeatherStore:
             return
         self._days.apply(batch, sheets)
         renewed = self._days.table.changes(batch).drop(CHANGE)
-        self.table.renew(batch, renewed.select(*STATION_DAY), hourly_features(renewed))
+        # One split of the compact daily files would unfold into more hours than a task can sort.
+        hours = hourly_features(in_small_tasks(renewed, renewed.count(), "station"))
+        self.table.renew(batch, renewed.select(*STATION_DAY), hours)
 
 
 def _month_name(day: Column) -> Column:

@@ -5,9 +5,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from pedalcast.incremental.weather import HourlyWeatherStore
 from pedalcast.operators.joins import prefilter
 from pedalcast.plans.weather_reports import conflicting_readings
 from pedalcast.sources.keyed_table import KeyedTable
+from pedalcast.sources.raw import read_sheets
 from pedalcast.streaming.weather import stream_hourly_weather
 from tests.compare import assert_matches_sql, plan_of, tuples
 from tests.rows import sheet
@@ -57,3 +59,10 @@ def test_a_large_lookup_filters_the_table_before_its_shuffles(spark, output, no_
     found = table.lookup(keys.where("key IS NULL OR key IN (1, 2, 40)"))
     assert "bit_or" in plan_of(found)
     assert tuples(found) == [(None, 0), (1, 0), (40, 1)]
+
+
+def test_stored_days_are_unfolded_by_small_tasks(spark, crowded, output):
+    store = HourlyWeatherStore(spark, output)
+    store.apply(0, read_sheets(spark, crowded))
+    assert_matches_sql(store.table.read(), "load_weather", crowded)
+    assert largest_file(f"{output}/hours") < STATIONS / 5
