@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml import Estimator
 
 from pedalcast.domain import CASE, LABEL
-from pedalcast.learning import duel, encoding, experiment, importance, models
+from pedalcast.learning import comparisons, duel, encoding, experiment, importance, models
 from pedalcast.learning.models import fit_model, score, stored_model
 from pedalcast.learning.recipes import Recipe
 from pedalcast.learning.run_log import RunLog
@@ -139,3 +139,13 @@ def test_shuffled_inputs_are_scored_without_vectors(spark, rainy, share_passes,
     share_passes()
     first = importance.input_importance(spark, rainy).where("importance > 0.2")
     assert tuples(first, "modelo", "feature", "place") == [("GBT", "rain", 1), ("LR", "rain", 1)]
+
+
+def test_a_fold_learns_nothing_from_the_folds_that_share_its_passes(
+    spark, rainy, share_passes, short_boosting
+):
+    expected = tuples(comparisons.cross_validate_models(spark, rainy))
+    share_passes()
+    found = tuples(comparisons.cross_validate_models(spark, rainy))
+    assert [row[:5] for row in found] == [row[:5] for row in expected]
+    assert [row[5] for row in found] == pytest.approx([row[5] for row in expected], abs=1e-4)
