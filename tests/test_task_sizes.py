@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from pedalcast.incremental.weather import HourlyWeatherStore
+from pedalcast.incremental.weather import HourlyWeatherStore, WeatherDays
 from pedalcast.operators.joins import prefilter
 from pedalcast.plans.weather_reports import conflicting_readings
 from pedalcast.sources.keyed_table import KeyedTable
@@ -66,3 +66,10 @@ def test_stored_days_are_unfolded_by_small_tasks(spark, crowded, output):
     store.apply(0, read_sheets(spark, crowded))
     assert_matches_sql(store.table.read(), "load_weather", crowded)
     assert largest_file(f"{output}/hours") < STATIONS / 5
+
+
+def test_station_days_get_their_history_in_small_tasks(spark, crowded, output):
+    store = WeatherDays(spark, output)
+    store.apply(0, read_sheets(spark, crowded))
+    assert store.table.read().count() == STATIONS
+    assert largest_file(f"{output}/days") < STATIONS / 5
