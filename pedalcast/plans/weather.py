@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pedalcast.domain import LAG_SUFFIXES, MAGNITUDES, MEASURES
 from pedalcast.functions.clock import HOURS_PER_DAY, date_from_parts, hour_label, hour_on, tick_of
 from pedalcast.functions.text import decimal_number, matches
-from pedalcast.operators import series
+from pedalcast.operators import series, sizing
+from pedalcast.operators.ranking import running_totals
 from pedalcast.sources.folders import output_folder
 from pedalcast.sources.raw import read_sheets
 from pedalcast.sources.schemas import FLAG_COLUMNS, VALUE_COLUMNS
@@ -69,8 +70,7 @@ def store_readings_by_day(
 
     Days that the sheets cover are replaced; other days in ``output`` stay.
     """
-    # Rebalancing gives each day few files and still splits a very large day over several tasks.
-    sheets = usable_sheets(read_sheets(spark, data_dir)).hint("rebalance", "fecha")
+    sheets = sheets_by_day(read_sheets(spark, data_dir))
     folder = output_folder(spark, output, "readings")
     replace_partitions(unfold(sheets), folder, READINGS, "fecha")
     days = stored_readings(spark, folder).groupBy("fecha", "magnitud")
@@ -133,6 +133,22 @@ def usable_sheets(sheets: DataFrame, measures: Sequence[str] | None = None) -> D
     return read_cells(keyed_sheets(sheets, measures))
 
 
+def sheets_by_day(sheets: DataFrame) -> DataFrame:
+    """The ``usable_sheets`` in tasks of bounded size, each with a run of days or a part of one.
+
+    So a day gets few files, and a task can sort its readings in memory however large the day is.
+    """
+    keyed = keyed_sheets(sheets)
+    # The calendar bounds the days.
+    days = sizing.materialize(keyed.groupBy("fecha").count())
+    tasks = (days.agg(F.sum("count")).first()[0] or 0) // sizing.DAYS_PER_TASK + 1
+    spans = F.broadcast(running_totals(days, [], ["fecha"], ["count"]))
+    place = F.col("count_so_far") - 1 - F.pmod(F.xxhash64(*SENSOR_DAY, *VALUE_COLUMNS), "count")
+    task = F.floor(place / sizing.DAYS_PER_TASK).cast("int")
+    dealt = read_cells(keyed.join(spans, "fecha").withColumn("task", task), keep=["task"])
+    return dealt.repartitionById(tasks, "task").drop("task")
+
+
 def unfold(sheets: DataFrame) -> DataFrame:
     """One row per reading of usable sheets, with its ``hora`` and ``value``."""
     # The outer form keeps Spark from parsing each sheet once more to test for an empty array.

@@ -7,6 +7,7 @@ import pytest
 
 from pedalcast.incremental.weather import HourlyWeatherStore, WeatherDays
 from pedalcast.operators.joins import prefilter
+from pedalcast.plans.weather import store_readings_by_day
 from pedalcast.plans.weather_reports import conflicting_readings
 from pedalcast.sources.keyed_table import KeyedTable
 from pedalcast.sources.raw import read_sheets
@@ -73,3 +74,9 @@ def test_station_days_get_their_history_in_small_tasks(spark, crowded, output):
     store.apply(0, read_sheets(spark, crowded))
     assert store.table.read().count() == STATIONS
     assert largest_file(f"{output}/days") < STATIONS / 5
+
+
+def test_a_large_day_is_written_by_small_tasks(spark, crowded, output):
+    days = store_readings_by_day(spark, crowded, output)
+    assert_matches_sql(days, "store_readings_by_day", crowded)
+    assert largest_file(output) < STATIONS / 5
