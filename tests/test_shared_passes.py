@@ -4,13 +4,21 @@ import pytest
 from pyspark.ml import Estimator
 
 from pedalcast.domain import CASE, LABEL
-from pedalcast.learning import comparisons, duel, encoding, experiment, importance, models
+from pedalcast.learning import (
+    boosting,
+    comparisons,
+    duel,
+    encoding,
+    experiment,
+    importance,
+    models,
+)
 from pedalcast.learning.models import fit_model, score, stored_model
 from pedalcast.learning.recipes import Recipe
 from pedalcast.learning.run_log import RunLog
 from pedalcast.learning.validation import CrossValidation
 from pedalcast.sources.study import read_study
-from tests.compare import tuples
+from tests.compare import plan_of, tuples
 from tests.rows import rainy_study, run
 
 
@@ -149,3 +157,30 @@ def test_a_fold_learns_nothing_from_the_folds_that_share_its_passes(
     found = tuples(comparisons.cross_validate_models(spark, rainy))
     assert [row[:5] for row in found] == [row[:5] for row in expected]
     assert [row[5] for row in found] == pytest.approx([row[5] for row in expected], abs=1e-4)
+
+
+def watch(monkeypatch, module, name: str, measure) -> list:
+    """A list that gets ``measure`` of the first argument whenever the function is called."""
+    seen, function = [], getattr(module, name)
+
+    def watched(first, *others, **named):
+        seen.append(measure(first))
+        return function(first, *others, **named)
+
+    monkeypatch.setattr(module, name, watched)
+    return seen
+
+
+def test_trees_pass_over_cells_of_bins_and_not_over_rows(accidents, share_passes, monkeypatch):
+    def size(state) -> int:
+        return state.map(lambda pair: sum(len(own[-1]) for own in pair[0])).sum()
+
+    dry = accidents.withColumn("rain", accidents.rain * 0)
+    recipe, settings = Recipe("GBT", "ROS", "Drop"), {"max_depth": 3, "max_iter": 2}
+    expected = scores(fit_model(dry, recipe, settings), dry)
+    share_passes()
+    monkeypatch.setattr("pedalcast.learning.passes._FEWEST_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 30)
+    sizes = watch(monkeypatch, boosting, "summed", size)
+    assert scores(fit_model(dry, recipe, settings), dry) == pytest.approx(expected, abs=1e-9)
+    assert max(sizes) <= 9 * boosting.BINS
