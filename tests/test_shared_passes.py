@@ -11,6 +11,7 @@ from pedalcast.learning import (
     encoding,
     experiment,
     importance,
+    logistic,
     models,
 )
 from pedalcast.learning.models import fit_model, score, stored_model
@@ -184,3 +185,16 @@ def test_trees_pass_over_cells_of_bins_and_not_over_rows(accidents, share_passes
     sizes = watch(monkeypatch, boosting, "summed", size)
     assert scores(fit_model(dry, recipe, settings), dry) == pytest.approx(expected, abs=1e-9)
     assert max(sizes) <= 9 * boosting.BINS
+
+
+def test_a_block_of_a_regression_has_few_kinds_of_rows(accidents, share_passes, monkeypatch):
+    def kinds(cached) -> int:
+        return cached.map(lambda block: block[0][1].shape[1]).max()
+
+    share_passes()
+    expected = scores(fit_model(accidents, Recipe("LR")), accidents)
+    monkeypatch.setattr("pedalcast.learning.passes.ROWS_PER_BLOCK", 2_000)
+    most_kinds = watch(monkeypatch, logistic, "summed", kinds)
+    found = scores(fit_model(accidents, Recipe("LR")), accidents)
+    assert found == pytest.approx(expected, abs=1e-9)
+    assert max(most_kinds) <= 5
