@@ -13,6 +13,7 @@ from pedalcast.learning import (
     importance,
     logistic,
     models,
+    validation,
 )
 from pedalcast.learning.models import fit_model, score, stored_model
 from pedalcast.learning.recipes import Recipe
@@ -198,3 +199,11 @@ def test_a_block_of_a_regression_has_few_kinds_of_rows(accidents, share_passes,
     found = scores(fit_model(accidents, Recipe("LR")), accidents)
     assert found == pytest.approx(expected, abs=1e-9)
     assert max(most_kinds) <= 5
+
+
+def test_one_pass_scores_all_folds(accidents, share_passes, monkeypatch):
+    share_passes()
+    plans = watch(monkeypatch, validation, "area_under_pr", plan_of)
+    trial = CrossValidation(accidents, Recipe("LR")).measure()
+    assert sum(fold.rows for fold in trial.folds) == accidents.count()
+    assert [plan.count(") Scan ExistingRDD") for plan in plans] == [1]
