@@ -201,6 +201,15 @@ def test_a_block_of_a_regression_has_few_kinds_of_rows(accidents, share_passes,
     assert max(most_kinds) <= 5
 
 
+def test_rows_that_undersampling_drops_are_not_stored(accidents, share_passes, monkeypatch):
+    share_passes()
+    stored = watch(monkeypatch, models, "fit_regressions", lambda rows: tuples(rows, "weight"))
+    fit_model(accidents, Recipe("LR", "RUS"))
+    weights = [weight for (weight,) in stored[0]]
+    assert min(weights) > 0
+    assert sum(weights) == pytest.approx(2.1 * accidents.where(f"{LABEL} = 1").count(), rel=0.05)
+
+
 def test_one_pass_scores_all_folds(accidents, share_passes, monkeypatch):
     share_passes()
     plans = watch(monkeypatch, validation, "area_under_pr", plan_of)
