@@ -9,7 +9,7 @@ from pedalcast.domain import CASE, CATEGORIES, LABEL
 from pedalcast.incremental.arrivals import CUTOFF, apply_deliveries
 from pedalcast.incremental.weather import WeatherDays
 from pedalcast.operators.changes import CHANGE
-from pedalcast.operators.sizing import materialize, spread
+from pedalcast.operators.sizing import in_small_tasks, materialize, spread
 from pedalcast.plans.accidents import clean_accidents
 from pedalcast.plans.features import feature_rows, match_weather, only_with_weather
 from pedalcast.plans.placement import Placer, choose_rows
@@ -33,6 +33,9 @@ CHOSEN_LAYOUT = {
 }
 _CASES = {"station": "bigint", "fecha": "date", CASE: "string"}
 
+# So many accident rows take about as much memory as one row with a day's hours.
+_ROWS_PER_DAY = 4
+
 
 def refresh_feature_table(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = CUTOFF
@@ -76,13 +79,16 @@ class FeatureStore:
         affected = self._affected_accidents(batch)
         if affected is None:
             return
-        days = self._weather.table.lookup(affected.select(*STATION_DAY))
-        fresh = only_with_weather(feature_rows(match_weather(affected, days)))
+        days = self._weather.table.lookup(affected.select(*STATION_DAY), exact=False)
+        fresh = only_with_weather(feature_rows(match_weather(affected, days, affected.count())))
         self.table.renew(batch, affected.select(CASE), fresh)
 
     def _choose_again(self, batch: int, accidents: DataFrame) -> None:
         if not self._chosen.has(batch):
-            chosen = choose_rows(self._placer.candidates(clean_accidents(accidents)))
+            candidates = self._placer.candidates(clean_accidents(accidents))
+            # The choice sorts a task's rows, and one split of a compact file holds millions.
+            load = accidents.count() // _ROWS_PER_DAY
+            chosen = choose_rows(in_small_tasks(candidates, load, CASE))
             if not self._chosen.is_new():
                 arrived = materialize(chosen.select(*CHOSEN_LAYOUT))
                 chosen = choose_rows(arrived.unionByName(self._chosen.lookup(arrived.select(CASE))))

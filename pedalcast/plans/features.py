@@ -116,21 +116,21 @@ def accident_tick() -> Column:
     return tick_of("fecha", labelled_hour(F.col("hora")))
 
 
-def join_days(accidents: DataFrame, days: DataFrame) -> DataFrame:
+def join_days(accidents: DataFrame, days: DataFrame, count: int | None = None) -> DataFrame:
     """Add to each placed accident the row of its station and day, if there is one.
 
     The join is salted: a busy junction crowds one station, and so do all the accidents without a
-    position, which go to the lowest code.
+    position, which go to the lowest code. A ``count`` of the accidents bounds its tasks.
     """
-    return join_salted(accidents, days, STATION_DAY, spread_by=[CASE])
+    return join_salted(accidents, days, STATION_DAY, spread_by=[CASE], count=count)
 
 
-def match_weather(accidents: DataFrame, days: DataFrame) -> DataFrame:
+def match_weather(accidents: DataFrame, days: DataFrame, count: int | None = None) -> DataFrame:
     """Add to each placed accident the weather entry of its hour and the two entries before.
 
     ``has_day`` and ``has_weather`` say whether its station reported on that day and in that hour.
     """
-    with_days = join_days(accidents, days.withColumn("has_day", F.lit(True)))
+    with_days = join_days(accidents, days.withColumn("has_day", F.lit(True)), count)
     matched = series.entry_at(with_days, accident_tick())
     return matched.withColumns(
         {"has_day": F.isnotnull("has_day"), "has_weather": F.isnotnull("current")}

@@ -103,11 +103,14 @@ class KeyedTable:
             return empty_frame(self._spark, self._layout)
         return self._latest(parts).where(_is_alive()).select(*self._layout)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
+    def lookup(self, wanted: DataFrame, exact: bool = True) -> DataFrame:
         """The current rows that equal some row of ``wanted`` in all of its columns.
 
         The wanted parts prune folders, and the wanted ranges let Parquet skip row groups.
         ``wanted`` is read more than once, so it should come from something stored.
+
+        A caller that joins the rows anyway saves a shuffle without ``exact``, and may then get
+        some rows that it did not ask for.
         """
         if self.is_new():
             return empty_frame(self._spark, self._layout)
@@ -125,6 +128,8 @@ class KeyedTable:
             rows, wanted = rows.select(*self._layout), wanted.distinct()
         for name in wanted.columns:
             rows = rows.where(F.isnull(name) | self._between(name, *extent[name]))
+        if not exact and not fits_broadcast(extent["bytes"]):
+            return rows
         wanted = sized_for_join(wanted, extent["bytes"])
         return join_null_safe(rows, wanted, wanted.columns, "left_semi")
 

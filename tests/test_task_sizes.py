@@ -5,12 +5,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from pedalcast.incremental import features
 from pedalcast.incremental.weather import HourlyWeatherStore, WeatherDays
 from pedalcast.operators.joins import prefilter
 from pedalcast.plans.weather import store_readings_by_day
 from pedalcast.plans.weather_reports import conflicting_readings
 from pedalcast.sources.keyed_table import KeyedTable
 from pedalcast.sources.raw import read_sheets
+from pedalcast.streaming.accidents import stream_feature_table
 from pedalcast.streaming.weather import stream_hourly_weather
 from tests.compare import assert_matches_sql, plan_of, tuples
 from tests.rows import sheet
@@ -80,3 +82,26 @@ def test_a_large_day_is_written_by_small_tasks(spark, crowded, output):
     days = store_readings_by_day(spark, crowded, output)
     assert_matches_sql(days, "store_readings_by_day", crowded)
     assert largest_file(output) < STATIONS / 5
+
+
+def test_many_streamed_accidents_are_chosen_and_matched_in_small_tasks(
+    spark, small_data, output, no_broadcast, monkeypatch
+):
+    tasks = {}
+
+    def watch(name: str) -> None:
+        step = getattr(features, name)
+
+        def watched(*inputs):
+            rows = step(*inputs)
+            tasks[name] = rows.rdd.getNumPartitions()
+            return rows
+
+        monkeypatch.setattr(features, name, watched)
+
+    watch("choose_rows")
+    watch("match_weather")
+    monkeypatch.setattr("pedalcast.operators.sizing.DAYS_PER_TASK", 25)
+    table = stream_feature_table(spark, str(small_data), output)
+    assert_matches_sql(table, "stream_feature_table", str(small_data))
+    assert tasks["choose_rows"] > 4 and tasks["match_weather"] > 12
