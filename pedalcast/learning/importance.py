@@ -39,7 +39,7 @@ def input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def ranking(modelo: str) -> list[dict]:
         scores = score(fit_model(training_rows(accidents), Recipe(modelo)), variants)
-        measured = area_under_pr(scores, ["feature", "shuffle"], LABEL).collect()
+        measured = area_under_pr(scores, ["feature", "shuffle"], LABEL, few_groups=True).collect()
         areas = {(row.feature, row.shuffle): row.auc_pr for row in measured}
         intact = {"modelo": modelo, "auc_pr": areas.get((None, 0), 0.0)}
         records = []

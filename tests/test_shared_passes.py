@@ -210,6 +210,15 @@ def test_rows_that_undersampling_drops_are_not_stored(accidents, share_passes, m
     assert sum(weights) == pytest.approx(2.1 * accidents.where(f"{LABEL} = 1").count(), rel=0.05)
 
 
+def test_shuffled_scores_are_not_ranked_row_by_row(
+    spark, rainy, share_passes, short_boosting, monkeypatch
+):
+    share_passes()
+    monkeypatch.delattr("pedalcast.operators.metrics.running_totals")
+    first = importance.input_importance(spark, rainy).where("importance > 0.2")
+    assert tuples(first, "modelo", "feature", "place") == [("GBT", "rain", 1), ("LR", "rain", 1)]
+
+
 def test_one_pass_scores_all_folds(accidents, share_passes, monkeypatch):
     share_passes()
     plans = watch(monkeypatch, validation, "area_under_pr", plan_of)
